@@ -1,0 +1,56 @@
+"""The tables of the call lake and where they live."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from ringlake import schemas
+from ringlake.schemas import BOOLEAN, schema
+from ringlake.sources.datasets import export_path
+from ringlake.sources.tables import Layout, Table, by_day
+from ringlake.workspace import work_folder
+
+REJECTION_FLAGS = schema(bad_call_id=BOOLEAN, no_start=BOOLEAN, unknown_subscriber=BOOLEAN, unknown_tower=BOOLEAN)
+MESSAGE_QUARANTINE = Layout(schemas.REJECTED_MESSAGE)
+
+LAYOUTS = {
+    "hot_calls": Layout(schemas.HOT_CALL),
+    "subscriber_log": Layout(schemas.SUBSCRIBER_LOG),
+    "billing_log": Layout(schemas.BILLING_LOG),
+    "tower_log": Layout(schemas.TOWER_LOG),
+    "call_topic_quarantine": MESSAGE_QUARANTINE,
+    "subscriber_topic_quarantine": MESSAGE_QUARANTINE,
+    "billing_topic_quarantine": MESSAGE_QUARANTINE,
+    "tower_topic_quarantine": MESSAGE_QUARANTINE,
+    "bronze": Layout(schemas.CALL, by_day("call_start")),
+    "silver": Layout(schemas.SILVER, by_day("call_start")),
+    "silver_quarantine": Layout(schema(schemas.CALL, REJECTION_FLAGS), by_day("call_start")),
+    "gold": Layout(schemas.GOLD, by_day("call_hour"), order=("tower_region", "tower_id", "call_hour")),
+}
+
+
+class Lake:
+    """The tables of `LAYOUTS`, by name. Each lies under `root` unless `locations` puts it elsewhere."""
+
+    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None) -> None:
+        if unknown := set(locations or ()) - set(LAYOUTS):
+            raise ValueError(f"The lake has no table called {', '.join(sorted(unknown))}.")
+        self.spark = spark
+        self.root = root
+        self._locations = dict(locations or {})
+        self._tables: dict[str, Table] = {}
+
+    @classmethod
+    def from_exports(cls, spark: SparkSession, data_dir: str, *names: str, root: str | None = None) -> Lake:
+        """A lake whose named tables start as working copies of exports. No data is copied or changed."""
+        lake = cls(spark, root or work_folder(spark, "lake"))
+        for name in names:
+            lake[name].adopt(export_path(data_dir, name))
+        return lake
+
+    def __getitem__(self, name: str) -> Table:
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self._locations.get(name, f"{self.root}/{name}"), LAYOUTS[name])
+        return self._tables[name]
