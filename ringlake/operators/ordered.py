@@ -8,7 +8,6 @@ balance of the work: results are exact for any cuts. Without large keys this is
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -66,7 +65,7 @@ def sum_before(column: Column | str) -> Measure:
         F.col(column) if isinstance(column, str) else column,
         lambda value, window: F.coalesce(F.sum(value).over(_earlier_rows(window)), F.lit(0)),
         lambda value, _position: F.sum(value),
-        operator.add,
+        lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
     )
 
 
