@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.concurrency import side_by_side
 from ringlake.functions.measures import differing_fields
 from ringlake.functions.parsing import MILLISECOND
 from ringlake.functions.times import EPOCH, TICK, time_literal, units_between
-from ringlake.messages.changes import SourceTable, for_each_source
+from ringlake.messages.changes import SOURCE_TABLES, SourceTable, for_each_source
 from ringlake.schemas import BIGINT, DATE, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.tables import Layout, Step, Table
@@ -75,13 +77,11 @@ def capture_changes(dumps: DataFrame, source: SourceTable, feed: Table) -> None:
 def capture_source_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the change feed of each source table up to its newest dump, and list all captured changes."""
     folder = target or work_folder(spark, "feeds")
-
-    def capture(source: SourceTable) -> DataFrame:
-        feed = Table(spark, f"{folder}/{source.name}", FEED)
-        capture_changes(read_table(spark, data_dir, source.dump), source, feed)
-        return feed.read().drop("payload")
-
-    return for_each_source(capture)
+    feeds = {source: Table(spark, f"{folder}/{source.name}", FEED) for source in SOURCE_TABLES}
+    side_by_side(
+        *(partial(capture_changes, read_table(spark, data_dir, source.dump), source, feeds[source]) for source in feeds)
+    )
+    return for_each_source(lambda source: feeds[source].read().drop("payload"))
 
 
 def _message(source: SourceTable) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.concurrency import side_by_side
 from ringlake.messages.audits import rejected_messages
 from ringlake.messages.changes import SUBSCRIBERS, SourceTable, decode_changes
 from ringlake.operators.versions import latest
@@ -38,8 +39,10 @@ class Mirror:
     def merge(self, messages: DataFrame, step: Step | None = None) -> None:
         """Merge in raw change messages and quarantine those that cannot be used."""
         with cached(decode_changes(messages, self.source)) as decoded:
-            self.quarantine.upsert(rejected_messages(decoded), ["msg_offset"], step)
-            self._apply(decoded.where("reason IS NULL").withColumn("is_message", F.lit(True)), step)
+            side_by_side(
+                lambda: self.quarantine.upsert(rejected_messages(decoded), ["msg_offset"], step),
+                lambda: self._apply(decoded.where("reason IS NULL").withColumn("is_message", F.lit(True)), step),
+            )
 
     def read(self) -> DataFrame:
         """The rows that exist in the source, each with the time of its last change."""
@@ -47,9 +50,11 @@ class Mirror:
 
     def _apply(self, changes: DataFrame, step: Step | None) -> None:
         key, *others = columns = self.table.layout.schema.names
-        touched = self.table.partitions_of(changes)
-        candidates = changes.select(*columns).union(self.table.read(touched))
-        self.table.replace(latest(candidates, [key], others, order=_PRECEDENCE), touched, step)
+        self.table.rewrite(
+            self.table.partitions_of(changes),
+            lambda stored: latest(changes.select(*columns).union(stored), [key], others, order=_PRECEDENCE),
+            step,
+        )
 
 
 def merge_subscriber_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,25 +1,36 @@
-"""Running independent Spark actions side by side."""
+"""Keeping all cores busy."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions at once, so that one's last tasks do not leave the cluster idle. Results keep their order.
+def side_by_side(*actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that the last tasks of one do not leave the cluster idle.
 
-    The actions inherit the caller's job group, so cancelling it cancels them. An error is raised only
-    after all of them have ended.
+    The actions inherit the caller's job group, so cancelling it cancels them. Results keep their order,
+    and an error is raised only after all actions have ended.
     """
-    inheriting = inheritable_thread_target(spark)
-    actions = [inheriting(action) for action in actions]
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(action) for action in actions]
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheriting(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows of a plain scan out to all cores, if it has fewer splits than that.
+
+    Spark sizes splits by compressed bytes, which is too coarse where each row causes much work. Large
+    inputs have enough splits already and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *by)

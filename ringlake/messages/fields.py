@@ -9,6 +9,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringlake.concurrency import spread
 from ringlake.functions.json_objects import has_member, member, parse_document, root_object, text_of
 
 
@@ -43,7 +44,7 @@ class Field:
 
 def with_message(messages: DataFrame) -> DataFrame:
     """Add `message`, the parsed payload; it is null unless the payload is a JSON object."""
-    parsed = messages.withColumn("message", parse_document(F.col("payload")))
+    parsed = spread(messages, "msg_offset").withColumn("message", parse_document(F.col("payload")))
     return evaluate_once(parsed.withColumn("message", root_object(F.col("message"))))
 
 

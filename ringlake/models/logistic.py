@@ -38,4 +38,4 @@ def cross_fitted_probability(
     """Like `fit_probability`, but each row is scored by a model that was trained without its `key`."""
     fold = F.pmod(F.xxhash64(key), F.lit(folds)).cast("int")
     fits = (functools.partial(fit_probability, examples.where(fold != held_out), label, features) for held_out in range(folds))
-    return F.get(F.array(*side_by_side(examples.sparkSession, fits)), fold)
+    return F.get(F.array(*side_by_side(*fits)), fold)

@@ -39,7 +39,7 @@ def learn_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
         return shares.selectExpr("*", "0 AS segment", "0D AS centre_distance")
     vector = array_to_vector(F.array(*SHARES)).alias("features")
     points = materialize(shares.groupBy(*SHARES).count()).select(vector, "count")
-    fits = side_by_side(shares.sparkSession, (functools.partial(_fit, points, segments, seed) for seed in range(_STARTS)))
+    fits = side_by_side(*(functools.partial(_fit, points, segments, seed) for seed in range(_STARTS)))
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     members = best.transform(shares.select("*", vector))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 # Session setting: the average number of rows in a slice, as long as the cap on cuts allows it.
 SLICE_ROWS = "spark.ringlake.sliceRows"
-_DEFAULT_SLICE_ROWS = 10_000
+_DEFAULT_SLICE_ROWS = 5_000
 
-# A key is sliced only if it gets this many cuts.
-_MIN_CUTS_PER_KEY = 8
+# A key is sliced only if it gets this many cuts, so only if it would fill half a shuffle partition.
+_MIN_CUTS_PER_KEY = 32
 # The cap on cuts bounds everything that is collected or broadcast in this module.
 _CUTS_PER_PARTITION = 64
 _MAX_CUTS = 250_000

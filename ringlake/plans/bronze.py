@@ -28,7 +28,8 @@ def move_hot_to_bronze(hot: Table, bronze: Table) -> None:
     newest = hot.version()
     waiting = range(last.number + 1 if last else 0, newest + 1)
     if hot.partitions(added_in=waiting):
-        bronze.append(hot.read(added_in=waiting), Step(writer, newest))
+        # Hot rows lie in order of arrival, so each task holds few days and no shuffle is needed.
+        bronze.append(hot.read(added_in=waiting), Step(writer, newest), clustered=True)
     hot.clear(up_to_version=newest)
 
 

@@ -10,6 +10,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.concurrency import side_by_side, spread
 from ringlake.functions.calls import has_start, has_uuid, starts_within
 from ringlake.operators.joins import as_of_join, join_lookup
 from ringlake.operators.versions import VERSION_ORDER, latest
@@ -85,8 +86,11 @@ class Dimensions:
 
 def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Collection[str] | None = None) -> None:
     """Replace the given days of silver and of its quarantine, or both whole tables, from `calls`."""
-    lake["silver_quarantine"].replace(dimensions.rejected(calls), days)
-    lake["silver"].replace(dimensions.enrich(calls), days)
+    to_join = spread(calls, "call_id") if dimensions.versions is Versions.ALL else calls
+    side_by_side(
+        lambda: lake["silver"].replace(dimensions.enrich(to_join), days),
+        lambda: lake["silver_quarantine"].replace(dimensions.rejected(calls), days),
+    )
 
 
 def daily_silver_load(

@@ -48,10 +48,10 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def save_result(rows: DataFrame, target: str | None = None, partition: str | None = None) -> DataFrame:
+def save_result(rows: DataFrame, target: str | None = None) -> DataFrame:
     """Publish `rows` as the whole table at `target`, by default a working folder, and read them back."""
     spark = rows.sparkSession
     columns = schema(**{field.name: field.dataType for field in rows.schema})
-    table = Table(spark, target or work_folder(spark, "result"), Layout(columns, partition))
+    table = Table(spark, target or work_folder(spark, "result"), Layout(columns))
     table.replace(rows)
     return table.read()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Container, Sequence
+from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,22 +25,29 @@ _ID_BLOCK_BITS = 20
 _ID_PARTITIONS = 1024
 
 
-def by_day(column: str) -> str:
+class Partitioning(NamedTuple):
+    """The SQL expression that names a row's partition, and how many tasks at least may share one."""
+
+    name: str
+    writers: int = 1
+
+
+def by_day(column: str) -> Partitioning:
     """Partition by the date of a time. Partitions are named `yyyy-MM-dd`, or `undated` for null."""
-    return f"coalesce(cast(cast({column} AS date) AS string), 'undated')"
+    return Partitioning(f"coalesce(string(date({column})), 'undated')")
 
 
-def by_id_block(column: str) -> str:
+def by_id_block(column: str) -> Partitioning:
     """Partition by blocks of neighbouring ids, so that changes to recent keys touch few partitions."""
-    return f"cast(pmod(xxhash64(shiftright({column}, {_ID_BLOCK_BITS})), {_ID_PARTITIONS}) AS string)"
+    return Partitioning(f"string(pmod(xxhash64(shiftright({column}, {_ID_BLOCK_BITS})), {_ID_PARTITIONS}))", writers=32)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the SQL expression that names a row's partition, and its storage order."""
+    """A table's columns, partitioning and storage order."""
 
     schema: StructType
-    partition: str | None = None
+    partition: Partitioning | None = None
     order: tuple[str, ...] = ()
 
 
@@ -122,35 +129,44 @@ class Table:
         stored = self.partitions()
         if not stored or not self.layout.partition:
             return stored
-        names = rows.select(F.expr(self.layout.partition).alias(_PART)).where(F.col(_PART).isin(stored))
+        names = rows.select(F.expr(self.layout.partition.name).alias(_PART)).where(F.col(_PART).isin(stored))
         return {row[_PART] for row in names.distinct().collect()}
 
     def read(self, partitions: Container[str] | None = None, added_in: Container[int] | None = None) -> DataFrame:
         """The rows as of now, optionally only those of some partitions or added in some versions."""
-        entries = self._entries(partitions, added_in)
-        paths = [entry.path if entry.adopted else f"{self.path}/{entry.path}" for entry in entries]
-        if paths:
-            return self.spark.read.schema(self.layout.schema).parquet(*paths)
-        columns = ", ".join(f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.layout.schema)
-        return self.spark.sql(f"SELECT {columns} WHERE false")
+        return self._read(self._entries(partitions, added_in))
 
     def read_step(self, step: Step) -> DataFrame:
         """The rows that `step` wrote, as long as it is its writer's last."""
         last, version = self._manifest().steps[step.writer]
         return self.read(added_in=[version] if last.number == step.number else [])
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+    def append(self, rows: DataFrame, step: Step | None = None, clustered: bool = False) -> None:
+        """Add `rows`. They are shuffled by partition first, unless the caller says they are `clustered` already."""
         if not self.has_taken(step):
-            self._publish(add=self._write(rows), step=step)
+            self._publish(add=self._write(rows, clustered), step=step)
 
     def adopt(self, path: str) -> None:
         """Append existing Parquet data without copying it. The data is only ever read."""
         self._publish(add=[_Entry(path, "", 0, adopted=True)], step=Step(f"adopt {path}", 0))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, step: Step | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, step: Step | None = None
+    ) -> None:
         """Put `rows` in place of the named partitions, or of the whole table."""
         if not self.has_taken(step):
-            self._swap(rows, partitions, self._entries(partitions), step)
+            seen = self._entries(partitions)
+            written = self._write(rows, clustered=partitions is not None and len(partitions) == 1)
+            self._publish(written, seen, step, precondition=lambda: self._entries(partitions) == seen)
+
+    def rewrite(
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], step: Step | None = None
+    ) -> None:
+        """Replace the named partitions by what `change` makes of their stored rows."""
+        if not self.has_taken(step):
+            seen = self._entries(partitions)
+            written = self._write(change(self._read(seen)), clustered=False)
+            self._publish(written, seen, step, precondition=lambda: self._entries(partitions) == seen)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], step: Step | None = None, scope: DataFrame | None = None
@@ -163,18 +179,20 @@ class Table:
             self.append(rows, step)
             return
         with cached(rows if scope is None else scope) as outdated:
-            partitions = self.partitions_of(outdated)
-            seen = self._entries(partitions)
-            kept = self.read(partitions).join(outdated.select(*keys), list(keys), "left_anti")
-            self._swap(kept.unionByName(rows.select(*kept.columns)), partitions, seen, step)
+            self.rewrite(
+                self.partitions_of(outdated),
+                lambda stored: stored.join(outdated.select(*keys), list(keys), "left_anti").unionByName(
+                    rows.select(*stored.columns)
+                ),
+                step,
+            )
 
     def compact(self) -> None:
         """Rewrite the partitions that were filled in several pieces, as streaming appends do."""
         first = {entry.partition: entry for entry in self._entries(None)}
         scattered = {entry.partition for entry in self._entries(None) if entry != first.get(entry.partition)}
         if scattered:
-            seen = self._entries(scattered)
-            self._swap(self.read(scattered), scattered, seen, None)
+            self.rewrite(scattered, lambda stored: stored)
 
     def clear(self, up_to_version: int) -> None:
         """Take out the rows added up to that version. Rows added since then stay."""
@@ -182,18 +200,26 @@ class Table:
         if cleared:
             self._publish(drop=cleared)
 
-    def _swap(self, rows: DataFrame, partitions: Collection[str] | None, seen: list[_Entry], step: Step | None) -> None:
-        self._publish(add=self._write(rows), drop=seen, step=step, exclusive=True, partitions=partitions)
+    def _read(self, entries: Sequence[_Entry]) -> DataFrame:
+        paths = [entry.path if entry.adopted else f"{self.path}/{entry.path}" for entry in entries]
+        if paths:
+            return self.spark.read.schema(self.layout.schema).parquet(*paths)
+        columns = ", ".join(f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.layout.schema)
+        return self.spark.sql(f"SELECT {columns} WHERE false")
 
-    def _write(self, rows: DataFrame) -> list[_Entry]:
+    def _write(self, rows: DataFrame, clustered: bool) -> list[_Entry]:
         name = f"data/{uuid.uuid4().hex}"
-        rows, order = rows.to(self.layout.schema), self.layout.order
-        if not self.layout.partition:
+        rows, partition, order = rows.to(self.layout.schema), self.layout.partition, self.layout.order
+        if not partition:
             (rows.orderBy(*order) if order else rows).write.parquet(f"{self.path}/{name}")
             return [_Entry(name, "", 0)]
+        rows = rows.withColumn(_PART, F.expr(partition.name))
         # Both a sort and a rebalance spread a large partition over many tasks.
-        rows = rows.withColumn(_PART, F.expr(self.layout.partition))
-        rows = rows.orderBy(_PART, *order) if order else rows.hint("rebalance", _PART)
+        if order:
+            rows = rows.orderBy(_PART, *order)
+        elif not clustered:
+            writer = F.expr(f"pmod(hash({', '.join(self.layout.schema.names)}), {partition.writers})")
+            rows = rows.withColumn("_writer", writer).hint("rebalance", _PART, "_writer").drop("_writer")
         rows.write.partitionBy(_PART).parquet(f"{self.path}/{name}")
         written = (child for child in self._folder.children(name) if child.startswith(f"{_PART}="))
         return [_Entry(f"{name}/{child}", child.removeprefix(f"{_PART}="), 0) for child in written]
@@ -203,8 +229,7 @@ class Table:
         add: Sequence[_Entry] = (),
         drop: Sequence[_Entry] = (),
         step: Step | None = None,
-        exclusive: bool = False,
-        partitions: Collection[str] | None = None,
+        precondition: Callable[[], bool] = lambda: True,
     ) -> None:
         """Write the next manifest. If another writer takes its number, build on that writer's."""
         dropped = set(drop)
@@ -212,7 +237,7 @@ class Table:
             base = self._manifest()
             if self.has_taken(step):
                 return
-            if exclusive and set(self._entries(partitions)) != dropped:
+            if not precondition():
                 raise ConcurrentChange(self.path)
             version = base.version + 1
             entries = [entry for entry in base.entries if entry not in dropped]

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, floor_time
 from ringlake.operators.joins import as_of_join, join_lookup, matching
@@ -89,8 +90,10 @@ class BarredCallAlerts(LiveJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         had_calls = bool(self.calls.partitions())
-        self.calls.append(batch.where(has_start()), step)
-        self.statuses.append(batch.where(~has_start()), step)
+        side_by_side(
+            lambda: self.calls.append(batch.where(has_start()), step),
+            lambda: self.statuses.append(batch.where(~has_start()), step),
+        )
         to_judge = self.calls.read_step(step)
         if had_calls:
             to_judge = to_judge.unionByName(self._governed_by(self.statuses.read_step(step)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.analytics.alerts import BASELINE_HOURS, traffic_spikes
+from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import COUNTED_TYPES, has_start, has_tower
 from ringlake.functions.times import start_of_hour, time_literal
 from ringlake.schemas import BIGINT, DOUBLE, HOT_CALL, TIME, schema
@@ -99,8 +100,10 @@ class ClosedHours(_HourlyJob):
         return calls.select(*HOT_CALL.names)
 
     def publish(self, batch: DataFrame, hours: DataFrame, before: datetime, now: datetime, step: Step) -> None:
-        self.late_calls.append(batch.where(~F.col("on_time") | _closed_by(before)), step)
-        self.output.append(hours.where(_closed_by(now)), step)
+        side_by_side(
+            lambda: self.late_calls.append(batch.where(~F.col("on_time") | _closed_by(before)), step),
+            lambda: self.output.append(hours.where(_closed_by(now)), step),
+        )
 
     def retain(self, hours: DataFrame, now: datetime) -> DataFrame:
         return hours.where(~_closed_by(now))

@@ -45,6 +45,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes keys of a few dozen rows take the path that is meant for hot keys."""
-    with settings(spark, {SLICE_ROWS: "5"}):
+    """Makes keys of a few hundred rows take the path that is meant for hot keys."""
+    with settings(spark, {SLICE_ROWS: "2"}):
         yield
