@@ -56,7 +56,8 @@ def traffic_spikes(hours: DataFrame) -> DataFrame:
 def outsized_bills(bills: DataFrame) -> DataFrame:
     """The bills whose `amount` is over three times the mean given by `earlier_bills` and `earlier_amount`."""
     outsized = f"earlier_bills > 0 AND amount * earlier_bills > {OUTSIZED_BILL_FACTOR} * earlier_amount"
-    return bills.where(outsized).withColumn("earlier_mean", ratio("earlier_amount", "earlier_bills")).drop("earlier_amount")
+    earlier_mean = ratio("earlier_amount", "earlier_bills")
+    return bills.where(outsized).withColumn("earlier_mean", earlier_mean).drop("earlier_amount")
 
 
 def billing_spikes(billing_log: DataFrame) -> DataFrame:

@@ -29,8 +29,15 @@ def bills_per_subscriber(billing_log: DataFrame) -> DataFrame:
             total_amount("unpaid").alias("unpaid_amount"),
             F.max("bill_date").alias("last_bill_date"),
         )
-        .withColumn("unpaid_share", ratio("unpaid_amount", "total_amount"))
-        .select("subscriber_id", "bills", "total_amount", "unpaid_bills", "unpaid_amount", "unpaid_share", "last_bill_date")
+        .select(
+            "subscriber_id",
+            "bills",
+            "total_amount",
+            "unpaid_bills",
+            "unpaid_amount",
+            ratio("unpaid_amount", "total_amount").alias("unpaid_share"),
+            "last_bill_date",
+        )
     )
 
 
@@ -78,9 +85,10 @@ def payment_delays(billing_log: DataFrame) -> DataFrame:
     The exact median is read from the number of bills per day of delay, so no month's bills are sorted.
     """
     first_paid = F.expr("min(ts_ms) FILTER (WHERE status = 'paid') AS paid_at")
+    delay = F.datediff(day_of("paid_at"), day_of("bill_date")).alias("delay")
     histogram = (
         latest(billing_log, ["bill_id"], ["bill_date", "status"], first_paid)
-        .groupBy(month_of("bill_date").alias("bill_month"), F.datediff(day_of("paid_at"), day_of("bill_date")).alias("delay"))
+        .groupBy(month_of("bill_date").alias("bill_month"), delay)
         .agg(
             F.count("*").alias("bills"),
             F.count("paid_at").alias("paid"),
@@ -90,7 +98,8 @@ def payment_delays(billing_log: DataFrame) -> DataFrame:
     month = Window.partitionBy("bill_month")
     holds_middle = "paid > 0 AND 2 * through >= total AND 2 * (through - paid) <= total"
     return (
-        histogram.withColumns({"through": F.sum("paid").over(month.orderBy("delay")), "total": F.sum("paid").over(month)})
+        histogram.withColumn("through", F.sum("paid").over(month.orderBy("delay")))
+        .withColumn("total", F.sum("paid").over(month))
         .groupBy("bill_month")
         .agg(
             F.sum("bills").alias("bills"),
@@ -110,9 +119,8 @@ def usage_per_bill(billing_log: DataFrame, calls: DataFrame) -> DataFrame:
     )
     just_after = (F.col("bill_date") + TICK).alias("at")
     bills = current_bills(billing_log, "subscriber_id", "bill_date", "amount").select("*", just_after)
-    totals = totals_before(
-        bills, usage, "subscriber_id", ["bill_id"], ["calls", "duration"], probes_like=billing_log.select("*", just_after)
-    )
+    versions = billing_log.select("*", just_after)
+    totals = totals_before(bills, usage, "subscriber_id", ["bill_id"], ["calls", "duration"], probes_like=versions)
     periods = in_order(
         totals,
         ["subscriber_id"],

@@ -50,9 +50,14 @@ def region_load(calls: DataFrame, tower_log: DataFrame) -> DataFrame:
             F.max(utilization("calls")).alias("max_tower_utilization"),
         )
         .join(capacities, "tower_region")
-        .withColumn("utilization", utilization("calls", "region_capacity"))
         .select(
-            "tower_region", "call_hour", "calls", "active_towers", "region_capacity", "utilization", "max_tower_utilization"
+            "tower_region",
+            "call_hour",
+            "calls",
+            "active_towers",
+            "region_capacity",
+            utilization("calls", "region_capacity").alias("utilization"),
+            "max_tower_utilization",
         )
     )
 
@@ -64,11 +69,12 @@ def busy_hours(calls: DataFrame) -> DataFrame:
     whole hour again for every row.
     """
     starts = calls.where(has_start()).groupBy("tower_id", "call_start").agg(F.count("*").alias("calls"))
-    running = "sum(calls) OVER (PARTITION BY tower_id, call_date ORDER BY call_start RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
-    until_period_end = running.format("INTERVAL '59:59.999999' MINUTE TO SECOND FOLLOWING")
+    day_so_far = "PARTITION BY tower_id, call_date ORDER BY call_start RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    before_period = f"sum(calls) OVER ({day_so_far} CURRENT ROW) - calls"
+    through_period = f"sum(calls) OVER ({day_so_far} INTERVAL '59:59.999999' MINUTE TO SECOND FOLLOWING)"
     return (
         starts.withColumn("call_date", day_of("call_start"))
-        .withColumn("in_period", F.expr(f"{until_period_end} - {running.format('CURRENT ROW')} + calls"))
+        .withColumn("in_period", F.expr(through_period) - F.expr(before_period))
         .groupBy("tower_id", "call_date")
         .agg(
             F.sum("calls").alias("day_calls"),

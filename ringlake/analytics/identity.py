@@ -17,7 +17,8 @@ def account_groups(subscriber_log: DataFrame) -> DataFrame:
     The holders of a number are each linked to the lowest among them, not to each other, so a number
     that many accounts have held adds one link per account.
     """
-    holders = subscriber_log.where(~F.col("phone_number").isin(MISSING_TEXT, "")).select("phone_number", "subscriber_id")
+    has_number = ~F.col("phone_number").isin(MISSING_TEXT, "")
+    holders = subscriber_log.where(has_number).select("phone_number", "subscriber_id")
     shared = (
         holders.groupBy("phone_number")
         .agg(F.min("subscriber_id").alias("target"), F.max("subscriber_id").alias("highest"))
@@ -29,7 +30,9 @@ def account_groups(subscriber_log: DataFrame) -> DataFrame:
         subscriber_log.select("subscriber_id")
         .distinct()
         .join(groups, "subscriber_id", "left")
-        .selectExpr("subscriber_id", "coalesce(component, subscriber_id) AS group_id", "coalesce(size, 1) AS group_size")
+        .selectExpr(
+            "subscriber_id", "coalesce(component, subscriber_id) AS group_id", "coalesce(size, 1) AS group_size"
+        )
     )
 
 

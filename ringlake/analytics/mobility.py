@@ -25,10 +25,10 @@ def moves(calls: DataFrame) -> DataFrame:
         "subscribers_id", "call_start", "msg_offset", "tower_id"
     )
     steps = in_order(
-        located.distinct(),
+        located,
         ["subscribers_id"],
         ["call_start", "msg_offset"],
-        like=calls,
+        drop_copies=True,
         from_tower=previous("tower_id"),
         left_at=previous("call_start"),
     )

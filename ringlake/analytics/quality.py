@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ringlake.functions.calls import CALL_TYPES, has_start, has_subscriber, has_tower, has_uuid
 from ringlake.functions.measures import or_zero, ratio
-from ringlake.functions.parsing import MILLISECOND
-from ringlake.functions.times import day_of, units_between
+from ringlake.functions.times import MILLISECOND, day_of, units_between
 from ringlake.operators.joins import join_lookup
 from ringlake.operators.quantiles import exact_percentile
 from ringlake.schemas import MISSING_TEXT

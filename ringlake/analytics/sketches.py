@@ -32,7 +32,10 @@ def weekly_reach(sketches: DataFrame, tower_log: DataFrame) -> DataFrame:
     return (
         with_current_tower(sketches, tower_log)
         .groupBy("tower_region", week_of("call_date").alias("week_start"))
-        .agg(F.sum("calls").alias("calls"), F.hll_sketch_estimate(F.hll_union_agg("subscribers")).alias("approx_subscribers"))
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.hll_sketch_estimate(F.hll_union_agg("subscribers")).alias("approx_subscribers"),
+        )
     )
 
 

@@ -113,7 +113,13 @@ def usage_around_plan_changes(subscriber_log: DataFrame, calls: DataFrame, perio
     changes = materialize(
         with_previous_version(subscriber_log, "subscriber_id", ["plan_type"])
         .where("new != old")
-        .selectExpr("subscriber_id", "msg_offset", "ts_ms AS changed_at", "old.plan_type AS from_plan", "new.plan_type AS to_plan")
+        .selectExpr(
+            "subscriber_id",
+            "msg_offset",
+            "ts_ms AS changed_at",
+            "old.plan_type AS from_plan",
+            "new.plan_type AS to_plan",
+        )
     )
     changed_at = F.col("changed_at")
     reach = changes.groupBy("subscriber_id").agg(
@@ -124,7 +130,8 @@ def usage_around_plan_changes(subscriber_log: DataFrame, calls: DataFrame, perio
         .where("call_start >= since AND call_start < until")
         .selectExpr("subscriber_id", "call_start AS at", "1 AS calls", "duration_sec AS duration")
     )
-    edges = changes.select("*", F.posexplode(F.array(changed_at - period, changed_at, changed_at + period)).alias("edge", "at"))
+    limits = F.array(changed_at - period, changed_at, changed_at + period)
+    edges = changes.select("*", F.posexplode(limits).alias("edge", "at"))
     totals = totals_before(edges, usage, "subscriber_id", ["msg_offset"], ["calls", "duration"])
     return totals.groupBy(*changes.columns).agg(
         *(

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
 from ringlake.functions.measures import differing_fields
-from ringlake.functions.parsing import MILLISECOND
-from ringlake.functions.times import EPOCH, TICK, time_literal, units_between
+from ringlake.functions.times import EPOCH, MILLISECOND, TICK, time_literal, units_between
 from ringlake.messages.changes import SOURCE_TABLES, SourceTable, for_each_source
 from ringlake.schemas import BIGINT, DATE, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
@@ -102,6 +101,5 @@ def _message(source: SourceTable) -> Column:
 def _wire_image(image: Column, source: SourceTable) -> Column:
     """A row with its dates as epoch days and its times as epoch microseconds."""
     encoders = {DATE: F.unix_date, TIME: lambda time: units_between(time_literal(EPOCH), time, TICK)}
-    return F.struct(
-        *(encoders.get(field.dataType, lambda same: same)(image[field.name]).alias(field.name) for field in source.schema)
-    )
+    encoded = (encoders.get(field.dataType, lambda same: same)(image[field.name]) for field in source.schema)
+    return F.struct(*(value.alias(name) for value, name in zip(encoded, source.schema.names)))

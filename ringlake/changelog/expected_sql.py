@@ -3,6 +3,8 @@
 from ringlake.messages.expected_sql import DECODED_SUBSCRIBERS
 
 _SUBSCRIBER_FIELDS = ("name", "phone_number", "plan_type", "region", "join_date", "status")
+_BILL_FIELDS = ("subscriber_id", "amount", "bill_date", "status")
+_TOWER_FIELDS = ("location", "capacity", "region")
 _SUBSCRIBER = f"subscriber_id, {', '.join(_SUBSCRIBER_FIELDS)}"
 
 
@@ -31,6 +33,19 @@ def _captured(name: str, dump: str, key: str, fields: tuple[str, ...]) -> str:
         WHERE changed_columns IS DISTINCT FROM '')"""
 
 
+def _drift(stem: str, key: str, fields: tuple[str, ...], as_stored: str) -> str:
+    return f"""
+        WITH newest AS (SELECT max(dumped_at) FROM {stem}_dump)
+        SELECT coalesce(a.{key}, b.{key}) AS {key},
+               CASE WHEN b.{key} IS NULL THEN 'missing_in_log'
+                    WHEN a.{key} IS NULL THEN 'missing_in_source' ELSE 'differs' END AS issue,
+               CASE WHEN issue = 'differs' THEN {_differing(fields)} END AS differing_columns
+        FROM (SELECT {as_stored} FROM {stem}_dump WHERE dumped_at = (FROM newest)) a
+        FULL JOIN {latest_versions(f"{stem}_log", key, "ts_ms <= (FROM newest)")} b ON a.{key} = b.{key}
+        WHERE differing_columns IS DISTINCT FROM ''
+    """
+
+
 SUBSCRIBERS_NOW = latest_versions("subscriber_log", "subscriber_id")
 BILLS_NOW = latest_versions("billing_log", "bill_id")
 TOWERS_NOW = latest_versions("tower_log", "tower_id")
@@ -83,25 +98,26 @@ QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY ts_ms DESC, origi
 CAPTURE_SOURCE_CHANGES = " UNION ALL ".join(
     (
         _captured("subscribers", "subscriber_dump", "subscriber_id", _SUBSCRIBER_FIELDS),
-        _captured("billing_events", "billing_dump", "bill_id", ("subscriber_id", "amount", "bill_date", "status")),
-        _captured("cell_towers", "tower_dump", "tower_id", ("location", "capacity", "region")),
+        _captured("billing_events", "billing_dump", "bill_id", _BILL_FIELDS),
+        _captured("cell_towers", "tower_dump", "tower_id", _TOWER_FIELDS),
     )
 )
 
-_AS_STORED = ", ".join(
+_WITH_DEFAULTS = ", ".join(
     f"coalesce(nullif({name}, ''), 'NULL') AS {name}" for name in _SUBSCRIBER_FIELDS if name != "join_date"
 )
-RECONCILE_SUBSCRIBERS_WITH_SOURCE = f"""
-WITH newest AS (SELECT max(dumped_at) FROM subscriber_dump)
-SELECT coalesce(a.subscriber_id, b.subscriber_id) AS subscriber_id,
-       CASE WHEN b.subscriber_id IS NULL THEN 'missing_in_log'
-            WHEN a.subscriber_id IS NULL THEN 'missing_in_source' ELSE 'differs' END AS issue,
-       CASE WHEN issue = 'differs' THEN {_differing(_SUBSCRIBER_FIELDS)} END AS differing_columns
-FROM (SELECT * REPLACE ({_AS_STORED}) FROM subscriber_dump WHERE dumped_at = (FROM newest)) a
-FULL JOIN {latest_versions("subscriber_log", "subscriber_id", "ts_ms <= (FROM newest)")} b
-    ON a.subscriber_id = b.subscriber_id
-WHERE differing_columns IS DISTINCT FROM ''
-"""
+RECONCILE_SUBSCRIBERS_WITH_SOURCE = _drift(
+    "subscriber", "subscriber_id", _SUBSCRIBER_FIELDS, f"* REPLACE ({_WITH_DEFAULTS})"
+)
+
+RECONCILE_BILLS_WITH_SOURCE = _drift(
+    "billing",
+    "bill_id",
+    _BILL_FIELDS,
+    "* REPLACE (coalesce(nullif(status, ''), 'unpaid') AS status, date_trunc('millisecond', bill_date) AS bill_date)",
+)
+
+RECONCILE_TOWERS_WITH_SOURCE = _drift("tower", "tower_id", _TOWER_FIELDS, "*")
 
 RECONCILE_BILLING_TOTALS = """
 WITH logged AS (

@@ -19,15 +19,16 @@ from ringlake.sources.datasets import read_table, save_result
 
 def current_state(log: DataFrame, source: SourceTable) -> DataFrame:
     """The latest version of each key, and how many `versions` the key has."""
-    versions = F.count_distinct("msg_offset").alias("versions")
-    return latest(log, [source.key], [*source.attributes, "op", "ts_ms"], versions)
+    # Counted apart, so that only offsets and not whole versions pass through the shuffle of the distinct count.
+    versions = log.groupBy(source.key).agg(F.count_distinct("msg_offset").alias("versions"))
+    return latest(log, [source.key], [*source.attributes, "op", "ts_ms"]).join(versions, source.key)
 
 
 def version_periods(log: DataFrame, source: SourceTable) -> DataFrame:
     """Every version with its number and the period `[valid_from, valid_to)` in which it was in force."""
-    versions = log.select(*source.schema.names, *VERSION_ORDER).distinct()
+    versions = log.select(*source.schema.names, *VERSION_ORDER)
     placed = in_order(
-        versions, [source.key], VERSION_ORDER, like=log, earlier=count_before(), valid_to=following("ts_ms")
+        versions, [source.key], VERSION_ORDER, drop_copies=True, earlier=count_before(), valid_to=following("ts_ms")
     )
     return placed.selectExpr(
         *source.schema.names,
@@ -41,8 +42,8 @@ def version_periods(log: DataFrame, source: SourceTable) -> DataFrame:
 
 def with_previous_version(log: DataFrame, key: str, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Every version with `columns` as the struct `new`, and those of the version before it as `old`."""
-    versions = log.select(key, *VERSION_ORDER, *columns, *carry).distinct().withColumn("new", F.struct(*columns))
-    return in_order(versions.drop(*columns), [key], VERSION_ORDER, like=log, old=previous("new"))
+    versions = log.select(key, *VERSION_ORDER, *carry, F.struct(*columns).alias("new"))
+    return in_order(versions, [key], VERSION_ORDER, drop_copies=True, old=previous("new"))
 
 
 def compact_log(log: DataFrame, source: SourceTable) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
-from ringlake.messages.audits import rejected_messages
 from ringlake.messages.changes import SUBSCRIBERS, SourceTable, decode_changes
+from ringlake.messages.feeds import rejected_messages
 from ringlake.operators.versions import latest
 from ringlake.schemas import BIGINT, BOOLEAN, REJECTED_MESSAGE, TIME, schema
 from ringlake.sources.datasets import read_table

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ringlake.changelog.capture import dump_times
 from ringlake.functions.measures import differing_fields
-from ringlake.functions.times import month_of, time_literal
-from ringlake.messages.changes import SUBSCRIBERS, SourceTable
+from ringlake.functions.times import month_of, start_of_millisecond, time_literal
+from ringlake.messages.changes import BILLS, SUBSCRIBERS, TOWERS, SourceTable
 from ringlake.messages.fields import Missing
 from ringlake.operators.versions import latest
+from ringlake.schemas import TIME
 from ringlake.sources.datasets import read_tables
 
 
@@ -18,18 +19,15 @@ def drift_from_source(dumps: DataFrame, log: DataFrame, source: SourceTable) ->
     """The keys on which the newest dump disagrees with the log as it stood at that moment.
 
     `issue` is `missing_in_log`, `missing_in_source` or `differs`; the last comes with the
-    `differing_columns`. Text that the consumer would have replaced by a default is compared as that.
+    `differing_columns`. Dumped values are compared as the consumer would have stored them.
     """
     newest = dumps.agg(F.max("dumped_at")).scalar()
-    as_stored = {
-        field.name: F.coalesce(F.nullif(field.name, F.lit("")), F.lit(field.default))
-        for field in source.fields
-        if field.missing is Missing.ABSENT_NULL_OR_EMPTY
-    }
     image = F.struct(*source.attributes)
-    dumped = dumps.where(F.col("dumped_at") == newest).withColumns(as_stored).select(source.key, image.alias("dumped"))
+    dumped = _as_stored(dumps.where(F.col("dumped_at") == newest), source).select(source.key, image.alias("dumped"))
     logged = latest(log.where(F.col("ts_ms") <= newest), [source.key], source.attributes)
-    issue = "CASE WHEN logged IS NULL THEN 'missing_in_log' WHEN dumped IS NULL THEN 'missing_in_source' ELSE 'differs' END"
+    issue = """
+        CASE WHEN logged IS NULL THEN 'missing_in_log' WHEN dumped IS NULL THEN 'missing_in_source' ELSE 'differs' END
+    """
     differing = differing_fields(F.col("dumped"), F.col("logged"), source.attributes)
     return (
         dumped.join(logged.select(source.key, image.alias("logged")), source.key, "full")
@@ -50,13 +48,14 @@ def billing_control_totals(dumps: DataFrame, billing_log: DataFrame) -> DataFram
     first_dump = F.size(F.filter(calendar, lambda time: time < F.col("ts_ms")))
     visible = billing_log.withColumn("first_dump", first_dump).where(F.col("first_dump") < len(times))
     next_dump = F.lead("first_dump", default=len(times)).over(Window.partitionBy("bill_id").orderBy("first_dump"))
+    covered_dumps = F.slice(calendar, F.expr("first_dump + 1"), F.expr("next_dump - first_dump"))
     totals = [F.count("*").alias("bills"), F.sum("amount").alias("amount")]
     logged = (
         latest(visible, ["bill_id", "first_dump"], ["bill_date", "amount"])
         .withColumn("next_dump", next_dump)
         .groupBy("first_dump", "next_dump", month_of("bill_date").alias("bill_month"))
         .agg(*totals)
-        .withColumn("dumped_at", F.explode(F.slice(calendar, F.expr("first_dump + 1"), F.expr("next_dump - first_dump"))))
+        .withColumn("dumped_at", F.explode(covered_dumps))
         .selectExpr("dumped_at", "bill_month", "bills AS log_bills", "amount AS log_amount")
     )
     dumped = (
@@ -82,6 +81,27 @@ def reconcile_subscribers_with_source(spark: SparkSession, data_dir: str) -> Dat
     return drift_from_source(*read_tables(spark, data_dir, "subscriber_dump", "subscriber_log"), SUBSCRIBERS)
 
 
+def reconcile_bills_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single bills behind a gap in the control totals: lost, deleted in the source, or out of date."""
+    return drift_from_source(*read_tables(spark, data_dir, "billing_dump", "billing_log"), BILLS)
+
+
+def reconcile_towers_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towers whose replicated state has drifted, which misplaces their calls or keeps them out of silver."""
+    return drift_from_source(*read_tables(spark, data_dir, "tower_dump", "tower_log"), TOWERS)
+
+
 def reconcile_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly control totals of every billing dump against the billing log."""
     return billing_control_totals(*read_tables(spark, data_dir, "billing_dump", "billing_log"))
+
+
+def _as_stored(dump: DataFrame, source: SourceTable) -> DataFrame:
+    """Dumped rows with the consumer's defaults for blank text, and times cut to the precision of the log."""
+    defaulted = {
+        field.name: F.coalesce(F.nullif(field.name, F.lit("")), F.lit(field.default))
+        for field in source.fields
+        if field.missing is Missing.ABSENT_NULL_OR_EMPTY
+    }
+    cut = {field.name: start_of_millisecond(field.name) for field in source.schema if field.dataType == TIME}
+    return dump.withColumns(defaulted | cut)

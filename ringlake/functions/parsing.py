@@ -7,11 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringlake.functions.times import DAY, EPOCH, TICK, time_literal
+from ringlake.functions.times import DAY, EPOCH, MILLISECOND, TICK, time_literal
 from ringlake.schemas import BIGINT, INT, MONEY, TIME
 
-MILLISECOND = timedelta(milliseconds=1)
-
 # Spark's casts also take tabs, exponents, zones and partial dates, so the form is checked first.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 TICK = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -40,6 +41,10 @@ def floor_time(time: Column | str, step: timedelta) -> Column:
     return time_of_second(F.call_function("div", second_number(time), F.lit(step // SECOND)) * (step // SECOND))
 
 
+def start_of_millisecond(time: Column | str) -> Column:
+    return F.timestamp_add("MILLISECOND", units_between(time_literal(EPOCH), time, MILLISECOND), time_literal(EPOCH))
+
+
 def start_of_hour(time: Column | str) -> Column:
     return floor_time(time, HOUR)
 

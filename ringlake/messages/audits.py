@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions import parsing
@@ -22,16 +22,30 @@ from ringlake.messages.changes import (
     for_each_source,
     open_envelopes,
 )
+from ringlake.messages.feeds import FEEDS, rejected_messages
 from ringlake.messages.fields import evaluate_once, with_message
 from ringlake.operators.joins import join_lookup
-from ringlake.schemas import REJECTED_MESSAGE
 from ringlake.sources.datasets import read_table, read_tables, save_result
 from ringlake.workspace import materialize
 
 
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The quarantine rows of decoded messages: offset, arrival time, reason and the untouched payload."""
-    return decoded.where("reason IS NOT NULL").select(*REJECTED_MESSAGE.names)
+def daily_outcomes(messages_by_topic: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic and day of arrival: the messages that its consumer has `stored`, `skipped` or `rejected`.
+
+    Rejections are split by `reason`, and `message_share` is the part of the topic's messages that day.
+    """
+    outcome = "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN skipped THEN 'skipped' ELSE 'stored' END AS outcome"
+    verdicts = {
+        topic: FEEDS[topic].decode(messages).select(_received_date(), F.expr(outcome), "reason")
+        for topic, messages in messages_by_topic.items()
+    }
+    day_total = F.sum("messages").over(Window.partitionBy("topic", "received_date"))
+    return (
+        _with_topic(verdicts)
+        .groupBy("topic", "received_date", "outcome", "reason")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("message_share", F.col("messages") / day_total)
+    )
 
 
 def envelope_fields(messages: DataFrame) -> DataFrame:
@@ -101,15 +115,14 @@ def field_profile(records_by_topic: Mapping[str, DataFrame]) -> DataFrame:
     Each topic's rows have `received_at` and the parsed object `record`. A field that a topic has on any
     day is reported for all its days, which shows when it appeared or vanished.
     """
-    labelled = (rows.withColumn("topic", F.lit(topic)) for topic, rows in records_by_topic.items())
-    records = evaluate_once(functools.reduce(lambda rows, more: rows.unionByName(more), labelled))
+    records = evaluate_once(_with_topic(records_by_topic))
     # One extra entry without a name counts the record itself, so the payloads are parsed only once.
     entries = F.array_append(member_names(F.col("record")), F.lit(None).cast("string"))
     counts = materialize(
         records.where("record IS NOT NULL")
         .withColumn("field_name", F.explode(entries))
         .withColumn("value", member(F.col("record"), F.col("field_name")))
-        .groupBy("topic", day_of("received_at").alias("received_date"), "field_name")
+        .groupBy("topic", _received_date(), "field_name")
         .agg(
             F.expr("count_if(value IS NULL) AS null_count"),
             F.expr("count_if(value = '') AS empty_count"),
@@ -167,3 +180,17 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         envelopes = open_envelopes(read_table(spark, data_dir, source.topic))
         records[source.topic] = envelopes.selectExpr("received_at", "after AS record")
     return field_profile(records)
+
+
+def feed_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every message of the four topics, day by day: stored, skipped, or rejected and why."""
+    return daily_outcomes({topic: read_table(spark, data_dir, topic) for topic in FEEDS})
+
+
+def _with_topic(rows_by_topic: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = (rows.withColumn("topic", F.lit(topic)) for topic, rows in rows_by_topic.items())
+    return functools.reduce(lambda rows, more: rows.unionByName(more), labelled)
+
+
+def _received_date() -> Column:
+    return day_of("received_at").alias("received_date")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringlake.functions.parsing import parse_bigint, parse_int, parse_time
-from ringlake.messages.fields import Field, Missing, decode_fields, evaluate_once, with_message
-from ringlake.schemas import HOT_CALL, MISSING_ID, MISSING_TEXT
+from ringlake.messages.fields import Field, Missing, decode_fields, with_message, with_verdict
+from ringlake.schemas import CALL, MISSING_ID, MISSING_TEXT
 
 # The keys of a call message, in the order in which they are checked, with their defaults.
 CALL_FIELDS = (
@@ -22,16 +21,10 @@ CALL_FIELDS = (
 
 
 def decode_calls(messages: DataFrame) -> DataFrame:
-    """One row per message, batch or stream: the columns of a hot call, `payload` and `reason`.
+    """One row per message, batch or stream: the columns of a hot call and the verdict on it.
 
     `reason` is null for a good message. Otherwise it is `payload`, if that is no JSON object, or the
-    first field that cannot be read. Unknown keys are ignored.
+    first field that cannot be read. Unknown keys are ignored, and no call is `skipped`.
     """
     decoded = decode_fields(with_message(messages), "message", CALL_FIELDS)
-    reason = F.expr("if(message IS NULL, 'payload', bad_field) AS reason")
-    return evaluate_once(decoded.select(*HOT_CALL.names, "payload", reason))
-
-
-def accepted_calls(messages: DataFrame) -> DataFrame:
-    """The good messages as hot calls, for jobs that read the topic themselves."""
-    return decode_calls(messages).where("reason IS NULL").select(*HOT_CALL.names)
+    return with_verdict(decoded, "if(message IS NULL, 'payload', bad_field)", *CALL.names, "false AS skipped")

@@ -14,7 +14,7 @@ from ringlake import schemas
 from ringlake.functions import parsing
 from ringlake.functions.json_objects import member, nested_object, text_of
 from ringlake.functions.times import EPOCH
-from ringlake.messages.fields import Field, Missing, decode_fields, evaluate_once, with_message
+from ringlake.messages.fields import Field, Missing, decode_fields, evaluate_once, with_message, with_verdict
 from ringlake.schemas import MISSING_ID, MISSING_TEXT
 
 DELETE = "d"
@@ -143,17 +143,16 @@ def decode_row_images(messages: DataFrame, source: SourceTable) -> DataFrame:
              WHEN NOT has_after THEN NULL
              WHEN after IS NULL THEN 'after'
              WHEN ts_ms IS NULL THEN 'ts_ms'
-             ELSE bad_field END AS reason
+             ELSE bad_field END
     """
-    decoded = _decode(messages, source).selectExpr(
+    return with_verdict(
+        _decode(messages, source),
+        verdict,
         *source.schema.names,
         f"coalesce(op, '{MISSING_OP}') AS op",
         "ts_ms",
-        *schemas.MESSAGE.names,
         "message IS NOT NULL AND NOT has_after AS skipped",
-        verdict,
     )
-    return evaluate_once(decoded)
 
 
 def decode_changes(messages: DataFrame, source: SourceTable) -> DataFrame:
@@ -163,21 +162,17 @@ def decode_changes(messages: DataFrame, source: SourceTable) -> DataFrame:
              WHEN ts_ms IS NULL THEN 'ts_ms'
              WHEN is_deleted THEN if(deleted_key IS NULL, 'before', NULL)
              WHEN after IS NULL THEN 'after'
-             ELSE bad_field END AS reason
+             ELSE bad_field END
     """
-    decoded = (
-        _decode(messages, source)
-        .withColumns({"is_deleted": F.col("op").eqNullSafe(DELETE), "deleted_key": deleted_key(source)})
-        .selectExpr(
-            f"if(is_deleted, deleted_key, {source.key}) AS {source.key}",
-            *source.attributes,
-            "is_deleted",
-            "ts_ms",
-            *schemas.MESSAGE.names,
-            verdict,
-        )
+    deletion = {"is_deleted": F.col("op").eqNullSafe(DELETE), "deleted_key": deleted_key(source)}
+    return with_verdict(
+        _decode(messages, source).withColumns(deletion),
+        verdict,
+        f"if(is_deleted, deleted_key, {source.key}) AS {source.key}",
+        *source.attributes,
+        "is_deleted",
+        "ts_ms",
     )
-    return evaluate_once(decoded)
 
 
 def _decode(messages: DataFrame, source: SourceTable) -> DataFrame:

@@ -38,7 +38,7 @@ def epoch_micros(text: str) -> str:
 def objects(topic: str) -> str:
     """The topic with the column `message`, which is null unless the payload is a JSON object."""
     return f"""(
-        SELECT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN try_cast(payload AS JSON) END AS message
+        SELECT *, if(json_type(try_cast(payload AS JSON)) = 'OBJECT', try_cast(payload AS JSON), NULL) AS message
         FROM {topic})"""
 
 
@@ -185,3 +185,14 @@ SELECT topic, received_date, field_name, count(*) AS records,
        count(*) FILTER (value = '""') AS empty_count, count(*) FILTER (value NOT IN ('null', '""')) AS filled_count
 FROM cells GROUP BY ALL
 """
+
+FEED_OUTCOMES_DAILY = f"""
+WITH verdicts AS (
+    SELECT 'call_topic' AS topic, received_at, reason, false AS has_no_row FROM {DECODED_CALLS}
+    UNION ALL SELECT topic, received_at, reason, after_type = 'NULL' FROM {_ALL_CHANGES}),
+counted AS (
+    SELECT topic, received_at::DATE AS received_date,
+           if(reason IS NULL, if(has_no_row, 'skipped', 'stored'), 'rejected') AS outcome, reason, count(*) AS messages
+    FROM verdicts GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic, received_date) AS message_share FROM counted
+"""

@@ -67,6 +67,17 @@ def decode_fields(rows: DataFrame, record: str, fields: Sequence[Field]) -> Data
     )
 
 
+def with_verdict(decoded: DataFrame, reason: str, *columns: str) -> DataFrame:
+    """Select `columns`, the message's offset and arrival time, and the `reason` to reject it, all given as SQL.
+
+    Only a rejected message keeps its `payload`, which is most of a row's size.
+    """
+    judged = decoded.withColumn("reason", F.expr(reason)).selectExpr(
+        *columns, "msg_offset", "received_at", "reason", "if(reason IS NULL, NULL, payload) AS payload"
+    )
+    return evaluate_once(judged)
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that later filters cannot be pushed through.
 

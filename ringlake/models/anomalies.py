@@ -62,9 +62,8 @@ def score_days(days: DataFrame) -> DataFrame:
     logs = materialize(days).selectExpr(
         "*", *(f"log1p(double(if({name} < 0, 0, {name}))) AS log_{name}" for name in SIGNALS)
     )
-    peers = logs.groupBy("plan_type").agg(
-        *(F.expr(f"struct(avg(log_{name}) AS mean, avg(log_{name} * log_{name}) AS square) AS peer_{name}") for name in SIGNALS)
-    )
+    moments = (f"struct(avg(log_{name}) AS mean, avg(log_{name} * log_{name}) AS square)" for name in SIGNALS)
+    peers = logs.groupBy("plan_type").agg(*(F.expr(pair).alias(f"peer_{name}") for pair, name in zip(moments, SIGNALS)))
     baselines = join_lookup(logs, materialize(peers), ["plan_type"]).selectExpr(
         "*",
         *(f"{_baseline(f'log_{name}', f'peer_{name}.mean')} AS mean_{name}" for name in SIGNALS),

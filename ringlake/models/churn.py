@@ -57,7 +57,8 @@ def churn_features(subscriber_log: DataFrame, calls: DataFrame, billing_log: Dat
 
 def score_churn(subscriber_log: DataFrame, calls: DataFrame, billing_log: DataFrame, cutoff: datetime) -> DataFrame:
     """Per subscriber active at `cutoff`: whether it has `churned` since, and an out-of-fold `churn_score`."""
-    outcomes = current_subscribers(subscriber_log, "status").selectExpr("subscriber_id", "status = 'inactive' AS churned")
+    statuses = current_subscribers(subscriber_log, "status")
+    outcomes = statuses.selectExpr("subscriber_id", "status = 'inactive' AS churned")
     examples = materialize(churn_features(subscriber_log, calls, billing_log, cutoff).join(outcomes, "subscriber_id"))
     score = cross_fitted_probability(examples, "subscriber_id", "churned", list(FEATURES))
     return examples.select("subscriber_id", "churned", score.alias("churn_score"))

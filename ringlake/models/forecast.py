@@ -101,7 +101,9 @@ def _network_rates(weights: list[float], since: datetime, cutoff: datetime) -> l
     hours_seen = -((since - cutoff) // HOUR)
     weeks_seen = [(hours_seen + slot) // HOURS_PER_WEEK for slot in range(HOURS_PER_WEEK)]
     rates = {
-        slot: weights[slot] * (1 - WEEKLY_DECAY) / (1 - WEEKLY_DECAY**weeks) for slot, weeks in enumerate(weeks_seen) if weeks
+        slot: weights[slot] * (1 - WEEKLY_DECAY) / (1 - WEEKLY_DECAY**weeks)
+        for slot, weeks in enumerate(weeks_seen)
+        if weeks
     }
     overall = statistics.fmean(rates.values()) if rates else 0.0
     return [rates.get(slot, overall) for slot in range(HOURS_PER_WEEK)]

@@ -37,5 +37,6 @@ def cross_fitted_probability(
 ) -> Column:
     """Like `fit_probability`, but each row is scored by a model that was trained without its `key`."""
     fold = F.pmod(F.xxhash64(key), F.lit(folds)).cast("int")
-    fits = (functools.partial(fit_probability, examples.where(fold != held_out), label, features) for held_out in range(folds))
+    training_sets = (examples.where(fold != held_out) for held_out in range(folds))
+    fits = (functools.partial(fit_probability, training, label, features) for training in training_sets)
     return F.get(F.array(*side_by_side(*fits)), fold)

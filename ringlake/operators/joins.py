@@ -45,6 +45,11 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(known, same_keys, "left_anti")
 
 
+def with_keys_replaced(stored: DataFrame, outdated: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows without the keys that occur in `outdated`, followed by `rows`."""
+    return stored.join(outdated.select(*keys), list(keys), "left_anti").unionByName(rows.select(*stored.columns))
+
+
 def as_of_join(
     facts: DataFrame,
     log: DataFrame,

@@ -8,8 +8,9 @@ balance of the work: results are exact for any cuts. Without large keys this is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -74,50 +75,66 @@ def count_before() -> Measure:
     return sum_before(F.lit(1))
 
 
+class _Cuts(NamedTuple):
+    """Where the large keys are cut. This is constant data, so a retried task puts each row in the same slice."""
+
+    per_key: DataFrame
+    most_per_key: int
+    has_crowd: bool
+    """Whether many rows share one position, which no cut can separate."""
+
+
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, like: DataFrame | None = None, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    drop_copies: bool = False,
+    like: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending `order`.
 
-    `order` must tell the rows of a key apart. If `rows` is costly to compute, pass as `like` a cheap
-    table with about the same keys and positions, such as the rows before they were deduplicated; the
-    sample is then drawn from that.
+    `order` must tell the rows of a key apart, except for exact copies if `drop_copies` is set. They are
+    then dropped in the window's own sort, or, if they are very many, by an aggregate before it.
+
+    If `rows` is costly to compute, pass as `like` a cheap table with about the same keys and positions;
+    the sample is then drawn from that.
     """
     cuts = _choose_cuts(rows if like is None else like, keys, order)
-    if cuts is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
-
-    sliced = _assign_slices(rows, keys, order, *cuts)
-    summaries = (
-        sliced.where("_is_sliced")
-        .groupBy(*keys, "_slice")
-        .agg(*(m.summarise(m.value, F.struct(*order)).alias(name) for name, m in measures.items()))
+    if drop_copies and cuts and cuts.has_crowd:
+        rows, drop_copies = rows.distinct(), False
+    window = Window.partitionBy([*keys, "_slice"] if cuts else list(keys)).orderBy(*order)
+
+    def once_each(some_rows: DataFrame) -> DataFrame:
+        return _without_copies(some_rows, window, order) if drop_copies else some_rows
+
+    computed = {name: measure.over(measure.value, window) for name, measure in measures.items()}
+    if not cuts:
+        return once_each(rows).withColumns(computed)
+
+    sliced = _assign_slices(rows, keys, order, cuts)
+    inside = once_each(sliced).withColumns(computed)
+    outside = _carried_into_slices(once_each(sliced.where("_is_sliced")), keys, order, measures)
+    merged = (
+        measure.merge(F.col(name), F.col(f"_outside_{name}")).cast(inside.schema[name].dataType).alias(name)
+        for name, measure in measures.items()
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    carried = summaries.select(
-        *keys, "_slice", *(m.over(F.col(name), across).alias(f"_outside_{name}") for name, m in measures.items())
-    )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    inside = sliced.withColumns({name: m.over(m.value, within) for name, m in measures.items()})
-    merged = _attach(inside, carried, [*keys, "_slice"]).withColumns(
-        {
-            name: m.merge(F.col(name), F.col(f"_outside_{name}")).cast(inside.schema[name].dataType)
-            for name, m in measures.items()
-        }
-    )
-    return merged.drop("_slice", "_is_sliced", *(f"_outside_{name}" for name in measures))
+    return _attach(inside, outside, [*keys, "_slice"]).select(*rows.columns, *merged)
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The sorted cut positions of every large key and the length of the longest list, if any key is large.
+def _without_copies(rows: DataFrame, window: WindowSpec, order: Sequence[str]) -> DataFrame:
+    position = F.struct(*order)
+    flagged = rows.withColumn("_is_copy", position.eqNullSafe(F.lag(position).over(window)))
+    return flagged.where("NOT _is_copy").drop("_is_copy")
 
-    The cuts are returned as constant data, so a retried task puts every row in the same slice again.
-    """
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Sample the positions of every large key. Gives nothing if no key is large."""
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
     total = rows.count()
@@ -125,29 +142,41 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(total // slice_rows, partitions * _CUTS_PER_PARTITION, _MAX_CUTS)
-    cuts = (
+    large_keys = (
         rows.select(*keys, *order)
         .sample(wanted / total, seed=0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-        .where(F.size("_cuts") >= _MIN_CUTS_PER_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"), F.count("*").alias("_drawn"))
+        .where(F.col("_drawn") >= _MIN_CUTS_PER_KEY)
     )
-    chosen = cuts.toArrow()
+    chosen = large_keys.toArrow()
     if not chosen.num_rows:
         return None
-    return spark.createDataFrame(chosen, cuts.schema), max(len(positions) for positions in chosen["_cuts"])
+    counts = [len(positions) for positions in chosen["_cuts"]]
+    has_crowd = any(drawn - count >= _MIN_CUTS_PER_KEY for drawn, count in zip(chosen["_drawn"].to_pylist(), counts))
+    return _Cuts(spark.createDataFrame(chosen, large_keys.schema).drop("_drawn"), max(counts), has_crowd)
 
 
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
+def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
     """Add `_slice`, the number of the key's cuts at or before the row, found by binary search."""
-    sliced = _attach(rows, cuts, keys).withColumn("_slice", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.withColumn("_is_sliced", F.col("_cuts").isNotNull()).drop("_cuts")
+    sliced = _attach(rows, cuts.per_key, keys).withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
+    for bit in reversed(range(cuts.most_per_key.bit_length())):
+        further = f"_slice + {2**bit}"
+        step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, _slice)"
+        sliced = sliced.withColumn("_slice", F.expr(step))
+    return sliced.withColumn("_is_sliced", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
+
+
+def _carried_into_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per slice with what each measure takes from the other slices of its key."""
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(measure.summarise(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items())
+    )
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (measure.over(F.col(name), across).alias(f"_outside_{name}") for name, measure in measures.items())
+    return summaries.select(*keys, "_slice", *carried)
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:

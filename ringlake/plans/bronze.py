@@ -10,27 +10,24 @@ from pyspark.sql import functions as F
 from ringlake.functions.calls import call_identity
 from ringlake.functions.times import time_literal
 from ringlake.operators.versions import latest
-from ringlake.plans.lake import Lake
 from ringlake.schemas import CALL
 from ringlake.sources.datasets import read_table, save_result
-from ringlake.sources.tables import Step, Table
-from ringlake.workspace import work_folder
+from ringlake.sources.lake import Lake
+from ringlake.sources.tables import Step
 
 
-def move_hot_to_bronze(hot: Table, bronze: Table) -> None:
-    """Append the rows that wait in `hot` to `bronze`, then take exactly those rows out of `hot`.
+def move_hot_to_bronze(lake: Lake) -> None:
+    """Append the rows that wait in the hot table to bronze, then take exactly those rows out of the hot table.
 
     Rows that arrive meanwhile wait for the next move. Bronze records how far it has read together with
     the rows, so a move that stops between the two halves neither loses nor doubles any.
     """
-    writer = f"move from {hot.table_id()}"
-    last = bronze.create().last_step(writer)
-    newest = hot.version()
-    waiting = range(last.number + 1 if last else 0, newest + 1)
+    hot, bronze = lake["hot_calls"], lake["bronze"].create()
+    waiting, step = bronze.backlog_of(hot)
     if hot.partitions(added_in=waiting):
         # Hot rows lie in order of arrival, so each task holds few days and no shuffle is needed.
-        bronze.append(hot.read(added_in=waiting), Step(writer, newest), clustered=True)
-    hot.clear(up_to_version=newest)
+        bronze.append(hot.read(added_in=waiting), step, clustered=True)
+    hot.clear(up_to_version=step.number)
 
 
 def last_copies(calls: DataFrame) -> DataFrame:
@@ -50,11 +47,11 @@ def move_hot_to_warm_bronze(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 19), target: str | None = None
 ) -> DataFrame:
     """Pass the stored calls through a hot table into bronze, with one move at `cutoff` and one at the end."""
-    lake = Lake(spark, target or work_folder(spark, "lake"))
+    lake = Lake(spark, target)
     for number, calls in enumerate(deliveries(read_table(spark, data_dir, "hot_calls"), cutoff)):
         lake["hot_calls"].append(calls, Step(f"import {data_dir}", number))
-        move_hot_to_bronze(lake["hot_calls"], lake["bronze"])
-    return lake["bronze"].read()
+        move_hot_to_bronze(lake)
+    return lake["bronze"].read().select(*CALL.names)
 
 
 def dedupe_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.plans.bronze import move_hot_to_bronze
 from ringlake.plans.gold import hourly_gold
-from ringlake.plans.lake import Lake
 from ringlake.plans.silver import Dimensions, Versions, load_silver
-from ringlake.sources.tables import Step
+from ringlake.sources.lake import Lake
+from ringlake.sources.tables import Step, days_within
 
 
 def run_daily(lake: Lake, run_date: date | None = None, versions: Versions = Versions.LATEST) -> None:
     """Move all hot calls to bronze, then rebuild silver and gold for `run_date`, by default today in UTC.
 
-    Missing tables are created and other days are left alone. Every step replaces its own output, so
-    the job can be repeated, or started again after a failure, at any point.
+    Each step creates its table with the declared schema if it is missing, and other days are left alone.
+    Every step replaces its own output, so the job can be repeated, or resumed after a failure, at any point.
     """
-    move_hot_to_bronze(lake["hot_calls"], lake["bronze"])
-    day = run_date or datetime.now(timezone.utc).date()
+    move_hot_to_bronze(lake)
+    day = run_date or datetime.now(UTC).date()
     load_days(lake, [day.isoformat()], versions)
 
 
@@ -31,13 +31,20 @@ def catch_up(lake: Lake, versions: Versions = Versions.LATEST) -> set[str]:
     Unlike a run for one date, this misses neither late calls nor the day that has just ended. Returns
     the days that were loaded.
     """
-    bronze = lake["bronze"]
-    move_hot_to_bronze(lake["hot_calls"], bronze)
-    step = Step(f"catch up with {bronze.table_id()}", bronze.version())
-    last = lake["gold"].create().last_step(step.writer)
-    days = bronze.partitions(added_in=range(last.number + 1 if last else 0, step.number + 1))
+    move_hot_to_bronze(lake)
+    backlog = lake["gold"].create().backlog_of(lake["bronze"])
+    days = lake["bronze"].partitions(added_in=backlog.versions)
     if days:
-        load_days(lake, days, versions, step)
+        load_days(lake, days, versions, backlog.step)
+    return days
+
+
+def backfill(
+    lake: Lake, first_day: date | None = None, last_day: date | None = None, versions: Versions = Versions.LATEST
+) -> set[str]:
+    """Rebuild a range of days from bronze, by default all, for example after a log was repaired. Returns the days."""
+    days = days_within(lake["bronze"].partitions(), first_day, last_day)
+    load_days(lake, days, versions)
     return days
 
 
@@ -51,6 +58,6 @@ def daily_warm_run(
     spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 18), target: str | None = None
 ) -> DataFrame:
     """Run the daily job on working copies of the stored tables, joining the logs as they stand; return gold."""
-    lake = Lake.from_exports(spark, data_dir, "hot_calls", "subscriber_log", "tower_log", root=target)
+    lake = Lake(spark, target).adopt_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
     run_daily(lake, run_date, Versions.ALL)
     return lake["gold"].read()

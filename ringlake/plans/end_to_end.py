@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringlake.messages.feeds import FEEDS
 from ringlake.plans.daily import catch_up
-from ringlake.plans.lake import Lake
 from ringlake.plans.silver import Versions
-from ringlake.sources.datasets import export_path
+from ringlake.sources.files import export_path
+from ringlake.sources.lake import Lake
 from ringlake.sources.topics import FileTopic, Topic
-from ringlake.streaming.consumers import FEEDS, start_consumer
+from ringlake.streaming.consumers import start_consumer
 from ringlake.streaming.jobs import finish
 
 
@@ -22,22 +23,19 @@ def run_feeds_to_gold(lake: Lake, topics: Mapping[str, Topic], versions: Version
     its subscriber's message was read later. Each stage keeps its progress with its output, so after a
     stop at any point the same call carries on without losing or doubling rows.
     """
-    finish(
-        start_consumer(FEEDS[name], topic, lake[FEEDS[name].table], lake[f"{name}_quarantine"])
-        for name, topic in topics.items()
-    )
+    finish(start_consumer(FEEDS[name], topic, lake) for name, topic in topics.items())
     catch_up(lake, versions)
 
 
 def call_topic_to_gold(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Carry the raw call messages through hot, bronze and silver to gold, and return gold."""
-    lake = Lake.from_exports(spark, data_dir, "subscriber_log", "tower_log", root=target)
+    lake = Lake(spark, target).adopt_exports(data_dir, "subscriber_log", "tower_log")
     run_feeds_to_gold(lake, {"call_topic": FileTopic(export_path(data_dir, "call_topic"))})
     return lake["gold"].read()
 
 
 def run_all_feeds_to_gold(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append all four topics to the stored calls and logs, load every day, and return gold."""
-    lake = Lake.from_exports(spark, data_dir, *(feed.table for feed in FEEDS.values()), root=target)
+    lake = Lake(spark, target).adopt_exports(data_dir, *(feed.table for feed in FEEDS.values()))
     run_feeds_to_gold(lake, {name: FileTopic(export_path(data_dir, name)) for name in FEEDS})
     return lake["gold"].read()

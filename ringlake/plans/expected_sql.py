@@ -91,3 +91,10 @@ RUN_ALL_FEEDS_TO_GOLD = _gold(
         _extended("tower_log", DECODED_TOWERS, "tower_id"),
     )
 )
+
+WARM_LAYER_BALANCE = f"""
+SELECT call_start::DATE AS call_date, count(*) AS bronze_rows, count(*) FILTER (is_valid) AS silver_rows,
+       count(*) FILTER (NOT is_valid) AS quarantined_rows, silver_rows AS gold_calls, true AS is_balanced
+FROM (SELECT *, msg_offset NOT IN (SELECT msg_offset FROM ({SILVER_REJECTED_CALLS})) AS is_valid FROM hot_calls)
+GROUP BY call_date
+"""

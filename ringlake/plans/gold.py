@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from ringlake.functions.calls import COUNTED_TYPES, count_of_type, starts_within
 from ringlake.functions.times import start_of_hour
-from ringlake.operators.joins import join_lookup
+from ringlake.operators.joins import join_lookup, with_keys_replaced
 from ringlake.plans.bronze import deliveries
-from ringlake.plans.lake import LAYOUTS, Lake
 from ringlake.plans.silver import Dimensions
 from ringlake.schemas import GOLD, STRING, schema
 from ringlake.sources.datasets import read_table
-from ringlake.sources.tables import Step, Table
-from ringlake.workspace import work_folder
+from ringlake.sources.lake import LAYOUTS, Lake
+from ringlake.sources.tables import Step, Table, days_within
 
 GOLD_KEY = ("tower_id", "call_hour")
 # Gold that also says what the last refresh of each row did to it.
@@ -41,7 +40,7 @@ def backfill_gold(
     gold: Table, calls: DataFrame, dimensions: Dimensions, first_day: date | None = None, last_day: date | None = None
 ) -> None:
     """Replace a range of days in gold, by default all, straight from `calls`. Other days stay as they are."""
-    stale = {day for day in gold.partitions() if (first_day or date.min) <= date.fromisoformat(day) <= (last_day or date.max)}
+    stale = days_within(gold.partitions(), first_day, last_day)
     gold.replace(hourly_gold(dimensions.enrich(calls.where(starts_within(first_day, last_day)))), stale)
 
 
@@ -54,15 +53,15 @@ def refresh_gold(silver: Table, gold: Table, arrivals: DataFrame, step: Step) ->
     """
     is_first_load = not silver.partitions()
     silver.append(arrivals, step)
-    added = silver.read_step(step)
+    added, days = silver.read_step(step), silver.partitions_of_step(step)
     if is_first_load:
-        rows = hourly_gold(added).withColumn("refresh_action", F.lit("inserted"))
-    else:
-        hour = start_of_hour("call_start").alias("call_hour")
-        touched = added.groupBy("tower_id", hour).agg(F.count("*").alias("new_calls"))
-        affected = join_lookup(silver.read(silver.partitions_of(added)).select("*", hour), touched, GOLD_KEY)
-        rows = hourly_gold(affected, F.expr("if(count(*) = max(new_calls), 'inserted', 'updated') AS refresh_action"))
-    gold.upsert(rows, GOLD_KEY, step)
+        gold.append(hourly_gold(added, F.lit("inserted").alias("refresh_action")), step)
+        return
+    hour = start_of_hour("call_start").alias("call_hour")
+    touched = added.groupBy("tower_id", hour).agg(F.count("*").alias("new_calls"))
+    affected = join_lookup(silver.read(days).select("*", hour), touched, GOLD_KEY)
+    refreshed = hourly_gold(affected, F.expr("if(count(*) = max(new_calls), 'inserted', 'updated') AS refresh_action"))
+    gold.rewrite(days, lambda stored: with_keys_replaced(stored, touched, refreshed, GOLD_KEY), step)
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +70,21 @@ def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_backfill(
-    spark: SparkSession, data_dir: str, reload_day: date | None = date(2025, 3, 18), target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    reload_day: date | None = date(2025, 3, 18),
+    target: str | None = None,
 ) -> DataFrame:
-    """Load gold for every stored day, then load `reload_day` again in place, and return the table."""
-    gold = Lake(spark, target or work_folder(spark, "lake"))["gold"]
+    """Load gold for a range of days, by default all, and return the table.
+
+    If `reload_day` lies in the range, it is then loaded a second time, in place.
+    """
+    gold = Lake(spark, target)["gold"]
     calls, dimensions = read_table(spark, data_dir, "hot_calls"), Dimensions.read(spark, data_dir)
-    backfill_gold(gold, calls, dimensions)
-    if reload_day:
+    backfill_gold(gold, calls, dimensions, first_day, last_day)
+    if reload_day and (first_day or reload_day) <= reload_day <= (last_day or reload_day):
         backfill_gold(gold, calls, dimensions, reload_day, reload_day)
     return gold.read()
 
@@ -89,8 +96,8 @@ def gold_late_arrival_refresh(
 
     `refresh_action` shows which rows were `kept`, `updated` by late calls, or newly `inserted`.
     """
-    folder = target or work_folder(spark, "lake")
-    silver, gold = Lake(spark, folder)["silver"], Table(spark, f"{folder}/refreshed_gold", REFRESHED_GOLD)
+    lake = Lake(spark, target)
+    silver, gold = lake["silver"], Table(spark, f"{lake.root}/refreshed_gold", REFRESHED_GOLD)
     dimensions = Dimensions.read(spark, data_dir)
     published, arrived = deliveries(read_table(spark, data_dir, "hot_calls"), published_at)
     first, second = (Step(f"import {data_dir}", number) for number in range(2))

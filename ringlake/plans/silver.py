@@ -14,10 +14,9 @@ from ringlake.concurrency import side_by_side, spread
 from ringlake.functions.calls import has_start, has_uuid, starts_within
 from ringlake.operators.joins import as_of_join, join_lookup
 from ringlake.operators.versions import VERSION_ORDER, latest
-from ringlake.plans.lake import REJECTION_FLAGS, Lake
 from ringlake.schemas import CALL, SILVER
 from ringlake.sources.datasets import read_table, read_tables, save_result
-from ringlake.workspace import work_folder
+from ringlake.sources.lake import REJECTION_FLAGS, Lake
 
 # Log columns under the names that they have in silver. The first is the join key.
 _SUBSCRIBER_COLUMNS = {"subscribers_id": "subscriber_id", "subscriber_name": "name", "plan_type": "plan_type"}
@@ -97,7 +96,7 @@ def daily_silver_load(
     spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 18), target: str | None = None
 ) -> DataFrame:
     """Load one day of silver by joining its calls with the logs as they stand, and return the table."""
-    lake = Lake(spark, target or work_folder(spark, "lake"))
+    lake = Lake(spark, target)
     calls = read_table(spark, data_dir, "hot_calls").where(starts_within(run_date, run_date))
     load_silver(lake, calls, Dimensions.read(spark, data_dir, Versions.ALL), [run_date.isoformat()])
     return lake["silver"].read()
@@ -105,7 +104,7 @@ def daily_silver_load(
 
 def silver_enrich_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild silver for all days with the present attributes of each subscriber and tower."""
-    lake = Lake(spark, target or work_folder(spark, "lake"))
+    lake = Lake(spark, target)
     load_silver(lake, read_table(spark, data_dir, "hot_calls"), Dimensions.read(spark, data_dir))
     return lake["silver"].read()
 

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet exports, topics, databases and published tables."""
+"""Where rows come from and go to: Parquet exports, topics, and the published tables of the lake."""

@@ -1,7 +1,7 @@
 """The input tables of a data folder, read with their declared schemas.
 
-A table called `name` is either the export `<name>.parquet` (one file or a folder of files) or the
-published table `<name>` that the consumers of this library fill.
+A data folder holds either exports, named `<table>.parquet`, or the tables of a lake. In a lake, the
+table `hot_calls` stands for all stored calls, including those that have been moved to bronze.
 """
 
 from __future__ import annotations
@@ -10,18 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ringlake.schemas import INPUT_TABLES, schema
-from ringlake.sources.files import Folder
+from ringlake.sources.files import Folder, export_path
+from ringlake.sources.lake import Lake
 from ringlake.sources.tables import Layout, Table, is_table
 from ringlake.workspace import work_folder
 
 
-def export_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if is_table(spark, f"{data_dir}/{name}"):
-        return Table(spark, f"{data_dir}/{name}", Layout(INPUT_TABLES[name])).read()
+        lake = Lake(spark, data_dir)
+        return lake.stored_calls() if name == "hot_calls" else lake[name].read()
     return spark.read.schema(INPUT_TABLES[name]).parquet(export_path(data_dir, name))
 
 

@@ -1,4 +1,4 @@
-"""Small control files on any file system that Spark can reach."""
+"""Paths and small control files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 _PUBLISHING = threading.Lock()
 
 
+def export_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the export of a table: one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -20,6 +25,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 

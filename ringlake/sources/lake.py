@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ringlake import schemas
 from ringlake.schemas import BOOLEAN, schema
-from ringlake.sources.datasets import export_path
+from ringlake.sources.files import export_path
 from ringlake.sources.tables import Layout, Table, by_day
 from ringlake.workspace import work_folder
 
@@ -24,33 +24,51 @@ LAYOUTS = {
     "subscriber_topic_quarantine": MESSAGE_QUARANTINE,
     "billing_topic_quarantine": MESSAGE_QUARANTINE,
     "tower_topic_quarantine": MESSAGE_QUARANTINE,
-    "bronze": Layout(schemas.CALL, by_day("call_start")),
+    "bronze": Layout(schemas.HOT_CALL, by_day("call_start")),
     "silver": Layout(schemas.SILVER, by_day("call_start")),
-    "silver_quarantine": Layout(schema(schemas.CALL, REJECTION_FLAGS), by_day("call_start")),
+    "silver_quarantine": Layout(schema(schemas.HOT_CALL, REJECTION_FLAGS), by_day("call_start")),
     "gold": Layout(schemas.GOLD, by_day("call_hour"), order=("tower_region", "tower_id", "call_hour")),
 }
 
 
 class Lake:
-    """The tables of `LAYOUTS`, by name. Each lies under `root` unless `locations` puts it elsewhere."""
+    """The tables of `LAYOUTS`, by name.
 
-    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None) -> None:
+    Each lies under `root` unless `locations` puts it elsewhere. A lake without a root lives in a
+    working folder until the application ends.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, locations: Mapping[str, str] | None = None
+    ) -> None:
         if unknown := set(locations or ()) - set(LAYOUTS):
             raise ValueError(f"The lake has no table called {', '.join(sorted(unknown))}.")
         self.spark = spark
-        self.root = root
+        self.root = root or work_folder(spark, "lake")
         self._locations = dict(locations or {})
         self._tables: dict[str, Table] = {}
 
-    @classmethod
-    def from_exports(cls, spark: SparkSession, data_dir: str, *names: str, root: str | None = None) -> Lake:
-        """A lake whose named tables start as working copies of exports. No data is copied or changed."""
-        lake = cls(spark, root or work_folder(spark, "lake"))
-        for name in names:
-            lake[name].adopt(export_path(data_dir, name))
-        return lake
-
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
             self._tables[name] = Table(self.spark, self._locations.get(name, f"{self.root}/{name}"), LAYOUTS[name])
         return self._tables[name]
+
+    def adopt_exports(self, data_dir: str, *names: str) -> Lake:
+        """Start the named tables as working copies of exports, once. No data is copied or changed."""
+        for name in names:
+            self[name].adopt(export_path(data_dir, name))
+        return self
+
+    def stored_calls(self) -> DataFrame:
+        """Every consumed call exactly once, whether it has been moved to bronze or still waits in the hot table."""
+        hot, bronze = self["hot_calls"], self["bronze"]
+        while True:
+            version = bronze.version()
+            calls = bronze.read().union(hot.read(added_in=bronze.backlog_of(hot).versions))
+            if bronze.version() == version:
+                return calls
+
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for name in LAYOUTS:
+            self[name].read().createOrReplaceTempView(name)

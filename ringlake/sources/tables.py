@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringlake.operators.joins import with_keys_replaced
 from ringlake.sources.files import Folder
 from ringlake.workspace import cached
 
+_DATA = "data"
 _PART = "part"
 _ID_BLOCK_BITS = 20
 _ID_PARTITIONS = 1024
@@ -37,6 +41,14 @@ def by_day(column: str) -> Partitioning:
     return Partitioning(f"coalesce(string(date({column})), 'undated')")
 
 
+def days_within(partitions: Collection[str], first_day: date | None, last_day: date | None = None) -> set[str]:
+    """The `by_day` partitions from one day to another. Only a range without any end includes `undated`."""
+    if not first_day and not last_day:
+        return set(partitions)
+    first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+    return {day for day in partitions if first <= day <= last}
+
+
 def by_id_block(column: str) -> Partitioning:
     """Partition by blocks of neighbouring ids, so that changes to recent keys touch few partitions."""
     return Partitioning(f"string(pmod(xxhash64(shiftright({column}, {_ID_BLOCK_BITS})), {_ID_PARTITIONS}))", writers=32)
@@ -62,6 +74,13 @@ class Step(NamedTuple):
     memo: str | None = None
 
 
+class Backlog(NamedTuple):
+    """The versions of an upstream table that wait to be loaded, and the step that marks them as done."""
+
+    versions: range
+    step: Step
+
+
 class ConcurrentChange(RuntimeError):
     """Another writer changed the partitions that were being replaced. Running again is safe."""
 
@@ -85,6 +104,12 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).exists(_manifest_name(1))
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of any published table, such as one that a job stored at its `target`."""
+    columns = json.loads(Folder(spark, path).read_text(_manifest_name(1)))["schema"]
+    return Table(spark, path, Layout(StructType.fromDDL(columns))).read()
+
+
 class Table:
     """A published table at `path`. One that does not exist yet reads as empty."""
 
@@ -120,6 +145,12 @@ class Table:
         last = step and self.last_step(step.writer)
         return last is not None and last.number >= step.number
 
+    def backlog_of(self, upstream: Table) -> Backlog:
+        """What `upstream` has gained since this table last took the step of such a backlog."""
+        step = Step(f"load {upstream.table_id()}", upstream.version())
+        last = self.last_step(step.writer)
+        return Backlog(range(last.number + 1 if last else 0, step.number + 1), step)
+
     def partitions(self, added_in: Container[int] | None = None) -> set[str]:
         """The stored partitions, or those that received rows in the given versions."""
         return {entry.partition for entry in self._entries(None, added_in)}
@@ -138,8 +169,11 @@ class Table:
 
     def read_step(self, step: Step) -> DataFrame:
         """The rows that `step` wrote, as long as it is its writer's last."""
-        last, version = self._manifest().steps[step.writer]
-        return self.read(added_in=[version] if last.number == step.number else [])
+        return self.read(added_in=self._versions_of(step))
+
+    def partitions_of_step(self, step: Step) -> set[str]:
+        """The partitions that `step` wrote to, as long as it is its writer's last."""
+        return self.partitions(added_in=self._versions_of(step))
 
     def append(self, rows: DataFrame, step: Step | None = None, clustered: bool = False) -> None:
         """Add `rows`. They are shuffled by partition first, unless the caller says they are `clustered` already."""
@@ -148,11 +182,10 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Append existing Parquet data without copying it. The data is only ever read."""
+        path = Folder(self.spark, path).absolute_path()
         self._publish(add=[_Entry(path, "", 0, adopted=True)], step=Step(f"adopt {path}", 0))
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, step: Step | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, step: Step | None = None) -> None:
         """Put `rows` in place of the named partitions, or of the whole table."""
         if not self.has_taken(step):
             seen = self._entries(partitions)
@@ -160,9 +193,9 @@ class Table:
             self._publish(written, seen, step, precondition=lambda: self._entries(partitions) == seen)
 
     def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], step: Step | None = None
+        self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame], step: Step | None = None
     ) -> None:
-        """Replace the named partitions by what `change` makes of their stored rows."""
+        """Replace the named partitions, or the whole table, by what `change` makes of their stored rows."""
         if not self.has_taken(step):
             seen = self._entries(partitions)
             written = self._write(change(self._read(seen)), clustered=False)
@@ -179,21 +212,26 @@ class Table:
             self.append(rows, step)
             return
         with cached(rows if scope is None else scope) as outdated:
-            self.rewrite(
-                self.partitions_of(outdated),
-                lambda stored: stored.join(outdated.select(*keys), list(keys), "left_anti").unionByName(
-                    rows.select(*stored.columns)
-                ),
-                step,
-            )
+            touched = self.partitions_of(outdated)
+            self.rewrite(touched, lambda stored: with_keys_replaced(stored, outdated, rows, keys), step)
 
     def compact(self) -> None:
-        """Rewrite the partitions that were filled in several pieces, as streaming appends do."""
-        first = {entry.partition: entry for entry in self._entries(None)}
-        scattered = {entry.partition for entry in self._entries(None) if entry != first.get(entry.partition)}
-        if scattered:
+        """Rewrite the partitions that were filled in several pieces, as streaming appends do.
+
+        Their rows then count as added in the new version. So this is not for a table that is read
+        version by version, such as the hot table.
+        """
+        pieces = Counter(entry.partition for entry in self._entries(None))
+        if scattered := {partition for partition, count in pieces.items() if count > 1}:
             self.rewrite(scattered, lambda stored: stored)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that are not part of the table: replaced, cleared, failed, or being written right now."""
+        used = {entry.path for entry in self._entries(None)}
+        writes = self._folder.children(_DATA) if self._folder.exists(_DATA) else []
+        written = (entry.path for name in writes for entry in self._entries_in(f"{_DATA}/{name}"))
+        return [f"{self.path}/{path}" for path in written if path not in used]
+
     def clear(self, up_to_version: int) -> None:
         """Take out the rows added up to that version. Rows added since then stay."""
         cleared = self._entries(None, range(up_to_version + 1))
@@ -208,11 +246,11 @@ class Table:
         return self.spark.sql(f"SELECT {columns} WHERE false")
 
     def _write(self, rows: DataFrame, clustered: bool) -> list[_Entry]:
-        name = f"data/{uuid.uuid4().hex}"
+        name = f"{_DATA}/{uuid.uuid4().hex}"
         rows, partition, order = rows.to(self.layout.schema), self.layout.partition, self.layout.order
         if not partition:
             (rows.orderBy(*order) if order else rows).write.parquet(f"{self.path}/{name}")
-            return [_Entry(name, "", 0)]
+            return self._entries_in(name)
         rows = rows.withColumn(_PART, F.expr(partition.name))
         # Both a sort and a rebalance spread a large partition over many tasks.
         if order:
@@ -221,9 +259,19 @@ class Table:
             writer = F.expr(f"pmod(hash({', '.join(self.layout.schema.names)}), {partition.writers})")
             rows = rows.withColumn("_writer", writer).hint("rebalance", _PART, "_writer").drop("_writer")
         rows.write.partitionBy(_PART).parquet(f"{self.path}/{name}")
+        return self._entries_in(name)
+
+    def _entries_in(self, name: str) -> list[_Entry]:
+        """One entry for each partition in the folder of a write."""
+        if not self.layout.partition:
+            return [_Entry(name, "", 0)]
         written = (child for child in self._folder.children(name) if child.startswith(f"{_PART}="))
         return [_Entry(f"{name}/{child}", child.removeprefix(f"{_PART}="), 0) for child in written]
 
+    def _versions_of(self, step: Step) -> list[int]:
+        last, version = self._manifest().steps[step.writer]
+        return [version] if last.number == step.number else []
+
     def _publish(
         self,
         add: Sequence[_Entry] = (),

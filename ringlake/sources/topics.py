@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from ringlake.schemas import MESSAGE
 from ringlake.sources.datasets import stream_parquet
 from ringlake.sources.files import Folder
 
+EARLIEST = "earliest"
+LATEST = "latest"
+
 # The low bits of a Kafka message's `msg_offset` hold its partition.
 _PARTITION_BITS = 16
 
@@ -27,24 +30,24 @@ class Topic(Protocol):
 class FileTopic:
     """A topic archived as Parquet files.
 
-    `start` is the first message, the first one to arrive after the consumer's first run, or an
-    offset. As with a broker, it only matters on that first run.
+    `start` is `earliest` for the first message, `latest` for the first one to arrive after the consumer's
+    first run, or an offset. As with a broker, it only matters on that first run.
     """
 
     path: str
-    start: Literal["earliest", "latest"] | int = "earliest"
+    start: str | int = EARLIEST
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         messages = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
         first = Folder(spark, checkpoint).remember("start-position", lambda: str(self._first_offset(spark)))
-        return messages if first == "earliest" else messages.where(F.col("msg_offset") >= int(first))
+        return messages if first == EARLIEST else messages.where(F.col("msg_offset") >= int(first))
 
-    def _first_offset(self, spark: SparkSession) -> Literal["earliest"] | int:
-        if self.start != "latest":
-            return self.start if self.start == "earliest" else int(self.start)
+    def _first_offset(self, spark: SparkSession) -> str | int:
+        if self.start != LATEST:
+            return EARLIEST if self.start == EARLIEST else int(self.start)
         last = spark.read.schema(MESSAGE).parquet(self.path).agg(F.max("msg_offset")).first()[0]
-        return "earliest" if last is None else last + 1
+        return EARLIEST if last is None else last + 1
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class KafkaTopic:
 
     brokers: str
     name: str
-    start: str = "earliest"
+    start: str = EARLIEST
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self) -> dict[str, str]:

@@ -12,9 +12,8 @@ from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, floor_time
 from ringlake.operators.joins import as_of_join, join_lookup, matching
 from ringlake.schemas import BIGINT, STRING, TIME, schema
-from ringlake.sources.datasets import stream_table
-from ringlake.sources.tables import Layout, Step, by_day, by_id_block
-from ringlake.streaming.jobs import LiveJob
+from ringlake.sources.tables import Layout, Step, by_day, by_id_block, days_within
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 
 BURST_SLOT = timedelta(minutes=5)
 BURST_CALLS = 10
@@ -57,7 +56,8 @@ class BurstAlerts(LiveJob):
         )
         self.counted.append(counted.where("is_new"), step)
         triggers = self.counted.read_step(step).where(F.col("position") == BURST_CALLS)
-        self.output.append(triggers.withColumnsRenamed({"msg_offset": "trigger_offset", "received_at": "alerted_at"}), step)
+        alerts = triggers.withColumnsRenamed({"msg_offset": "trigger_offset", "received_at": "alerted_at"})
+        self.output.append(alerts, step)
 
 
 def barred_calls(calls: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ class BarredCallAlerts(LiveJob):
     at or after one of its changes to their account, which can add alerts or withdraw them.
     """
 
+    inputs = ("hot_calls", "subscriber_log")
     _CALL = schema(msg_offset=BIGINT, call_id=STRING, subscribers_id=BIGINT, call_start=TIME)
     _STATUS = schema(subscribers_id=BIGINT, status=STRING, ts_ms=TIME, msg_offset=BIGINT)
 
@@ -101,18 +102,21 @@ class BarredCallAlerts(LiveJob):
         self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=to_judge)
 
     def _governed_by(self, changes: DataFrame) -> DataFrame:
-        first_day = changes.agg(day_of(F.min("ts_ms")).cast("string")).first()[0]
-        calls = self.calls.read({day for day in self.calls.partitions() if first_day and day >= first_day})
+        first_day = changes.agg(day_of(F.min("ts_ms"))).first()[0]
+        calls = self.calls.read(days_within(self.calls.partitions(), first_day) if first_day else ())
         changed = changes.groupBy("subscribers_id").agg(F.min("ts_ms").alias("changed_at"))
         return join_lookup(calls, changed, ["subscribers_id"]).where("call_start >= changed_at").drop("changed_at")
 
 
-def stream_alert_usage_burst(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_alert_usage_burst(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return an alert for every burst of ten in a five-minute slot."""
-    return BurstAlerts(spark, target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return BurstAlerts(spark, target).follow(data_dir, pace)
 
 
-def stream_alert_barred_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_alert_barred_calls(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream calls and account changes, and return the calls of suspended or inactive accounts."""
-    streams = (stream_table(spark, data_dir, name) for name in ("hot_calls", "subscriber_log"))
-    return BarredCallAlerts(spark, target).drain(*streams)
+    return BarredCallAlerts(spark, target).follow(data_dir, pace)

@@ -14,9 +14,8 @@ from ringlake.operators.joins import join_lookup, matching, unseen
 from ringlake.operators.ordered import count_before, following, in_order, sum_before
 from ringlake.operators.versions import VERSION_ORDER, current_bills, earliest
 from ringlake.schemas import BIGINT, BILL, DOUBLE, INT, MESSAGE, MONEY, MONEY_TOTAL, STRING, TIME, schema
-from ringlake.sources.datasets import stream_table
 from ringlake.sources.tables import Layout, Step, by_id_block
-from ringlake.streaming.jobs import LiveJob
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 
 
@@ -25,6 +24,7 @@ class LiveMirror(LiveJob):
 
     def __init__(self, spark: SparkSession, source: SourceTable, folder: str | None = None) -> None:
         super().__init__(spark, folder)
+        self.inputs = (source.topic,)
         self.mirror = Mirror(spark, self.folder, source)
         self.output = self.mirror.table
 
@@ -45,6 +45,7 @@ class Balances(LiveJob):
     differences would not do, because paying the oldest bill must reveal the next oldest.
     """
 
+    inputs = ("billing_log",)
     _VERSION = schema(BILL, ts_ms=TIME, msg_offset=BIGINT)
     _BALANCE = schema(subscriber_id=BIGINT, unpaid_bills=BIGINT, balance=MONEY_TOTAL, oldest_unpaid=TIME)
 
@@ -95,6 +96,7 @@ class StatusHistory(LiveJob):
     of just the bills that it mentions.
     """
 
+    inputs = ("billing_log",)
     _VERSION = schema(bill_id=BIGINT, status=STRING, ts_ms=TIME, msg_offset=BIGINT)
     _PERIOD = schema(bill_id=BIGINT, period_no=INT, status=STRING, valid_from=TIME, valid_to=TIME)
 
@@ -115,6 +117,7 @@ class StatusHistory(LiveJob):
 class NewBillAlerts(LiveJob):
     """Judges each bill once, on first sight, against the bills that its subscriber had been sent before."""
 
+    inputs = ("billing_log",)
     _ALERT = schema(
         bill_id=BIGINT, subscriber_id=BIGINT, amount=MONEY, ts_ms=TIME, earlier_bills=BIGINT, earlier_mean=DOUBLE
     )
@@ -154,21 +157,29 @@ class NewBillAlerts(LiveJob):
         )
 
 
-def stream_current_bills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_current_bills(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Mirror the billing table from its change topic, deletes included, and return it."""
-    return LiveMirror(spark, BILLS, target).drain(stream_table(spark, data_dir, "billing_topic"))
+    return LiveMirror(spark, BILLS, target).follow(data_dir, pace)
 
 
-def stream_outstanding_balance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_outstanding_balance(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the billing log and return every subscriber's unpaid balance."""
-    return Balances(spark, target).drain(stream_table(spark, data_dir, "billing_log"))
+    return Balances(spark, target).follow(data_dir, pace)
 
 
-def stream_bill_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_bill_status_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the billing log and return the periods that each bill spent in each status."""
-    return StatusHistory(spark, target).drain(stream_table(spark, data_dir, "billing_log"))
+    return StatusHistory(spark, target).follow(data_dir, pace)
 
 
-def stream_alert_new_bill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_alert_new_bill(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the billing log and return the new bills of over three times their subscriber's average."""
-    return NewBillAlerts(spark, target).drain(stream_table(spark, data_dir, "billing_log"))
+    return NewBillAlerts(spark, target).follow(data_dir, pace)

@@ -2,81 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ringlake.messages.audits import rejected_messages
-from ringlake.messages.calls import decode_calls
-from ringlake.messages.changes import SOURCE_TABLES, SourceTable, decode_row_images
-from ringlake.plans.lake import Lake
-from ringlake.sources.datasets import export_path
-from ringlake.sources.tables import Step, Table
-from ringlake.sources.topics import FileTopic, Topic
-from ringlake.streaming.jobs import finish, start_batches
-from ringlake.workspace import cached, work_folder
-
-
-@dataclass(frozen=True)
-class Feed:
-    """The table that a topic fills, and how its messages become rows of it with a `reason` column."""
+from ringlake.messages.changes import BILLS_WITH_BINARY_AMOUNTS
+from ringlake.messages.feeds import FEEDS, Feed, change_feed, rejected_messages
+from ringlake.schemas import MESSAGE
+from ringlake.sources.files import export_path
+from ringlake.sources.lake import Lake
+from ringlake.sources.tables import Step
+from ringlake.sources.topics import EARLIEST, FileTopic, Topic
+from ringlake.streaming.jobs import UNTIL_DRAINED, Pace, finish, start_batches
+from ringlake.workspace import cached
 
-    table: str
-    decode: Callable[[DataFrame], DataFrame]
 
+def start_consumer(feed: Feed, topic: Topic, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Consume `topic` into the feed's table of `lake`, from its start position or from where it stopped.
 
-def change_feed(source: SourceTable) -> Feed:
-    return Feed(source.log, lambda messages: decode_row_images(messages, source).where("NOT skipped"))
+    Each message is parsed once and lands once in the table or in its quarantine, unless it is a delete,
+    which the logs skip. The checkpoint lies inside the table's folder.
+    """
+    target, quarantine = lake[feed.table].create(), lake[feed.quarantine]
+    checkpoint = f"{target.path}/checkpoint"
 
+    def append(batch: DataFrame, step: Step) -> None:
+        with cached(feed.decode(batch)) as decoded:
+            target.append(feed.stored_rows(decoded), step)
+            quarantine.append(rejected_messages(decoded), step)
 
-FEEDS = {
-    "call_topic": Feed("hot_calls", decode_calls),
-    **{source.topic: change_feed(source) for source in SOURCE_TABLES},
-}
+    return start_batches(topic.stream(lake.spark, checkpoint), checkpoint, append, every)
 
 
-def start_consumer(
-    feed: Feed, topic: Topic, target: Table, quarantine: Table, every: str | None = None, checkpoint: str | None = None
-) -> StreamingQuery:
-    """Consume `topic` from its start position, or from where this consumer stopped.
+def replay_quarantine(feed: Feed, lake: Lake) -> None:
+    """Move the quarantined messages that `feed` can read by now into its table, and leave the others.
 
-    Each message is parsed once and lands once in `target` or in `quarantine`, unless it is a delete,
-    which the logs skip. The checkpoint lies inside the target's folder unless another is given.
+    A replay that stopped between the two writes is finished first, so no message is stored twice.
     """
-    checkpoint = checkpoint or f"{target.path}/checkpoint"
+    target, quarantine = lake[feed.table], lake[feed.quarantine]
+    step = Step(f"replay {quarantine.table_id()}", quarantine.version())
+    begun = target.last_step(step.writer)
+    if begun and not quarantine.has_taken(begun):
+        step = begun
+    messages = quarantine.read(added_in=range(step.number + 1)).select(*MESSAGE.names)
+    with cached(feed.accepted(messages)) as rescued:
+        target.append(rescued, step)
+        quarantine.rewrite(None, lambda stored: stored.join(rescued, "msg_offset", "left_anti"), step)
 
-    def append(batch: DataFrame, step: Step) -> None:
-        with cached(feed.decode(batch)) as decoded:
-            target.append(decoded.where("reason IS NULL"), step)
-            quarantine.append(rejected_messages(decoded), step)
 
-    return start_batches(topic.stream(target.spark, checkpoint), checkpoint, append, every)
+def stream_calls_to_hot_bronze(
+    spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
+    """Consume the call topic into the hot table, decoded and defaulted, and return that table."""
+    return _consume_export(FEEDS["call_topic"], data_dir, Lake(spark, target), start, pace)
 
 
-def stream_calls_to_hot_bronze(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Consume the call topic into the hot table, and return that table."""
-    return _consume_export(spark, data_dir, "call_topic", target)
+def stream_subscriber_changes_to_log(
+    spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
+    """Consume the subscriber change topic into its log of row images, and return that log."""
+    return _consume_export(FEEDS["subscriber_topic"], data_dir, Lake(spark, target), start, pace)
 
 
-def stream_subscriber_changes_to_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Consume the subscriber change topic into its log, and return that log."""
-    return _consume_export(spark, data_dir, "subscriber_topic", target)
+def stream_bill_changes_to_log(
+    spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
+    """Consume the billing change topic into its log of row images, and return that log."""
+    return _consume_export(FEEDS["billing_topic"], data_dir, Lake(spark, target), start, pace)
 
 
-def stream_bill_changes_to_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Consume the billing change topic into its log, and return that log."""
-    return _consume_export(spark, data_dir, "billing_topic", target)
+def stream_tower_changes_to_log(
+    spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
+    """Consume the tower change topic into its log of row images, and return that log."""
+    return _consume_export(FEEDS["tower_topic"], data_dir, Lake(spark, target), start, pace)
 
 
-def stream_tower_changes_to_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Consume the tower change topic into its log, and return that log."""
-    return _consume_export(spark, data_dir, "tower_topic", target)
+def replay_quarantined_bills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Consume the billing topic, rescue the bills quarantined for a binary amount, and return the log."""
+    lake = Lake(spark, target)
+    _consume_export(FEEDS["billing_topic"], data_dir, lake, EARLIEST, UNTIL_DRAINED)
+    replay_quarantine(change_feed(BILLS_WITH_BINARY_AMOUNTS), lake)
+    return lake["billing_log"].read()
 
 
-def _consume_export(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
-    lake, feed = Lake(spark, root or work_folder(spark, "lake")), FEEDS[name]
-    topic = FileTopic(export_path(data_dir, name))
-    finish([start_consumer(feed, topic, lake[feed.table], lake[f"{name}_quarantine"])])
+def _consume_export(feed: Feed, data_dir: str, lake: Lake, start: str, pace: Pace) -> DataFrame:
+    topic = FileTopic(export_path(data_dir, feed.topic), start, pace.files_per_batch)
+    finish([start_consumer(feed, topic, lake, pace.every)])
     return lake[feed.table].read()

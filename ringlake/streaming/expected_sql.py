@@ -5,7 +5,7 @@ The tests compare the jobs with it, in one batch and in several with failures be
 
 from ringlake.analytics.expected_sql import DATED_CALLS, spikes_among
 from ringlake.changelog.expected_sql import BILLS_NOW, latest_versions
-from ringlake.messages.expected_sql import DECODED_BILLS, DECODED_SUBSCRIBERS, DECODED_TOWERS
+from ringlake.messages.expected_sql import BILL_AMOUNT_DECODE, DECODED_BILLS, DECODED_SUBSCRIBERS, DECODED_TOWERS
 from ringlake.plans.expected_sql import CONSUMED_CALLS, GOLD_HOURLY, SAME_CALL
 
 _ACCEPTED = "reason IS NULL AND after_type = 'OBJECT'"
@@ -25,6 +25,14 @@ STREAM_TOWER_CHANGES_TO_LOG = f"""
 SELECT tower_id, location, capacity, region, op, ts_ms, msg_offset FROM {DECODED_TOWERS} WHERE {_ACCEPTED}
 """
 
+REPLAY_QUARANTINED_BILLS = f"""
+{STREAM_BILL_CHANGES_TO_LOG}
+UNION ALL
+SELECT bill_id, subscriber_id, rescued.amount, bill_date, status, op, ts_ms, msg_offset
+FROM {DECODED_BILLS} JOIN ({BILL_AMOUNT_DECODE}) rescued USING (msg_offset)
+WHERE reason = 'amount' AND rescued.amount IS NOT NULL AND bill_date IS NOT NULL
+"""
+
 STREAM_GOLD_EXACT = GOLD_HOURLY
 
 STREAM_DEDUPE_CALLS = f"""

@@ -6,15 +6,28 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringlake.sources.datasets import stream_table
 from ringlake.sources.files import Folder
 from ringlake.sources.tables import Layout, Step, Table
 from ringlake.workspace import work_folder
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream of files runs: with a batch `every` so often or just once, and with how many files in a batch."""
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+UNTIL_DRAINED = Pace()
+
+
 def start_batches(
     stream: DataFrame,
     checkpoint: str,
@@ -50,12 +63,16 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
 
 
 class LiveJob(ABC):
-    """A stream that maintains the table `output`. Its tables and checkpoint all lie in `folder`.
+    """Maintains the table `output` from streams with the columns of the tables named in `inputs`.
+
+    Its tables and checkpoint all lie in `folder`. What the job must remember is kept in such tables and
+    not in Spark's state store, which would have to grow forever to count calls however late they come.
 
     After a failure Spark repeats the last batch, and every table that has already taken its step skips
     it. `apply` must therefore write a table only after all tables that are derived from its old rows.
     """
 
+    inputs: tuple[str, ...] = ("hot_calls",)
     output: Table
     output_mode = "append"
 
@@ -78,9 +95,10 @@ class LiveJob(ABC):
         """Start the job, or resume it where it stopped."""
         return start_batches(self.prepare(*streams), f"{self.folder}/checkpoint", self.apply, every, self.output_mode)
 
-    def drain(self, *streams: DataFrame) -> DataFrame:
-        """Process all that waits on the streams and return the result."""
-        finish([self.start(*streams)])
+    def follow(self, data_dir: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
+        """Stream the exports of `inputs`, and return the result once the query has ended."""
+        streams = (stream_table(self.spark, data_dir, name, pace.files_per_batch) for name in self.inputs)
+        finish([self.start(*streams, every=pace.every)])
         return self.result()
 
     def result(self) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql.types import ArrayType
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, floor_time
 from ringlake.schemas import BIGINT, TIME, schema
-from ringlake.sources.datasets import stream_table
-from ringlake.sources.tables import Layout, Step, by_day
-from ringlake.streaming.jobs import LiveJob
+from ringlake.sources.tables import Layout, Step, by_day, days_within
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 
 # A call that starts this long after the one before it, or longer, opens a new session.
@@ -77,7 +76,8 @@ class Sessions(LiveJob):
         self.output = self.table("sessions", Layout(SPAN, by_day("last_start")))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        return calls.where(has_start() & has_subscriber()).select("subscribers_id", "call_start", "duration_sec", "tower_id")
+        dated = calls.where(has_start() & has_subscriber())
+        return dated.select("subscribers_id", "call_start", "duration_sec", "tower_id")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         if not self.output.partitions():
@@ -95,11 +95,14 @@ class Sessions(LiveJob):
         reach = spans.groupBy(F.col("subscribers_id").alias("caller")).agg(
             (F.min("session_start") - SESSION_GAP).alias("since"), (F.max("last_start") + SESSION_GAP).alias("until")
         )
-        first_day = reach.agg(day_of(F.min("since")).cast("string")).first()[0]
-        stored = self.output.read({day for day in self.output.partitions() if first_day and day >= first_day})
-        return stored.join(reach, F.expr("subscribers_id = caller AND last_start > since AND session_start < until"), "left_semi")
+        first_day = reach.agg(day_of(F.min("since"))).first()[0]
+        stored = self.output.read(days_within(self.output.partitions(), first_day) if first_day else ())
+        reached = F.expr("subscribers_id = caller AND last_start > since AND session_start < until")
+        return stored.join(reach, reached, "left_semi")
 
 
-def stream_subscriber_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_subscriber_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return every subscriber's activity sessions."""
-    return Sessions(spark, target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return Sessions(spark, target).follow(data_dir, pace)

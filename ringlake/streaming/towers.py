@@ -19,9 +19,8 @@ from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import COUNTED_TYPES, has_start, has_tower
 from ringlake.functions.times import start_of_hour, time_literal
 from ringlake.schemas import BIGINT, DOUBLE, HOT_CALL, TIME, schema
-from ringlake.sources.datasets import stream_table
 from ringlake.sources.tables import Layout, Step, Table
-from ringlake.streaming.jobs import LiveJob
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 
 # An hour closes this long after its start.
@@ -166,16 +165,22 @@ class SilenceAlerts(LiveJob):
             self.state.replace(last_signs, step=step._replace(memo=now.isoformat()))
 
 
-def stream_closed_hour_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_closed_hour_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return the final counts of every closed tower hour."""
-    return ClosedHours(spark, target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return ClosedHours(spark, target).follow(data_dir, pace)
 
 
-def stream_alert_tower_spike(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_alert_tower_spike(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return the traffic spikes found as hours closed."""
-    return SpikeAlerts(spark, target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return SpikeAlerts(spark, target).follow(data_dir, pace)
 
 
-def stream_alert_tower_silence(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_alert_tower_silence(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return every outage of more than three hours, ended or not."""
-    return SilenceAlerts(spark, target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return SilenceAlerts(spark, target).follow(data_dir, pace)

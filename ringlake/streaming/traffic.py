@@ -9,12 +9,12 @@ from ringlake.functions.calls import call_identity, has_start
 from ringlake.operators.joins import unseen, with_current_tower
 from ringlake.operators.versions import earliest
 from ringlake.plans.gold import refresh_gold
-from ringlake.plans.lake import LAYOUTS
+from ringlake.sources.lake import LAYOUTS
 from ringlake.plans.silver import Dimensions
 from ringlake.schemas import BIGINT, CALL, HOT_CALL, STRING, TIME, schema
-from ringlake.sources.datasets import read_table, stream_table
+from ringlake.sources.datasets import read_table
 from ringlake.sources.tables import Layout, Step, by_day
-from ringlake.streaming.jobs import LiveJob
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 
 
 class ExactGold(LiveJob):
@@ -85,24 +85,30 @@ class RegionLoad(LiveJob):
             with_current_tower(calls.where(has_start()), self.tower_log)
             .groupBy("tower_region", self.window)
             .agg(F.count("*").alias("calls"), F.sum("duration_sec").alias("total_duration"))
-            .selectExpr("tower_region", "window.start AS window_start", "window.end AS window_end", "calls", "total_duration")
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .select(*self._COLUMNS.names)
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         self.output.upsert(batch, ["tower_region", "window_start"], step)
 
 
-def stream_gold_exact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_gold_exact(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls into silver and exact hourly gold, and return gold."""
-    return ExactGold(spark, Dimensions.read(spark, data_dir), target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return ExactGold(spark, Dimensions.read(spark, data_dir), target).follow(data_dir, pace)
 
 
-def stream_dedupe_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_dedupe_calls(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return them without replays and resends."""
-    return FirstCopies(spark, target).drain(stream_table(spark, data_dir, "hot_calls"))
+    return FirstCopies(spark, target).follow(data_dir, pace)
 
 
-def stream_region_sliding_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_region_sliding_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Stream the stored calls and return each region's load over fifteen minutes, every five minutes."""
-    job = RegionLoad(spark, read_table(spark, data_dir, "tower_log"), target)
-    return job.drain(stream_table(spark, data_dir, "hot_calls"))
+    return RegionLoad(spark, read_table(spark, data_dir, "tower_log"), target).follow(data_dir, pace)

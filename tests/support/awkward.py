@@ -18,7 +18,13 @@ _RESTLESS_TOWER = 18
 _REGIONS = ["North", "north", "North ", "", "NULL", "Süd", "\U0001f5fc", "～"]
 _DAYS = [datetime(2025, 3, day) for day in (9, 10, 16, 17, 18, 18, 18, 19, 23, 24, 25, 31)]
 _CHANGE_DAYS = [datetime(2024, 11, 30), datetime(2024, 12, 31), datetime(2025, 2, 1), datetime(2025, 2, 2), *_DAYS]
-_DUMP_TIMES = [datetime(2025, 1, 1), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 18), datetime(2025, 3, 24, 0, 0, 0, 5)]
+_DUMP_TIMES = [
+    datetime(2025, 1, 1),
+    datetime(2025, 3, 9, 2, 30),
+    datetime(2025, 3, 18),
+    datetime(2025, 3, 24, 0, 0, 0, 5),
+]
+_ODD_CALL_IDS = ["NULL", "null", "É1", "é1", " x", ""]
 _NOT_OBJECTS = [None, "", "null", "404", "[]", '[{"after":{}}]', '"text"', '{"after":', "{'op':'c'}", "{} trailing"]
 _BAD_NUMBERS = [None, "", " 12 ", "+12", "012", "12.0", "12x", "1e2", "\t12", "12\n", str(2**63), 2**31, -1, True]
 
@@ -55,7 +61,7 @@ def _calls(rng):
         row = call(
             start,
             rng.choice([0, -5, 1, 29, 30, 299, 300, 300, 1800, 3600, 3601] * 9 + [200_000]),
-            call_id=rng.choice([str(uuid.UUID(int=rng.getrandbits(128)))] * 20 + ["NULL", "null", "É1", "é1", " x", ""]),
+            call_id=rng.choice([str(uuid.UUID(int=rng.getrandbits(128)))] * 20 + _ODD_CALL_IDS),
             subscribers_id=_skewed(rng, 7, [*_SUBSCRIBERS[:-6], 999]),
             tower_id=_skewed(rng, 17, [*_TOWERS[:-1], 999] * 3 + [_RESTLESS_TOWER]),
             call_type=rng.choice(["voice", "voice", "sms", "data", "video", "VOICE", "sms ", None]),

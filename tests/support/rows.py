@@ -48,7 +48,13 @@ def subscriber(subscriber_id=1, **columns):
 
 
 def bill(bill_id=1, amount="100.00", **columns):
-    attributes = {"bill_id": bill_id, "subscriber_id": 1, "amount": Decimal(amount), "bill_date": NOON, "status": "unpaid"}
+    attributes = {
+        "bill_id": bill_id,
+        "subscriber_id": 1,
+        "amount": Decimal(amount),
+        "bill_date": NOON,
+        "status": "unpaid",
+    }
     return attributes | _change() | columns
 
 
