@@ -11,11 +11,14 @@ by its last value.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_CLOSING_KEY = "end of message"
+# Random, so that no message can imitate the closing element.
+_CLOSING_KEY = secrets.token_hex(8)
 
 # Valid JSON can hold this character only as an escape, and strings that start with one get marked.
 _SCALAR_MARK = "\x01"

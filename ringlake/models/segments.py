@@ -6,7 +6,7 @@ import functools
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
@@ -34,15 +34,7 @@ def behaviour_shares(calls: DataFrame, subscriber_log: DataFrame) -> DataFrame:
 
 def learn_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
     """Add each subscriber's k-means `segment` and its `centre_distance` from the mean of that segment."""
-    shares = materialize(shares)
-    if shares.isEmpty():
-        return shares.selectExpr("*", "0 AS segment", "0D AS centre_distance")
-    vector = array_to_vector(F.array(*SHARES)).alias("features")
-    points = materialize(shares.groupBy(*SHARES).count()).select(vector, "count")
-    fits = side_by_side(*(functools.partial(_fit, points, segments, seed) for seed in range(_STARTS)))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-
-    members = best.transform(shares.select("*", vector))
+    members = _with_segment(materialize(shares), segments)
     centres = members.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in SHARES))
     squared_distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in SHARES)
     # There is one centre per segment.
@@ -56,6 +48,18 @@ def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_segments(behaviour_shares(*read_tables(spark, data_dir, "hot_calls", "subscriber_log")))
 
 
+def _with_segment(shares: DataFrame, segments: int) -> DataFrame:
+    points = materialize(shares.groupBy(*SHARES).count())
+    if points.count() <= segments:
+        # MLlib fails with fewer points than clusters. Here each point can simply have its own.
+        numbered = points.select(*SHARES, (F.row_number().over(Window.orderBy(*SHARES)) - 1).alias("segment"))
+        return shares.join(numbered, list(SHARES))
+    vector = array_to_vector(F.array(*SHARES)).alias("features")
+    weighted = points.select(vector, "count")
+    fits = side_by_side(*(functools.partial(_fit, weighted, segments, seed) for seed in range(_STARTS)))
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(shares.select("*", vector))
+
+
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     # Each seeding step adds at least one centre, so this many reach `segments` even with few distinct points.
     seeding_steps = max(segments - 1, 2)

@@ -65,8 +65,8 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
 class LiveJob(ABC):
     """Maintains the table `output` from streams with the columns of the tables named in `inputs`.
 
-    Its tables and checkpoint all lie in `folder`. What the job must remember is kept in such tables and
-    not in Spark's state store, which would have to grow forever to count calls however late they come.
+    Its tables and checkpoint all lie in `folder`. Whatever must be remembered per call, bill or subscriber
+    is kept in such tables, because Spark's state store could never drop it while rows may come arbitrarily late.
 
     After a failure Spark repeats the last batch, and every table that has already taken its step skips
     it. `apply` must therefore write a table only after all tables that are derived from its old rows.

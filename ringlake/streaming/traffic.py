@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions.calls import call_identity, has_start
-from ringlake.operators.joins import unseen, with_current_tower
-from ringlake.operators.versions import earliest
+from ringlake.operators.joins import unseen
+from ringlake.operators.versions import current_towers, earliest
 from ringlake.plans.gold import refresh_gold
 from ringlake.sources.lake import LAYOUTS
 from ringlake.plans.silver import Dimensions
@@ -15,6 +15,7 @@ from ringlake.schemas import BIGINT, CALL, HOT_CALL, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.tables import Layout, Step, by_day
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
+from ringlake.workspace import materialize
 
 
 class ExactGold(LiveJob):
@@ -76,13 +77,15 @@ class RegionLoad(LiveJob):
         slide: str = "5 minutes",
     ) -> None:
         super().__init__(spark, folder)
-        self.tower_log = tower_log
+        # Stored once, so that no batch reduces the log again and the planner knows the true size.
+        self.regions = materialize(current_towers(tower_log).select("tower_id", "tower_region"))
         self.window = F.window("call_start", length, slide)
         self.output = self.table("windows", Layout(self._COLUMNS, by_day("window_start")))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return (
-            with_current_tower(calls.where(has_start()), self.tower_log)
+            calls.where(has_start())
+            .join(self.regions, "tower_id")
             .groupBy("tower_region", self.window)
             .agg(F.count("*").alias("calls"), F.sum("duration_sec").alias("total_duration"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -90,7 +93,11 @@ class RegionLoad(LiveJob):
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        self.output.upsert(batch, ["tower_region", "window_start"], step)
+        if self.output.has_taken(step):
+            # The aggregate's state advances only when its batch is computed, so a repeat must not skip that.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.output.upsert(batch, ["tower_region", "window_start"], step)
 
 
 def stream_gold_exact(

@@ -5,8 +5,8 @@ import pytest
 
 from ringlake.operators.ordered import SLICE_ROWS
 from ringlake.session import build_session
+from ringlake.sources.lake import Lake
 from tests.support.awkward import awkward_tables
-from tests.support.frames import settings
 from tests.support.rows import write_tables
 
 
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries end before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -28,14 +30,28 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that treats small tables like large ones: joins shuffle, and keys of a few hundred rows are hot."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def awkward():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +60,10 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Makes keys of a few hundred rows take the path that is meant for hot keys."""
-    with settings(spark, {SLICE_ROWS: "2"}):
-        yield
+def target(tmp_path):
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def lake(spark, target):
+    return Lake(spark, target)

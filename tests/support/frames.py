@@ -6,10 +6,18 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ringlake.schemas import INPUT_TABLES
 
 
+def from_tuples(spark, rows, columns):
+    declared = StructType.fromDDL(columns)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
@@ -36,7 +44,10 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(rows, data_dir, sql):
-    assert_same_rows(rows.toArrow(), run_sql(data_dir, sql))
+    """Also gives the number of rows that were compared."""
+    expected = run_sql(data_dir, sql)
+    assert_same_rows(rows.toArrow(), expected)
+    return expected.num_rows
 
 
 def tuples(rows, *columns):
@@ -49,9 +60,8 @@ def values(rows, column):
     return [value for (value,) in tuples(rows, column)]
 
 
-def final_plan(rows):
-    """The physical plan that Spark ended up running."""
-    rows.collect()
+def physical_plan(rows):
+    """The plan as text; once the rows have been collected, the one that Spark ended up running."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

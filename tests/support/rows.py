@@ -86,7 +86,10 @@ def deliver(folder, name, rows):
     """Add one more file to an export."""
     export = Path(folder) / f"{name}.parquet"
     export.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), export / f"part-{len(list(export.iterdir())):04d}.parquet")
+    file_name = f"part-{len(list(export.iterdir())):04d}.parquet"
+    # Spark ignores names that start with a dot, so a running stream never sees half a file.
+    pq.write_table(arrow_table(name, rows), export / f".{file_name}")
+    (export / f".{file_name}").rename(export / file_name)
 
 
 def _change():

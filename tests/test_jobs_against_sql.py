@@ -1,35 +1,25 @@
 """Every job that has an SQL statement of its result is compared with it on three data sets."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from ringlake.catalog import jobs
-from tests.support.frames import assert_matches_sql, assert_same_rows, run_sql
-
-
-def _jobs_with_sql():
-    for name, job in jobs().items():
-        module = f"{job.__module__.rpartition('.')[0]}.expected_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
-
-
-pytestmark = pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-
-
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    expected = run_sql(sample_dir, sql)
-    assert expected.num_rows
-    assert_same_rows(job(spark, sample_dir).toArrow(), expected)
-
-
-def test_on_ties_hot_keys_and_dirt(spark, awkward_dir, tiny_slices, job, sql):
-    expected = run_sql(awkward_dir, sql)
-    assert expected.num_rows
-    assert_same_rows(job(spark, awkward_dir).toArrow(), expected)
-
-
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+from ringlake.concurrency import side_by_side
+from tests.support.frames import assert_matches_sql, physical_plan
+from tests.support.statements import expected_sql
+
+_UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
+
+
+@pytest.mark.parametrize("job", [job for job in jobs().values() if expected_sql(job)])
+def test_job_equals_its_sql(spark, as_if_large, sample_dir, awkward_dir, empty_dir, job):
+    def compare(session, data_dir):
+        result = job(session, data_dir)
+        row_count = assert_matches_sql(result, data_dir, expected_sql(job))
+        assert bool(row_count) == (data_dir != empty_dir), data_dir
+        assert not [operator for operator in _UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+
+    side_by_side(
+        lambda: compare(spark, sample_dir),
+        lambda: compare(as_if_large, awkward_dir),
+        lambda: compare(spark, empty_dir),
+    )
