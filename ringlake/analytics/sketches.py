@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlake.functions.calls import has_start, has_subscriber
@@ -76,12 +76,12 @@ def region_overlap(calls: DataFrame, tower_log: DataFrame) -> DataFrame:
         .groupBy("tower_region")
         .agg(F.theta_sketch_agg("subscribers_id", SKETCH_BITS).alias("audience"))
     )
-    later = Window.orderBy("tower_region").rowsBetween(1, Window.unboundedFollowing)
-    pairs = audiences.select("tower_region", F.collect_list("tower_region").over(later).alias("others")).selectExpr(
-        "tower_region AS region_a", "explode(others) AS region_b"
-    )
+    regions = audiences.agg(F.collect_list("tower_region")).scalar()
     return (
-        pairs.join(audiences.toDF("region_a", "a"), "region_a")
+        audiences.toDF("region_a", "a")
+        .withColumn("regions", regions)
+        .withColumn("region_b", F.explode("regions"))
+        .where("region_a < region_b")
         .join(audiences.toDF("region_b", "b"), "region_b")
         .selectExpr(
             "region_a",

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_MIN_TASK_BYTES = 2**16
+_MAX_SPLIT_BYTES = 2**27
+_MAX_TASKS_PER_SPLIT = 8
+
 
 def side_by_side(*actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that the last tasks of one do not leave the cluster idle.
@@ -25,12 +29,17 @@ def side_by_side(*actions: Callable[[], Result]) -> list[Result]:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows of a plain scan out to all cores, if it has fewer splits than that.
+    """Deal the rows of a plain scan out to more tasks, if its few splits would leave most cores idle.
 
-    Spark sizes splits by compressed bytes, which is too coarse where each row causes much work. Large
-    inputs have enough splits already and are not shuffled.
+    Spark sizes splits by compressed bytes, which is too coarse where each row causes much work. Inputs
+    that are tiny, large or of unknown size are not shuffled.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if not 2 * _MIN_TASK_BYTES <= size <= cores * _MAX_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *by)
+    splits = rows.rdd.getNumPartitions()
+    tasks = min(cores, size // _MIN_TASK_BYTES, splits * _MAX_TASKS_PER_SPLIT)
+    return rows.repartition(tasks, *by) if tasks > splits else rows

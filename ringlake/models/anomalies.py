@@ -15,13 +15,13 @@ from ringlake.schemas import MISSING_ID, MISSING_TEXT
 from ringlake.sources.datasets import read_tables
 from ringlake.workspace import materialize
 
-SIGNALS = ("calls", "total_duration", "distinct_towers", "night_calls", "billed_amount")
+# Each signal with the least spread of its logarithm, so that a regular subscriber is not flagged for a trifle
+# such as one session at night. From none at all, it takes eight calls at night to reach the review score.
+SIGNALS = {"calls": 0.35, "total_duration": 0.5, "distinct_towers": 0.35, "night_calls": 0.6, "billed_amount": 0.2}
 REVIEW_SCORE = 3.5
 
 # The subscribers of the same plan count as this many extra days in everyone's baseline.
 _PEER_DAYS = 2
-# The least spread of a logarithm, so that a perfectly regular subscriber is not flagged for a trifle.
-_MIN_DEVIATION = 0.2
 
 
 def subscriber_days(calls: DataFrame, billing_log: DataFrame, subscriber_log: DataFrame) -> DataFrame:
@@ -95,5 +95,5 @@ def _baseline(value: str, peer_mean: str) -> str:
 
 def _excess(name: str) -> str:
     """SQL for the standard deviations by which a signal lies above its baseline."""
-    variance = f"greatest(square_{name} - mean_{name} * mean_{name}, pow({_MIN_DEVIATION}, 2))"
+    variance = f"greatest(square_{name} - mean_{name} * mean_{name}, pow({SIGNALS[name]}, 2))"
     return f"(log_{name} - mean_{name}) / sqrt({variance})"

@@ -1,15 +1,17 @@
 """A week of hourly calls per tower, forecast from earlier weeks.
 
 A single tower's hour holds few calls and the odd crowd, so its own past is mostly noise. The forecast
-multiplies three steadier figures: the network's rate in that hour of the week, the tower's share of all
-calls, and how the tower departs from the network at that time of day. Recent weeks weigh most.
+multiplies three steadier figures: the network's calls in that hour of the week, the tower's share of all
+calls, and how the tower departs from the network at that time of day. Recent weeks weigh most, and the
+network's total follows its growth.
 """
 
 from __future__ import annotations
 
-import statistics
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from ringlake.workspace import materialize
 WEEKLY_DECAY = 0.7
 # A tower's own daily shape counts half once this many calls are expected in that hour of the day.
 SHAPE_PRIOR_CALLS = 200
+# The growth from one week to the next counts half at this many calls a week, and never beyond the limit.
+GROWTH_PRIOR_CALLS = 10_000
+MAX_WEEKLY_GROWTH = 0.1
 
 _HOURS_PER_DAY = DAY // HOUR
 
@@ -29,21 +34,19 @@ _HOURS_PER_DAY = DAY // HOUR
 def forecast_week(calls: DataFrame, tower_log: DataFrame, cutoff: datetime) -> DataFrame:
     """`forecast_calls` per tower known before `cutoff` and `slot`, the hour from 0 to 167 after it."""
     moment = time_literal(cutoff)
+    known = calls.where((F.col("call_start") < moment) & (F.col("received_at") < moment))
     history = materialize(
-        calls.where((F.col("call_start") < moment) & (F.col("received_at") < moment))
-        .withColumn("hour", _hours_after(cutoff))
-        .groupBy("tower_id", F.expr(f"cast(pmod(hour, {HOURS_PER_WEEK}) AS int) AS slot"))
+        _with_week_and_slot(known, cutoff)
+        .groupBy("tower_id", "slot")
         .agg(
-            F.expr(f"sum(pow({WEEKLY_DECAY}D, (-hour - 1) div {HOURS_PER_WEEK})) AS weight"),
-            F.min("received_at").alias("since"),
+            F.expr(f"sum(pow({WEEKLY_DECAY}D, -week - 1)) AS weight"),
+            F.expr("count_if(week = -1) AS last_week"),
+            F.expr("count_if(week = -2) AS week_before"),
+            (-_hours_after(cutoff, F.min("received_at"))).alias("hours_seen"),
         )
     )
-    slots = history.groupBy("slot").agg(F.sum("weight").alias("weight"), F.min("since").alias("since")).collect()
-    weights = [0.0] * HOURS_PER_WEEK
-    for row in slots:
-        weights[row.slot] = row.weight
-    rates = _network_rates(weights, min((row.since for row in slots), default=cutoff), cutoff)
-    daily_weights = [sum(weights[hour::_HOURS_PER_DAY]) for hour in range(_HOURS_PER_DAY)]
+    network = _network_history(history)
+    by_hour_of_day = network.weight.to_numpy().reshape(-1, _HOURS_PER_DAY).sum(axis=0)
 
     hour_of_day = F.col("slot") % _HOURS_PER_DAY
     shapes = (
@@ -51,14 +54,14 @@ def forecast_week(calls: DataFrame, tower_log: DataFrame, cutoff: datetime) -> D
         .agg(F.sum("weight").alias("weight"))
         .groupBy("tower_id")
         .agg(
-            F.try_divide(F.sum("weight"), F.lit(sum(weights))).alias("share"),
+            F.try_divide(F.sum("weight"), F.lit(float(by_hour_of_day.sum()))).alias("share"),
             F.expr("map_from_entries(collect_list(struct(hour_of_day, weight))) AS by_hour"),
         )
     )
     observed = F.coalesce(F.try_element_at("by_hour", hour_of_day), F.lit(0.0))
-    expected = F.col("share") * F.get(_array_of(daily_weights), hour_of_day)
+    expected = F.col("share") * F.get(_array_of(by_hour_of_day), hour_of_day)
     departure = (observed + SHAPE_PRIOR_CALLS) / (expected + SHAPE_PRIOR_CALLS)
-    forecast = F.get(_array_of(rates), "slot") * F.col("share") * departure
+    forecast = F.get(_array_of(_network_forecast(network)), "slot") * F.col("share") * departure
     return (
         tower_log.where(F.col("ts_ms") < moment)
         .select("tower_id")
@@ -72,11 +75,11 @@ def forecast_week(calls: DataFrame, tower_log: DataFrame, cutoff: datetime) -> D
 def backtest_week(calls: DataFrame, tower_log: DataFrame, cutoff: datetime) -> DataFrame:
     """The forecast for each hour beside the `actual_calls`, and the `naive_calls` of seven days earlier."""
     start = F.col("call_start")
+    around_cutoff = calls.where((start >= time_literal(cutoff - WEEK)) & (start < time_literal(cutoff + WEEK)))
     outcomes = (
-        calls.where((start >= time_literal(cutoff - WEEK)) & (start < time_literal(cutoff + WEEK)))
-        .withColumn("hour", _hours_after(cutoff))
-        .groupBy("tower_id", F.expr(f"cast(pmod(hour, {HOURS_PER_WEEK}) AS int) AS slot"))
-        .agg(F.expr("count_if(hour >= 0) AS actual_calls"), F.expr("count_if(hour < 0) AS naive_calls"))
+        _with_week_and_slot(around_cutoff, cutoff)
+        .groupBy("tower_id", "slot")
+        .agg(F.expr("count_if(week = 0) AS actual_calls"), F.expr("count_if(week = -1) AS naive_calls"))
     )
     call_hour = F.timestamp_add("HOUR", F.col("slot"), time_literal(cutoff)).alias("call_hour")
     return (
@@ -92,22 +95,40 @@ def tower_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime
     return backtest_week(*read_tables(spark, data_dir, "hot_calls", "tower_log"), cutoff)
 
 
-def _hours_after(cutoff: datetime) -> Column:
-    return F.floor((second_number("call_start") - second_number(time_literal(cutoff))) / (HOUR // SECOND))
+def _hours_after(cutoff: datetime, time: Column | str) -> Column:
+    return F.floor((second_number(time) - second_number(time_literal(cutoff))) / (HOUR // SECOND))
 
 
-def _network_rates(weights: list[float], since: datetime, cutoff: datetime) -> list[float]:
-    """Weighted mean calls in each slot. A slot that the history has not reached yet gets the overall mean."""
-    hours_seen = -((since - cutoff) // HOUR)
-    weeks_seen = [(hours_seen + slot) // HOURS_PER_WEEK for slot in range(HOURS_PER_WEEK)]
-    rates = {
-        slot: weights[slot] * (1 - WEEKLY_DECAY) / (1 - WEEKLY_DECAY**weeks)
-        for slot, weeks in enumerate(weeks_seen)
-        if weeks
-    }
-    overall = statistics.fmean(rates.values()) if rates else 0.0
-    return [rates.get(slot, overall) for slot in range(HOURS_PER_WEEK)]
+def _with_week_and_slot(calls: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add each call's `week`, where 0 starts at `cutoff`, and its hour within that week as `slot`."""
+    hour = _hours_after(cutoff, "call_start")
+    return calls.withColumns({"week": F.floor(hour / HOURS_PER_WEEK), "slot": F.pmod(hour, HOURS_PER_WEEK).cast("int")})
 
 
-def _array_of(values: list[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+def _network_history(history: DataFrame) -> pd.DataFrame:
+    """The totals of all towers: exactly one row per slot."""
+    totals = history.groupBy("slot").agg(
+        *(F.sum(name).alias(name) for name in ("weight", "last_week", "week_before")),
+        F.max("hours_seen").alias("hours_seen"),
+    )
+    return totals.toArrow().to_pandas().set_index("slot").reindex(range(HOURS_PER_WEEK), fill_value=0)
+
+
+def _network_forecast(network: pd.DataFrame) -> np.ndarray:
+    """The network's calls in each slot: the usual rhythm, scaled to last week's total and its growth.
+
+    A slot that a history of less than a week has not reached gets the mean of the others.
+    """
+    weeks_seen = (network.hours_seen.max() + network.index.to_numpy()) // HOURS_PER_WEEK
+    last_week, week_before = network.last_week.sum(), network.week_before.sum()
+    if not last_week:
+        return np.zeros(HOURS_PER_WEEK)
+    growth = (last_week - week_before) / (week_before + GROWTH_PRIOR_CALLS) if weeks_seen.min() >= 2 else 0
+    total = last_week * (1 + np.clip(growth, -MAX_WEEKLY_GROWTH, MAX_WEEKLY_GROWTH))
+    rhythm = network.weight.to_numpy() / (1 - WEEKLY_DECAY ** np.maximum(weeks_seen, 1))
+    calls = total * rhythm / rhythm.sum()
+    return np.where(weeks_seen > 0, calls, calls[weeks_seen > 0].mean())
+
+
+def _array_of(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringlake.functions.times import second_number
 from ringlake.operators.joins import join_lookup
 from ringlake.operators.ordered import in_order, sum_before
+from ringlake.operators.partitioning import forget_partitioning
 
 # Time cells are 2 ** 8 seconds wide at the finest scale and 2 ** 4 times wider at each next one.
 _FINEST_CELL_BITS = 8
@@ -38,7 +39,7 @@ def totals_before(
     like = (probes if probes_like is None else probes_like).select(key, "at", *identity)
     like = like.unionByName(events.select(key, "at"), allowMissingColumns=True)
     totals = in_order(
-        timeline,
+        forget_partitioning(timeline, [key]),
         [key],
         ["at", "_is_event", *identity],
         like=like.withColumn("_is_event", F.lit(False)),

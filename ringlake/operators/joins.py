@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringlake.operators.ordered import in_order, last_known
+from ringlake.operators.partitioning import forget_partitioning
 from ringlake.operators.versions import VERSION_ORDER, current_towers, latest
 from ringlake.workspace import materialize
 
@@ -20,8 +21,12 @@ MAX_COMPARED_VERSIONS = 256
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join that adaptive execution can split when `facts` has a hot key."""
-    return facts.join(_splittable(lookup, keys), list(keys), how)
+    """Equi-join that adaptive execution can split when `facts` has a hot key.
+
+    Spark does that only if both sides come straight from a shuffle, which a lookup that was just grouped
+    by the join key would skip.
+    """
+    return facts.join(forget_partitioning(lookup, keys), list(keys), how)
 
 
 def with_current_tower(rows: DataFrame, tower_log: DataFrame, how: str = "inner") -> DataFrame:
@@ -84,7 +89,7 @@ def _join_periods(facts: DataFrame, log: DataFrame, key: str, at: str, how: str)
         F.col(key).alias("_key"), F.col("ts_ms").alias("_from"), next_change.alias("_until"), "_in_force"
     )
     in_period = F.expr(f"{key} = _key AND {at} >= _from AND (_until IS NULL OR {at} < _until)")
-    return facts.join(_splittable(periods, ["_key"]), in_period, how).drop("_key", "_from", "_until")
+    return facts.join(forget_partitioning(periods, ["_key"]), in_period, how).drop("_key", "_from", "_until")
 
 
 def _join_timeline(facts: DataFrame, log: DataFrame, key: str, at: str, how: str) -> DataFrame:
@@ -93,7 +98,7 @@ def _join_timeline(facts: DataFrame, log: DataFrame, key: str, at: str, how: str
     position = moments.columns
     timeline = latest(changes, position, ["_in_force"]).unionByName(moments.distinct(), allowMissingColumns=True)
     filled = in_order(
-        timeline,
+        forget_partitioning(timeline, [key]),
         [key],
         ["_at", "_is_fact"],
         like=moments.union(changes.select(*position)),
@@ -101,12 +106,3 @@ def _join_timeline(facts: DataFrame, log: DataFrame, key: str, at: str, how: str
     )
     answers = filled.where("_is_fact AND _known IS NOT NULL").selectExpr(key, f"_at AS {at}", "_known AS _in_force")
     return join_lookup(facts, answers, [key, at], how)
-
-
-def _splittable(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, without the planner knowing how they are partitioned.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. A lookup that was just
-    grouped by the join key would skip that shuffle, and leave all facts of a hot key in one task.
-    """
-    return lookup.withColumns({key: F.greatest(key, key) for key in keys})

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ringlake.operators.partitioning import forget_partitioning
+
 # Session setting: the average number of rows in a slice, as long as the cap on cuts allows it.
 SLICE_ROWS = "spark.ringlake.sliceRows"
 _DEFAULT_SLICE_ROWS = 5_000
@@ -113,7 +115,7 @@ def in_order(
     if not cuts:
         return once_each(rows).withColumns(computed)
 
-    sliced = _assign_slices(rows, keys, order, cuts)
+    sliced = _assign_slices(forget_partitioning(rows, keys), keys, order, cuts)
     inside = once_each(sliced).withColumns(computed)
     outside = _carried_into_slices(once_each(sliced.where("_is_sliced")), keys, order, measures)
     merged = (

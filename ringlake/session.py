@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth the extra shuffle that it can cause downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # In Spark 4.1 this shortcut can give wrong results. The jobs avoid it, but ad-hoc SQL might not.
+    "spark.sql.unionOutputPartitioning": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

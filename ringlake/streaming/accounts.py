@@ -99,7 +99,8 @@ class BarredCallAlerts(LiveJob):
         if had_calls:
             to_judge = to_judge.unionByName(self._governed_by(self.statuses.read_step(step)))
         statuses = matching(self.statuses.read(self.statuses.partitions_of(to_judge)), to_judge, ["subscribers_id"])
-        self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=to_judge)
+        judged = to_judge.select("msg_offset", "call_start").distinct()
+        self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=judged)
 
     def _governed_by(self, changes: DataFrame) -> DataFrame:
         first_day = changes.agg(day_of(F.min("ts_ms"))).first()[0]

@@ -75,13 +75,17 @@ class LiveJob(ABC):
     inputs: tuple[str, ...] = ("hot_calls",)
     output: Table
     output_mode = "append"
+    batches_per_compaction = 100
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or work_folder(spark, "live")
+        self._tables: list[Table] = []
 
     def table(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", layout)
+        """Declare one of the job's tables."""
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", layout))
+        return self._tables[-1]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -93,7 +97,8 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job, or resume it where it stopped."""
-        return start_batches(self.prepare(*streams), f"{self.folder}/checkpoint", self.apply, every, self.output_mode)
+        checkpoint = f"{self.folder}/checkpoint"
+        return start_batches(self.prepare(*streams), checkpoint, self._process, every, self.output_mode)
 
     def follow(self, data_dir: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
         """Stream the exports of `inputs`, and return the result once the query has ended."""
@@ -103,3 +108,9 @@ class LiveJob(ABC):
 
     def result(self) -> DataFrame:
         return self.output.read()
+
+    def _process(self, batch: DataFrame, step: Step) -> None:
+        self.apply(batch, step)
+        if (step.number + 1) % self.batches_per_compaction == 0:
+            for table in self._tables:
+                table.compact()

@@ -7,6 +7,7 @@ from ringlake.operators.ordered import SLICE_ROWS
 from ringlake.session import build_session
 from ringlake.sources.lake import Lake
 from tests.support.awkward import awkward_tables
+from tests.support.failures import allowing_stops
 from tests.support.rows import write_tables
 
 
@@ -17,8 +18,13 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             # Thousands of tiny queries end before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            # These let restarted streams reuse the code that was generated for them before.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
+            # Spark's default. The jobs must be right in sessions that others have built, too.
+            "spark.sql.unionOutputPartitioning": "true",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -39,6 +45,12 @@ def as_if_large(spark):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs():
+    with allowing_stops():
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

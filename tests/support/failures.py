@@ -1,4 +1,4 @@
-"""Making jobs stop at the worst moments."""
+"""Making jobs stop at the worst moments. A stop applies to one folder, so jobs in others can run meanwhile."""
 
 import itertools
 from unittest import mock
@@ -8,44 +8,53 @@ from pyspark.errors import StreamingQueryException
 from ringlake.sources.files import Folder
 
 _MESSAGE = "stopped by the test"
+_changes_left = {}
 
 
 class Stopped(Exception):
     pass
 
 
+def allowing_stops():
+    """The context in which `run_stopping_after` and `run_with_stops` work."""
+    publish = Folder.publish_text
+
+    def publish_then_stop(folder, name, text):
+        published = publish(folder, name, text)
+        for watched, left in list(_changes_left.items()):
+            if f"{folder.path}/".startswith(f"{watched}/") and name.startswith("manifests/") and next(left) <= 1:
+                raise Stopped(_MESSAGE)
+        return published
+
+    return mock.patch.object(Folder, "publish_text", publish_then_stop)
+
+
 def refusing_changes():
     """A context in which data can be written, but no change to a table can be published."""
     return mock.patch.object(Folder, "publish_text", side_effect=Stopped(_MESSAGE))
 
 
-def run_with_stops(job):
+def run_stopping_after(changes, folder, job):
+    """Stop `job` once it has published that many changes in `folder`. Gives whether it stopped, and its result."""
+    _changes_left[folder] = itertools.count(changes, -1)
+    try:
+        return False, job()
+    except (Stopped, StreamingQueryException) as error:
+        if _MESSAGE not in str(error):
+            raise
+        return True, None
+    finally:
+        del _changes_left[folder]
+
+
+def run_with_stops(folder, job):
     """Stop `job` right after every change that it publishes, and start it again until it gets through.
 
     This only ends if the job resumes, and does not repeat its finished steps.
     """
     for attempt in range(20):
-        stopped, result = run_stopping_after(job, changes=1)
+        stopped, result = run_stopping_after(1, folder, job)
         if not stopped:
             assert attempt, "The job published nothing."
             return result
     raise AssertionError("The job makes no progress.")
-
-
-def run_stopping_after(job, changes):
-    """Stop `job` once it has published that many changes. Gives whether it was stopped, and else its result."""
-    publish, counter = Folder.publish_text, itertools.count(1)
-
-    def publish_then_stop(folder, name, text):
-        published = publish(folder, name, text)
-        if name.startswith("manifests/") and next(counter) >= changes:
-            raise Stopped(_MESSAGE)
-        return published
-
-    with mock.patch.object(Folder, "publish_text", publish_then_stop):
-        try:
-            return False, job()
-        except (Stopped, StreamingQueryException) as error:
-            if _MESSAGE not in str(error):
-                raise
-            return True, None

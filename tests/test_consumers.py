@@ -26,7 +26,7 @@ def test_each_call_message_is_stored_or_quarantined_once(spark, awkward, tmp_pat
     data_dir = write_tables(tmp_path, call_topic=messages[::2])
     deliver(data_dir, "call_topic", messages[1::2])
     one_by_one = Pace(files_per_batch=1)
-    stored = run_with_stops(lambda: stream_calls_to_hot_bronze(spark, data_dir, lake.root, pace=one_by_one))
+    stored = run_with_stops(lake.root, lambda: stream_calls_to_hot_bronze(spark, data_dir, lake.root, pace=one_by_one))
     rejected = assert_matches_sql(lake["call_topic_quarantine"].read(), data_dir, CALL_MESSAGE_QUARANTINE)
     assert stored.count() + rejected == len(messages)
 
@@ -62,7 +62,7 @@ def test_an_interrupted_replay_rescues_each_message_once(spark, tmp_path, lake):
         replay_quarantine(change_feed(BILLS_WITH_BINARY_AMOUNTS), lake)
 
     consume("5", "/4U=", "no amount")
-    assert run_stopping_after(replay, changes=1)[0]
+    assert run_stopping_after(1, lake.root, replay)[0]
     consume("AQ==")
     for _ in range(3):
         replay()

@@ -3,23 +3,32 @@
 import pytest
 
 from ringlake.catalog import jobs
-from ringlake.concurrency import side_by_side
+from tests.support.background import started_ahead
 from tests.support.frames import assert_matches_sql, physical_plan
-from tests.support.statements import expected_sql
+from tests.support.statements import EXPECTED_SQL
 
 _UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 
-@pytest.mark.parametrize("job", [job for job in jobs().values() if expected_sql(job)])
-def test_job_equals_its_sql(spark, as_if_large, sample_dir, awkward_dir, empty_dir, job):
-    def compare(session, data_dir):
-        result = job(session, data_dir)
-        row_count = assert_matches_sql(result, data_dir, expected_sql(job))
-        assert bool(row_count) == (data_dir != empty_dir), data_dir
-        assert not [operator for operator in _UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, as_if_large, sample_dir, awkward_dir, empty_dir):
+    def compare(job):
+        for session, data_dir in ((spark, sample_dir), (as_if_large, awkward_dir), (spark, empty_dir)):
+            result = job(session, data_dir)
+            row_count = assert_matches_sql(result, data_dir, EXPECTED_SQL[job])
+            assert bool(row_count) == (data_dir != empty_dir), data_dir
+            plan = physical_plan(result)
+            assert not [operator for operator in _UNSCALABLE_OPERATORS if operator in plan]
 
-    side_by_side(
-        lambda: compare(spark, sample_dir),
-        lambda: compare(as_if_large, awkward_dir),
-        lambda: compare(spark, empty_dir),
-    )
+    with started_ahead(request, "job", compare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("job", EXPECTED_SQL)
+def test_job_equals_its_sql_on_sample_awkward_and_empty_tables(comparisons, job):
+    comparisons[job].result()
+
+
+def test_only_estimates_and_models_lack_sql():
+    without_sql = {job.__module__ for job in jobs().values() if job not in EXPECTED_SQL}
+    assert all(module.startswith(("ringlake.models.", "ringlake.analytics.sketches")) for module in without_sql)

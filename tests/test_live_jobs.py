@@ -1,8 +1,8 @@
 """Streams give the same result however their input is batched and wherever they are stopped."""
 
-import json
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -10,29 +10,30 @@ from ringlake.messages.feeds import FEEDS
 from ringlake.sources.datasets import stream_table
 from ringlake.streaming import accounts, bills, sessions, towers, traffic
 from ringlake.streaming.jobs import finish
+from tests.support.background import started_ahead
 from tests.support.failures import run_with_stops
 from tests.support.frames import assert_matches_sql, tuples, values
 from tests.support.rows import NOON, bill, call, deliver, message, subscriber, write_tables
-from tests.support.statements import expected_sql
+from tests.support.statements import EXPECTED_SQL
 
 _MINUTE, _HOUR = timedelta(minutes=1), timedelta(hours=1)
 
 # Each job, the tables that it streams, and the column by which they must arrive, if any.
-_STREAMS = [
-    (traffic.stream_gold_exact, ["hot_calls"], None),
-    (traffic.stream_dedupe_calls, ["hot_calls"], "msg_offset"),
-    (traffic.stream_region_sliding_load, ["hot_calls"], None),
-    (sessions.stream_subscriber_sessions, ["hot_calls"], None),
-    (towers.stream_closed_hour_counts, ["hot_calls"], "received_at"),
-    (towers.stream_alert_tower_spike, ["hot_calls"], "received_at"),
-    (towers.stream_alert_tower_silence, ["hot_calls"], "received_at"),
-    (accounts.stream_alert_usage_burst, ["hot_calls"], "msg_offset"),
-    (accounts.stream_alert_barred_calls, ["hot_calls", "subscriber_log"], None),
-    (bills.stream_current_bills, ["billing_topic"], None),
-    (bills.stream_outstanding_balance, ["billing_log"], None),
-    (bills.stream_bill_status_history, ["billing_log"], None),
-    (bills.stream_alert_new_bill, ["billing_log"], "msg_offset"),
-]
+_STREAMS = {
+    traffic.stream_gold_exact: (["hot_calls"], None),
+    traffic.stream_dedupe_calls: (["hot_calls"], "msg_offset"),
+    traffic.stream_region_sliding_load: (["hot_calls"], None),
+    sessions.stream_subscriber_sessions: (["hot_calls"], None),
+    towers.stream_closed_hour_counts: (["hot_calls"], "received_at"),
+    towers.stream_alert_tower_spike: (["hot_calls"], "received_at"),
+    towers.stream_alert_tower_silence: (["hot_calls"], "received_at"),
+    accounts.stream_alert_usage_burst: (["hot_calls"], "msg_offset"),
+    accounts.stream_alert_barred_calls: (["hot_calls", "subscriber_log"], None),
+    bills.stream_current_bills: (["billing_topic"], None),
+    bills.stream_outstanding_balance: (["billing_log"], None),
+    bills.stream_bill_status_history: (["billing_log"], None),
+    bills.stream_alert_new_bill: (["billing_log"], "msg_offset"),
+}
 
 
 @pytest.fixture
@@ -48,15 +49,36 @@ def after_batch(tmp_path):
     return run
 
 
-@pytest.mark.parametrize(("job", "streamed", "order"), _STREAMS, ids=[job.__name__ for job, _, _ in _STREAMS])
-def test_batching_and_stops_change_nothing(spark, awkward, tmp_path, target, job, streamed, order):
-    data_dir = write_tables(tmp_path, **{name: rows for name, rows in awkward.items() if name not in streamed})
-    for third in range(3):
-        for name in streamed:
-            rows = sorted(awkward[name], key=lambda row: row[order]) if order else awkward[name]
-            deliver(data_dir, name, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
-        result = run_with_stops(lambda: job(spark, data_dir, target)) if third == 1 else job(spark, data_dir, target)
-        assert_matches_sql(result, data_dir, expected_sql(job))
+@pytest.fixture(scope="module")
+def runs_in_three_batches(request, spark, as_if_large, awkward, tmp_path_factory):
+    """Each job is compared with its SQL after every batch. The second is stopped after each of its writes."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in _STREAMS}
+
+    def check(job):
+        (streamed, order), target = _STREAMS[job], str(folders[job] / "target")
+        data_dir = write_tables(folders[job], **{name: awkward[name] for name in awkward if name not in streamed})
+        for third, session in enumerate((spark, spark, as_if_large)):
+            run = partial(job, session, data_dir, target)
+            for name in streamed:
+                rows = sorted(awkward[name], key=lambda row: row[order]) if order else awkward[name]
+                deliver(data_dir, name, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
+            assert_matches_sql(run_with_stops(target, run) if third == 1 else run(), data_dir, EXPECTED_SQL[job])
+
+    with started_ahead(request, "job", check) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("job", _STREAMS)
+def test_batching_and_stops_change_nothing(runs_in_three_batches, job):
+    runs_in_three_batches[job].result()
+
+
+def test_a_long_running_job_merges_its_small_files(spark, after_batch):
+    job, first = traffic.FirstCopies(spark), call()
+    job.batches_per_compaction = 2
+    after_batch(job, hot_calls=[first])
+    assert len(after_batch(job, hot_calls=[call()]).inputFiles()) == 1
+    assert after_batch(job, hot_calls=[first]).count() == 2
 
 
 def test_a_closed_hour_is_never_revised_and_late_calls_are_set_aside(spark, after_batch):
@@ -101,7 +123,7 @@ def test_a_reassigned_bill_leaves_the_balance_of_its_former_subscriber(spark, af
 
 def test_a_burst_on_the_raw_topic_alerts_once_with_its_tenth_call(spark, tmp_path):
     job = accounts.BurstAlerts(spark)
-    texts = [message(json.dumps({"subscribers_id": 1, "call_start": NOON.isoformat()})) for _ in range(25)]
+    texts = [message({"subscribers_id": 1, "call_start": NOON.isoformat()}) for _ in range(25)]
     alerts = []
     for batch in (texts[:9], texts[9:10], texts[10:]):
         deliver(tmp_path, "call_topic", batch)

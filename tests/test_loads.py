@@ -1,17 +1,18 @@
 """The load plans can be repeated, interrupted and run for single days."""
 
-import itertools
 import uuid
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
 
+from ringlake.concurrency import side_by_side
 from ringlake.plans import expected_sql
 from ringlake.plans.balance import layer_balance
 from ringlake.plans.bronze import move_hot_to_bronze
 from ringlake.plans.daily import backfill, catch_up, daily_warm_run, run_daily
-from ringlake.plans.end_to_end import call_topic_to_gold
+from ringlake.plans.end_to_end import call_topic_to_gold, run_all_feeds_to_gold
 from ringlake.plans.gold import gold_hourly_backfill, gold_late_arrival_refresh
 from ringlake.plans.silver import Versions, silver_enrich_latest
 from ringlake.sources.datasets import read_table
@@ -32,6 +33,21 @@ def _files(rows):
     return set(rows.inputFiles())
 
 
+def _assert_resumes_after_any_stop(spark, job, data_dir, most_changes, gold_calls, table_sizes):
+    """Stop `job` after its first change, and in other lakes after its second, third and so on. Then run it again."""
+
+    def stop_and_resume(changes):
+        lake = Lake(spark, f"{data_dir}/lake-{changes}")
+        run = partial(job, spark, data_dir, target=lake.root)
+        stopped, _ = run_stopping_after(changes, lake.root, run)
+        assert values(run(), "total_calls") == [gold_calls]
+        assert {name: lake[name].read().count() for name in table_sizes} == table_sizes
+        return stopped
+
+    stops = side_by_side(*(partial(stop_and_resume, changes) for changes in range(1, most_changes + 2)))
+    assert stops == [True] * most_changes + [False]
+
+
 def test_calls_that_arrive_during_a_move_wait_for_the_next(lake):
     _add(lake, hot_calls=[call(tower_id=1)])
     append = lake["bronze"].append
@@ -51,7 +67,7 @@ def test_calls_that_arrive_during_a_move_wait_for_the_next(lake):
 def test_a_move_that_stops_before_clearing_doubles_nothing(spark, lake):
     _add(lake, hot_calls=[call(tower_id=1)] * 2)
     lake["bronze"].create()
-    assert run_stopping_after(lambda: move_hot_to_bronze(lake), changes=1)[0]
+    assert run_stopping_after(1, lake.root, lambda: move_hot_to_bronze(lake))[0]
     _add(lake, hot_calls=[call(None, tower_id=2)])
     assert values(read_table(spark, lake.root, "hot_calls"), "tower_id") == [1, 1, 2]
     move_hot_to_bronze(lake)
@@ -62,15 +78,8 @@ def test_a_move_that_stops_before_clearing_doubles_nothing(spark, lake):
 def test_the_daily_job_resumes_after_a_stop_at_any_point(spark, tmp_path):
     calls = [call(), call(NOON + _DAY), call(call_id="NULL")]
     data_dir = write_tables(tmp_path, hot_calls=calls, subscriber_log=[subscriber(), subscriber()], tower_log=[tower()])
-    for changes in itertools.count(1):
-        lake = Lake(spark, str(tmp_path / f"lake-{changes}"))
-        stopped, _ = run_stopping_after(lambda: daily_warm_run(spark, data_dir, target=lake.root), changes)
-        assert values(daily_warm_run(spark, data_dir, target=lake.root), "total_calls") == [2]
-        sizes = {name: lake[name].read().count() for name in ("hot_calls", "bronze", "silver", "silver_quarantine")}
-        assert sizes == {"hot_calls": 0, "bronze": 3, "silver": 2, "silver_quarantine": 1}
-        if not stopped:
-            break
-    assert changes > 6
+    sizes = {"hot_calls": 0, "bronze": 3, "silver": 2, "silver_quarantine": 1}
+    _assert_resumes_after_any_stop(spark, daily_warm_run, data_dir, most_changes=9, gold_calls=2, table_sizes=sizes)
 
 
 def test_the_daily_job_loads_today_by_default_and_leaves_other_days(lake):
@@ -129,7 +138,7 @@ def test_a_refresh_survives_stops_and_repeats_and_rewrites_only_touched_days(spa
     late = NOON + 30 * _DAY
     calls = [call(NOON - _DAY), call(), call(received_at=late), call(late)]
     data_dir = write_tables(tmp_path, hot_calls=calls, subscriber_log=[subscriber()], tower_log=[tower()])
-    gold = run_with_stops(lambda: gold_late_arrival_refresh(spark, data_dir, target=target))
+    gold = run_with_stops(target, lambda: gold_late_arrival_refresh(spark, data_dir, target=target))
     assert tuples(gold, "call_hour", "total_calls", "unique_subscribers", "refresh_action") == [
         (NOON - _DAY, 1, 1, "kept"),
         (NOON, 2, 1, "updated"),
@@ -140,16 +149,26 @@ def test_a_refresh_survives_stops_and_repeats_and_rewrites_only_touched_days(spa
     assert _files(gold_late_arrival_refresh(spark, data_dir, target=target)) == _files(gold)
 
 
-def test_raw_messages_reach_gold_once_despite_stops_in_every_stage(spark, tmp_path, lake):
-    data_dir = write_tables(tmp_path, subscriber_log=[subscriber()], tower_log=[tower()])
+def test_raw_messages_reach_gold_once_despite_a_stop_at_any_point(spark, tmp_path):
     record = {"call_id": str(uuid.UUID(int=1)), "subscribers_id": 1, "tower_id": 1, "call_start": NOON.isoformat()}
-    call_topic_to_gold(spark, data_dir, lake.root)
-    for deliveries in itertools.count(1):
+    data_dir = write_tables(
+        tmp_path,
         # The cut-off message is made up for the test.
-        deliver(data_dir, "call_topic", map(message, [record, record | {"call_id": "no uuid"}, '{"call_id":']))
-        stopped, _ = run_stopping_after(lambda: call_topic_to_gold(spark, data_dir, lake.root), changes=deliveries)
-        assert values(call_topic_to_gold(spark, data_dir, lake.root), "total_calls") == [deliveries]
-        if not stopped:
-            break
-    assert deliveries > 7
-    assert lake["call_topic_quarantine"].read().count() == lake["silver_quarantine"].read().count() == deliveries
+        call_topic=map(message, [record, record | {"call_id": "no uuid"}, '{"call_id":']),
+        subscriber_log=[subscriber()],
+        tower_log=[tower()],
+    )
+    sizes = {"hot_calls": 0, "call_topic_quarantine": 1, "bronze": 2, "silver_quarantine": 1}
+    _assert_resumes_after_any_stop(
+        spark, call_topic_to_gold, data_dir, most_changes=12, gold_calls=1, table_sizes=sizes
+    )
+
+
+def test_a_later_run_of_all_feeds_adds_only_new_messages(spark, tmp_path, target):
+    data_dir = write_tables(tmp_path, hot_calls=[call()], subscriber_log=[subscriber()], tower_log=[tower()])
+    run_all_feeds_to_gold(spark, data_dir, target)
+    record = {"call_id": str(uuid.UUID(int=1)), "subscribers_id": 2, "tower_id": 1, "call_start": NOON.isoformat()}
+    deliver(data_dir, "call_topic", [message(record)])
+    deliver(data_dir, "subscriber_topic", [message({"ts_ms": 0, "after": {"subscriber_id": 2}})])
+    assert run_stopping_after(1, target, lambda: run_all_feeds_to_gold(spark, data_dir, target))[0]
+    assert tuples(run_all_feeds_to_gold(spark, data_dir, target), "total_calls", "unique_subscribers") == [(2, 2)]

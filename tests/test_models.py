@@ -123,6 +123,12 @@ def test_a_steady_rhythm_is_forecast_and_an_idle_tower_gets_zeros(spark, tmp_pat
     np.testing.assert_allclose(hours.forecast_calls, hours.actual_calls, atol=0.01)
 
 
+def test_a_growing_network_is_forecast_above_last_week(spark):
+    weeks = [call(_CUTOFF - 14 * _DAY)] * 40_000 + [call(_CUTOFF - 7 * _DAY)] * 42_000
+    forecast = forecast_week(frame(spark, "hot_calls", weeks), frame(spark, "tower_log", [tower()]), _CUTOFF)
+    assert 43_000 < sum(values(forecast, "forecast_calls")) <= 44_100
+
+
 def test_the_forecast_ignores_calls_received_after_the_cutoff(spark, awkward):
     def forecast(calls):
         towers = frame(spark, "tower_log", awkward["tower_log"])
