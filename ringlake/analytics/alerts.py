@@ -9,8 +9,8 @@ from ringlake.analytics.network import hourly_calls
 from ringlake.functions.calls import has_subscriber
 from ringlake.functions.measures import ratio
 from ringlake.functions.times import DAY
+from ringlake.operators.dimensions import with_current_tower
 from ringlake.operators.intervals import overlaps_across
-from ringlake.operators.joins import with_current_tower
 from ringlake.operators.ordered import count_before, in_order, previous, sum_before
 from ringlake.operators.versions import current_bills
 from ringlake.schemas import MISSING_ID

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions.calls import has_start
-from ringlake.functions.measures import ratio, total_amount
+from ringlake.functions.measures import or_zero, ratio, total_amount
 from ringlake.functions.times import TICK, day_of, month_of
-from ringlake.operators.intervals import totals_before
-from ringlake.operators.joins import as_of_join
-from ringlake.operators.ordered import in_order, previous
+from ringlake.operators.ordered import count_before, in_order, previous
+from ringlake.operators.periods import as_of_join, most_rows_per_key, period_join
 from ringlake.operators.versions import current_bills, latest
 from ringlake.sources.datasets import read_table, read_tables
+from ringlake.workspace import materialize
 
 _AGE_BAND = "CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE '91+' END"
 
@@ -114,30 +114,34 @@ def payment_delays(billing_log: DataFrame) -> DataFrame:
 
 def usage_per_bill(billing_log: DataFrame, calls: DataFrame) -> DataFrame:
     """Each bill with the calls and seconds since its subscriber's previous bill, up to its own date."""
-    usage = calls.where(has_start()).selectExpr(
-        "subscribers_id AS subscriber_id", "call_start AS at", "1 AS calls", "duration_sec AS duration"
-    )
-    just_after = (F.col("bill_date") + TICK).alias("at")
-    bills = current_bills(billing_log, "subscriber_id", "bill_date", "amount").select("*", just_after)
-    versions = billing_log.select("*", just_after)
-    totals = totals_before(bills, usage, "subscriber_id", ["bill_id"], ["calls", "duration"], probes_like=versions)
-    periods = in_order(
-        totals,
-        ["subscriber_id"],
-        ["bill_date", "bill_id"],
-        like=billing_log,
-        period_start=previous("bill_date"),
-        billed_calls=previous("calls"),
-        billed_duration=previous("duration"),
+    bills = materialize(
+        in_order(
+            current_bills(billing_log, "subscriber_id", "bill_date", "amount"),
+            ["subscriber_id"],
+            ["bill_date", "bill_id"],
+            like=billing_log,
+            position=count_before(),
+            period_start=previous("bill_date"),
+        )
     )
-    return periods.selectExpr(
-        "bill_id",
+    # A bill covers its own date but not that of the bill before, so both limits move on by one tick.
+    periods = bills.select(
         "subscriber_id",
-        "period_start",
-        "bill_date",
-        "amount",
-        "calls - coalesce(billed_calls, 0) AS calls",
-        "duration - coalesce(billed_duration, 0) AS total_duration",
+        "position",
+        (F.col("period_start") + TICK).alias("valid_from"),
+        (F.col("bill_date") + TICK).alias("valid_to"),
+        "bill_id",
+    )
+    dated = calls.where(has_start()).selectExpr("subscribers_id AS subscriber_id", "call_start", "duration_sec")
+    usage = (
+        period_join(dated, periods, "subscriber_id", "call_start", most_rows_per_key(bills, "subscriber_id"))
+        .groupBy("bill_id")
+        .agg(F.count("*").alias("calls"), F.sum("duration_sec").alias("total_duration"))
+    )
+    return (
+        bills.select("bill_id", "subscriber_id", "period_start", "bill_date", "amount")
+        .join(usage, "bill_id", "left")
+        .withColumns(or_zero("calls", "total_duration"))
     )
 
 

@@ -13,7 +13,8 @@ from ringlake.analytics.network import hourly_calls
 from ringlake.functions.calls import has_start
 from ringlake.functions.measures import or_zero, ratio, utilization
 from ringlake.functions.times import HOUR, SECOND, day_of, second_number, time_of_second
-from ringlake.operators.joins import as_of_join, with_current_tower
+from ringlake.operators.dimensions import with_current_tower
+from ringlake.operators.periods import as_of_join
 from ringlake.operators.versions import current_towers
 from ringlake.sources.datasets import read_table, read_tables
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.operators.dimensions import join_dimension
 from ringlake.operators.graphs import connected_components
-from ringlake.operators.joins import join_lookup
 from ringlake.schemas import MISSING_TEXT
 from ringlake.sources.datasets import read_table
 
@@ -24,7 +24,7 @@ def account_groups(subscriber_log: DataFrame) -> DataFrame:
         .agg(F.min("subscriber_id").alias("target"), F.max("subscriber_id").alias("highest"))
         .where("target < highest")
     )
-    links = join_lookup(holders, shared, ["phone_number"]).selectExpr("subscriber_id AS source", "target")
+    links = join_dimension(holders, shared, "phone_number").selectExpr("subscriber_id AS source", "target")
     groups = connected_components(links).withColumnRenamed("node", "subscriber_id")
     return (
         subscriber_log.select("subscriber_id")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ringlake.functions.calls import has_start, has_subscriber, has_tower
 from ringlake.functions.times import seconds_between
+from ringlake.operators.dimensions import with_current_tower
 from ringlake.operators.graphs import connected_components, page_rank
-from ringlake.operators.joins import join_lookup, with_current_tower
+from ringlake.operators.joins import join_lookup
 from ringlake.operators.ordered import in_order, previous
 from ringlake.operators.versions import current_subscribers
 from ringlake.sources.datasets import read_table, read_tables

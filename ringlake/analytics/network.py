@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ringlake.functions.calls import has_start
 from ringlake.functions.measures import or_zero, ratio
 from ringlake.functions.times import HOURS_PER_WEEK, day_of, hour_of_week, start_of_hour
-from ringlake.operators.joins import with_current_tower
+from ringlake.operators.dimensions import with_current_tower
 from ringlake.sources.datasets import read_tables
 
 DURATION_BUCKET_SECONDS = 30

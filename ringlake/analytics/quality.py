@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringlake.functions.calls import CALL_TYPES, has_start, has_subscriber, has_tower, has_uuid
 from ringlake.functions.measures import or_zero, ratio
 from ringlake.functions.times import MILLISECOND, day_of, units_between
-from ringlake.operators.joins import join_lookup
+from ringlake.operators.dimensions import join_dimension
 from ringlake.operators.quantiles import exact_percentile
 from ringlake.schemas import MISSING_TEXT
 from ringlake.sources.datasets import read_table, read_tables
@@ -61,7 +61,7 @@ def join_fanout(calls: DataFrame, subscriber_log: DataFrame, tower_log: DataFram
         day_of("call_start").alias("call_date"), "tower_id", "subscribers_id", has_uuid().alias("has_uuid")
     )
     per_tower = (
-        join_lookup(dated, subscribers, ["subscribers_id"], "left")
+        join_dimension(dated, subscribers, "subscribers_id", "left")
         .groupBy("call_date", "tower_id")
         .agg(
             F.count("*").alias("bronze_rows"),
@@ -70,7 +70,7 @@ def join_fanout(calls: DataFrame, subscriber_log: DataFrame, tower_log: DataFram
         )
     )
     return (
-        join_lookup(per_tower, towers, ["tower_id"], "left")
+        join_dimension(per_tower, towers, "tower_id", "left")
         .selectExpr(
             "call_date",
             "tower_id",

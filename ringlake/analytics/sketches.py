@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, week_of
-from ringlake.operators.joins import join_lookup, with_current_tower
+from ringlake.operators.dimensions import with_current_tower
+from ringlake.operators.joins import join_lookup
 from ringlake.sources.datasets import read_table, read_tables, save_result
 from ringlake.workspace import materialize
 

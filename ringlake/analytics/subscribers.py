@@ -13,8 +13,9 @@ from ringlake.changelog.history import with_previous_version
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.measures import or_zero, ratio
 from ringlake.functions.times import WEEK, day_of, month_of, time_literal, week_of
+from ringlake.operators.dimensions import join_dimension, with_current_tower
 from ringlake.operators.intervals import totals_before
-from ringlake.operators.joins import join_lookup, with_current_tower
+from ringlake.operators.joins import join_lookup
 from ringlake.operators.versions import current_subscribers, latest
 from ringlake.sources.datasets import read_table, read_tables
 from ringlake.workspace import materialize
@@ -125,8 +126,9 @@ def usage_around_plan_changes(subscriber_log: DataFrame, calls: DataFrame, perio
     reach = changes.groupBy("subscriber_id").agg(
         F.min(changed_at - period).alias("since"), F.max(changed_at + period).alias("until")
     )
+    call_times = _by_subscriber(calls).select("subscriber_id", "call_start", "duration_sec")
     usage = (
-        join_lookup(_by_subscriber(calls), reach, ["subscriber_id"])
+        join_dimension(call_times, reach, "subscriber_id")
         .where("call_start >= since AND call_start < until")
         .selectExpr("subscriber_id", "call_start AS at", "1 AS calls", "duration_sec AS duration")
     )

@@ -1,4 +1,4 @@
-"""Keeping all cores busy."""
+"""Running several Spark actions at once."""
 
 from __future__ import annotations
 
@@ -7,14 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_MIN_TASK_BYTES = 2**16
-_MAX_SPLIT_BYTES = 2**27
-_MAX_TASKS_PER_SPLIT = 8
-
 
 def side_by_side(*actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that the last tasks of one do not leave the cluster idle.
@@ -26,20 +22,3 @@ def side_by_side(*actions: Callable[[], Result]) -> list[Result]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheriting(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows of a plain scan out to more tasks, if its few splits would leave most cores idle.
-
-    Spark sizes splits by compressed bytes, which is too coarse where each row causes much work. Inputs
-    that are tiny, large or of unknown size are not shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if not 2 * _MIN_TASK_BYTES <= size <= cores * _MAX_SPLIT_BYTES:
-        return rows
-    splits = rows.rdd.getNumPartitions()
-    tasks = min(cores, size // _MIN_TASK_BYTES, splits * _MAX_TASKS_PER_SPLIT)
-    return rows.repartition(tasks, *by) if tasks > splits else rows

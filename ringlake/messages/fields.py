@@ -9,8 +9,8 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.concurrency import spread
 from ringlake.functions.json_objects import has_member, member, parse_document, root_object, text_of
+from ringlake.operators.partitioning import spread
 
 
 class Missing(Enum):

@@ -1,39 +1,24 @@
-"""Joins of large, skewed tables with dimensions and change logs.
-
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is below its threshold,
-and otherwise shuffles both sides and splits the partitions of hot keys.
-"""
+"""Joins with lookups and with stored state."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.operators.ordered import in_order, last_known
 from ringlake.operators.partitioning import forget_partitioning
-from ringlake.operators.versions import VERSION_ORDER, current_towers, latest
-from ringlake.workspace import materialize
-
-# Up to this many versions, comparing a row with each version of its key beats sorting the rows.
-MAX_COMPARED_VERSIONS = 256
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join that adaptive execution can split when `facts` has a hot key.
+    """Equi-join for rows that are too costly to sample as `join_dimension` does; Spark splits their hot keys.
 
-    Spark does that only if both sides come straight from a shuffle, which a lookup that was just grouped
+    It does that only if both sides come straight from a shuffle, which a lookup that was just grouped
     by the join key would skip.
     """
     return facts.join(forget_partitioning(lookup, keys), list(keys), how)
 
 
-def with_current_tower(rows: DataFrame, tower_log: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the present region, location and capacity of each row's tower."""
-    return join_lookup(rows, current_towers(tower_log), ["tower_id"], how)
-
-
 def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose keys occur in `rows`. If those are few, `stored` is scanned but not shuffled."""
     return join_lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
@@ -53,56 +38,3 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 def with_keys_replaced(stored: DataFrame, outdated: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows without the keys that occur in `outdated`, followed by `rows`."""
     return stored.join(outdated.select(*keys), list(keys), "left_anti").unionByName(rows.select(*stored.columns))
-
-
-def as_of_join(
-    facts: DataFrame,
-    log: DataFrame,
-    key: str,
-    at: str,
-    columns: Sequence[str],
-    how: str = "inner",
-    max_compared: int = MAX_COMPARED_VERSIONS,
-) -> DataFrame:
-    """Add `columns` from the version of `key` that was in force at each fact's time `at`.
-
-    That is the log row with the greatest `ts_ms` at or before `at`, then the greatest offset. Facts
-    without one are dropped (`inner`) or get nulls (`left`). Keys with a short history are joined
-    with their validity periods. For keys with a long one, which that would make quadratic, versions
-    and fact times are sorted into one timeline instead.
-    """
-    log = log.select(key, *VERSION_ORDER, F.struct(*columns).alias("_in_force"))
-    long_histories = log.groupBy(key).count().where(F.col("count") > max_compared).select(key)
-    if long_histories.isEmpty():
-        joined = _join_periods(facts, log, key, at, how)
-    else:
-        long_histories = materialize(long_histories)
-        short = [rows.join(long_histories, key, "left_anti") for rows in (facts, log)]
-        long = [rows.join(long_histories, key, "left_semi") for rows in (facts, log)]
-        joined = _join_periods(*short, key, at, how).unionByName(_join_timeline(*long, key, at, how))
-    return joined.select(*facts.columns, "_in_force.*")
-
-
-def _join_periods(facts: DataFrame, log: DataFrame, key: str, at: str, how: str) -> DataFrame:
-    next_change = F.lead("ts_ms").over(Window.partitionBy(key).orderBy(*VERSION_ORDER))
-    periods = log.select(
-        F.col(key).alias("_key"), F.col("ts_ms").alias("_from"), next_change.alias("_until"), "_in_force"
-    )
-    in_period = F.expr(f"{key} = _key AND {at} >= _from AND (_until IS NULL OR {at} < _until)")
-    return facts.join(forget_partitioning(periods, ["_key"]), in_period, how).drop("_key", "_from", "_until")
-
-
-def _join_timeline(facts: DataFrame, log: DataFrame, key: str, at: str, how: str) -> DataFrame:
-    changes = log.withColumns({"_at": F.col("ts_ms"), "_is_fact": F.lit(False)})
-    moments = facts.select(key, F.col(at).alias("_at"), F.lit(True).alias("_is_fact")).dropna()
-    position = moments.columns
-    timeline = latest(changes, position, ["_in_force"]).unionByName(moments.distinct(), allowMissingColumns=True)
-    filled = in_order(
-        forget_partitioning(timeline, [key]),
-        [key],
-        ["_at", "_is_fact"],
-        like=moments.union(changes.select(*position)),
-        _known=last_known("_in_force"),
-    )
-    answers = filled.where("_is_fact AND _known IS NOT NULL").selectExpr(key, f"_at AS {at}", "_known AS _in_force")
-    return join_lookup(facts, answers, [key, at], how)

@@ -53,15 +53,6 @@ def following(column: str) -> Measure:
     return Measure(F.col(column), lambda value, window: F.lead(value).over(window), F.min_by)
 
 
-def last_known(column: str) -> Measure:
-    """The last non-null `column` among the earlier rows."""
-    return Measure(
-        F.col(column),
-        lambda value, window: F.last(value, ignorenulls=True).over(_earlier_rows(window)),
-        lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
-    )
-
-
 def sum_before(column: Column | str) -> Measure:
     """The sum of `column` over the earlier rows; 0 for the first row."""
     return Measure(

@@ -1,4 +1,4 @@
-"""Making sure that a shuffle takes place."""
+"""Sizes of tables, and shuffles that Spark would not plan by itself."""
 
 from __future__ import annotations
 
@@ -7,6 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MIN_TASK_BYTES = 2**16
+_MAX_SPLIT_BYTES = 2**27
+_MAX_TASKS_PER_SPLIT = 8
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate from the sizes of the files read. It is huge where it knows nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, without the planner knowing whether they are partitioned by `keys`.
@@ -19,3 +28,20 @@ def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
       their partitions aligned. A window over such a union would see only part of a key's rows.
     """
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows of a plain scan out to more tasks, if its few splits would leave most cores idle.
+
+    Spark sizes splits by compressed bytes, which is too coarse where each row causes much work. Inputs
+    that are tiny, large or of unknown size are not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    if not 2 * _MIN_TASK_BYTES <= size <= cores * _MAX_SPLIT_BYTES:
+        return rows
+    splits = rows.rdd.getNumPartitions()
+    tasks = min(cores, size // _MIN_TASK_BYTES, splits * _MAX_TASKS_PER_SPLIT)
+    return rows.repartition(tasks, *by) if tasks > splits else rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -10,9 +10,11 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.concurrency import side_by_side, spread
+from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import has_start, has_uuid, starts_within
-from ringlake.operators.joins import as_of_join, join_lookup
+from ringlake.operators.dimensions import join_dimension
+from ringlake.operators.partitioning import spread
+from ringlake.operators.periods import as_of_join
 from ringlake.operators.versions import VERSION_ORDER, latest
 from ringlake.schemas import CALL, SILVER
 from ringlake.sources.datasets import read_table, read_tables, save_result
@@ -55,32 +57,32 @@ class Dimensions:
     def enrich(self, calls: DataFrame) -> DataFrame:
         """The silver rows of `calls`. Those that `rejected` lists give none."""
         rows = calls.where(has_start() & has_uuid()).select(*CALL.names)
-        rows = self._join(rows, self.subscriber_log, _SUBSCRIBER_COLUMNS)
-        rows = self._join(rows, self.tower_log, _TOWER_COLUMNS)
+        for key, attributes, log in self._logs():
+            if self.versions is Versions.AS_OF:
+                rows = as_of_join(rows, log, key, "call_start", attributes)
+            elif self.versions is Versions.LATEST:
+                rows = join_dimension(rows, latest(log, [key], attributes), key, like=calls)
+            else:
+                rows = join_dimension(rows, log.select(key, *attributes), key, like=calls)
         return rows.withColumn("call_id", F.lower("call_id")).select(*SILVER.names)
 
     def rejected(self, calls: DataFrame) -> DataFrame:
         """The rows of `calls` that do not reach silver, with one flag for each possible cause."""
         rows = calls.withColumns({"bad_call_id": ~has_uuid(), "no_start": ~has_start()})
-        rows = self._flag_unknown(rows, self.subscriber_log, _SUBSCRIBER_COLUMNS, "unknown_subscriber")
-        rows = self._flag_unknown(rows, self.tower_log, _TOWER_COLUMNS, "unknown_tower")
-        return rows.where(" OR ".join(REJECTION_FLAGS.names)).select(*calls.columns, *REJECTION_FLAGS.names)
-
-    def _join(self, calls: DataFrame, log: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        key, *attributes = columns
-        log = _renamed(log, columns)
-        if self.versions is Versions.AS_OF:
-            return as_of_join(calls, log, key, "call_start", attributes)
-        lookup = latest(log, [key], attributes) if self.versions is Versions.LATEST else log.select(*columns)
-        return join_lookup(calls, lookup, [key])
-
-    def _flag_unknown(self, calls: DataFrame, log: DataFrame, columns: Mapping[str, str], flag: str) -> DataFrame:
-        key, *_ = columns
-        known = _renamed(log, columns).groupBy(key).agg(F.min("ts_ms").alias("known_since"))
         unknown = F.isnull("known_since")
         if self.versions is Versions.AS_OF:
             unknown |= has_start() & (F.col("call_start") < F.col("known_since"))
-        return join_lookup(calls, known, [key], "left").withColumn(flag, unknown).drop("known_since")
+        for flag, (key, _, log) in zip(("unknown_tower", "unknown_subscriber"), self._logs()):
+            known = log.groupBy(key).agg(F.min("ts_ms").alias("known_since"))
+            rows = join_dimension(rows, known, key, "left", like=calls).withColumn(flag, unknown).drop("known_since")
+        return rows.where(" OR ".join(REJECTION_FLAGS.names)).select(*calls.columns, *REJECTION_FLAGS.names)
+
+    def _logs(self) -> Iterator[tuple[str, list[str], DataFrame]]:
+        """The join key, the attributes and the log under silver's column names: towers, then subscribers."""
+        for log, columns in ((self.tower_log, _TOWER_COLUMNS), (self.subscriber_log, _SUBSCRIBER_COLUMNS)):
+            key, *attributes = columns
+            renamed = (f"{source} AS {name}" for name, source in columns.items())
+            yield key, attributes, log.selectExpr(*renamed, *VERSION_ORDER)
 
 
 def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Collection[str] | None = None) -> None:
@@ -121,7 +123,3 @@ def silver_rejected_calls(spark: SparkSession, data_dir: str, target: str | None
         "msg_offset", "call_id", "subscribers_id", "tower_id", "call_start"
     )
     return save_result(Dimensions.read(spark, data_dir).rejected(calls).distinct(), target)
-
-
-def _renamed(log: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return log.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()), *VERSION_ORDER)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, floor_time
-from ringlake.operators.joins import as_of_join, join_lookup, matching
+from ringlake.operators.dimensions import join_dimension
+from ringlake.operators.joins import matching
+from ringlake.operators.periods import as_of_join
 from ringlake.schemas import BIGINT, STRING, TIME, schema
 from ringlake.sources.tables import Layout, Step, by_day, by_id_block, days_within
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
@@ -106,7 +108,7 @@ class BarredCallAlerts(LiveJob):
         first_day = changes.agg(day_of(F.min("ts_ms"))).first()[0]
         calls = self.calls.read(days_within(self.calls.partitions(), first_day) if first_day else ())
         changed = changes.groupBy("subscribers_id").agg(F.min("ts_ms").alias("changed_at"))
-        return join_lookup(calls, changed, ["subscribers_id"]).where("call_start >= changed_at").drop("changed_at")
+        return join_dimension(calls, changed, "subscribers_id").where("call_start >= changed_at").drop("changed_at")
 
 
 def stream_alert_usage_burst(

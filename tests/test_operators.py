@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ringlake.operators import dimensions, periods
 from ringlake.operators.graphs import connected_components, page_rank
 from ringlake.operators.intervals import overlaps_across
-from ringlake.operators.joins import as_of_join, join_lookup
-from ringlake.operators.ordered import count_before, following, in_order, last_known, previous, sum_before
+from ringlake.operators.joins import join_lookup
+from ringlake.operators.ordered import count_before, following, in_order, previous, sum_before
 from ringlake.operators.quantiles import exact_percentile
-from tests.support.frames import from_tuples, physical_plan, settings, tuples
+from tests.support.frames import from_tuples, physical_plan, settings, tuples, values
 from tests.support.rows import NOON
 
 
@@ -40,7 +41,6 @@ def test_ordered_measures_do_not_depend_on_slicing(request, rng, session, crowd)
         drop_copies=True,
         before=previous("position"),
         after=following("position"),
-        known=last_known("value"),
         total=sum_before("value"),
         earlier=count_before(),
     )
@@ -49,8 +49,8 @@ def test_ordered_measures_do_not_depend_on_slicing(request, rng, session, crowd)
         own = [row for row in rows if row[0] == key]
         positions = [None, *(position for _, position, _ in own), None]
         for index, row in enumerate(own):
-            known = [value for _, _, value in own[:index] if value is not None]
-            expected.add((*row, positions[index], positions[index + 2], [None, *known][-1], sum(known), index))
+            total = sum(value or 0 for _, _, value in own[:index])
+            expected.add((*row, positions[index], positions[index + 2], total, index))
     actual = tuples(result)
     assert (len(actual), set(actual)) == (len(rows), expected)
 
@@ -65,6 +65,32 @@ def test_the_rows_of_a_single_key_are_ordered_by_many_tasks(as_if_large):
     assert max(sizes) < 5_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(as_if_large, how):
+    facts = as_if_large.range(5_000).selectExpr("if(id % 2 = 0, 7, nullif(id % 300, 1)) AS key", "id")
+    dimension = as_if_large.range(400).selectExpr("id % 250 AS key", "id AS version")
+    salted = dimensions.join_dimension(facts, dimension, "key", how)
+    assert tuples(salted) == tuples(facts.join(dimension, "key", how))
+
+
+def test_a_salted_join_spreads_a_hot_key_over_all_tasks(as_if_large):
+    facts = as_if_large.range(40_000).selectExpr("if(id % 10 = 0, id, 7) AS key", "id")
+    with settings(as_if_large, {"spark.sql.adaptive.enabled": "false"}):
+        joined = dimensions.join_dimension(facts, as_if_large.range(40_000).toDF("key"), "key")
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 12_000
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (2_000, False)])
+def test_a_dimension_from_a_large_log_is_broadcast_by_its_measured_size(spark, monkeypatch, name_length, is_broadcast):
+    monkeypatch.setattr(dimensions, "MAX_BROADCAST_BYTES", 100_000)
+    keys = spark.range(2_000_000).selectExpr("id % 100 AS key").distinct()
+    dimension = keys.withColumn("name", F.lpad(F.col("key").cast("string"), name_length, "x"))
+    joined = dimensions.join_dimension(spark.range(2_000_000).toDF("key"), dimension, "key")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+
+
 def test_spark_can_split_the_hot_key_of_a_lookup_join(as_if_large):
     facts = as_if_large.range(0, 200_000, 1, 8).selectExpr("if(id % 10 = 0, id, 7) AS key", "xxhash64(id) AS load")
     lookup = as_if_large.range(100).groupBy(F.col("id").alias("key")).count()
@@ -78,21 +104,22 @@ def test_spark_can_split_the_hot_key_of_a_lookup_join(as_if_large):
     assert "skew=true" in physical_plan(joined)
 
 
-@pytest.mark.parametrize("max_compared", [0, 50, 1000], ids=["timeline", "mixed", "periods"])
-def test_as_of_join(as_if_large, rng, max_compared):
+@pytest.mark.parametrize("max_compared", [4, 50, 1000], ids=["blocks of blocks", "blocks", "no blocks"])
+def test_as_of_join(as_if_large, rng, monkeypatch, max_compared):
+    monkeypatch.setattr(periods, "MAX_COMPARED", max_compared)
+
     def moment():
         return NOON + timedelta(minutes=rng.randrange(100))
 
     log = [(_skewed_key(rng), moment(), offset, rng.choice([offset, None])) for offset in range(300)]
     facts = [(rng.choice([_skewed_key(rng), 99]), rng.choice([moment()] * 9 + [None]), n) for n in range(600)]
-    joined = as_of_join(
+    joined = periods.as_of_join(
         from_tuples(as_if_large, facts, "key long, at timestamp_ntz, fact long"),
         from_tuples(as_if_large, log + log[:30], "key long, ts_ms timestamp_ntz, msg_offset long, value long"),
         "key",
         "at",
         ["value"],
         "left",
-        max_compared,
     )
 
     def in_force(key, at):
