@@ -108,20 +108,36 @@ def cloned_lines(calls: DataFrame, tower_log: DataFrame) -> DataFrame:
 
 
 def alert_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tower hours whose call volume lies far above the tower's recent level."""
+    """Tower hours whose call volume lies far above the tower's recent level.
+
+    The level is taken from the tower's previous 24 hours with calls, and at least six are needed. An alert
+    takes more than three standard deviations above their mean.
+    """
     return traffic_spikes(hourly_calls(read_table(spark, data_dir, "hot_calls")))
 
 
 def alert_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bills of more than three times their subscriber's average earlier bill."""
+    """Bills of more than three times their subscriber's average earlier bill.
+
+    Bills count as they stand now, in order of their dates. A subscriber's first bill has no average and never
+    alerts.
+    """
     return billing_spikes(read_table(spark, data_dir, "billing_log"))
 
 
 def alert_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bills that repeat a charge made to the same subscriber within a day."""
+    """Bills that repeat a charge made to the same subscriber within a day.
+
+    Each alert names the bill that it repeats. Credits, zero amounts and bills without a subscriber are not
+    considered.
+    """
     return double_charges(read_table(spark, data_dir, "billing_log"))
 
 
 def alert_cloned_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribers who hold two voice calls at once in different regions."""
+    """Subscribers who hold two voice calls at once in different regions.
+
+    One handset cannot do that, so the line has probably been copied. There is one row per pair of overlapping
+    calls; calls that merely touch do not overlap.
+    """
     return cloned_lines(*read_tables(spark, data_dir, "hot_calls", "tower_log"))

@@ -146,25 +146,44 @@ def usage_per_bill(billing_log: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subscriber: bills, the total billed, and how much of it is unpaid."""
+    """Per subscriber: bills, the total billed, and how much of it is unpaid.
+
+    A bill counts by its newest version, credits included. `unpaid_share` is null where the total is zero.
+    """
     return bills_per_subscriber(read_table(spark, data_dir, "billing_log"))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, and revenue per subscriber, by the region and plan held when billed."""
+    """Monthly revenue, and revenue per subscriber, by the region and plan held when billed.
+
+    Moving or changing plan later does not shift past revenue. Bills from before their subscriber was known have
+    a null region and plan, so the totals stay complete.
+    """
     return revenue_by_month(*read_tables(spark, data_dir, "billing_log", "subscriber_log"))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpaid bills by age at each month end."""
+    """Unpaid bills by age at each month end.
+
+    Each month shows the books as they stood then, so later payments do not change it. The bands are up to 30,
+    60 and 90 days, and older.
+    """
     return aged_receivables(read_table(spark, data_dir, "billing_log"))
 
 
 def bill_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long bills take to be paid, and how often payments are reversed."""
+    """How long bills take to be paid, and how often payments are reversed.
+
+    There is one row per billing month. The delay counts calendar days to the first payment, and a bill is
+    reversed if it was paid once but is not now.
+    """
     return payment_delays(read_table(spark, data_dir, "billing_log"))
 
 
 def bill_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bill beside the usage that it covers, to check charges against traffic."""
+    """Each bill beside the usage that it covers, to check charges against traffic.
+
+    A bill covers the calls that start after its subscriber's previous bill and up to its own date, so no call
+    counts twice.
+    """
     return usage_per_bill(*read_tables(spark, data_dir, "billing_log", "hot_calls"))

@@ -165,30 +165,54 @@ def overload_episodes(calls: DataFrame, tower_log: DataFrame) -> DataFrame:
 
 
 def tower_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak hourly load of each tower against its capacity."""
+    """The peak hourly load of each tower against its capacity.
+
+    Every tower of the log is listed with its present capacity, idle ones too. Utilization is null unless that
+    capacity is positive.
+    """
     return peak_hours(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def region_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly load of each region against the capacity of all its towers."""
+    """The hourly load of each region against the capacity of all its towers.
+
+    Idle towers add to the capacity. `max_tower_utilization` shows a single overloaded tower that the region's
+    total would hide.
+    """
     return region_load(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def tower_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tower's busiest sixty minutes of each day, not tied to clock hours."""
+    """Each tower's busiest sixty minutes of each day, not tied to clock hours.
+
+    This is the load that a tower has to be sized for, and clock hours can cut it in two. A period does not
+    reach past midnight, and the earliest wins a tie.
+    """
     return busy_hours(read_table(spark, data_dir, "hot_calls"))
 
 
 def tower_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most calls that each tower carried at once, against its capacity."""
+    """The most calls that each tower carried at once, against its capacity.
+
+    A call occupies its tower from its start until just before its end. Replays count once, and calls without a
+    positive length not at all.
+    """
     return peak_concurrency(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def tower_hourly_carried_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carried traffic per tower and hour in erlangs."""
+    """Carried traffic per tower and hour in erlangs.
+
+    One erlang is one channel in use for the whole hour. A call's `duration_sec` is split over the hours that it
+    spans.
+    """
     return carried_load(read_table(spark, data_dir, "hot_calls"))
 
 
 def tower_overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of hours in which a tower took more calls than the capacity it had at the time."""
+    """The runs of hours in which a tower took more calls than the capacity it had at the time.
+
+    Using the capacity of the time reveals overloads during repairs, which the present capacity would hide. A
+    run may cross midnight.
+    """
     return overload_episodes(*read_tables(spark, data_dir, "hot_calls", "tower_log"))

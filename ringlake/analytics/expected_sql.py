@@ -405,9 +405,3 @@ FROM voice a JOIN voice b USING (subscribers_id)
 WHERE a.tower_region <> b.tower_region AND a.call_start < b.call_end AND b.call_start < a.call_end
   AND (a.call_start, a.msg_offset) < (b.call_start, b.msg_offset)
 """
-
-APPROX_HEAVY_SUBSCRIBERS = """
-SELECT tower_id, subscribers_id, (sum(count(*)) OVER (PARTITION BY tower_id))::BIGINT AS tower_calls,
-       count(*) AS approx_calls
-FROM hot_calls WHERE subscribers_id <> 0 GROUP BY tower_id, subscribers_id QUALIFY 50 * approx_calls > tower_calls
-"""

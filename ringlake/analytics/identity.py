@@ -37,5 +37,9 @@ def account_groups(subscriber_log: DataFrame) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are tied together by phone numbers they share or once shared."""
+    """Groups of accounts that are tied together by phone numbers they share or once shared.
+
+    Chains of any length count. Every subscriber is listed with the lowest id of its group, and an unlinked one
+    forms a group alone.
+    """
     return account_groups(read_table(spark, data_dir, "subscriber_log"))

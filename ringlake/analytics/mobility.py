@@ -100,22 +100,36 @@ def roaming(calls: DataFrame, subscriber_log: DataFrame, tower_log: DataFrame) -
 
 
 def tower_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often subscribers' successive calls pass from one tower to another."""
+    """How often subscribers' successive calls pass from one tower to another.
+
+    A move is two consecutive calls at different towers within half an hour. The direction matters, and replays
+    count once.
+    """
     return transitions(read_table(spark, data_dir, "hot_calls"))
 
 
 def tower_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Towers ranked by how central they are to subscribers' movements, to prioritise maintenance."""
+    """Towers ranked by how central they are to subscribers' movements, to prioritise maintenance.
+
+    The score is PageRank over the moves of `tower_transitions`, weighted by their number. Scores add up to 1.
+    """
     return flow_rank(read_table(spark, data_dir, "hot_calls"))
 
 
 def tower_mobility_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones of towers within which subscribers mostly move, for capacity planning."""
+    """Zones of towers within which subscribers mostly move, for capacity planning.
+
+    Each tower is tied to the partner with which it exchanges most moves. A zone is named after its lowest tower
+    id.
+    """
     return mobility_zones(read_table(spark, data_dir, "hot_calls"))
 
 
 def roaming_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the subscribers of each home region make their calls."""
+    """Where the subscribers of each home region make their calls.
+
+    Both regions are the present ones. The shares of one home region, calls at home included, add up to 1.
+    """
     return roaming(*read_tables(spark, data_dir, "hot_calls", "subscriber_log", "tower_log"))
 
 

@@ -117,32 +117,51 @@ def busiest_towers(calls: DataFrame, tower_log: DataFrame, top: int = 5) -> Data
 
 
 def net_perf_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily call volume and duration of each region and tower."""
+    """Daily call volume and duration of each region and tower.
+
+    Calls belong to the day on which they start, and unique subscribers are exact.
+    """
     return daily_performance(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def net_perf_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, duration and reach per tower, with region subtotals and a network total."""
+    """Volume, duration and reach per tower, with region subtotals and a network total.
+
+    Calls and seconds add up from level to level. Unique subscribers do not, so each level counts its own.
+    """
     return performance_rollup(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def region_weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's traffic by weekday and hour of the day."""
+    """Each region's traffic by weekday and hour of the day.
+
+    All 168 hours of the week are listed, quiet ones with zero calls, which helps to pick maintenance windows.
+    """
     return weekly_pattern(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def region_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily growth against the same weekday of the week before."""
+    """Each region's daily growth against the same weekday of the week before.
+
+    Comparing like days removes the weekly rhythm. Growth is null if the earlier day had no calls.
+    """
     return week_over_week(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def call_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of call durations by region and call type."""
+    """The distribution of call durations by region and call type.
+
+    Buckets are 30 seconds wide up to five minutes. `cumulative_share` is the part of the calls that last no
+    longer than the bucket.
+    """
     return duration_histogram(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def top_towers_per_region(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The busiest towers of each region on each day."""
+    """The busiest towers of each region on each day.
+
+    `call_share` refers to all calls of the region that day, not only to those of the towers shown.
+    """
     return busiest_towers(*read_tables(spark, data_dir, "hot_calls", "tower_log"), top)
 
 

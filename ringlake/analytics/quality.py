@@ -84,15 +84,26 @@ def join_fanout(calls: DataFrame, subscriber_log: DataFrame, tower_log: DataFram
 
 
 def call_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of replays, defaulted fields, missing times and contradictory durations."""
+    """Daily counts of replays, defaulted fields, missing times and contradictory durations.
+
+    Rows belong to the day on which they arrived, because their own times may be what is wrong with them.
+    """
     return daily_quality(read_table(spark, data_dir, "hot_calls"))
 
 
 def call_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late call records arrive, and how many a run at midnight would miss."""
+    """How late call records arrive, and how many a run at midnight would miss.
+
+    There is one row per day on which calls started. Its exact 99th percentile tells how long a load should wait
+    before it closes a day.
+    """
     return arrival_lag(read_table(spark, data_dir, "hot_calls"))
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far joining the raw change logs inflates call counts."""
+    """How far joining the raw change logs inflates call counts.
+
+    Per day and tower, `inflation` is the number of silver rows that an average matched call would give. It
+    explains the gap between loads with all versions and with the latest.
+    """
     return join_fanout(*read_tables(spark, data_dir, "hot_calls", "subscriber_log", "tower_log"))

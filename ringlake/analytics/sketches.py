@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, week_of
 from ringlake.operators.dimensions import with_current_tower
-from ringlake.operators.joins import join_lookup
 from ringlake.sources.datasets import read_table, read_tables, save_result
 from ringlake.workspace import materialize
 
@@ -16,7 +15,9 @@ from ringlake.workspace import materialize
 SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2000
-HEAVY_PERCENT = 2
+# With this many counters, a subscriber's count is off by at most 0.35% of all calls in the sketch.
+TRACKED_SUBSCRIBERS = 700
+HEAVY_SHARE = 0.015
 
 
 def daily_subscriber_sketches(calls: DataFrame) -> DataFrame:
@@ -52,17 +53,18 @@ def duration_quantiles(calls: DataFrame, tower_log: DataFrame) -> DataFrame:
 
 
 def heavy_subscribers(calls: DataFrame) -> DataFrame:
-    """The subscribers with more than 2% of a tower's calls.
+    """Per tower, every subscriber with more than 2% of its calls and none with less than 1%.
 
-    Counts per tower and subscriber combine inside each task and spread evenly over the shuffle, so
-    they are kept exact.
+    One frequent-items sketch per tower replaces a count for every pair of tower and subscriber. It is
+    off by less than 0.5% of the tower's calls, so the line is drawn in the middle of the two limits.
     """
-    calls = calls.where(has_subscriber())
-    pairs = calls.groupBy("tower_id", "subscribers_id").agg(F.count("*").alias("approx_calls"))
-    towers = calls.groupBy("tower_id").agg(F.count("*").alias("tower_calls"))
+    top = F.expr(f"approx_top_k(subscribers_id, 100, {TRACKED_SUBSCRIBERS})")
     return (
-        join_lookup(pairs, materialize(towers), ["tower_id"])
-        .where(f"approx_calls * 100 > tower_calls * {HEAVY_PERCENT}")
+        calls.where(has_subscriber())
+        .groupBy("tower_id")
+        .agg(F.count("*").alias("tower_calls"), top.alias("top"))
+        .selectExpr("tower_id", "tower_calls", "inline(top) AS (subscribers_id, approx_calls)")
+        .where(F.col("approx_calls") > F.col("tower_calls") * HEAVY_SHARE)
         .select("tower_id", "subscribers_id", "tower_calls", "approx_calls")
     )
 
@@ -94,21 +96,35 @@ def region_overlap(calls: DataFrame, tower_log: DataFrame) -> DataFrame:
 
 
 def approx_unique_subscribers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a small summary per tower and day, and estimate each region's weekly subscribers from them."""
+    """Store a small summary per tower and day, and estimate each region's weekly subscribers from them.
+
+    Exact distinct counts cannot be added up across towers or days, but these summaries can, so calls need not
+    be read again. The estimate is typically within 1%.
+    """
     calls, tower_log = read_tables(spark, data_dir, "hot_calls", "tower_log")
     return weekly_reach(save_result(daily_subscriber_sketches(calls), target), tower_log)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail call durations per region and call type."""
+    """Median and tail call durations per region and call type.
+
+    Each value is a duration that occurred, within 0.05% of the wanted rank.
+    """
     return duration_quantiles(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def approx_heavy_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscribers who cause a large share of a tower's calls."""
+    """The subscribers who cause a large share of a tower's calls.
+
+    These are usually gateways or machines. All above 2% are listed and none below 1%; the tower's total is
+    exact, the subscriber's count estimated.
+    """
     return heavy_subscribers(read_table(spark, data_dir, "hot_calls"))
 
 
 def approx_region_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many subscribers each two regions share."""
+    """How many subscribers each two regions share.
+
+    Both figures are estimates, typically within 1% of the two regions' combined audience.
+    """
     return region_overlap(*read_tables(spark, data_dir, "hot_calls", "tower_log"))

@@ -217,37 +217,64 @@ def dormant_accounts(subscriber_log: DataFrame, calls: DataFrame, as_of: datetim
 
 
 def plan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage of the network by plan type."""
+    """Usage of the network by plan type.
+
+    All of a subscriber's calls count for the present plan. `calls_per_subscriber` includes those who never
+    call.
+    """
     return usage_by_plan(*read_tables(spark, data_dir, "hot_calls", "subscriber_log"))
 
 
 def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account state, calling behaviour and bills of each subscriber in one row."""
+    """Account state, calling behaviour and bills of each subscriber in one row.
+
+    Subscribers without calls or bills are listed with zeros. `main_tower` is the one with most calls, the
+    lowest id on ties.
+    """
     return profiles(*read_tables(spark, data_dir, "subscriber_log", "hot_calls", "billing_log"))
 
 
 def subscriber_base_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the subscriber base at the end of each day, by plan and status."""
+    """The size of the subscriber base at the end of each day, by plan and status.
+
+    A subscriber counts from the day of their first version on, and days without changes are listed too.
+    """
     return daily_base(read_table(spark, data_dir, "subscriber_log"))
 
 
 def plan_change_usage_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage in the week before and the week after each change of plan."""
+    """Usage in the week before and the week after each change of plan.
+
+    This shows whether a new plan changes behaviour. When changes lie close together, a call counts for each of
+    them.
+    """
     return usage_around_plan_changes(*read_tables(spark, data_dir, "subscriber_log", "hot_calls"))
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly share of subscribers who make calls, by the month in which they joined."""
+    """The weekly share of subscribers who make calls, by the month in which they joined.
+
+    A cohort holds all its subscribers, whatever their status. Those with an unknown joining date form the
+    cohort of January 1970.
+    """
     return cohort_shares(*read_tables(spark, data_dir, "subscriber_log", "hot_calls"))
 
 
 def rolling_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily and seven-day active subscribers per region."""
+    """Exact daily and seven-day active subscribers per region.
+
+    `first_seen` counts those who call in the region for the first time. A subscriber who travels counts in
+    several regions.
+    """
     return active_subscribers(*read_tables(spark, data_dir, "hot_calls", "tower_log"))
 
 
 def dormant_subscribers(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 31)) -> DataFrame:
-    """Accounts that are marked active but have made no call for two weeks."""
+    """Accounts that are marked active but have made no call for two weeks.
+
+    They are candidates for a win-back offer. Only what lies before `as_of` counts, and accounts that never
+    called have no `last_call`.
+    """
     return dormant_accounts(*read_tables(spark, data_dir, "subscriber_log", "hot_calls"), as_of)
 
 

@@ -74,7 +74,12 @@ def capture_changes(dumps: DataFrame, source: SourceTable, feed: Table) -> None:
 
 
 def capture_source_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring the change feed of each source table up to its newest dump, and list all captured changes."""
+    """Bring the change feed of each source table up to its newest dump, and list all captured changes.
+
+    The feeds hold JSON messages in the form that the consumers read, so a source without log-based capture can
+    still be replicated. Updates also name their `changed_columns`. A later run on the same `target` adds only
+    newer dumps.
+    """
     folder = target or work_folder(spark, "feeds")
     feeds = {source: Table(spark, f"{folder}/{source.name}", FEED) for source in SOURCE_TABLES}
     side_by_side(

@@ -69,20 +69,36 @@ def field_changes(log: DataFrame, source: SourceTable) -> DataFrame:
 
 
 def subscribers_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of each subscriber."""
+    """The current row of each subscriber.
+
+    The newest change wins as a whole, however late older ones arrived. `versions` counts the subscriber's
+    distinct messages.
+    """
     return current_state(read_table(spark, data_dir, "subscriber_log"), SUBSCRIBERS)
 
 
 def subscriber_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the versioned subscriber dimension: each version with the period in which it was in force."""
+    """Store the versioned subscriber dimension: each version with the period in which it was in force.
+
+    Periods follow each other without gaps, and the last one is open and marked `is_current`. Versions that
+    change nothing are kept, so that every message can be traced.
+    """
     return save_result(version_periods(read_table(spark, data_dir, "subscriber_log"), SUBSCRIBERS), target)
 
 
 def compact_billing_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a smaller billing log that gives every bill the same attributes at every moment."""
+    """Store a smaller billing log that gives every bill the same attributes at every moment.
+
+    Replays and versions equal to their predecessor are left out. A return to an earlier value is a change and
+    stays.
+    """
     return save_result(compact_log(read_table(spark, data_dir, "billing_log"), BILLS), target)
 
 
 def subscriber_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of accounts: which field changed when, from what to what."""
+    """The audit trail of accounts: which field changed when, from what to what.
+
+    Values are compared exactly and shown as text. An account's first version has nothing to differ from and
+    gives no row.
+    """
     return field_changes(read_table(spark, data_dir, "subscriber_log"), SUBSCRIBERS)

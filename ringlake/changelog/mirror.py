@@ -58,7 +58,11 @@ class Mirror:
 
 
 def merge_subscriber_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the current subscribers from their log, merge in the waiting topic, and return the table."""
+    """Store the current subscribers from their log, merge in the waiting topic, and return the table.
+
+    Unlike the log, this table follows deletes. The newest change of a subscriber wins, so stale messages do no
+    harm and merging twice is safe. Unusable messages go to a quarantine beside the table.
+    """
     mirror = Mirror(spark, target or work_folder(spark, "subscribers"), SUBSCRIBERS)
     mirror.seed(read_table(spark, data_dir, "subscriber_log"))
     mirror.merge(read_table(spark, data_dir, "subscriber_topic"))

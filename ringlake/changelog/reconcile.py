@@ -77,7 +77,11 @@ def billing_control_totals(dumps: DataFrame, billing_log: DataFrame) -> DataFram
 
 
 def reconcile_subscribers_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribers whose replicated state has drifted from the source table."""
+    """Subscribers whose replicated state has drifted from the source table.
+
+    The newest dump is compared with the log as it stood at the same moment. Keys only in the dump point to lost
+    creates, keys only in the log to dropped deletes, and differing columns to lost updates.
+    """
     return drift_from_source(*read_tables(spark, data_dir, "subscriber_dump", "subscriber_log"), SUBSCRIBERS)
 
 
@@ -92,7 +96,11 @@ def reconcile_towers_with_source(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reconcile_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly control totals of every billing dump against the billing log."""
+    """Monthly control totals of every billing dump against the billing log.
+
+    Each dump is set against the log as of the moment it was taken. `amount_gap` is what the log holds in
+    excess; months that agree are listed too.
+    """
     return billing_control_totals(*read_tables(spark, data_dir, "billing_dump", "billing_log"))
 
 

@@ -81,7 +81,7 @@ def _check(spark: SparkSession, arguments: Namespace) -> int:
 
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run Spark SQL on the tables of a lake."""
-    _lake(spark, arguments).create_views()
+    _lake(spark, arguments).create_views(arguments.first_day, arguments.last_day)
     _deliver(spark.sql(arguments.query), arguments)
 
 
@@ -134,11 +134,9 @@ def _parser() -> ArgumentParser:
     daily = add("daily", _daily, _add_lake, _add_versions)
     daily.add_argument("--date", type=date.fromisoformat, help="the day to load; by default today in UTC")
     add("catch-up", _catch_up, _add_lake, _add_versions)
-    day_range = add("backfill", _backfill, _add_lake, _add_versions)
-    day_range.add_argument("--first-day", type=date.fromisoformat, help="by default the first stored day")
-    day_range.add_argument("--last-day", type=date.fromisoformat, help="by default the last stored day")
+    add("backfill", _backfill, _add_lake, _add_days, _add_versions)
     add("check", _check, _add_lake)
-    add("sql", _sql, _add_lake, _add_output).add_argument("query")
+    add("sql", _sql, _add_lake, _add_days, _add_output).add_argument("query")
     add("compact", _compact, _add_lake).add_argument("name", choices=[name for name in LAYOUTS if name != "hot_calls"])
     add("unused", _unused, _add_lake)
     return parser
@@ -193,6 +191,11 @@ def _add_pace(parser: ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=int, help="by default a batch takes all files that wait")
 
 
+def _add_days(parser: ArgumentParser) -> None:
+    parser.add_argument("--first-day", type=date.fromisoformat, help="by default the first stored day")
+    parser.add_argument("--last-day", type=date.fromisoformat, help="by default the last stored day")
+
+
 def _add_versions(parser: ArgumentParser) -> None:
     choices = [versions.value for versions in Versions]
     parser.add_argument("--versions", choices=choices, default="latest", help="the log versions that calls join")

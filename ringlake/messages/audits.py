@@ -24,8 +24,8 @@ from ringlake.messages.changes import (
 )
 from ringlake.messages.feeds import FEEDS, rejected_messages
 from ringlake.messages.fields import evaluate_once, with_message
-from ringlake.operators.joins import join_lookup
-from ringlake.sources.datasets import read_table, read_tables, save_result
+from ringlake.operators.joins import join_lookup, matching
+from ringlake.sources.datasets import read_table, save_result
 from ringlake.workspace import materialize
 
 
@@ -74,28 +74,25 @@ def envelope_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def dropped_deletes(messages: DataFrame, log: DataFrame, source: SourceTable) -> DataFrame:
-    """Every delete message, with the number of versions that its key leaves behind in the log.
+def delete_messages(messages: DataFrame, source: SourceTable) -> DataFrame:
+    """The key and time of every delete on a change topic; null where they cannot be read."""
+    deletes = open_envelopes(messages).where(F.col("op") == DELETE).select("msg_offset", "before", "ts_text")
+    return evaluate_once(deletes).select(
+        "msg_offset",
+        deleted_key(source).alias("row_id"),
+        parsing.parse_epoch_millis(F.col("ts_text")).alias("deleted_at"),
+    )
+
+
+def with_stored_versions(deletes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add how many distinct `versions` each deleted `source_table` and `row_id` has left behind.
 
-    A delete whose key or time cannot be read is kept, with null there.
+    Deletes are few, so they are stored first and narrow the logs before those are shuffled.
     """
-    deletes = (
-        open_envelopes(messages)
-        .where(F.col("op") == DELETE)
-        .select("msg_offset", "before", "ts_text")
-        .transform(evaluate_once)
-        .select(
-            "msg_offset",
-            deleted_key(source).alias("row_id"),
-            parsing.parse_epoch_millis(F.col("ts_text")).alias("deleted_at"),
-        )
-    )
-    stored = log.groupBy(F.col(source.key).alias("row_id")).agg(F.count_distinct("msg_offset").alias("stored_versions"))
-    return (
-        join_lookup(deletes, stored, ["row_id"], "left")
-        .withColumns(or_zero("stored_versions"))
-        .select("msg_offset", "row_id", "deleted_at", "stored_versions")
-    )
+    key, deletes = ["source_table", "row_id"], materialize(deletes)
+    stored = matching(versions, deletes, key).groupBy(*key).agg(F.count_distinct("msg_offset").alias("stored_versions"))
+    counted = join_lookup(deletes, stored, key, "left").withColumns(or_zero("stored_versions"))
+    return counted.select(*deletes.columns, "stored_versions")
 
 
 def decoded_amounts(messages: DataFrame) -> DataFrame:
@@ -142,12 +139,20 @@ def field_profile(records_by_topic: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def call_message_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the call messages that cannot be decoded, with the reason, for repair and resending."""
+    """Store the call messages that cannot be decoded, with the reason, for repair and resending.
+
+    The reason is `payload` for anything but a JSON object, or else the first id, time or duration that is
+    ill-formed. Missing fields are no fault, since the consumer has defaults for them.
+    """
     return save_result(rejected_messages(decode_calls(read_table(spark, data_dir, "call_topic"))), target)
 
 
 def change_message_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the messages that the three change consumers reject, with the part at fault."""
+    """Store the messages that the three change consumers reject, with the part at fault.
+
+    The reason is `payload`, `after`, `ts_ms` or the first unusable column of the new row. Deletes are skipped
+    by the consumers, not rejected, so they are not listed.
+    """
     rejected = for_each_source(
         lambda source: rejected_messages(decode_row_images(read_table(spark, data_dir, source.topic), source))
     )
@@ -155,25 +160,43 @@ def change_message_quarantine(spark: SparkSession, data_dir: str, target: str |
 
 
 def change_envelope_fields(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store every field value of the three change topics in one archive that needs no schema changes."""
+    """Store every field value of the three change topics in one archive that needs no schema changes.
+
+    A row holds one key of one message's `before` or `after`, with the text that was sent. Columns that the
+    source gains later can be recovered from here, although the logs do not store them.
+    """
     fields = for_each_source(lambda source: envelope_fields(read_table(spark, data_dir, source.topic)))
     return save_result(fields, target)
 
 
 def recover_dropped_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deletes that never reach the logs, and how many stored versions each leaves behind."""
-    return for_each_source(
-        lambda source: dropped_deletes(*read_tables(spark, data_dir, source.topic, source.log), source)
+    """The deletes that never reach the logs, and how many stored versions each leaves behind.
+
+    The consumers store only new row images, so a deleted subscriber, bill or tower lives on in its log. This
+    lists every delete message, resent ones too, to show how much of the logs is affected.
+    """
+    deletes = for_each_source(lambda source: delete_messages(read_table(spark, data_dir, source.topic), source))
+    versions = for_each_source(
+        lambda source: read_table(spark, data_dir, source.log).selectExpr(f"{source.key} AS row_id", "msg_offset")
     )
+    return with_stored_versions(deletes, versions)
 
 
 def bill_amount_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bill amounts read from decimal text or base64, including those the billing consumer rejects."""
+    """Bill amounts read from decimal text or base64, including those the billing consumer rejects.
+
+    There is one row per message that carries an amount. The value is null if the text is `invalid` or the
+    number too large.
+    """
     return decoded_amounts(read_table(spark, data_dir, "billing_topic"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift on the four topics: how often each field is absent, null or empty, day by day."""
+    """Schema drift on the four topics: how often each field is absent, null or empty, day by day.
+
+    The consumers hide such gaps behind defaults and ignore unknown keys. No field is declared here, so a new or
+    renamed one shows on the day that it first arrives.
+    """
     calls = with_message(read_table(spark, data_dir, "call_topic"))
     records = {"call_topic": calls.selectExpr("received_at", "message AS record")}
     for source in SOURCE_TABLES:
@@ -183,7 +206,10 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every message of the four topics, day by day: stored, skipped, or rejected and why."""
+    """Account for every message of the four topics, day by day: stored, skipped, or rejected and why.
+
+    A rise in the share of one reason is the first sign that a producer has changed its format.
+    """
     return daily_outcomes({topic: read_table(spark, data_dir, topic) for topic in FEEDS})
 
 

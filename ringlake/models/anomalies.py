@@ -83,7 +83,11 @@ def score_days(days: DataFrame) -> DataFrame:
 
 
 def usage_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscriber day with calls or bills, scored by how unusual it is for that subscriber."""
+    """Every subscriber day with calls or bills, scored by how unusual it is for that subscriber.
+
+    A gateway's usual thousand calls score low and a quiet account's fifty score high. `main_signal` says what
+    stood out.
+    """
     return score_days(subscriber_days(*read_tables(spark, data_dir, "hot_calls", "billing_log", "subscriber_log")))
 
 

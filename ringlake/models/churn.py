@@ -65,5 +65,9 @@ def score_churn(subscriber_log: DataFrame, calls: DataFrame, billing_log: DataFr
 
 
 def churn_risk(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 17)) -> DataFrame:
-    """Active subscribers scored by their risk of becoming inactive, from their usage and bills."""
+    """Active subscribers scored by their risk of becoming inactive, from their usage and bills.
+
+    Features use only what was known before `cutoff`, and `churned` is what has happened since. Each score comes
+    from a model that was trained without that subscriber, so the two can be compared fairly.
+    """
     return score_churn(*read_tables(spark, data_dir, "subscriber_log", "hot_calls", "billing_log"), cutoff)

@@ -91,7 +91,11 @@ def backtest_week(calls: DataFrame, tower_log: DataFrame, cutoff: datetime) -> D
 
 
 def tower_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 24)) -> DataFrame:
-    """Each tower's forecast hourly calls for the week from `cutoff`, beside what happened."""
+    """Each tower's forecast hourly calls for the week from `cutoff`, beside what happened.
+
+    The forecast uses only calls received before `cutoff`. Repeating the week before, as `naive_calls` does, is
+    the mark to beat.
+    """
     return backtest_week(*read_tables(spark, data_dir, "hot_calls", "tower_log"), cutoff)
 
 

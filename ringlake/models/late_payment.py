@@ -69,5 +69,9 @@ def score_late_payment(billing_log: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def unpaid_bill_risk(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 2, 1)) -> DataFrame:
-    """New bills scored by their risk of staying unpaid for thirty days."""
+    """New bills scored by their risk of staying unpaid for thirty days.
+
+    The model learns from bills that were decided before `cutoff` and scores those raised since, from the
+    subscriber's record at that moment.
+    """
     return score_late_payment(read_table(spark, data_dir, "billing_log"), cutoff)

@@ -44,7 +44,11 @@ def learn_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four behaviour segments, with each subscriber's shares and its distance from its segment's centre."""
+    """Four behaviour segments, with each subscriber's shares and its distance from its segment's centre.
+
+    Segments are learned by k-means from the shares of the four call types and of calls at night. Their numbers
+    carry no meaning.
+    """
     return learn_segments(behaviour_shares(*read_tables(spark, data_dir, "hot_calls", "subscriber_log")))
 
 

@@ -18,26 +18,19 @@ _SCALE_BITS = 4
 
 
 def totals_before(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    identity: Sequence[str],
-    measures: Sequence[str],
-    probes_like: DataFrame | None = None,
+    probes: DataFrame, events: DataFrame, key: str, identity: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Give each probe the sums of `measures` over its key's events that lie strictly before it.
 
     Both tables have the column `key` and a time `at`; the `identity` columns tell apart probes of one
     key and time. The sum over a range is the difference between the totals at its two ends, so ranges
-    may overlap freely and no event is ever paired with one. `probes_like` is a cheap stand-in for
-    costly probes, as for `in_order`.
+    may overlap freely and no event is ever paired with one.
     """
     per_instant = events.groupBy(key, "at").agg(*(F.sum(name).alias(name) for name in measures))
     timeline = probes.withColumn("_is_event", F.lit(False)).unionByName(
         per_instant.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
     )
-    like = (probes if probes_like is None else probes_like).select(key, "at", *identity)
-    like = like.unionByName(events.select(key, "at"), allowMissingColumns=True)
+    like = probes.select(key, "at", *identity).unionByName(events.select(key, "at"), allowMissingColumns=True)
     totals = in_order(
         forget_partitioning(timeline, [key]),
         [key],

@@ -39,7 +39,10 @@ def layer_balance(lake: Lake) -> DataFrame:
 
 
 def warm_layer_balance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load every stored day through bronze, silver and gold, and show that no call was lost or doubled."""
+    """Load every stored day through bronze, silver and gold, and show that no call was lost or doubled.
+
+    There is one row per day, and one more for calls without a start.
+    """
     lake = Lake(spark, target).adopt_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
     catch_up(lake)
     return layer_balance(lake)

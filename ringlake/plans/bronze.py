@@ -46,7 +46,11 @@ def deliveries(calls: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame
 def move_hot_to_warm_bronze(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 19), target: str | None = None
 ) -> DataFrame:
-    """Pass the stored calls through a hot table into bronze, with one move at `cutoff` and one at the end."""
+    """Pass the stored calls through a hot table into bronze, with one move at `cutoff` and one at the end.
+
+    Bronze is raw: nothing is validated, merged or dropped. Returns its call columns; the hot table ends up
+    empty.
+    """
     lake = Lake(spark, target)
     for number, calls in enumerate(deliveries(read_table(spark, data_dir, "hot_calls"), cutoff)):
         lake["hot_calls"].append(calls, Step(f"import {data_dir}", number))
@@ -55,5 +59,9 @@ def move_hot_to_warm_bronze(
 
 
 def dedupe_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store bronze with its key enforced: one row per call, the last one sent."""
+    """Store bronze with its key enforced: one row per call, the last one sent.
+
+    Ids that differ only in the case of ASCII letters are one call. Rows without an id are merged only with
+    replays of their own message. `copies` tells how many rows each call had.
+    """
     return save_result(last_copies(read_table(spark, data_dir, "hot_calls")), target)

@@ -57,7 +57,12 @@ def load_days(lake: Lake, days: Collection[str], versions: Versions, step: Step
 def daily_warm_run(
     spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 18), target: str | None = None
 ) -> DataFrame:
-    """Run the daily job on working copies of the stored tables, joining the logs as they stand; return gold."""
+    """Run the daily job on working copies of the stored tables, joining the logs as they stand; return gold.
+
+    All hot calls move to bronze, but only `run_date` reaches silver and gold. Every log version joins, so
+    counts are multiplied by the versions of a call's subscriber and tower; `run_daily` joins the latest ones by
+    default.
+    """
     lake = Lake(spark, target).adopt_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
     run_daily(lake, run_date, Versions.ALL)
     return lake["gold"].read()

@@ -28,14 +28,22 @@ def run_feeds_to_gold(lake: Lake, topics: Mapping[str, Topic], versions: Version
 
 
 def call_topic_to_gold(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Carry the raw call messages through hot, bronze and silver to gold, and return gold."""
+    """Carry the raw call messages through hot, bronze and silver to gold, and return gold.
+
+    Every day that the messages touch is loaded, with the latest log versions. Unreadable messages and calls
+    that cannot be enriched end in quarantines. A run on the same `target` resumes where the last one stopped.
+    """
     lake = Lake(spark, target).adopt_exports(data_dir, "subscriber_log", "tower_log")
     run_feeds_to_gold(lake, {"call_topic": FileTopic(export_path(data_dir, "call_topic"))})
     return lake["gold"].read()
 
 
 def run_all_feeds_to_gold(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append all four topics to the stored calls and logs, load every day, and return gold."""
+    """Append all four topics to the stored calls and logs, load every day, and return gold.
+
+    This is the whole system in one run. It can be stopped at any point; a run on the same `target` carries on
+    from there and also takes messages that have arrived since.
+    """
     lake = Lake(spark, target).adopt_exports(data_dir, *(feed.table for feed in FEEDS.values()))
     run_feeds_to_gold(lake, {name: FileTopic(export_path(data_dir, name)) for name in FEEDS})
     return lake["gold"].read()

@@ -65,7 +65,11 @@ def refresh_gold(silver: Table, gold: Table, arrivals: DataFrame, step: Step) ->
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly gold for all stored calls, computed without storing any table."""
+    """Hourly gold for all stored calls, computed without storing any table.
+
+    A call counts once if it has a UUID, a start, and a subscriber and tower that the logs know. Its region is
+    the tower's present one.
+    """
     return hourly_gold(Dimensions.read(spark, data_dir).enrich(read_table(spark, data_dir, "hot_calls")))
 
 

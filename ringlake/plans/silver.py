@@ -86,7 +86,10 @@ class Dimensions:
 
 
 def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Collection[str] | None = None) -> None:
-    """Replace the given days of silver and of its quarantine, or both whole tables, from `calls`."""
+    """Replace the given days of silver and of its quarantine, or both whole tables, from `calls`.
+
+    Missing tables are created with their declared schemas. Other days stay, and a rerun doubles nothing.
+    """
     to_join = spread(calls, "call_id") if dimensions.versions is Versions.ALL else calls
     side_by_side(
         lambda: lake["silver"].replace(dimensions.enrich(to_join), days),
@@ -97,7 +100,11 @@ def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Coll
 def daily_silver_load(
     spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 18), target: str | None = None
 ) -> DataFrame:
-    """Load one day of silver by joining its calls with the logs as they stand, and return the table."""
+    """Load one day of silver by joining its calls with the logs as they stand, and return the table.
+
+    A call gives one row for each combination of its subscriber's and its tower's log rows. The day's calls
+    without a UUID or without a match go to the quarantine.
+    """
     lake = Lake(spark, target)
     calls = read_table(spark, data_dir, "hot_calls").where(starts_within(run_date, run_date))
     load_silver(lake, calls, Dimensions.read(spark, data_dir, Versions.ALL), [run_date.isoformat()])
@@ -105,20 +112,31 @@ def daily_silver_load(
 
 
 def silver_enrich_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild silver for all days with the present attributes of each subscriber and tower."""
+    """Rebuild silver for all days with the present attributes of each subscriber and tower.
+
+    Each call gives at most one row, and those that give none go to the quarantine. Silver is stored by day, so
+    single days can be replaced later.
+    """
     lake = Lake(spark, target)
     load_silver(lake, read_table(spark, data_dir, "hot_calls"), Dimensions.read(spark, data_dir))
     return lake["silver"].read()
 
 
 def silver_enrich_as_of(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store all calls with the subscriber and tower attributes that were in force when they started."""
+    """Store all calls with the subscriber and tower attributes that were in force when they started.
+
+    Later changes never alter such a row, so a backfill does not rewrite history. Calls from before their
+    subscriber's or tower's first version are left out, like those without a UUID or start.
+    """
     dimensions = Dimensions.read(spark, data_dir, Versions.AS_OF)
     return save_result(dimensions.enrich(read_table(spark, data_dir, "hot_calls")), target)
 
 
 def silver_rejected_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each message whose call can never reach silver, with the reasons why."""
+    """Store each message whose call can never reach silver, with the reasons why.
+
+    The four flags are independent, so a call can have several. Replays of a message are listed once.
+    """
     calls = read_table(spark, data_dir, "hot_calls").select(
         "msg_offset", "call_id", "subscribers_id", "tower_id", "call_start"
     )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import threading
+import os
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file but a local disk does not, so threads take turns.
-_PUBLISHING = threading.Lock()
-
 
 def export_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the export of a table: one Parquet file or a folder of them."""
@@ -52,12 +51,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _PUBLISHING:
-            published = not self._fs.exists(target) and self._fs.rename(draft, target)
-        if not published:
-            self._fs.delete(draft, False)
-            if not self._fs.exists(target):
-                raise OSError(f"Could not create {self.path}/{name}")
+        published = self._claim(draft, target)
+        self._fs.delete(draft, False)
+        if not published and not self._fs.exists(target):
+            raise OSError(f"Could not create {self.path}/{name}")
         return published
 
     def remember(self, name: str, compute: Callable[[], str]) -> str:
@@ -73,5 +70,16 @@ class Folder:
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
-    def _resolve(self, name: str):
+    def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
+        """Give `draft` the name `target` unless that exists, even if another application tries at the same time.
+
+        HDFS refuses such a rename by itself. A mounted disk would overwrite, so there a hard link is tried first.
+        """
+        if self._fs.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(*(self._fs.makeQualified(path).toUri().getPath() for path in (draft, target)))
+                return True
+        return not self._fs.exists(target) and self._fs.rename(draft, target)
+
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake import schemas
 from ringlake.schemas import BOOLEAN, schema
 from ringlake.sources.files import export_path
-from ringlake.sources.tables import Layout, Table, by_day
+from ringlake.sources.tables import Layout, Table, by_day, days_within
 from ringlake.workspace import work_folder
 
 REJECTION_FLAGS = schema(bad_call_id=BOOLEAN, no_start=BOOLEAN, unknown_subscriber=BOOLEAN, unknown_tower=BOOLEAN)
@@ -68,7 +69,11 @@ class Lake:
             if bronze.version() == version:
                 return calls
 
-    def create_views(self) -> None:
-        """Make every table, as it is now, available to `spark.sql` under its name."""
-        for name in LAYOUTS:
-            self[name].read().createOrReplaceTempView(name)
+    def create_views(self, first_day: date | None = None, last_day: date | None = None) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name.
+
+        Tables that are stored by day show only the given days, so the files of others are never opened.
+        """
+        for name, layout in LAYOUTS.items():
+            days = days_within(self[name].partitions(), first_day, last_day) if layout.partition else None
+            self[name].read(days).createOrReplaceTempView(name)

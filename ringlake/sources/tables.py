@@ -111,7 +111,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Table:
-    """A published table at `path`. One that does not exist yet reads as empty."""
+    """A published table at `path`. It reads as empty until the first write creates it with its declared schema."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark

@@ -94,7 +94,7 @@ class BarredCallAlerts(LiveJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         had_calls = bool(self.calls.partitions())
         side_by_side(
-            lambda: self.calls.append(batch.where(has_start()), step),
+            lambda: self.calls.append(batch.where(has_start()), step, clustered=True),
             lambda: self.statuses.append(batch.where(~has_start()), step),
         )
         to_judge = self.calls.read_step(step)
@@ -114,12 +114,20 @@ class BarredCallAlerts(LiveJob):
 def stream_alert_usage_burst(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return an alert for every burst of ten in a five-minute slot."""
+    """Stream the stored calls and return an alert for every burst of ten in a five-minute slot.
+
+    Slots are aligned to the clock. The alert names the tenth distinct message, which is the moment at which a
+    text flood or a dialler could first be noticed.
+    """
     return BurstAlerts(spark, target).follow(data_dir, pace)
 
 
 def stream_alert_barred_calls(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream calls and account changes, and return the calls of suspended or inactive accounts."""
+    """Stream calls and account changes, and return the calls of suspended or inactive accounts.
+
+    The status that counts is the one in force when the call started, so a change that arrives late can still
+    add or withdraw alerts.
+    """
     return BarredCallAlerts(spark, target).follow(data_dir, pace)

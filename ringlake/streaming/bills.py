@@ -160,26 +160,42 @@ class NewBillAlerts(LiveJob):
 def stream_current_bills(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Mirror the billing table from its change topic, deletes included, and return it."""
+    """Mirror the billing table from its change topic, deletes included, and return it.
+
+    The newest change of a bill wins whatever the order of arrival, and an older message never brings back a
+    deleted bill. Unusable messages are quarantined.
+    """
     return LiveMirror(spark, BILLS, target).follow(data_dir, pace)
 
 
 def stream_outstanding_balance(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the billing log and return every subscriber's unpaid balance."""
+    """Stream the billing log and return every subscriber's unpaid balance.
+
+    Each bill counts by its newest version, for the subscriber named there. Subscribers with nothing unpaid stay
+    in the table with zeros.
+    """
     return Balances(spark, target).follow(data_dir, pace)
 
 
 def stream_bill_status_history(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the billing log and return the periods that each bill spent in each status."""
+    """Stream the billing log and return the periods that each bill spent in each status.
+
+    Consecutive versions with one status form a period, and the last period is open. A late version takes its
+    place by the time of its change.
+    """
     return StatusHistory(spark, target).follow(data_dir, pace)
 
 
 def stream_alert_new_bill(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the billing log and return the new bills of over three times their subscriber's average."""
+    """Stream the billing log and return the new bills of over three times their subscriber's average.
+
+    Only the first message of a bill is judged and remembered, so later corrections neither raise nor retract
+    alerts. The log must arrive in order of offsets.
+    """
     return NewBillAlerts(spark, target).follow(data_dir, pace)

@@ -52,33 +52,52 @@ def replay_quarantine(feed: Feed, lake: Lake) -> None:
 def stream_calls_to_hot_bronze(
     spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Consume the call topic into the hot table, decoded and defaulted, and return that table."""
+    """Consume the call topic into the hot table, decoded and defaulted, and return that table.
+
+    A missing id is stored as `NULL` and a missing number as 0, and times are cut to seconds. Messages that
+    cannot be read go to the quarantine. `start` is `earliest`, `latest` or an offset.
+    """
     return _consume_export(FEEDS["call_topic"], data_dir, Lake(spark, target), start, pace)
 
 
 def stream_subscriber_changes_to_log(
     spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Consume the subscriber change topic into its log of row images, and return that log."""
+    """Consume the subscriber change topic into its log of row images, and return that log.
+
+    Missing or empty text is stored as `NULL`. Deletes are skipped, and messages that cannot be read go to the
+    quarantine. `start` is `earliest`, `latest` or an offset.
+    """
     return _consume_export(FEEDS["subscriber_topic"], data_dir, Lake(spark, target), start, pace)
 
 
 def stream_bill_changes_to_log(
     spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Consume the billing change topic into its log of row images, and return that log."""
+    """Consume the billing change topic into its log of row images, and return that log.
+
+    Amounts are taken to the nearest cent, and a bill without a status is `unpaid`. Deletes are skipped, and
+    messages that cannot be read go to the quarantine. `start` is `earliest`, `latest` or an offset.
+    """
     return _consume_export(FEEDS["billing_topic"], data_dir, Lake(spark, target), start, pace)
 
 
 def stream_tower_changes_to_log(
     spark: SparkSession, data_dir: str, target: str | None = None, start: str = EARLIEST, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Consume the tower change topic into its log of row images, and return that log."""
+    """Consume the tower change topic into its log of row images, and return that log.
+
+    An absent location or region is stored as empty text, but a null one sends the message to the quarantine.
+    Deletes are skipped. `start` is `earliest`, `latest` or an offset.
+    """
     return _consume_export(FEEDS["tower_topic"], data_dir, Lake(spark, target), start, pace)
 
 
 def replay_quarantined_bills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Consume the billing topic, rescue the bills quarantined for a binary amount, and return the log."""
+    """Consume the billing topic, rescue the bills quarantined for a binary amount, and return the log.
+
+    Some connectors send decimals as base64, which would otherwise keep those bills out of every revenue figure.
+    """
     lake = Lake(spark, target)
     _consume_export(FEEDS["billing_topic"], data_dir, lake, EARLIEST, UNTIL_DRAINED)
     replay_quarantine(change_feed(BILLS_WITH_BINARY_AMOUNTS), lake)

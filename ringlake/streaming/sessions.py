@@ -104,5 +104,9 @@ class Sessions(LiveJob):
 def stream_subscriber_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return every subscriber's activity sessions."""
+    """Stream the stored calls and return every subscriber's activity sessions.
+
+    A session ends when half an hour or more passes between two starts. Calls without a start or a subscriber
+    belong to none.
+    """
     return Sessions(spark, target).follow(data_dir, pace)

@@ -19,7 +19,7 @@ from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import COUNTED_TYPES, has_start, has_tower
 from ringlake.functions.times import start_of_hour, time_literal
 from ringlake.schemas import BIGINT, DOUBLE, HOT_CALL, TIME, schema
-from ringlake.sources.tables import Layout, Step, Table
+from ringlake.sources.tables import Layout, Step, Table, by_day
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 
@@ -31,7 +31,7 @@ FRESH_WITHIN = timedelta(minutes=5)
 MAX_SILENCE = timedelta(hours=3)
 
 _COUNTS = ("total_calls", *(f"{kind}_calls" for kind in COUNTED_TYPES))
-_HOUR_COUNTS = Layout(schema(tower_id=BIGINT, call_hour=TIME, **dict.fromkeys(_COUNTS, BIGINT)))
+_HOUR_COUNTS = schema(tower_id=BIGINT, call_hour=TIME, **dict.fromkeys(_COUNTS, BIGINT))
 
 
 def _clocks(state: Table, summary: DataFrame, step: Step) -> tuple[datetime, datetime]:
@@ -54,7 +54,7 @@ class _HourlyJob(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.state = self.table("recent_hours", _HOUR_COUNTS)
+        self.state = self.table("recent_hours", Layout(_HOUR_COUNTS))
 
     @abstractmethod
     def publish(self, batch: DataFrame, hours: DataFrame, before: datetime, now: datetime, step: Step) -> None:
@@ -92,15 +92,15 @@ class ClosedHours(_HourlyJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("closed_hours", _HOUR_COUNTS)
-        self.late_calls = self.table("late_calls", Layout(HOT_CALL))
+        self.output = self.table("closed_hours", Layout(_HOUR_COUNTS, by_day("call_hour")))
+        self.late_calls = self.table("late_calls", Layout(HOT_CALL, by_day("received_at")))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls.select(*HOT_CALL.names)
 
     def publish(self, batch: DataFrame, hours: DataFrame, before: datetime, now: datetime, step: Step) -> None:
         side_by_side(
-            lambda: self.late_calls.append(batch.where(~F.col("on_time") | _closed_by(before)), step),
+            lambda: self.late_calls.append(batch.where(~F.col("on_time") | _closed_by(before)), step, clustered=True),
             lambda: self.output.append(hours.where(_closed_by(now)), step),
         )
 
@@ -168,19 +168,30 @@ class SilenceAlerts(LiveJob):
 def stream_closed_hour_counts(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return the final counts of every closed tower hour."""
+    """Stream the stored calls and return the final counts of every closed tower hour.
+
+    An hour closes one hour after its end and is then never revised, so its counts are safe to pass on. Calls
+    that come later are kept in a side table.
+    """
     return ClosedHours(spark, target).follow(data_dir, pace)
 
 
 def stream_alert_tower_spike(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return the traffic spikes found as hours closed."""
+    """Stream the stored calls and return the traffic spikes found as hours closed.
+
+    The rule is that of `alert_network`, applied once to the calls that had arrived when the hour closed.
+    """
     return SpikeAlerts(spark, target).follow(data_dir, pace)
 
 
 def stream_alert_tower_silence(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return every outage of more than three hours, ended or not."""
+    """Stream the stored calls and return every outage of more than three hours, ended or not.
+
+    Only fresh calls show that a tower works, since a backlog can trickle in from one that is down.
+    `recovered_at` is null while the outage lasts.
+    """
     return SilenceAlerts(spark, target).follow(data_dir, pace)

@@ -103,19 +103,30 @@ class RegionLoad(LiveJob):
 def stream_gold_exact(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls into silver and exact hourly gold, and return gold."""
+    """Stream the stored calls into silver and exact hourly gold, and return gold.
+
+    After every batch gold equals a full rebuild from the calls so far, late ones and unfinished hours included.
+    """
     return ExactGold(spark, Dimensions.read(spark, data_dir), target).follow(data_dir, pace)
 
 
 def stream_dedupe_calls(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return them without replays and resends."""
+    """Stream the stored calls and return them without replays and resends.
+
+    The first copy wins, since it has already been passed on when a correction comes; `dedupe_calls` keeps the
+    last one instead. Calls must arrive in order of offsets.
+    """
     return FirstCopies(spark, target).follow(data_dir, pace)
 
 
 def stream_region_sliding_load(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream the stored calls and return each region's load over fifteen minutes, every five minutes."""
+    """Stream the stored calls and return each region's load over fifteen minutes, every five minutes.
+
+    Each call counts in three windows. Late calls update old windows, and the newest ones are shown while they
+    still fill.
+    """
     return RegionLoad(spark, read_table(spark, data_dir, "tower_log"), target).follow(data_dir, pace)

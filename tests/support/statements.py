@@ -1,6 +1,6 @@
 """The SQL that states each job's result."""
 
-from ringlake.analytics import alerts, billing, capacity, identity, mobility, network, quality, sketches, subscribers
+from ringlake.analytics import alerts, billing, capacity, identity, mobility, network, quality, subscribers
 from ringlake.analytics import expected_sql as analytics_sql
 from ringlake.changelog import capture, history, mirror, reconcile
 from ringlake.changelog import expected_sql as changelog_sql
@@ -89,7 +89,6 @@ EXPECTED_SQL = {
     quality.call_quality_daily: analytics_sql.CALL_QUALITY_DAILY,
     quality.call_arrival_lag: analytics_sql.CALL_ARRIVAL_LAG,
     quality.join_fanout_audit: analytics_sql.JOIN_FANOUT_AUDIT,
-    sketches.approx_heavy_subscribers: analytics_sql.APPROX_HEAVY_SUBSCRIBERS,
     subscribers.plan_usage: analytics_sql.PLAN_USAGE,
     subscribers.subscriber_profile: analytics_sql.SUBSCRIBER_PROFILE,
     subscribers.subscriber_base_daily: analytics_sql.SUBSCRIBER_BASE_DAILY,

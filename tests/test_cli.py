@@ -49,6 +49,7 @@ def test_a_lake_is_filled_loaded_checked_and_queried(spark, ringlake, tmp_path,
     assert ringlake("check", *at_lake) == (0, "")
     assert ringlake("backfill", *at_lake, "--first-day", "2025-03-01", "--versions", "as-of") == (0, "2025-03-18\n")
     assert "Harbour" in ringlake("sql", *at_lake, "SELECT tower_region FROM gold")[1]
+    assert "Harbour" not in ringlake("sql", *at_lake, "--first-day", "2025-03-19", "SELECT tower_region FROM gold")[1]
 
     ringlake("replay", "billing_topic", *at_lake, "--binary-amounts")
     ringlake("compact", "billing_log", *at_lake)

@@ -2,16 +2,22 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ringlake.analytics.sketches import approx_duration_quantiles, approx_region_overlap, approx_unique_subscribers
+from ringlake.analytics.sketches import (
+    approx_duration_quantiles,
+    approx_heavy_subscribers,
+    approx_region_overlap,
+    approx_unique_subscribers,
+    heavy_subscribers,
+)
 from ringlake.sources.tables import read_published
 from tests.support.frames import tuples
-from tests.support.rows import NOON, call, tower, write_tables
+from tests.support.rows import NOON, call, frame, tower, write_tables
 
 _REGIONS = {1: "North", 2: "North", 3: "north", 4: "", 5: "\U0001f5fc", 6: "～"}
 
@@ -83,6 +89,25 @@ def test_region_overlaps_are_within_three_percent_of_the_union(spark, calls, dat
         assert (union, shared) == pytest.approx((either, both), abs=0.03 * either)
 
 
-@pytest.mark.parametrize("job", [approx_unique_subscribers, approx_duration_quantiles, approx_region_overlap])
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_heavy_subscribers_are_found_among_many_light_ones(spark, calls, tasks):
+    near_the_limits = {-1: 860, -2: 410, 0: 5000}
+    rows = [call(subscribers_id=key) for key, count in near_the_limits.items() for _ in range(count)] + calls
+    exact = Counter((row["tower_id"], row["subscribers_id"]) for row in rows if row["subscribers_id"])
+    totals = Counter(tower_id for tower_id, _ in exact.elements())
+    reported = tuples(heavy_subscribers(frame(spark, "hot_calls", rows).repartition(tasks)))
+
+    def with_share(least):
+        return {pair for pair, count in exact.items() if count >= least * totals[pair[0]]}
+
+    assert (1, -1) in with_share(0.02) <= {row[:2] for row in reported} <= with_share(0.01)
+    for tower_id, subscriber_id, tower_calls, estimate in reported:
+        assert tower_calls == totals[tower_id]
+        assert estimate == pytest.approx(exact[tower_id, subscriber_id], abs=0.005 * tower_calls)
+
+
+@pytest.mark.parametrize(
+    "job", [approx_unique_subscribers, approx_duration_quantiles, approx_region_overlap, approx_heavy_subscribers]
+)
 def test_no_calls_give_no_estimates(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -1,9 +1,11 @@
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from ringlake.concurrency import side_by_side
 from ringlake.schemas import BIGINT, TIME, schema
 from ringlake.sources.datasets import save_result
 from ringlake.sources.tables import ConcurrentChange, Layout, Step, Table, by_day, days_within, read_published
@@ -88,6 +90,11 @@ def test_a_rewrite_never_drops_rows_that_another_writer_added_meanwhile(spark, t
     assert values(table.read(), "id") == [1, 2, 3]
 
 
+def test_writers_that_race_all_get_their_rows_in(spark, table, rows):
+    side_by_side(*(partial(Table(spark, table.path, _LAYOUT).append, rows(number)) for number in range(8)))
+    assert values(table.read(), "id") == list(range(8))
+
+
 def test_compaction_merges_pieces_and_only_lists_the_old_ones(table, rows):
     table.append(rows(1).union(rows(2, at=_NEXT_NOON)))
     table.append(rows(3))
