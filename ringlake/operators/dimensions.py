@@ -34,7 +34,7 @@ def join_dimension(
     """
     dimension = dimension.withColumnRenamed(key, "_key")
     condition = F.expr(f"{key} = _key AND ({where})")
-    if _fits_in_broadcast(dimension):
+    if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), condition, how).drop("_key")
 
     hot_keys = _most_frequent(facts if like is None else like, key)
@@ -54,7 +54,7 @@ def with_current_tower(rows: DataFrame, tower_log: DataFrame, how: str = "inner"
     return join_dimension(rows, current_towers(tower_log), "tower_id", how)
 
 
-def _fits_in_broadcast(dimension: DataFrame) -> bool:
+def fits_in_broadcast(dimension: DataFrame) -> bool:
     """Whether the rows take at most `MAX_BROADCAST_BYTES`, and the session has not turned broadcasts off."""
     if dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

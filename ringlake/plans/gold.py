@@ -44,15 +44,15 @@ def backfill_gold(
     gold.replace(hourly_gold(dimensions.enrich(calls.where(starts_within(first_day, last_day)))), stale)
 
 
-def refresh_gold(silver: Table, gold: Table, arrivals: DataFrame, step: Step) -> None:
-    """Add newly arrived silver rows, however late, and recompute the gold rows of the hours they touch.
+def refresh_gold(silver: Table, gold: Table, calls: DataFrame, dimensions: Dimensions, step: Step) -> None:
+    """Add newly arrived calls to silver, however late, and recompute the gold rows of the hours they touch.
 
     Unique subscribers cannot be added up, so those hours are aggregated again from silver; only their
     days are read and rewritten. A `REFRESHED_GOLD` table also learns whether a row was `inserted` or
     `updated`. Repeating a step, or finishing one that failed halfway, counts no call twice.
     """
     is_first_load = not silver.partitions()
-    silver.append(arrivals, step)
+    silver.append(dimensions.enrich(calls), step, dimensions.keeps_order())
     added, days = silver.read_step(step), silver.partitions_of_step(step)
     if is_first_load:
         gold.append(hourly_gold(added, F.lit("inserted").alias("refresh_action")), step)
@@ -105,7 +105,7 @@ def gold_late_arrival_refresh(
     dimensions = Dimensions.read(spark, data_dir)
     published, arrived = deliveries(read_table(spark, data_dir, "hot_calls"), published_at)
     first, second = (Step(f"import {data_dir}", number) for number in range(2))
-    silver.append(dimensions.enrich(published), first)
+    silver.append(dimensions.enrich(published), first, dimensions.keeps_order())
     gold.append(hourly_gold(silver.read()).withColumn("refresh_action", F.lit("kept")), first)
-    refresh_gold(silver, gold, dimensions.enrich(arrived), second)
+    refresh_gold(silver, gold, arrived, dimensions, second)
     return gold.read()

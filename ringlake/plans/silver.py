@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import has_start, has_uuid, starts_within
-from ringlake.operators.dimensions import join_dimension
+from ringlake.operators.dimensions import fits_in_broadcast, join_dimension
 from ringlake.operators.partitioning import spread
 from ringlake.operators.periods import as_of_join
 from ringlake.operators.versions import VERSION_ORDER, latest
@@ -77,6 +77,10 @@ class Dimensions:
             rows = join_dimension(rows, known, key, "left", like=calls).withColumn(flag, unknown).drop("known_since")
         return rows.where(" OR ".join(REJECTION_FLAGS.names)).select(*calls.columns, *REJECTION_FLAGS.names)
 
+    def keeps_order(self) -> bool:
+        """Whether both logs are small enough for calls to be enriched in place, so that their days stay together."""
+        return all(fits_in_broadcast(log) for _, _, log in self._logs())
+
     def _logs(self) -> Iterator[tuple[str, list[str], DataFrame]]:
         """The join key, the attributes and the log under silver's column names: towers, then subscribers."""
         for log, columns in ((self.tower_log, _TOWER_COLUMNS), (self.subscriber_log, _SUBSCRIBER_COLUMNS)):
@@ -92,7 +96,7 @@ def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Coll
     """
     to_join = spread(calls, "call_id") if dimensions.versions is Versions.ALL else calls
     side_by_side(
-        lambda: lake["silver"].replace(dimensions.enrich(to_join), days),
+        lambda: lake["silver"].replace(dimensions.enrich(to_join), days, clustered=dimensions.keeps_order()),
         lambda: lake["silver_quarantine"].replace(dimensions.rejected(calls), days),
     )
 

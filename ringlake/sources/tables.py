@@ -25,8 +25,8 @@ from ringlake.workspace import cached
 
 _DATA = "data"
 _PART = "part"
-_ID_BLOCK_BITS = 20
-_ID_PARTITIONS = 1024
+_MIN_ID_BLOCK_BITS = 20
+_LEADING_ID_BITS = 5
 
 
 class Partitioning(NamedTuple):
@@ -50,8 +50,13 @@ def days_within(partitions: Collection[str], first_day: date | None, last_day: d
 
 
 def by_id_block(column: str) -> Partitioning:
-    """Partition by blocks of neighbouring ids, so that changes to recent keys touch few partitions."""
-    return Partitioning(f"string(pmod(xxhash64(shiftright({column}, {_ID_BLOCK_BITS})), {_ID_PARTITIONS}))", writers=32)
+    """Partition by ranges of ids, so that changes to recent keys touch few partitions.
+
+    A range is named after its first id. It spans about a million ids, or up to a sixteenth of that id if
+    that is more, so even ids scattered over all 64 bits give only some hundred partitions.
+    """
+    width = f"greatest({_MIN_ID_BLOCK_BITS}, length(bin({column})) - {_LEADING_ID_BITS})"
+    return Partitioning(f"string(shiftleft(shiftright({column}, {width}), {width}))", writers=32)
 
 
 @dataclass(frozen=True)
@@ -185,11 +190,17 @@ class Table:
         path = Folder(self.spark, path).absolute_path()
         self._publish(add=[_Entry(path, "", 0, adopted=True)], step=Step(f"adopt {path}", 0))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, step: Step | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        step: Step | None = None,
+        clustered: bool = False,
+    ) -> None:
         """Put `rows` in place of the named partitions, or of the whole table."""
         if not self.has_taken(step):
             seen = self._entries(partitions)
-            written = self._write(rows, clustered=partitions is not None and len(partitions) == 1)
+            written = self._write(rows, clustered or len(partitions or ()) == 1)
             self._publish(written, seen, step, precondition=lambda: self._entries(partitions) == seen)
 
     def rewrite(

@@ -31,7 +31,7 @@ class ExactGold(LiveJob):
         return calls.select(*CALL.names)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        refresh_gold(self.silver, self.output, self.dimensions.enrich(batch), step)
+        refresh_gold(self.silver, self.output, batch, self.dimensions, step)
 
 
 class FirstCopies(LiveJob):

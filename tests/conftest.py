@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Spark's default. The jobs must be right in sessions that others have built, too.
             "spark.sql.unionOutputPartitioning": "true",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

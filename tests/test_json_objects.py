@@ -85,7 +85,7 @@ def test_random_and_damaged_messages(spark):
         pytest.param('{"after":{' + "".join(f'"k{n}":"v",' for n in range(5_000)) + '"b":1.50}}', id="many keys"),
         pytest.param('{"after":{"a":' + "[" * 200 + "1.0" + "]" * 200 + "}}", id="deep nesting"),
         pytest.param('{"after":{"a":"' + ": 1" * 50_000, id="long and cut off"),
-        pytest.param('{"after":{"a":1}},{"end of message":null}] ', id="imitated ending"),
+        pytest.param('{"after":{"a":1}},{"end of message":null}] ', id="object and bracket behind it"),
     ],
 )
 def test_extreme_messages(spark, payload):

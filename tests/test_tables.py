@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from ringlake.concurrency import side_by_side
 from ringlake.schemas import BIGINT, TIME, schema
 from ringlake.sources.datasets import save_result
-from ringlake.sources.tables import ConcurrentChange, Layout, Step, Table, by_day, days_within, read_published
+from ringlake.sources.tables import (
+    ConcurrentChange,
+    Layout,
+    Step,
+    Table,
+    by_day,
+    by_id_block,
+    days_within,
+    read_published,
+)
 from tests.support.frames import tuples, values
 from tests.support.rows import NOON
 
@@ -116,3 +125,12 @@ def test_only_a_range_without_ends_includes_undated_rows():
     assert days_within(days, None, None) == days
     assert days_within(days, date(2025, 3, 18)) == {_TODAY}
     assert days_within(days, None, date(2025, 3, 17)) == {"2025-03-17"}
+
+
+def test_neighbouring_ids_share_a_block_and_scattered_ones_need_few(spark):
+    def blocks(key):
+        keys = spark.range(100_000).selectExpr(f"{key} AS key")
+        return keys.selectExpr(by_id_block("key").name).distinct().count()
+
+    assert blocks("3000000000 + id") == 1
+    assert 30 < blocks("id * 1000") < blocks("xxhash64(id)") < 300
