@@ -15,7 +15,8 @@ from ringlake.functions.times import EPOCH, MILLISECOND, TICK, time_literal, uni
 from ringlake.messages.changes import SOURCE_TABLES, SourceTable, for_each_source
 from ringlake.schemas import BIGINT, DATE, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
-from ringlake.sources.tables import Layout, Step, Table
+from ringlake.sources.layouts import Layout
+from ringlake.sources.tables import Step, Table
 from ringlake.workspace import work_folder
 
 # `payload` is the JSON message. The other columns describe it, so it need not be parsed to be found.

@@ -11,7 +11,8 @@ from ringlake.messages.feeds import rejected_messages
 from ringlake.operators.versions import latest
 from ringlake.schemas import BIGINT, BOOLEAN, REJECTED_MESSAGE, TIME, schema
 from ringlake.sources.datasets import read_table
-from ringlake.sources.tables import Layout, Step, Table, by_day, by_id_block
+from ringlake.sources.layouts import Layout, by_day, by_id_block
+from ringlake.sources.tables import Step, Table
 from ringlake.workspace import cached, work_folder
 
 # Offsets of the seeding log and of the topic cannot be compared, so at equal times a message wins.

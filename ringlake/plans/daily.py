@@ -11,7 +11,8 @@ from ringlake.plans.bronze import move_hot_to_bronze
 from ringlake.plans.gold import hourly_gold
 from ringlake.plans.silver import Dimensions, Versions, load_silver
 from ringlake.sources.lake import Lake
-from ringlake.sources.tables import Step, days_within
+from ringlake.sources.layouts import days_within
+from ringlake.sources.tables import Step
 
 
 def run_daily(lake: Lake, run_date: date | None = None, versions: Versions = Versions.LATEST) -> None:

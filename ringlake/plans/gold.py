@@ -16,7 +16,8 @@ from ringlake.plans.silver import Dimensions
 from ringlake.schemas import GOLD, STRING, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.lake import LAYOUTS, Lake
-from ringlake.sources.tables import Step, Table, days_within
+from ringlake.sources.layouts import days_within
+from ringlake.sources.tables import Step, Table
 
 GOLD_KEY = ("tower_id", "call_hour")
 # Gold that also says what the last refresh of each row did to it.

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from ringlake.schemas import INPUT_TABLES, schema
 from ringlake.sources.files import Folder, export_path
 from ringlake.sources.lake import Lake
-from ringlake.sources.tables import Layout, Table, is_table
+from ringlake.sources.layouts import Layout
+from ringlake.sources.tables import Table, is_table
 from ringlake.workspace import work_folder
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ringlake import schemas
 from ringlake.schemas import BOOLEAN, schema
 from ringlake.sources.files import export_path
-from ringlake.sources.tables import Layout, Table, by_day, days_within
+from ringlake.sources.layouts import Layout, by_day, days_within
+from ringlake.sources.tables import Table
 from ringlake.workspace import work_folder
 
 REJECTION_FLAGS = schema(bad_call_id=BOOLEAN, no_start=BOOLEAN, unknown_subscriber=BOOLEAN, unknown_tower=BOOLEAN)

@@ -11,8 +11,6 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Container, Sequence
-from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,62 +19,24 @@ from pyspark.sql.types import StructType
 
 from ringlake.operators.joins import with_keys_replaced
 from ringlake.sources.files import Folder
+from ringlake.sources.layouts import Layout
 from ringlake.workspace import cached
 
 _DATA = "data"
 _PART = "part"
-_MIN_ID_BLOCK_BITS = 20
-_LEADING_ID_BITS = 5
-
-
-class Partitioning(NamedTuple):
-    """The SQL expression that names a row's partition, and how many tasks at least may share one."""
-
-    name: str
-    writers: int = 1
-
-
-def by_day(column: str) -> Partitioning:
-    """Partition by the date of a time. Partitions are named `yyyy-MM-dd`, or `undated` for null."""
-    return Partitioning(f"coalesce(string(date({column})), 'undated')")
-
-
-def days_within(partitions: Collection[str], first_day: date | None, last_day: date | None = None) -> set[str]:
-    """The `by_day` partitions from one day to another. Only a range without any end includes `undated`."""
-    if not first_day and not last_day:
-        return set(partitions)
-    first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
-    return {day for day in partitions if first <= day <= last}
-
-
-def by_id_block(column: str) -> Partitioning:
-    """Partition by ranges of ids, so that changes to recent keys touch few partitions.
-
-    A range is named after its first id. It spans about a million ids, or up to a sixteenth of that id if
-    that is more, so even ids scattered over all 64 bits give only some hundred partitions.
-    """
-    width = f"greatest({_MIN_ID_BLOCK_BITS}, length(bin({column})) - {_LEADING_ID_BITS})"
-    return Partitioning(f"string(shiftleft(shiftright({column}, {width}), {width}))", writers=32)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, partitioning and storage order."""
-
-    schema: StructType
-    partition: Partitioning | None = None
-    order: tuple[str, ...] = ()
 
 
 class Step(NamedTuple):
     """A numbered unit of one writer's work. A table takes each step once, which makes retries safe.
 
-    `memo` is a short text that is stored together with the step.
+    `memo` is a short text that is stored together with the step. A step that stands for several numbers
+    names the `first` of them, and is refused if another step has covered that in the meantime.
     """
 
     writer: str
     number: int
     memo: str | None = None
+    first: int | None = None
 
 
 class Backlog(NamedTuple):
@@ -87,7 +47,7 @@ class Backlog(NamedTuple):
 
 
 class ConcurrentChange(RuntimeError):
-    """Another writer changed the partitions that were being replaced. Running again is safe."""
+    """Another writer changed the same partitions or loaded the same rows first. Running again is safe."""
 
 
 class _Entry(NamedTuple):
@@ -152,9 +112,10 @@ class Table:
 
     def backlog_of(self, upstream: Table) -> Backlog:
         """What `upstream` has gained since this table last took the step of such a backlog."""
-        step = Step(f"load {upstream.table_id()}", upstream.version())
-        last = self.last_step(step.writer)
-        return Backlog(range(last.number + 1 if last else 0, step.number + 1), step)
+        writer = f"load {upstream.table_id()}"
+        last = self.last_step(writer)
+        first, newest = last.number + 1 if last else 0, upstream.version()
+        return Backlog(range(first, newest + 1), Step(writer, newest, first=first))
 
     def partitions(self, added_in: Container[int] | None = None) -> set[str]:
         """The stored partitions, or those that received rows in the given versions."""
@@ -296,7 +257,8 @@ class Table:
             base = self._manifest()
             if self.has_taken(step):
                 return
-            if not precondition():
+            overlaps = step and step.first is not None and self.has_taken(Step(step.writer, step.first))
+            if overlaps or not precondition():
                 raise ConcurrentChange(self.path)
             version = base.version + 1
             entries = [entry for entry in base.entries if entry not in dropped]

@@ -14,7 +14,8 @@ from ringlake.operators.dimensions import join_dimension
 from ringlake.operators.joins import matching
 from ringlake.operators.periods import as_of_join
 from ringlake.schemas import BIGINT, STRING, TIME, schema
-from ringlake.sources.tables import Layout, Step, by_day, by_id_block, days_within
+from ringlake.sources.layouts import Layout, by_day, by_id_block, days_within
+from ringlake.sources.tables import Step
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 
 BURST_SLOT = timedelta(minutes=5)

@@ -14,7 +14,8 @@ from ringlake.operators.joins import join_lookup, matching, unseen
 from ringlake.operators.ordered import count_before, following, in_order, sum_before
 from ringlake.operators.versions import VERSION_ORDER, current_bills, earliest
 from ringlake.schemas import BIGINT, BILL, DOUBLE, INT, MESSAGE, MONEY, MONEY_TOTAL, STRING, TIME, schema
-from ringlake.sources.tables import Layout, Step, by_id_block
+from ringlake.sources.layouts import Layout, by_id_block
+from ringlake.sources.tables import Step
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 

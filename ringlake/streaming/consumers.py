@@ -39,14 +39,17 @@ def replay_quarantine(feed: Feed, lake: Lake) -> None:
     A replay that stopped between the two writes is finished first, so no message is stored twice.
     """
     target, quarantine = lake[feed.table], lake[feed.quarantine]
-    step = Step(f"replay {quarantine.table_id()}", quarantine.version())
-    begun = target.last_step(step.writer)
-    if begun and not quarantine.has_taken(begun):
-        step = begun
-    messages = quarantine.read(added_in=range(step.number + 1)).select(*MESSAGE.names)
-    with cached(feed.accepted(messages)) as rescued:
-        target.append(rescued, step)
-        quarantine.rewrite(None, lambda stored: stored.join(rescued, "msg_offset", "left_anti"), step)
+
+    def move_readable(step: Step) -> None:
+        messages = quarantine.read(added_in=range(step.number + 1)).select(*MESSAGE.names)
+        with cached(feed.accepted(messages)) as rescued:
+            target.append(rescued, step)
+            quarantine.rewrite(None, lambda stored: stored.join(rescued, "msg_offset", "left_anti"), step)
+
+    writer = f"replay {quarantine.table_id()}"
+    if (begun := target.last_step(writer)) and not quarantine.has_taken(begun):
+        move_readable(begun)
+    move_readable(Step(writer, quarantine.version()))
 
 
 def stream_calls_to_hot_bronze(

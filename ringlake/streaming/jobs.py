@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringlake.sources.datasets import stream_table
 from ringlake.sources.files import Folder
-from ringlake.sources.tables import Layout, Step, Table
+from ringlake.sources.layouts import Layout
+from ringlake.sources.tables import Step, Table
 from ringlake.workspace import work_folder
 
 

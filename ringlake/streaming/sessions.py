@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, floor_time
 from ringlake.schemas import BIGINT, TIME, schema
-from ringlake.sources.tables import Layout, Step, by_day, days_within
+from ringlake.sources.layouts import Layout, by_day, days_within
+from ringlake.sources.tables import Step
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 

@@ -19,7 +19,8 @@ from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import COUNTED_TYPES, has_start, has_tower
 from ringlake.functions.times import start_of_hour, time_literal
 from ringlake.schemas import BIGINT, DOUBLE, HOT_CALL, TIME, schema
-from ringlake.sources.tables import Layout, Step, Table, by_day
+from ringlake.sources.layouts import Layout, by_day
+from ringlake.sources.tables import Step, Table
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
 

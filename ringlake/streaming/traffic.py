@@ -13,7 +13,8 @@ from ringlake.plans.silver import Dimensions
 from ringlake.schemas import BIGINT, CALL, HOT_CALL, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.lake import LAYOUTS
-from ringlake.sources.tables import Layout, Step, by_day
+from ringlake.sources.layouts import Layout, by_day
+from ringlake.sources.tables import Step
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import materialize
 

@@ -64,10 +64,10 @@ def test_an_interrupted_replay_rescues_each_message_once(spark, tmp_path, lake):
     consume("5", "/4U=", "no amount")
     assert run_stopping_after(1, lake.root, replay)[0]
     consume("AQ==")
-    for _ in range(3):
+    for _ in range(2):
         replay()
-    assert values(lake["billing_log"].read(), "amount") == [Decimal("-1.23"), Decimal("0.01"), Decimal(5)]
-    assert lake["billing_topic_quarantine"].read().count() == 1
+        assert values(lake["billing_log"].read(), "amount") == [Decimal("-1.23"), Decimal("0.01"), Decimal(5)]
+        assert lake["billing_topic_quarantine"].read().count() == 1
 
 
 def test_kafka_records_get_unique_offsets_that_keep_each_partitions_order(spark):

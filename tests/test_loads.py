@@ -6,6 +6,7 @@ from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 
 from ringlake.concurrency import side_by_side
 from ringlake.plans import expected_sql
@@ -17,6 +18,7 @@ from ringlake.plans.gold import gold_hourly_backfill, gold_late_arrival_refresh
 from ringlake.plans.silver import Versions, silver_enrich_latest
 from ringlake.sources.datasets import read_table
 from ringlake.sources.lake import Lake
+from ringlake.sources.tables import ConcurrentChange
 from tests.support.failures import run_stopping_after, run_with_stops
 from tests.support.frames import assert_matches_sql, tuples, values
 from tests.support.rows import NOON, call, deliver, frame, message, subscriber, tower, write_tables
@@ -64,6 +66,20 @@ def test_calls_that_arrive_during_a_move_wait_for_the_next(lake):
     assert [values(lake[name].read(), "tower_id") for name in ("bronze", "hot_calls")] == [[1, 2], []]
 
 
+def test_of_two_overlapping_moves_the_slower_one_is_refused(lake):
+    hot, bronze = lake["hot_calls"], lake["bronze"]
+    backlogs = []
+    for tower_id in (1, 2):
+        _add(lake, hot_calls=[call(tower_id=tower_id)])
+        backlogs.append(bronze.backlog_of(hot))
+    faster, slower = backlogs
+    bronze.append(hot.read(added_in=faster.versions), faster.step)
+    with pytest.raises(ConcurrentChange):
+        bronze.append(hot.read(added_in=slower.versions), slower.step)
+    move_hot_to_bronze(lake)
+    assert values(bronze.read(), "tower_id") == [1, 2]
+
+
 def test_a_move_that_stops_before_clearing_doubles_nothing(spark, lake):
     _add(lake, hot_calls=[call(tower_id=1)] * 2)
     lake["bronze"].create()

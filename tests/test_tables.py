@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 from ringlake.concurrency import side_by_side
 from ringlake.schemas import BIGINT, TIME, schema
 from ringlake.sources.datasets import save_result
-from ringlake.sources.tables import (
-    ConcurrentChange,
-    Layout,
-    Step,
-    Table,
-    by_day,
-    by_id_block,
-    days_within,
-    read_published,
-)
+from ringlake.sources.layouts import Layout, by_day, by_id_block, days_within
+from ringlake.sources.tables import ConcurrentChange, Step, Table, read_published
 from tests.support.frames import tuples, values
 from tests.support.rows import NOON
 
