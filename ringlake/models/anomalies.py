@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.measures import or_zero, total_amount
 from ringlake.functions.times import day_of
 from ringlake.models.segments import NIGHT_ENDS_AT_HOUR
-from ringlake.operators.joins import join_lookup
+from ringlake.operators.dimensions import join_dimension
 from ringlake.operators.versions import current_bills, current_subscribers
 from ringlake.schemas import MISSING_ID, MISSING_TEXT
 from ringlake.sources.datasets import read_tables
@@ -59,19 +59,16 @@ def score_days(days: DataFrame) -> DataFrame:
     baseline, and never below 0. The baseline is learned from the subscriber's other days, so an
     outlier cannot hide itself, and leans on the plan's subscribers while those days are few.
     """
-    logs = materialize(days).selectExpr(
-        "*", *(f"log1p(double(if({name} < 0, 0, {name}))) AS log_{name}" for name in SIGNALS)
-    )
-    moments = (f"struct(avg(log_{name}) AS mean, avg(log_{name} * log_{name}) AS square)" for name in SIGNALS)
-    peers = logs.groupBy("plan_type").agg(*(F.expr(pair).alias(f"peer_{name}") for pair, name in zip(moments, SIGNALS)))
-    baselines = join_lookup(logs, materialize(peers), ["plan_type"]).selectExpr(
-        "*",
-        *(f"{_baseline(f'log_{name}', f'peer_{name}.mean')} AS mean_{name}" for name in SIGNALS),
-        *(f"{_baseline(f'log_{name} * log_{name}', f'peer_{name}.square')} AS square_{name}" for name in SIGNALS),
-    )
-    excesses = ", ".join(f"struct({_excess(name)} AS excess, '{name}' AS signal)" for name in SIGNALS)
+    days = materialize(days)
+    moments = {f"mean_{signal}": _level(signal) for signal in SIGNALS}
+    moments |= {f"square_{signal}": _level(signal) * _level(signal) for signal in SIGNALS}
+    levels = days.withColumns(moments)
+    peers = levels.groupBy("plan_type").agg(*(F.avg(moment).alias(f"peer_{moment}") for moment in moments))
+    excesses = (F.struct(_excess(signal).alias("excess"), F.lit(signal).alias("signal")) for signal in SIGNALS)
     return (
-        baselines.selectExpr(*days.columns, f"greatest({excesses}) AS worst")
+        join_dimension(levels, materialize(peers), "plan_type")
+        .withColumns({f"usual_{moment}": _baseline(moment) for moment in moments})
+        .withColumn("worst", F.greatest(*excesses))
         .withColumns(or_zero(*SIGNALS))
         .selectExpr(
             *days.columns,
@@ -91,13 +88,20 @@ def usage_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_days(subscriber_days(*read_tables(spark, data_dir, "hot_calls", "billing_log", "subscriber_log")))
 
 
-def _baseline(value: str, peer_mean: str) -> str:
-    """SQL for the mean of `value` over the subscriber's other days and the peers' extra days."""
-    own = "OVER (PARTITION BY subscriber_id)"
-    return f"(sum({value}) {own} - {value} + {_PEER_DAYS} * {peer_mean}) / (count({value}) {own} - 1 + {_PEER_DAYS})"
+def _level(signal: str) -> Column:
+    """The logarithm of a signal. Credits count as 0, and null stays null."""
+    return F.expr(f"log1p(double(if({signal} < 0, 0, {signal})))")
+
+
+def _baseline(moment: str) -> Column:
+    """The mean of a column over the subscriber's other days and the peers' extra days."""
+    own_days = Window.partitionBy("subscriber_id")
+    total = F.sum(moment).over(own_days) - F.col(moment) + _PEER_DAYS * F.col(f"peer_{moment}")
+    return total / (F.count(moment).over(own_days) - 1 + _PEER_DAYS)
 
 
-def _excess(name: str) -> str:
-    """SQL for the standard deviations by which a signal lies above its baseline."""
-    variance = f"greatest(square_{name} - mean_{name} * mean_{name}, pow({SIGNALS[name]}, 2))"
-    return f"(log_{name} - mean_{name}) / sqrt({variance})"
+def _excess(signal: str) -> Column:
+    """The standard deviations by which a signal lies above its baseline."""
+    mean = F.col(f"usual_mean_{signal}")
+    variance = F.col(f"usual_square_{signal}") - mean * mean
+    return (_level(signal) - mean) / F.sqrt(F.greatest(variance, F.lit(SIGNALS[signal] ** 2)))
