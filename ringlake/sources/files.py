@@ -43,14 +43,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Create a file that appears whole or not at all. Gives False if the name is already taken."""
-        draft, target = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, name: str, data: bytes) -> None:
+        """Create a new file."""
+        stream = self._fs.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Create a file that appears whole or not at all. Gives False if the name is already taken."""
+        draft_name = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft_name, text.encode())
+        draft, target = self._resolve(draft_name), self._resolve(name)
         published = self._claim(draft, target)
         self._fs.delete(draft, False)
         if not published and not self._fs.exists(target):
