@@ -29,7 +29,7 @@ FEATURES = (
 )
 
 _STRONG, _MILD = 0.3, 0.1
-_STEM_LENGTHS = range(5, 9)
+_STEM_LENGTHS = range(4, 8)
 _STEM_MARK = " …"
 _PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…"
 # Pronouns that address the reader in English, German, French and Spanish.

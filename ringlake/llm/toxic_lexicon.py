@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.llm.arrays import expand, list_array, list_values, offsets_of, small_batches
+from ringlake.llm.arrays import changes, expand, list_array, list_values, mix, offsets_of, small_batches
 from ringlake.llm.tasks import Batches, map_batches
 from ringlake.llm.toxic_features import Lexicon, Spellings, term_numbers, terms_of
 
@@ -27,8 +28,8 @@ _SUSPECTS_PER_EXAMPLE = 128
 _MIN_TOXIC_SHARE = 0.25
 _MAX_REPEATS = 3
 _STEPS = 60
-# Each term pays this many explained examples, which removes those that explain only one or two by chance.
-_ENTRY_FEE = 1.0
+# Each term pays this many explained examples, which removes those that get a little credit by chance.
+_ENTRY_FEE = 0.5
 _MIN_WEIGHT = 0.02
 _TEXT_BYTES_PER_BATCH = 2**21
 
@@ -60,7 +61,7 @@ class Evidence:
         is_used = self.folds != without_fold
         entries = is_used[self.examples]
         chances = np.bincount(self.term_numbers[entries], self.repeats[entries], len(self.terms))
-        entries &= self.labels[self.examples] == 1
+        entries &= (self.labels[self.examples] == 1) & self._is_distinctive(entries)[self.term_numbers]
         examples, terms, repeats = self.examples[entries], self.term_numbers[entries], self.repeats[entries]
         credit = (np.arange(len(self.terms)) < len(INSULTS)).astype(float)
         weights, unexplained = np.full(len(self.terms), 0.1), 0.01
@@ -74,6 +75,15 @@ class Evidence:
         kept = np.flatnonzero(weights >= _MIN_WEIGHT)
         return Lexicon(self.terms.take(kept), weights[kept])
 
+    def _is_distinctive(self, entries: np.ndarray) -> np.ndarray:
+        """Marks the longest of the terms that occur in just the same examples, so that they do not split the credit."""
+        marks = (mix(self.examples[entries].astype(np.uint64) + 1) >> 28).astype(float)
+        signatures = np.bincount(self.term_numbers[entries], marks, len(self.terms))
+        order = np.lexsort((-pc.utf8_length(self.terms).to_numpy(), signatures))
+        is_distinctive = np.zeros(len(self.terms), bool)
+        is_distinctive[order] = changes(signatures[order])
+        return is_distinctive
+
 
 def _suspects(examples: DataFrame) -> pa.Array:
     """The insults, and then the terms that lean most clearly towards toxic examples."""
