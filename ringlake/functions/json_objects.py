@@ -20,8 +20,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Random, so that no message can imitate the closing element.
 _CLOSING_KEY = secrets.token_hex(8)
 
-# Valid JSON can hold this character only as an escape, and strings that start with one get marked.
+# Valid JSON can hold this character only as an escape, and strings that start with one get marked. A marked
+# value has two of them, with a number between them or a string's content behind them.
 _SCALAR_MARK = "\x01"
+_MARKS_OF_SCALAR = r"\A\x01([^\x01]*)\x01"
+_MARKS_IN_JSON = r'(:\s*)(?:(")\\u0001\\u0001|"\\u0001([^\\]+)\\u0001")'
 
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -34,7 +37,7 @@ _UP_TO_NEXT_BLURRED = (
 
 def parse_document(text: Column) -> Column:
     """Parse a message. Select the result as a column, then pass that to `root_object`."""
-    marked = F.regexp_replace(text, _UP_TO_NEXT_BLURRED, r'$1"\\u0001$2$3"')
+    marked = F.regexp_replace(text, _UP_TO_NEXT_BLURRED, r'$1"\\u0001$3\\u0001$2"')
     exact = F.when(text.rlike(_MAY_HOLD_BLURRED), marked).otherwise(text)
     closed = F.concat(F.lit("["), exact, F.lit(f',{{"{_CLOSING_KEY}":null}}]'))
     return F.from_json(closed, "array<map<string,string>>", _STRICT)
@@ -71,8 +74,12 @@ def is_nested(value: Column) -> Column:
 
 
 def text_of(value: Column) -> Column:
-    """A string's content, a number or boolean as written, or the JSON of a nested value."""
-    return F.when(value.startswith(_SCALAR_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    """A string's content, a number or boolean as written, or the compact JSON of a nested value."""
+    return (
+        F.when(value.startswith(_SCALAR_MARK), F.regexp_replace(value, _MARKS_OF_SCALAR, "$1"))
+        .when(is_nested(value), F.regexp_replace(value, _MARKS_IN_JSON, "$1$2$3"))
+        .otherwise(value)
+    )
 
 
 def _last_first(members: Column) -> Column:

@@ -6,6 +6,8 @@ import random
 import pytest
 
 from ringlake.messages.audits import envelope_fields
+from ringlake.messages.calls import decode_calls
+from ringlake.messages.changes import SUBSCRIBERS, decode_row_images
 from ringlake.messages.fields import with_message
 from tests.support.frames import tuples, values
 from tests.support.rows import frame, message
@@ -78,6 +80,14 @@ def test_random_and_damaged_messages(spark):
     _assert_read_like_python(spark, [_envelope(rng) for _ in range(20_000)])
 
 
+def test_a_nested_value_in_a_text_field_is_stored_as_sent(spark):
+    nested = r'{"first":"Émile","h":1.80,"s":"[1]","c":"\u0001x","q":":\"\u00011\u0001","l":[{"n":-0},"\u0001\u0001"]}'
+    changes = frame(spark, "subscriber_topic", [message(f'{{"ts_ms":0,"after":{{"name":{nested}}}}}')])
+    assert values(decode_row_images(changes, SUBSCRIBERS), "name") == [nested]
+    calls = frame(spark, "call_topic", [message(f'{{"call_type":{nested}}}'.replace("É", r"É"))])
+    assert values(decode_calls(calls), "call_type") == [nested]
+
+
 @pytest.mark.parametrize(
     "payload",
     [
