@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
 from ringlake.functions.measures import differing_fields
 from ringlake.functions.times import EPOCH, MILLISECOND, TICK, time_literal, units_between
 from ringlake.messages.changes import SOURCE_TABLES, SourceTable, for_each_source
-from ringlake.schemas import BIGINT, DATE, STRING, TIME, schema
+from ringlake.schemas import BIGINT, DATE, MESSAGE, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.layouts import Layout
-from ringlake.sources.tables import Step, Table
+from ringlake.sources.tables import BatchTable
 from ringlake.workspace import work_folder
 
-# `payload` is the JSON message. The other columns describe it, so it need not be parsed to be found.
-FEED = Layout(schema(row_id=BIGINT, ts_ms=TIME, op=STRING, changed_columns=STRING, payload=STRING))
+# A topic's columns, and others that describe each message so that it need not be parsed to be found.
+FEED = Layout(schema(MESSAGE, row_id=BIGINT, ts_ms=TIME, op=STRING, changed_columns=STRING))
 
 _WRITER = "capture"
+# An offset consists of the number of its dump, a hash of its key, and its place among the keys with that hash.
+_DUMP_SHIFT, _HASH_SHIFT = 44, 28
 
 
 def dump_times(dumps: DataFrame) -> list[datetime]:
@@ -31,13 +34,16 @@ def dump_times(dumps: DataFrame) -> list[datetime]:
 
 
 def changes_between_dumps(
-    dumps: DataFrame, source: SourceTable, times: Sequence[datetime], baseline: datetime | None = None
+    dumps: DataFrame, source: SourceTable, times: Sequence[datetime], baseline: datetime | None = None, earlier: int = 0
 ) -> DataFrame:
     """The feed rows that lead from the dump at `baseline` through the dumps at `times`.
 
     Without a baseline, the rows of the first dump are reads (`r`). After that a new key is a create
     (`c`), a vanished key a delete (`d`), and a key with any differing attribute an update (`u`). One
     join on key and dump number compares all successive dumps at once.
+
+    Offsets grow from dump to dump, counting `earlier` dumps before the first of `times`. They depend only on the
+    changes, so capturing dump by dump gives the same ones as capturing all at once.
     """
     sequence = [baseline, *times] if baseline else list(times)
     calendar = F.array(*map(time_literal, sequence))
@@ -47,31 +53,52 @@ def changes_between_dumps(
         F.struct(*source.schema.names).alias("image"),
     )
     later = numbered.where(F.col("dump_no") > len(sequence) - len(times)).withColumnRenamed("image", "after")
-    earlier = numbered.where(F.col("dump_no") < len(sequence)).selectExpr(
+    preceding = numbered.where(F.col("dump_no") < len(sequence)).selectExpr(
         "row_id", "dump_no + 1 AS dump_no", "image AS before"
     )
     op = "CASE WHEN dump_no = 1 THEN 'r' WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END"
     changes = (
-        later.join(earlier, ["row_id", "dump_no"], "full")
+        later.join(preceding, ["row_id", "dump_no"], "full")
         .where("NOT before <=> after")
         .withColumns({"op": F.expr(op), "ts_ms": F.element_at(calendar, F.col("dump_no"))})
     )
     changed = F.when(F.col("op") == "u", differing_fields(F.col("before"), F.col("after"), source.attributes))
-    return changes.select("row_id", "ts_ms", "op", changed.alias("changed_columns"), _message(source).alias("payload"))
+    lanes = changes.withColumn("lane", F.pmod(F.xxhash64("row_id"), F.lit(2 ** (_DUMP_SHIFT - _HASH_SHIFT))))
+    dump = F.col("dump_no").cast(BIGINT) + (earlier + len(times) - len(sequence) - 1)
+    place = F.row_number().over(Window.partitionBy("dump_no", "lane").orderBy("row_id"))
+    return lanes.select(
+        (F.shiftleft(dump, _DUMP_SHIFT) + F.shiftleft("lane", _HASH_SHIFT) + place).alias("msg_offset"),
+        F.col("ts_ms").alias("received_at"),
+        _message(source).alias("payload"),
+        "row_id",
+        "ts_ms",
+        "op",
+        changed.alias("changed_columns"),
+    )
 
 
-def capture_changes(dumps: DataFrame, source: SourceTable, feed: Table) -> None:
+def capture_changes(dumps: DataFrame, source: SourceTable, feed: BatchTable) -> None:
     """Append to `feed` the changes of all dumps that are newer than the last one it has captured."""
     times = dump_times(dumps)
-    last = feed.create().last_step(_WRITER)
-    baseline = EPOCH + last.number * TICK if last else None
+    step = feed.create().next_step(_WRITER)
+    captured, newest = json.loads(feed.memo(step.plus(-1)) or "[0, null]")
+    baseline = newest and datetime.fromisoformat(newest)
     pending = [time for time in times if baseline is None or time > baseline]
     if not pending:
         return
     if baseline and baseline not in times:
         raise ValueError(f"The {source.name} dump of {baseline} is needed to find what has changed since.")
-    step = Step(_WRITER, (pending[-1] - EPOCH) // TICK)
-    feed.append(changes_between_dumps(dumps, source, pending, baseline), step)
+    memo = json.dumps([captured + len(pending), pending[-1].isoformat()])
+    feed.append(changes_between_dumps(dumps, source, pending, baseline, captured), step, memo=memo)
+
+
+def capture_feeds(folder: str, spark: SparkSession, data_dir: str) -> dict[SourceTable, BatchTable]:
+    """Bring the feed of each source table in `folder` up to its newest dump. A feed can be read as a `FileTopic`."""
+    feeds = {source: BatchTable(spark, f"{folder}/{source.name}", FEED) for source in SOURCE_TABLES}
+    side_by_side(
+        *(partial(capture_changes, read_table(spark, data_dir, source.dump), source, feeds[source]) for source in feeds)
+    )
+    return feeds
 
 
 def capture_source_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -81,12 +108,8 @@ def capture_source_changes(spark: SparkSession, data_dir: str, target: str | Non
     still be replicated. Updates also name their `changed_columns`. A later run on the same `target` adds only
     newer dumps.
     """
-    folder = target or work_folder(spark, "feeds")
-    feeds = {source: Table(spark, f"{folder}/{source.name}", FEED) for source in SOURCE_TABLES}
-    side_by_side(
-        *(partial(capture_changes, read_table(spark, data_dir, source.dump), source, feeds[source]) for source in feeds)
-    )
-    return for_each_source(lambda source: feeds[source].read().drop("payload"))
+    feeds = capture_feeds(target or work_folder(spark, "feeds"), spark, data_dir)
+    return for_each_source(lambda source: feeds[source].read().drop(*MESSAGE.names))
 
 
 def _message(source: SourceTable) -> Column:

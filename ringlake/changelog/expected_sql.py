@@ -46,6 +46,19 @@ def _drift(stem: str, key: str, fields: tuple[str, ...], as_stored: str) -> str:
     """
 
 
+def _repaired(name: str, stem: str, key: str, fields: tuple[str, ...], as_stored: str) -> str:
+    return f"""(
+        WITH newest AS (SELECT max(dumped_at) FROM {stem}_dump), logged AS {latest_versions(f"{stem}_log", key)},
+        newer AS (SELECT * FROM logged WHERE coalesce(ts_ms > (FROM newest), true))
+        SELECT '{name}' AS source_table, {key} AS row_id, {", ".join(fields)}, 'kept' AS repair_action FROM newer
+        UNION ALL
+        SELECT '{name}', a.{key}, {", ".join(f"a.{field}" for field in fields)},
+               CASE WHEN b.{key} IS NULL THEN 'inserted' WHEN {_differing(fields)} = '' THEN 'kept' ELSE 'updated' END
+        FROM (SELECT {as_stored} FROM {stem}_dump WHERE dumped_at = (FROM newest)) a
+        LEFT JOIN logged b ON a.{key} = b.{key}
+        WHERE a.{key} NOT IN (SELECT {key} FROM newer))"""
+
+
 SUBSCRIBERS_NOW = latest_versions("subscriber_log", "subscriber_id")
 BILLS_NOW = latest_versions("billing_log", "bill_id")
 TOWERS_NOW = latest_versions("tower_log", "tower_id")
@@ -106,19 +119,40 @@ CAPTURE_SOURCE_CHANGES = " UNION ALL ".join(
 _WITH_DEFAULTS = ", ".join(
     f"coalesce(nullif({name}, ''), 'NULL') AS {name}" for name in _SUBSCRIBER_FIELDS if name != "join_date"
 )
-RECONCILE_SUBSCRIBERS_WITH_SOURCE = _drift(
-    "subscriber", "subscriber_id", _SUBSCRIBER_FIELDS, f"* REPLACE ({_WITH_DEFAULTS})"
-)
-
-RECONCILE_BILLS_WITH_SOURCE = _drift(
-    "billing",
-    "bill_id",
-    _BILL_FIELDS,
-    "* REPLACE (coalesce(nullif(status, ''), 'unpaid') AS status, date_trunc('millisecond', bill_date) AS bill_date)",
+_SUBSCRIBER_AS_STORED = f"* REPLACE ({_WITH_DEFAULTS})"
+_BILL_AS_STORED = (
+    "* REPLACE (coalesce(nullif(status, ''), 'unpaid') AS status, date_trunc('millisecond', bill_date) AS bill_date)"
 )
 
+RECONCILE_SUBSCRIBERS_WITH_SOURCE = _drift("subscriber", "subscriber_id", _SUBSCRIBER_FIELDS, _SUBSCRIBER_AS_STORED)
+RECONCILE_BILLS_WITH_SOURCE = _drift("billing", "bill_id", _BILL_FIELDS, _BILL_AS_STORED)
 RECONCILE_TOWERS_WITH_SOURCE = _drift("tower", "tower_id", _TOWER_FIELDS, "*")
 
+_ALL_FIELDS = ", ".join(dict.fromkeys(_SUBSCRIBER_FIELDS + _BILL_FIELDS + _TOWER_FIELDS))
+
+REPAIR_REPLICAS_FROM_DUMPS = f"""
+SELECT source_table, row_id, {_ALL_FIELDS}, repair_action FROM (
+    {_repaired("subscribers", "subscriber", "subscriber_id", _SUBSCRIBER_FIELDS, _SUBSCRIBER_AS_STORED)}
+    UNION ALL BY NAME {_repaired("billing_events", "billing", "bill_id", _BILL_FIELDS, _BILL_AS_STORED)}
+    UNION ALL BY NAME {_repaired("cell_towers", "tower", "tower_id", _TOWER_FIELDS, "*")})
+"""
+
+# The logs that replication from dumps leaves, without their offsets, whose values are free.
+# A message carries its time in milliseconds.
+LOGGED_DUMP_CHANGES = f"""
+SELECT source_table, row_id, date_trunc('millisecond', ts_ms) AS ts_ms, op, {_ALL_FIELDS}
+FROM ({CAPTURE_SOURCE_CHANGES}) JOIN (
+    SELECT 'subscribers' AS source_table, subscriber_id AS row_id, dumped_at AS ts_ms, * EXCLUDE (subscriber_id)
+    FROM (SELECT {_SUBSCRIBER_AS_STORED} FROM subscriber_dump) WHERE join_date IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'billing_events' AS source_table, bill_id AS row_id, dumped_at AS ts_ms, {_BILL_AS_STORED}
+    FROM billing_dump WHERE subscriber_id IS NOT NULL AND amount IS NOT NULL AND bill_date IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'cell_towers' AS source_table, tower_id AS row_id, dumped_at AS ts_ms, *
+    FROM tower_dump WHERE location IS NOT NULL AND capacity IS NOT NULL AND region IS NOT NULL)
+USING (source_table, row_id, ts_ms)
+"""
+
 RECONCILE_BILLING_TOTALS = """
 WITH logged AS (
     SELECT * FROM (SELECT DISTINCT dumped_at FROM billing_dump) JOIN billing_log ON ts_ms <= dumped_at

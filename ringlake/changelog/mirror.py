@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlake.changelog.reconcile import as_stored
 from ringlake.concurrency import side_by_side
-from ringlake.messages.changes import SUBSCRIBERS, SourceTable, decode_changes
+from ringlake.functions.times import time_literal
+from ringlake.messages.changes import (
+    ALL_ATTRIBUTES,
+    SOURCE_TABLES,
+    SUBSCRIBERS,
+    SourceTable,
+    decode_changes,
+    for_each_source,
+    with_all_attributes,
+)
 from ringlake.messages.feeds import rejected_messages
 from ringlake.operators.versions import latest
-from ringlake.schemas import BIGINT, BOOLEAN, REJECTED_MESSAGE, TIME, schema
+from ringlake.schemas import BIGINT, BOOLEAN, REJECTED_MESSAGE, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
-from ringlake.sources.layouts import Layout, by_day, by_id_block
-from ringlake.sources.tables import Step, Table
+from ringlake.sources.state import KeyedState
+from ringlake.sources.tables import Step
 from ringlake.workspace import cached, work_folder
 
 # Offsets of the seeding log and of the topic cannot be compared, so at equal times a message wins.
 _PRECEDENCE = ("ts_ms", "is_message", "msg_offset")
+# A dump shows the outcome of all changes up to its time, so a repair outranks them.
+_AFTER_ALL_OFFSETS = 2**63 - 1
 
 
 class Mirror:
@@ -29,9 +43,9 @@ class Mirror:
 
     def __init__(self, spark: SparkSession, folder: str, source: SourceTable) -> None:
         self.source = source
-        columns = schema(source.schema, ts_ms=TIME, is_message=BOOLEAN, msg_offset=BIGINT, is_deleted=BOOLEAN)
-        self.table = Table(spark, f"{folder}/current", Layout(columns, by_id_block(source.key)))
-        self.quarantine = Table(spark, f"{folder}/quarantine", Layout(REJECTED_MESSAGE, by_day("received_at")))
+        marks = schema(ts_ms=TIME, is_message=BOOLEAN, msg_offset=BIGINT, is_deleted=BOOLEAN, repair_action=STRING)
+        self.state = KeyedState(spark, f"{folder}/current", schema(source.schema, marks), [source.key], _PRECEDENCE)
+        self.quarantine = KeyedState(spark, f"{folder}/quarantine", REJECTED_MESSAGE, ["msg_offset"])
 
     def seed(self, log: DataFrame) -> None:
         """Merge in a change log."""
@@ -41,21 +55,40 @@ class Mirror:
         """Merge in raw change messages and quarantine those that cannot be used."""
         with cached(decode_changes(messages, self.source)) as decoded:
             side_by_side(
-                lambda: self.quarantine.upsert(rejected_messages(decoded), ["msg_offset"], step),
+                lambda: self.quarantine.update(rejected_messages(decoded), step),
                 lambda: self._apply(decoded.where("reason IS NULL").withColumn("is_message", F.lit(True)), step),
             )
 
-    def read(self) -> DataFrame:
-        """The rows that exist in the source, each with the time of its last change."""
-        return self.table.read().where("NOT is_deleted").select(*self.source.schema.names, "ts_ms")
+    def repair(self, dumps: DataFrame) -> None:
+        """Make good the lost changes and dropped deletes that the newest dump reveals.
 
-    def _apply(self, changes: DataFrame, step: Step | None) -> None:
-        key, *others = columns = self.table.layout.schema.names
-        self.table.rewrite(
-            self.table.partitions_of(changes),
-            lambda stored: latest(changes.select(*columns).union(stored), [key], others, order=_PRECEDENCE),
-            step,
+        Each key that has not changed since that dump takes its dumped row, or is deleted if it has none. Only
+        keys that differ are written, so repeating a repair, like one without any dump, changes nothing.
+        """
+        if (dumped_at := dumps.agg(F.max("dumped_at")).first()[0]) is None:
+            return
+        key, moment, image = self.source.key, time_literal(dumped_at), F.struct(*self.source.attributes)
+        dumped = as_stored(dumps.where(F.col("dumped_at") == moment), self.source).select(key, image.alias("dumped"))
+        mirrored = self.state.read().select(key, "ts_ms", F.when(~F.col("is_deleted"), image).alias("mirrored"))
+        drifted = dumped.join(mirrored, key, "full").where("NOT dumped <=> mirrored")
+        repairs = drifted.where(F.isnull("ts_ms") | (F.col("ts_ms") <= moment)).selectExpr(
+            key,
+            "dumped.*",
+            "true AS is_message",
+            f"{_AFTER_ALL_OFFSETS} AS msg_offset",
+            "dumped IS NULL AS is_deleted",
+            "if(mirrored IS NULL, 'inserted', 'updated') AS repair_action",
         )
+        self.state.update(repairs.withColumn("ts_ms", moment), None)
+
+    def read(self, *extra: str) -> DataFrame:
+        """The rows that exist in the source, each with the time of its last change and any `extra` SQL columns."""
+        return self.state.read().where("NOT is_deleted").selectExpr(*self.source.schema.names, "ts_ms", *extra)
+
+    def _apply(self, changes: DataFrame, step: Step | None) -> None:
+        key, *others = self.state.columns.names
+        changes = changes.withColumn("repair_action", F.lit(None).cast(STRING))
+        self.state.update(latest(changes, [key], others, order=_PRECEDENCE), step)
 
 
 def merge_subscriber_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -68,3 +101,22 @@ def merge_subscriber_changes(spark: SparkSession, data_dir: str, target: str | N
     mirror.seed(read_table(spark, data_dir, "subscriber_log"))
     mirror.merge(read_table(spark, data_dir, "subscriber_topic"))
     return mirror.read()
+
+
+def repair_replicas_from_dumps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the current subscribers, bills and towers from their logs, and heal them from the newest dumps.
+
+    Changes made after a dump are never undone. Returns the three tables together; `repair_action` says whether
+    a row was `inserted`, `updated` or `kept`. Rows that the source no longer has are gone.
+    """
+    folder = target or work_folder(spark, "replicas")
+    mirrors = {source: Mirror(spark, f"{folder}/{source.name}", source) for source in SOURCE_TABLES}
+
+    def heal(source: SourceTable) -> None:
+        mirrors[source].seed(read_table(spark, data_dir, source.log))
+        mirrors[source].repair(read_table(spark, data_dir, source.dump))
+
+    side_by_side(*(partial(heal, source) for source in SOURCE_TABLES))
+    action = "coalesce(repair_action, 'kept') AS repair_action"
+    rows = for_each_source(lambda source: with_all_attributes(mirrors[source].read(action), source))
+    return rows.select("source_table", "row_id", *ALL_ATTRIBUTES, "repair_action")

@@ -23,7 +23,7 @@ def drift_from_source(dumps: DataFrame, log: DataFrame, source: SourceTable) ->
     """
     newest = dumps.agg(F.max("dumped_at")).scalar()
     image = F.struct(*source.attributes)
-    dumped = _as_stored(dumps.where(F.col("dumped_at") == newest), source).select(source.key, image.alias("dumped"))
+    dumped = as_stored(dumps.where(F.col("dumped_at") == newest), source).select(source.key, image.alias("dumped"))
     logged = latest(log.where(F.col("ts_ms") <= newest), [source.key], source.attributes)
     issue = """
         CASE WHEN logged IS NULL THEN 'missing_in_log' WHEN dumped IS NULL THEN 'missing_in_source' ELSE 'differs' END
@@ -104,7 +104,7 @@ def reconcile_billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_control_totals(*read_tables(spark, data_dir, "billing_dump", "billing_log"))
 
 
-def _as_stored(dump: DataFrame, source: SourceTable) -> DataFrame:
+def as_stored(dump: DataFrame, source: SourceTable) -> DataFrame:
     """Dumped rows with the consumer's defaults for blank text, and times cut to the precision of the log."""
     defaulted = {
         field.name: F.coalesce(F.nullif(field.name, F.lit("")), F.lit(field.default))

@@ -17,7 +17,7 @@ from ringlake.plans.balance import layer_balance
 from ringlake.plans.daily import backfill, catch_up, run_daily
 from ringlake.plans.silver import Versions
 from ringlake.session import build_session
-from ringlake.sources.lake import LAYOUTS, Lake
+from ringlake.sources.lake import Lake
 from ringlake.sources.topics import EARLIEST, FileTopic, KafkaTopic
 from ringlake.streaming.consumers import replay_quarantine, start_consumer
 from ringlake.streaming.jobs import Pace, finish
@@ -61,7 +61,7 @@ def _daily(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, arguments: Namespace) -> None:
-    """Move the hot calls to bronze and load every day that has gained calls."""
+    """Move the hot calls to bronze and load every day that new calls or log rows have put out of date."""
     print(*sorted(catch_up(_lake(spark, arguments), Versions(arguments.versions))), sep="\n")
 
 
@@ -85,17 +85,9 @@ def _sql(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(spark.sql(arguments.query), arguments)
 
 
-def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Merge the small files that many appends have left in a table."""
-    _lake(spark, arguments)[arguments.name].compact()
-
-
 def _unused(spark: SparkSession, arguments: Namespace) -> None:
-    """List the data folders that no table needs any more. Run it while nothing is writing."""
-    lake = _lake(spark, arguments)
-    for name in LAYOUTS:
-        for folder in lake[name].unused_folders():
-            print(folder)
+    """List the folders of the hot table whose calls have been moved to bronze."""
+    print(*_lake(spark, arguments)["hot_calls"].unused_folders(), sep="\n")
 
 
 def _lake(spark: SparkSession, arguments: Namespace) -> Lake:
@@ -137,7 +129,6 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, _add_lake, _add_days, _add_versions)
     add("check", _check, _add_lake)
     add("sql", _sql, _add_lake, _add_days, _add_output).add_argument("query")
-    add("compact", _compact, _add_lake).add_argument("name", choices=[name for name in LAYOUTS if name != "hot_calls"])
     add("unused", _unused, _add_lake)
     return parser
 

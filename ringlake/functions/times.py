@@ -31,6 +31,11 @@ def second_number(time: Column | str) -> Column:
     return (_column(time) - time_literal(datetime.min)).cast("long")
 
 
+def hour_number(time: Column | str) -> Column:
+    """Whole hours since the start of year 1. Unlike times without a zone, Parquet can skip rows by it."""
+    return F.call_function("div", second_number(time), F.lit(HOUR // SECOND))
+
+
 def time_of_second(number: Column) -> Column:
     """The time that has this `second_number`."""
     return time_literal(datetime.min) + number.cast("interval second")

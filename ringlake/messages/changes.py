@@ -101,6 +101,7 @@ TOWERS = SourceTable(
 )
 
 SOURCE_TABLES = (SUBSCRIBERS, BILLS, TOWERS)
+ALL_ATTRIBUTES = {name: source.schema[name].dataType for source in SOURCE_TABLES for name in source.attributes}
 
 # For a connector that sends decimals in binary, which `BILLS` rejects.
 BILLS_WITH_BINARY_AMOUNTS = BILLS.parsing("amount", parsing.parse_any_amount)
@@ -112,6 +113,12 @@ def for_each_source(build: Callable[[SourceTable], DataFrame]) -> DataFrame:
     return functools.reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
+def with_all_attributes(rows: DataFrame, source: SourceTable) -> DataFrame:
+    """Rows of one table with its key as `row_id`, and null for the attributes that only the others have."""
+    lacking = {name: F.lit(None).cast(kind) for name, kind in ALL_ATTRIBUTES.items() if name not in source.attributes}
+    return rows.withColumnRenamed(source.key, "row_id").withColumns(lacking)
+
+
 def open_envelopes(messages: DataFrame) -> DataFrame:
     """Add the parts of each envelope: the objects `before` and `after`, `has_after`, `op` and `ts_text`."""
     message = F.col("message")

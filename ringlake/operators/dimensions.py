@@ -25,16 +25,17 @@ def join_dimension(
     how: str = "inner",
     where: str = "true",
     like: DataFrame | None = None,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join on `key` and the SQL condition `where`, without sending a hot key to one task.
 
     The choice is made before the join runs, because adaptive execution would find out that a dimension
     is small only after it had shuffled the facts. If `facts` is costly to compute, pass as `like` a cheap
-    table with about the same keys.
+    table with about the same keys. `is_small` takes an earlier answer of `fits_in_broadcast`.
     """
     dimension = dimension.withColumnRenamed(key, "_key")
     condition = F.expr(f"{key} = _key AND ({where})")
-    if fits_in_broadcast(dimension):
+    if fits_in_broadcast(dimension) if is_small is None else is_small:
         return facts.join(F.broadcast(dimension), condition, how).drop("_key")
 
     hot_keys = _most_frequent(facts if like is None else like, key)

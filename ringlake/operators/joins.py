@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.operators.partitioning import forget_partitioning
 
+_MAX_BLOCKS = 4096
+_MAX_RANGES = 32
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join for rows that are too costly to sample as `join_dimension` does; Spark splits their hot keys.
@@ -24,6 +29,22 @@ def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return join_lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
 
 
+def near(rows: DataFrame, key: str, block: int = 1024) -> Column:
+    """A filter that passes every value of the integer `key` in `rows`, as a few ranges that Parquet can skip by.
+
+    The ranges are the occupied blocks of values, joined across all but the widest gaps. Keys that are scattered
+    over thousands of blocks would let little be skipped, so for them everything passes.
+    """
+    blocks = rows.groupBy(F.expr(f"{key} DIV {block}")).agg(F.min(key), F.max(key)).take(_MAX_BLOCKS + 1)
+    if len(blocks) > _MAX_BLOCKS:
+        return F.lit(True)
+    spans = sorted((low, high) for _, low, high in blocks if low is not None)
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)})
+    ranges = (F.col(key).between(spans[first][0], spans[end - 1][1]) for first, end in zip(cuts, cuts[1:]))
+    return functools.reduce(operator.or_, ranges, F.isnull(key) if len(spans) < len(blocks) else F.lit(False))
+
+
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not stored yet. Null equals null.
 

@@ -43,6 +43,6 @@ def warm_layer_balance(spark: SparkSession, data_dir: str, target: str | None =
 
     There is one row per day, and one more for calls without a start.
     """
-    lake = Lake(spark, target).adopt_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
+    lake = Lake(spark, target).import_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
     catch_up(lake)
     return layer_balance(lake)

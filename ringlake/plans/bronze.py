@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,30 @@ from ringlake.functions.times import time_literal
 from ringlake.operators.versions import latest
 from ringlake.schemas import CALL
 from ringlake.sources.datasets import read_table, save_result
-from ringlake.sources.lake import Lake
+from ringlake.sources.lake import MOVE, MOVE_PLAN, Lake
 from ringlake.sources.tables import Step
 
 
 def move_hot_to_bronze(lake: Lake) -> None:
     """Append the rows that wait in the hot table to bronze, then take exactly those rows out of the hot table.
 
-    Rows that arrive meanwhile wait for the next move. Bronze records how far it has read together with
-    the rows, so a move that stops between the two halves neither loses nor doubles any.
+    Rows that arrive meanwhile wait for the next move. A move first records which batches it takes, so one that
+    stopped halfway is finished with the same rows before the next begins, and none is lost or doubled.
     """
     hot, bronze = lake["hot_calls"], lake["bronze"].create()
-    waiting, step = bronze.backlog_of(hot)
-    if hot.partitions(added_in=waiting):
+    waiting = hot.steps_after({})
+    while True:
+        move = bronze.next_step(MOVE)
+        moved = lake.moved_before(move)
+        if all(step.is_within(moved) for step in waiting):
+            hot.clear(moved)
+            return
+        if not bronze.has_taken(plan := Step(MOVE_PLAN, move.number)):
+            bronze.mark(plan, json.dumps(moved | dict(hot.steps_after(moved))))
+        planned = lake.moved_before(move.plus(1))
+        calls = hot.read_steps(*(step for step in hot.steps_after(moved) if step.is_within(planned)))
         # Hot rows lie in order of arrival, so each task holds few days and no shuffle is needed.
-        bronze.append(hot.read(added_in=waiting), step, clustered=True)
-    hot.clear(up_to_version=step.number)
+        bronze.append(calls, move, clustered=True)
 
 
 def last_copies(calls: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def move_hot_to_warm_bronze(
     """
     lake = Lake(spark, target)
     for number, calls in enumerate(deliveries(read_table(spark, data_dir, "hot_calls"), cutoff)):
-        lake["hot_calls"].append(calls, Step(f"import {data_dir}", number))
+        lake["hot_calls"].append(calls, Step.importing(spark, data_dir, number))
         move_hot_to_bronze(lake)
     return lake["bronze"].read().select(*CALL.names)
 

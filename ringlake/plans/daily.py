@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ringlake.operators.joins import matching
+from ringlake.operators.versions import current_towers
 from ringlake.plans.bronze import move_hot_to_bronze
 from ringlake.plans.gold import hourly_gold
 from ringlake.plans.silver import Dimensions, Versions, load_silver
 from ringlake.sources.lake import Lake
 from ringlake.sources.layouts import days_within
-from ringlake.sources.tables import Step
+from ringlake.sources.tables import BATCH, Step
 
 
 def run_daily(lake: Lake, run_date: date | None = None, versions: Versions = Versions.LATEST) -> None:
@@ -23,20 +27,32 @@ def run_daily(lake: Lake, run_date: date | None = None, versions: Versions = Ver
     """
     move_hot_to_bronze(lake)
     day = run_date or datetime.now(UTC).date()
-    load_days(lake, [day.isoformat()], versions)
+    load_days(lake, [day.isoformat()], Dimensions.of_lake(lake, versions))
 
 
 def catch_up(lake: Lake, versions: Versions = Versions.LATEST) -> set[str]:
-    """Move all hot calls to bronze, then rebuild every day that has gained calls since the last catch-up.
+    """Move all hot calls to bronze, then rebuild every day whose gold has gone out of date since the last catch-up.
 
-    Unlike a run for one date, this misses neither late calls nor the day that has just ended. Returns
-    the days that were loaded.
+    Those are the days that have gained calls, and those on which new log rows make a difference: they let a
+    quarantined call in or change a tower. So gold always equals that of a single run over the same input. A new
+    name or plan alone, which gold does not show, reaches earlier days of silver only with a `backfill`.
+    Returns the days that were loaded.
     """
     move_hot_to_bronze(lake)
-    backlog = lake["gold"].create().backlog_of(lake["bronze"])
-    days = lake["bronze"].partitions(added_in=backlog.versions)
+    gold, bronze = lake["gold"].create(), lake["bronze"]
+    step = gold.next_step("catch-up")
+    reached = {name: lake[name].position() for name in ("bronze", "subscriber_log", "tower_log")}
+    loaded = json.loads(gold.memo(step.plus(-1)) or "{}")
+    if reached == loaded:
+        return set()
+    news = {name: [s for s in lake[name].steps() if not s.is_within(loaded.get(name, {}))] for name in reached}
+    dimensions = Dimensions.of_lake(lake, versions).stored()
+    days = bronze.partitions_of_steps(*news["bronze"])
+    if (news["subscriber_log"] or news["tower_log"]) and days != bronze.partitions():
+        days |= _days_behind_logs(lake, dimensions, news["subscriber_log"], news["tower_log"])
     if days:
-        load_days(lake, days, versions, backlog.step)
+        load_days(lake, days, dimensions)
+    gold.mark(step, json.dumps(reached))
     return days
 
 
@@ -45,14 +61,34 @@ def backfill(
 ) -> set[str]:
     """Rebuild a range of days from bronze, by default all, for example after a log was repaired. Returns the days."""
     days = days_within(lake["bronze"].partitions(), first_day, last_day)
-    load_days(lake, days, versions)
+    load_days(lake, days, Dimensions.of_lake(lake, versions))
     return days
 
 
-def load_days(lake: Lake, days: Collection[str], versions: Versions, step: Step | None = None) -> None:
+def load_days(lake: Lake, days: Collection[str], dimensions: Dimensions) -> None:
     """Replace these days of silver from stored bronze, and then of gold from stored silver."""
-    load_silver(lake, lake["bronze"].read(days), Dimensions.of_lake(lake, versions), days)
-    lake["gold"].replace(hourly_gold(lake["silver"].read(days)), days, step)
+    load_silver(lake, lake["bronze"].read(days), dimensions, days)
+    lake["gold"].replace(hourly_gold(lake["silver"].read(days)), days)
+
+
+def _days_behind_logs(
+    lake: Lake, dimensions: Dimensions, subscriber_steps: list[Step], tower_steps: list[Step]
+) -> set[str]:
+    """The loaded days whose gold these new batches of the logs change. As a rule, no stored call is read for it."""
+    candidates = lake["silver_quarantine"].read().where("NOT bad_call_id AND NOT no_start")
+    days = lake["bronze"].partitions_of(dimensions.enrich(candidates))
+
+    tower_log = lake["tower_log"]
+    towers = tower_log.read_steps(*tower_steps)
+    if dimensions.versions is Versions.LATEST:
+        earlier = tower_log.scan().where(~F.col(BATCH).isin([step.name for step in tower_steps]))
+        towers = current_towers(tower_log.read()).drop("capacity").subtract(current_towers(earlier).drop("capacity"))
+    days |= lake["gold"].partitions_of(matching(lake["gold"].read(), towers, ["tower_id"]))
+
+    if dimensions.versions is Versions.ALL:
+        changed = lake["subscriber_log"].read_steps(*subscriber_steps).selectExpr("subscriber_id AS subscribers_id")
+        days |= lake["silver"].partitions_of(matching(lake["silver"].read(), changed, ["subscribers_id"]))
+    return days
 
 
 def daily_warm_run(
@@ -64,6 +100,6 @@ def daily_warm_run(
     counts are multiplied by the versions of a call's subscriber and tower; `run_daily` joins the latest ones by
     default.
     """
-    lake = Lake(spark, target).adopt_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
+    lake = Lake(spark, target).import_exports(data_dir, "hot_calls", "subscriber_log", "tower_log")
     run_daily(lake, run_date, Versions.ALL)
     return lake["gold"].read()

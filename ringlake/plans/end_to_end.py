@@ -1,4 +1,4 @@
-"""From raw topics to gold in one run."""
+"""From source dumps to the logs, and from raw topics to gold, in one run each."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringlake.changelog.capture import capture_feeds
+from ringlake.messages.changes import ALL_ATTRIBUTES, for_each_source, with_all_attributes
 from ringlake.messages.feeds import FEEDS
 from ringlake.plans.daily import catch_up
 from ringlake.plans.silver import Versions
@@ -17,7 +19,7 @@ from ringlake.streaming.jobs import finish
 
 
 def run_feeds_to_gold(lake: Lake, topics: Mapping[str, Topic], versions: Versions = Versions.LATEST) -> None:
-    """Consume all that waits on `topics`, named as in `FEEDS`, then load every day that gained calls.
+    """Consume all that waits on `topics`, named as in `FEEDS`, then load every day that is out of date.
 
     The consumers run side by side and finish before the load, so a call is not rejected merely because
     its subscriber's message was read later. Each stage keeps its progress with its output, so after a
@@ -27,13 +29,26 @@ def run_feeds_to_gold(lake: Lake, topics: Mapping[str, Topic], versions: Version
     catch_up(lake, versions)
 
 
+def source_dumps_to_logs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replicate the three source tables: capture their dumps as topics, and consume those into the logs.
+
+    Deletes are sent but not logged, and rows that the consumers reject end in their quarantines. A later run on
+    the same `target` takes only newer dumps, and finishes what a stopped one left. Returns the logs together.
+    """
+    lake = Lake(spark, target)
+    feeds = capture_feeds(f"{lake.root}/topics", spark, data_dir)
+    finish(start_consumer(FEEDS[source.topic], FileTopic(feed.path), lake) for source, feed in feeds.items())
+    logs = for_each_source(lambda source: with_all_attributes(lake[source.log].read(), source))
+    return logs.select("source_table", "row_id", "ts_ms", "op", *ALL_ATTRIBUTES, "msg_offset")
+
+
 def call_topic_to_gold(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Carry the raw call messages through hot, bronze and silver to gold, and return gold.
 
     Every day that the messages touch is loaded, with the latest log versions. Unreadable messages and calls
     that cannot be enriched end in quarantines. A run on the same `target` resumes where the last one stopped.
     """
-    lake = Lake(spark, target).adopt_exports(data_dir, "subscriber_log", "tower_log")
+    lake = Lake(spark, target).import_exports(data_dir, "subscriber_log", "tower_log")
     run_feeds_to_gold(lake, {"call_topic": FileTopic(export_path(data_dir, "call_topic"))})
     return lake["gold"].read()
 
@@ -44,6 +59,6 @@ def run_all_feeds_to_gold(spark: SparkSession, data_dir: str, target: str | None
     This is the whole system in one run. It can be stopped at any point; a run on the same `target` carries on
     from there and also takes messages that have arrived since.
     """
-    lake = Lake(spark, target).adopt_exports(data_dir, *(feed.table for feed in FEEDS.values()))
+    lake = Lake(spark, target).import_exports(data_dir, *(feed.table for feed in FEEDS.values()))
     run_feeds_to_gold(lake, {name: FileTopic(export_path(data_dir, name)) for name in FEEDS})
     return lake["gold"].read()

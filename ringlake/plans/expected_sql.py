@@ -1,7 +1,7 @@
 """What the load plans must return, in plain DuckDB SQL. The tests compare the jobs with it."""
 
 from ringlake.changelog.expected_sql import SUBSCRIBERS_NOW, TOWERS_NOW, latest_versions
-from ringlake.messages.expected_sql import DECODED_CALLS, DECODED_SUBSCRIBERS, DECODED_TOWERS
+from ringlake.messages.expected_sql import DECODED_CALLS, DECODED_SUBSCRIBERS, DECODED_TOWERS, integer
 
 IS_UUID = "regexp_full_match(call_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')"
 SAME_CALL = """
@@ -98,3 +98,20 @@ SELECT call_start::DATE AS call_date, count(*) AS bronze_rows, count(*) FILTER (
 FROM (SELECT *, msg_offset NOT IN (SELECT msg_offset FROM ({SILVER_REJECTED_CALLS})) AS is_valid FROM hot_calls)
 GROUP BY call_date
 """
+
+ERASE_DELETED_SUBSCRIBERS = f"""
+WITH changes AS (
+    SELECT subscriber_id, ts_ms, 0 AS origin, msg_offset, false AS is_delete FROM subscriber_log
+    UNION ALL
+    SELECT if(op = 'd', deleted_key, {integer("json_extract_string(message, '$.after.subscriber_id')")}),
+           ts_ms, 1, msg_offset, op = 'd'
+    FROM {DECODED_SUBSCRIBERS} WHERE ts_ms IS NOT NULL),
+deleted AS (
+    SELECT subscriber_id AS id, ts_ms FROM changes WHERE subscriber_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY ts_ms DESC, origin DESC, msg_offset DESC) = 1
+        AND is_delete)
+SELECT id AS subscriber_id, ts_ms AS deleted_at,
+       (SELECT count(*) FROM subscriber_log WHERE subscriber_id = id) AS log_rows,
+       (SELECT count(*) {_joined()} AND subscribers_id = id) AS silver_rows
+FROM deleted
+"""

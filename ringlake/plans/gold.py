@@ -17,7 +17,8 @@ from ringlake.schemas import GOLD, STRING, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.lake import LAYOUTS, Lake
 from ringlake.sources.layouts import days_within
-from ringlake.sources.tables import Step, Table
+from ringlake.sources.tables import BatchTable, Step, Table
+from ringlake.workspace import work_folder
 
 GOLD_KEY = ("tower_id", "call_hour")
 # Gold that also says what the last refresh of each row did to it.
@@ -45,24 +46,20 @@ def backfill_gold(
     gold.replace(hourly_gold(dimensions.enrich(calls.where(starts_within(first_day, last_day)))), stale)
 
 
-def refresh_gold(silver: Table, gold: Table, calls: DataFrame, dimensions: Dimensions, step: Step) -> None:
+def refresh_gold(silver: BatchTable, gold: Table, calls: DataFrame, dimensions: Dimensions, step: Step) -> None:
     """Add newly arrived calls to silver, however late, and recompute the gold rows of the hours they touch.
 
     Unique subscribers cannot be added up, so those hours are aggregated again from silver; only their
     days are read and rewritten. A `REFRESHED_GOLD` table also learns whether a row was `inserted` or
     `updated`. Repeating a step, or finishing one that failed halfway, counts no call twice.
     """
-    is_first_load = not silver.partitions()
-    silver.append(dimensions.enrich(calls), step, dimensions.keeps_order())
-    added, days = silver.read_step(step), silver.partitions_of_step(step)
-    if is_first_load:
-        gold.append(hourly_gold(added, F.lit("inserted").alias("refresh_action")), step)
-        return
+    silver.append(dimensions.enrich(calls), step, dimensions.keeps_order)
     hour = start_of_hour("call_start").alias("call_hour")
-    touched = added.groupBy("tower_id", hour).agg(F.count("*").alias("new_calls"))
+    touched = silver.read_steps(step).groupBy("tower_id", hour).agg(F.count("*").alias("new_calls"))
+    days = silver.partitions_of_steps(step)
     affected = join_lookup(silver.read(days).select("*", hour), touched, GOLD_KEY)
     refreshed = hourly_gold(affected, F.expr("if(count(*) = max(new_calls), 'inserted', 'updated') AS refresh_action"))
-    gold.rewrite(days, lambda stored: with_keys_replaced(stored, touched, refreshed, GOLD_KEY), step)
+    gold.replace(with_keys_replaced(gold.read(days), touched, refreshed, GOLD_KEY), days, step)
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +98,13 @@ def gold_late_arrival_refresh(
 
     `refresh_action` shows which rows were `kept`, `updated` by late calls, or newly `inserted`.
     """
-    lake = Lake(spark, target)
-    silver, gold = lake["silver"], Table(spark, f"{lake.root}/refreshed_gold", REFRESHED_GOLD)
-    dimensions = Dimensions.read(spark, data_dir)
+    folder = target or work_folder(spark, "refresh")
+    silver = BatchTable(spark, f"{folder}/arrived_silver", LAYOUTS["silver"])
+    gold = Table(spark, f"{folder}/refreshed_gold", REFRESHED_GOLD)
+    dimensions = Dimensions.read(spark, data_dir).stored()
     published, arrived = deliveries(read_table(spark, data_dir, "hot_calls"), published_at)
-    first, second = (Step(f"import {data_dir}", number) for number in range(2))
-    silver.append(dimensions.enrich(published), first, dimensions.keeps_order())
-    gold.append(hourly_gold(silver.read()).withColumn("refresh_action", F.lit("kept")), first)
+    first, second = (Step.importing(spark, data_dir, number) for number in range(2))
+    silver.append(dimensions.enrich(published), first, dimensions.keeps_order)
+    gold.replace(hourly_gold(silver.read()).withColumn("refresh_action", F.lit("kept")), step=first)
     refresh_gold(silver, gold, arrived, dimensions, second)
     return gold.read()

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ from ringlake.operators.versions import VERSION_ORDER, latest
 from ringlake.schemas import CALL, SILVER
 from ringlake.sources.datasets import read_table, read_tables, save_result
 from ringlake.sources.lake import REJECTION_FLAGS, Lake
+from ringlake.workspace import cached, materialize
 
 # Log columns under the names that they have in silver. The first is the join key.
 _SUBSCRIBER_COLUMNS = {"subscribers_id": "subscriber_id", "subscriber_name": "name", "plan_type": "plan_type"}
 _TOWER_COLUMNS = {"tower_id": "tower_id", "tower_location": "location", "tower_region": "region"}
+_IS_REJECTED = " OR ".join(REJECTION_FLAGS.names)
 
 
 class Versions(Enum):
@@ -38,67 +41,118 @@ class Versions(Enum):
     """Every log row, as a plain join with the logs gives. This multiplies calls."""
 
 
+@dataclass(frozen=True)
+class _Dimension:
+    """Versions of a log under silver's column names, and the flag of a call that matches none of them."""
+
+    rows: DataFrame
+    key: str
+    attributes: list[str]
+    flag: str
+
+    @classmethod
+    def of(cls, log: DataFrame, columns: dict[str, str], flag: str, versions: Versions) -> _Dimension:
+        key, *attributes = columns
+        rows = log.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()), *VERSION_ORDER)
+        return cls(latest(rows, [key], attributes) if versions is Versions.LATEST else rows, key, attributes, flag)
+
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_in_broadcast(self.rows)
+
+    def join(self, calls: DataFrame, rows: DataFrame, how: str, like: DataFrame) -> DataFrame:
+        """Join `rows`, which derive from this dimension's and are no larger."""
+        return join_dimension(calls, rows, self.key, how, like=like, is_small=self.is_small)
+
+
 @dataclass(frozen=True)
 class Dimensions:
-    """The subscriber and tower logs, and how calls are joined with them."""
+    """The towers and subscribers that calls are joined with."""
+
+    parts: tuple[_Dimension, ...]
+    versions: Versions
+    is_stored: bool = False
 
-    subscriber_log: DataFrame
-    tower_log: DataFrame
-    versions: Versions = Versions.LATEST
+    @classmethod
+    def of_logs(
+        cls, subscriber_log: DataFrame, tower_log: DataFrame, versions: Versions = Versions.LATEST
+    ) -> Dimensions:
+        towers = _Dimension.of(tower_log, _TOWER_COLUMNS, "unknown_tower", versions)
+        subscribers = _Dimension.of(subscriber_log, _SUBSCRIBER_COLUMNS, "unknown_subscriber", versions)
+        return cls((towers, subscribers), versions)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, versions: Versions = Versions.LATEST) -> Dimensions:
-        return cls(*read_tables(spark, data_dir, "subscriber_log", "tower_log"), versions)
+        return cls.of_logs(*read_tables(spark, data_dir, "subscriber_log", "tower_log"), versions)
 
     @classmethod
     def of_lake(cls, lake: Lake, versions: Versions = Versions.LATEST) -> Dimensions:
-        return cls(lake["subscriber_log"].read(), lake["tower_log"].read(), versions)
+        return cls.of_logs(lake["subscriber_log"].read(), lake["tower_log"].read(), versions)
+
+    @property
+    def keeps_order(self) -> bool:
+        """Whether both are small enough for calls to be enriched in place, so that their days stay together."""
+        return all(part.is_small for part in self.parts)
+
+    def stored(self) -> Dimensions:
+        """The same dimensions, reduced and written once, for a job that measures or joins them several times."""
+        if self.is_stored:
+            return self
+        stored = side_by_side(*(partial(materialize, part.rows) for part in self.parts))
+        return Dimensions(tuple(replace(part, rows=rows) for part, rows in zip(self.parts, stored)), self.versions, True)
 
     def enrich(self, calls: DataFrame) -> DataFrame:
         """The silver rows of `calls`. Those that `rejected` lists give none."""
         rows = calls.where(has_start() & has_uuid()).select(*CALL.names)
-        for key, attributes, log in self._logs():
+        for part in self.parts:
             if self.versions is Versions.AS_OF:
-                rows = as_of_join(rows, log, key, "call_start", attributes)
-            elif self.versions is Versions.LATEST:
-                rows = join_dimension(rows, latest(log, [key], attributes), key, like=calls)
+                rows = as_of_join(rows, part.rows, part.key, "call_start", part.attributes)
             else:
-                rows = join_dimension(rows, log.select(key, *attributes), key, like=calls)
-        return rows.withColumn("call_id", F.lower("call_id")).select(*SILVER.names)
+                rows = part.join(rows, part.rows.select(part.key, *part.attributes), "inner", like=calls)
+        return _as_silver(rows)
 
     def rejected(self, calls: DataFrame) -> DataFrame:
         """The rows of `calls` that do not reach silver, with one flag for each possible cause."""
+        return self.judge(calls).where(_IS_REJECTED).select(*calls.columns, *REJECTION_FLAGS.names)
+
+    def judge(self, calls: DataFrame) -> DataFrame:
+        """Each call once, with its rejection flags. With the latest versions it has their attributes as well."""
         rows = calls.withColumns({"bad_call_id": ~has_uuid(), "no_start": ~has_start()})
-        unknown = F.isnull("known_since")
+        unknown = F.isnull("known")
         if self.versions is Versions.AS_OF:
-            unknown |= has_start() & (F.col("call_start") < F.col("known_since"))
-        for flag, (key, _, log) in zip(("unknown_tower", "unknown_subscriber"), self._logs()):
-            known = log.groupBy(key).agg(F.min("ts_ms").alias("known_since"))
-            rows = join_dimension(rows, known, key, "left", like=calls).withColumn(flag, unknown).drop("known_since")
-        return rows.where(" OR ".join(REJECTION_FLAGS.names)).select(*calls.columns, *REJECTION_FLAGS.names)
-
-    def keeps_order(self) -> bool:
-        """Whether both logs are small enough for calls to be enriched in place, so that their days stay together."""
-        return all(fits_in_broadcast(log) for _, _, log in self._logs())
-
-    def _logs(self) -> Iterator[tuple[str, list[str], DataFrame]]:
-        """The join key, the attributes and the log under silver's column names: towers, then subscribers."""
-        for log, columns in ((self.tower_log, _TOWER_COLUMNS), (self.subscriber_log, _SUBSCRIBER_COLUMNS)):
-            key, *attributes = columns
-            renamed = (f"{source} AS {name}" for name, source in columns.items())
-            yield key, attributes, log.selectExpr(*renamed, *VERSION_ORDER)
+            unknown |= has_start() & (F.col("call_start") < F.col("known"))
+        for part in self.parts:
+            if self.versions is Versions.LATEST:
+                known = part.rows.withColumn("known", F.lit(True))
+            else:
+                known = part.rows.groupBy(part.key).agg(F.min("ts_ms").alias("known"))
+            rows = part.join(rows, known, "left", like=calls).withColumn(part.flag, unknown).drop("known")
+        return rows
 
 
 def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Collection[str] | None = None) -> None:
     """Replace the given days of silver and of its quarantine, or both whole tables, from `calls`.
 
-    Missing tables are created with their declared schemas. Other days stay, and a rerun doubles nothing.
+    Missing tables are created with their declared schemas. Other days stay, and a rerun doubles nothing. With the
+    latest versions, the calls are read and joined once for both tables.
     """
-    to_join = spread(calls, "call_id") if dimensions.versions is Versions.ALL else calls
-    side_by_side(
-        lambda: lake["silver"].replace(dimensions.enrich(to_join), days, clustered=dimensions.keeps_order()),
-        lambda: lake["silver_quarantine"].replace(dimensions.rejected(calls), days),
-    )
+
+    def write(accepted: DataFrame, rejected: DataFrame) -> None:
+        side_by_side(
+            lambda: lake["silver"].replace(accepted, days, clustered=dimensions.keeps_order),
+            lambda: lake["silver_quarantine"].replace(rejected, days),
+        )
+
+    if dimensions.versions is Versions.LATEST:
+        with cached(dimensions.judge(calls)) as judged:
+            write(_as_silver(judged.where(f"NOT ({_IS_REJECTED})")), judged.where(_IS_REJECTED))
+    else:
+        to_join = spread(calls, "call_id") if dimensions.versions is Versions.ALL else calls
+        write(dimensions.enrich(to_join), dimensions.rejected(calls))
+
+
+def _as_silver(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("call_id", F.lower("call_id")).select(*SILVER.names)
 
 
 def daily_silver_load(

@@ -14,7 +14,7 @@ from ringlake.sources.files import Folder, export_path
 from ringlake.sources.lake import Lake
 from ringlake.sources.layouts import Layout
 from ringlake.sources.tables import Table, is_table
-from ringlake.workspace import work_folder
+from ringlake.workspace import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,16 +41,17 @@ def stream_parquet(
     if Folder(spark, parent or ".").is_file(name):
         # The file source takes only folders and patterns.
         path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(columns)
+    reader = spark.readStream.schema(columns).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
 def save_result(rows: DataFrame, target: str | None = None) -> DataFrame:
-    """Publish `rows` as the whole table at `target`, by default a working folder, and read them back."""
-    spark = rows.sparkSession
+    """Store `rows` as the whole table at `target`, by default in a working folder, and read them back."""
+    if not target:
+        return materialize(rows)
     columns = schema(**{field.name: field.dataType for field in rows.schema})
-    table = Table(spark, target or work_folder(spark, "result"), Layout(columns))
+    table = Table(rows.sparkSession, target, Layout(columns))
     table.replace(rows)
     return table.read()

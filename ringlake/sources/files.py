@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import posixpath
 import uuid
 from collections.abc import Callable
 from contextlib import suppress
@@ -33,16 +34,29 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._resolve(name))
 
-    def children(self, name: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(name)))
+    def children(self, name: str = ".") -> list[str]:
+        """The sorted names in a folder, without those that Spark ignores as hidden. A missing folder has none."""
+        if not self.exists(name):
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(name)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._fs.globStatus(self._resolve(pattern)) or ())
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def write_bytes(self, name: str, data: bytes) -> None:
         """Create a new file."""
         stream = self._fs.create(self._resolve(name), False)
@@ -51,10 +65,10 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, data: bytes) -> bool:
         """Create a file that appears whole or not at all. Gives False if the name is already taken."""
-        draft_name = f"{name}.{uuid.uuid4().hex}.draft"
-        self.write_bytes(draft_name, text.encode())
+        draft_name = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
+        self.write_bytes(draft_name, data)
         draft, target = self._resolve(draft_name), self._resolve(name)
         published = self._claim(draft, target)
         self._fs.delete(draft, False)
@@ -65,7 +79,7 @@ class Folder:
     def remember(self, name: str, compute: Callable[[], str]) -> str:
         """The text stored under `name`. It is computed once and then holds across restarts."""
         if not self.exists(name):
-            self.publish_text(name, compute())
+            self.publish(name, compute().encode())
         return self.read_text(name)
 
     def make_temporary(self, name: str) -> str:
@@ -75,6 +89,10 @@ class Folder:
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. Only for one that the caller has made itself in this run."""
+        self._fs.delete(self._resolve(name), True)
+
     def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
         """Give `draft` the name `target` unless that exists, even if another application tries at the same time.
 

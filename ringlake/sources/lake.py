@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake import schemas
+from ringlake.concurrency import side_by_side
 from ringlake.schemas import BOOLEAN, schema
 from ringlake.sources.files import export_path
 from ringlake.sources.layouts import Layout, by_day, days_within
-from ringlake.sources.tables import Table
+from ringlake.sources.tables import BATCH, BatchTable, Position, Step, Table
 from ringlake.workspace import work_folder
 
 REJECTION_FLAGS = schema(bad_call_id=BOOLEAN, no_start=BOOLEAN, unknown_subscriber=BOOLEAN, unknown_tower=BOOLEAN)
 MESSAGE_QUARANTINE = Layout(schemas.REJECTED_MESSAGE)
 
-LAYOUTS = {
+_APPENDED = {
     "hot_calls": Layout(schemas.HOT_CALL),
     "subscriber_log": Layout(schemas.SUBSCRIBER_LOG),
     "billing_log": Layout(schemas.BILLING_LOG),
@@ -27,10 +30,16 @@ LAYOUTS = {
     "billing_topic_quarantine": MESSAGE_QUARANTINE,
     "tower_topic_quarantine": MESSAGE_QUARANTINE,
     "bronze": Layout(schemas.HOT_CALL, by_day("call_start")),
+}
+_RELOADED = {
     "silver": Layout(schemas.SILVER, by_day("call_start")),
     "silver_quarantine": Layout(schema(schemas.HOT_CALL, REJECTION_FLAGS), by_day("call_start")),
     "gold": Layout(schemas.GOLD, by_day("call_hour"), order=("tower_region", "tower_id", "call_hour")),
 }
+LAYOUTS = _APPENDED | _RELOADED
+
+# The writer of bronze's batches, and that of the markers which say how far in the hot table each of them reaches.
+MOVE, MOVE_PLAN = "move", "plan"
 
 
 class Lake:
@@ -48,33 +57,69 @@ class Lake:
         self.spark = spark
         self.root = root or work_folder(spark, "lake")
         self._locations = dict(locations or {})
-        self._tables: dict[str, Table] = {}
+        self._tables: dict[str, Table | BatchTable] = {}
 
-    def __getitem__(self, name: str) -> Table:
+    def __getitem__(self, name: str) -> Table | BatchTable:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, self._locations.get(name, f"{self.root}/{name}"), LAYOUTS[name])
+            kind = HotTable if name == "hot_calls" else BatchTable if name in _APPENDED else Table
+            self._tables[name] = kind(self.spark, self._locations.get(name, f"{self.root}/{name}"), LAYOUTS[name])
         return self._tables[name]
 
-    def adopt_exports(self, data_dir: str, *names: str) -> Lake:
-        """Start the named tables as working copies of exports, once. No data is copied or changed."""
-        for name in names:
-            self[name].adopt(export_path(data_dir, name))
+    def import_exports(self, data_dir: str, *names: str) -> Lake:
+        """Start the named tables as working copies of exports, once."""
+
+        def copy(name: str) -> None:
+            path = export_path(data_dir, name)
+            rows = self.spark.read.schema(LAYOUTS[name].schema).parquet(path)
+            self[name].append(rows, Step.importing(self.spark, path))
+
+        side_by_side(*(partial(copy, name) for name in names))
         return self
 
+    def moved_before(self, move: Step) -> Position:
+        """How far the moves before this one have read the hot table."""
+        return json.loads(self["bronze"].memo(Step(MOVE_PLAN, move.number - 1)) or "{}")
+
     def stored_calls(self) -> DataFrame:
         """Every consumed call exactly once, whether it has been moved to bronze or still waits in the hot table."""
         hot, bronze = self["hot_calls"], self["bronze"]
-        while True:
-            version = bronze.version()
-            calls = bronze.read().union(hot.read(added_in=bronze.backlog_of(hot).versions))
-            if bronze.version() == version:
-                return calls
+        move = bronze.next_step(MOVE)
+        return bronze.read(before=move).union(hot.read_steps(*hot.steps_after(self.moved_before(move))))
 
     def create_views(self, first_day: date | None = None, last_day: date | None = None) -> None:
         """Make every table, as it is now, available to `spark.sql` under its name.
 
-        Tables that are stored by day show only the given days, so the files of others are never opened.
+        Tables that are stored by day show only the given days, and have a column `day` by which a query can
+        narrow them further. The files of other days are never opened.
         """
         for name, layout in LAYOUTS.items():
-            days = days_within(self[name].partitions(), first_day, last_day) if layout.partition else None
-            self[name].read(days).createOrReplaceTempView(name)
+            table = self[name]
+            rows = table.scan(days_within(table.partitions(), first_day, last_day)) if layout.partition else table.read()
+            rows.drop(BATCH).createOrReplaceTempView(name)
+
+
+class HotTable(BatchTable):
+    """The calls that wait for the next move. A marker says up to where they have been moved."""
+
+    _CLEARING = "cleared"
+
+    def read(self) -> DataFrame:
+        return self.read_steps(*self.steps_after(self._cleared()))
+
+    def steps_after(self, position: Position) -> list[Step]:
+        return [step for step in self.steps() if step.writer != self._CLEARING and not step.is_within(position)]
+
+    def clear(self, position: Position) -> None:
+        """Take out the batches up to `position`. Later ones stay."""
+        if cleared := [step for step in self.steps_after(self._cleared()) if step.is_within(position)]:
+            self.mark(self.next_step(self._CLEARING), json.dumps(position))
+            self.release(*cleared)
+
+    def unused_folders(self) -> list[str]:
+        """The moved batches that are still on disk because another run wrote them."""
+        cleared, stored = self._cleared(), self.partitions()
+        moved = (step.name for step in self.steps() if step.is_within(cleared))
+        return [f"{self.path}/{BATCH}={name}" for name in moved if name in stored]
+
+    def _cleared(self) -> Position:
+        return json.loads(self.memo(self.next_step(self._CLEARING).plus(-1)) or "{}")

@@ -9,20 +9,17 @@ from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
-_MIN_ID_BLOCK_BITS = 20
-_LEADING_ID_BITS = 5
-
 
 class Partitioning(NamedTuple):
-    """The SQL expression that names a row's partition, and over how many tasks even a small one is spread."""
+    """A partition column, and the SQL expression that gives its text for a row."""
 
-    name: str
-    writers: int = 1
+    column: str
+    value: str
 
 
 def by_day(column: str) -> Partitioning:
     """Partition by the date of a time. Partitions are named `yyyy-MM-dd`, or `undated` for null."""
-    return Partitioning(f"coalesce(string(date({column})), 'undated')")
+    return Partitioning("day", f"coalesce(string(date({column})), 'undated')")
 
 
 def days_within(partitions: Collection[str], first_day: date | None, last_day: date | None = None) -> set[str]:
@@ -33,20 +30,11 @@ def days_within(partitions: Collection[str], first_day: date | None, last_day: d
     return {day for day in partitions if first <= day <= last}
 
 
-def by_id_block(column: str) -> Partitioning:
-    """Partition by ranges of ids, so that changes to recent keys touch few partitions.
-
-    A range is named after its first id. It spans about a million ids, or up to a sixteenth of that id if
-    that is more, so even ids scattered over all 64 bits give only some hundred partitions.
-    """
-    width = f"greatest({_MIN_ID_BLOCK_BITS}, length(bin({column})) - {_LEADING_ID_BITS})"
-    return Partitioning(f"string(shiftleft(shiftright({column}, {width}), {width}))", writers=32)
-
-
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, partitioning and storage order."""
+    """A table's columns and partitioning. Rows follow `order` across all files, or `file_order` within each."""
 
     schema: StructType
     partition: Partitioning | None = None
     order: tuple[str, ...] = ()
+    file_order: tuple[str, ...] = ()

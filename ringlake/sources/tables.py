@@ -1,155 +1,171 @@
-"""Parquet tables that jobs can update safely: write first, then point to what was written.
+"""Ordinary partitioned Parquet tables, written so that a job can be run again.
 
-Every change is an ordinary Spark write into a new folder, followed by one small numbered manifest
-that lists the folders now making up the table. Readers therefore see all of a change or none of it,
-a failed job leaves the earlier table intact, and no stored file is ever rewritten or removed.
+Every write is a dynamic partition overwrite by Spark: of whole days in a `Table`, and of the `batch=` folders of one
+step in a `BatchTable`. Repeating a write therefore doubles nothing, and `spark.read.parquet` or any other reader
+sees exactly the rows. A finished step leaves a small marker in `_steps`, so that a restart can skip it.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import io
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Container, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple, Self
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ringlake.operators.joins import with_keys_replaced
+from ringlake.schemas import STRING, schema
 from ringlake.sources.files import Folder
-from ringlake.sources.layouts import Layout
-from ringlake.workspace import cached
+from ringlake.sources.layouts import Layout, Partitioning
 
-_DATA = "data"
-_PART = "part"
+BATCH = "batch"
 
+# Parquet's standard file for the schema of a folder. It lets readers open a table that has no rows yet.
+_SCHEMA_FILE = "_common_metadata"
+_STEPS = "_steps"
+_WHOLE = Partitioning("part", "'all'")
 
-class Step(NamedTuple):
-    """A numbered unit of one writer's work. A table takes each step once, which makes retries safe.
-
-    `memo` is a short text that is stored together with the step. A step that stands for several numbers
-    names the `first` of them, and is refused if another step has covered that in the meantime.
-    """
-
-    writer: str
-    number: int
-    memo: str | None = None
-    first: int | None = None
-
+# How far a table has come: the number of each writer's last step.
+Position = Mapping[str, int]
 
-class Backlog(NamedTuple):
-    """The versions of an upstream table that wait to be loaded, and the step that marks them as done."""
-
-    versions: range
-    step: Step
 
+class Step(NamedTuple):
+    """A numbered unit of one writer's work, such as a batch of a stream."""
 
-class ConcurrentChange(RuntimeError):
-    """Another writer changed the same partitions or loaded the same rows first. Running again is safe."""
+    writer: str
+    number: int = 0
 
+    @classmethod
+    def importing(cls, spark: SparkSession, path: str, number: int = 0) -> Step:
+        """A step that copies rows from `path`, and is the same however that is spelled."""
+        digest = hashlib.sha256(Folder(spark, path).absolute_path().encode()).hexdigest()
+        return cls(f"import-{digest[:16]}", number)
 
-class _Entry(NamedTuple):
-    path: str
-    partition: str
-    version: int
-    adopted: bool = False
+    @property
+    def name(self) -> str:
+        return f"{self.writer}_{self.number:010d}"
 
+    def plus(self, steps: int) -> Step:
+        return Step(self.writer, self.number + steps)
 
-class _Manifest(NamedTuple):
-    version: int
-    table_id: str
-    schema: str
-    entries: list[_Entry]
-    steps: dict[str, tuple[Step, int]]
+    def is_within(self, position: Position) -> bool:
+        return self.number <= position.get(self.writer, -1)
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).exists(_manifest_name(1))
-
+    return Folder(spark, path).exists(_SCHEMA_FILE)
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of any published table, such as one that a job stored at its `target`."""
-    columns = json.loads(Folder(spark, path).read_text(_manifest_name(1)))["schema"]
-    return Table(spark, path, Layout(StructType.fromDDL(columns))).read()
 
+class _ParquetFolder:
+    """What both kinds of table have in common. A missing one reads as empty, and the first write creates it."""
 
-class Table:
-    """A published table at `path`. It reads as empty until the first write creates it with its declared schema."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, *inner_folders: str) -> None:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._known = _Manifest(0, uuid.uuid4().hex, layout.schema.simpleString(), [], {})
+        self._folder_columns = [*([layout.partition.column] if layout.partition else []), *inner_folders]
+        self._is_created = False
 
     @property
     def path(self) -> str:
         return self._folder.path
 
-    def create(self) -> Table:
-        """Create the table with its declared schema, unless it exists."""
-        if not self.version():
-            self._publish()
+    def create(self) -> Self:
+        """Create the table with its declared schema, unless it exists. One with another schema is refused."""
+        if not self._is_created:
+            declared = io.BytesIO()
+            pq.write_metadata(to_arrow_schema(self.layout.schema), declared)
+            if not self._folder.exists(_SCHEMA_FILE):
+                self._folder.publish(_SCHEMA_FILE, declared.getvalue())
+            stored = pq.read_schema(io.BytesIO(self._folder.read_bytes(_SCHEMA_FILE)))
+            if stored != pq.read_schema(declared):
+                raise ValueError(f"{self.path} holds other columns than {self.layout.schema.simpleString()}")
+            self._is_created = True
         return self
 
-    def table_id(self) -> str:
-        """Tells this table from an earlier one at the same path."""
-        return self.create()._manifest().table_id
+    def has_taken(self, step: Step | None) -> bool:
+        return step is not None and self._folder.exists(f"{_STEPS}/{step.name}")
 
-    def version(self) -> int:
-        """Grows by one with every change."""
-        return self._manifest().version
+    def mark(self, step: Step | None, memo: str = "") -> None:
+        """Record that `step` is done. Of two jobs that mark the same step, the first one's `memo` stays."""
+        if step:
+            self._folder.publish(f"{_STEPS}/{step.name}", memo.encode())
 
-    def last_step(self, writer: str) -> Step | None:
-        step, _ = self._manifest().steps.get(writer, (None, 0))
-        return step
+    def memo(self, step: Step | None) -> str | None:
+        return self._folder.read_text(f"{_STEPS}/{step.name}") if self.has_taken(step) else None
 
-    def has_taken(self, step: Step | None) -> bool:
-        last = step and self.last_step(step.writer)
-        return last is not None and last.number >= step.number
+    def steps(self) -> list[Step]:
+        """All finished steps, each writer's in order."""
+        names = (name.rpartition("_") for name in self._folder.children(_STEPS))
+        return [Step(writer, int(number)) for writer, _, number in names]
+
+    def position(self) -> Position:
+        return dict(self.steps())
 
-    def backlog_of(self, upstream: Table) -> Backlog:
-        """What `upstream` has gained since this table last took the step of such a backlog."""
-        writer = f"load {upstream.table_id()}"
-        last = self.last_step(writer)
-        first, newest = last.number + 1 if last else 0, upstream.version()
-        return Backlog(range(first, newest + 1), Step(writer, newest, first=first))
+    def next_step(self, writer: str) -> Step:
+        return Step(writer, self.position().get(writer, -1) + 1)
 
-    def partitions(self, added_in: Container[int] | None = None) -> set[str]:
-        """The stored partitions, or those that received rows in the given versions."""
-        return {entry.partition for entry in self._entries(None, added_in)}
+    def partitions(self) -> set[str]:
+        return {name.partition("=")[2] for name in self._folder.children()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions into which `rows` fall."""
-        stored = self.partitions()
-        if not stored or not self.layout.partition:
+        if not (stored := self.partitions()):
             return stored
-        names = rows.select(F.expr(self.layout.partition.name).alias(_PART)).where(F.col(_PART).isin(stored))
-        return {row[_PART] for row in names.distinct().collect()}
-
-    def read(self, partitions: Container[str] | None = None, added_in: Container[int] | None = None) -> DataFrame:
-        """The rows as of now, optionally only those of some partitions or added in some versions."""
-        return self._read(self._entries(partitions, added_in))
-
-    def read_step(self, step: Step) -> DataFrame:
-        """The rows that `step` wrote, as long as it is its writer's last."""
-        return self.read(added_in=self._versions_of(step))
-
-    def partitions_of_step(self, step: Step) -> set[str]:
-        """The partitions that `step` wrote to, as long as it is its writer's last."""
-        return self.partitions(added_in=self._versions_of(step))
+        names = rows.select(F.expr(self.layout.partition.value).alias("name")).where(F.col("name").isin(stored))
+        return {row.name for row in names.distinct().collect()}
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, by default all, followed by the columns that name their folders."""
+        return self._scan(self._folders_of(partitions), is_whole=partitions is None)
+
+    def _folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        return [name for name in self._folder.children() if partitions is None or name.partition("=")[2] in partitions]
+
+    def _scan(self, folders: Sequence[str], is_whole: bool = False) -> DataFrame:
+        if self._folder.exists(_SCHEMA_FILE):
+            self.create()
+        columns = schema(self.layout.schema, **dict.fromkeys(self._folder_columns, STRING))
+        if not folders:
+            nulls = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) {field.name}" for field in columns)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        paths = [self.path] if is_whole else [f"{self.path}/{name}" for name in folders]
+        return self.spark.read.schema(columns).option("basePath", self.path).parquet(*paths)
+
+    def _overwrite(self, rows: DataFrame, outdated: Iterable[str], clustered: bool) -> None:
+        """Write `rows` in place of their folders. Those of the `outdated` folders that get no rows end up empty."""
+        partition, order = self.create().layout.partition, self.layout.order
+        if partition:
+            rows = rows.withColumn(partition.column, F.expr(partition.value))
+        # Both a sort and a rebalance spread a large partition over many tasks.
+        if order:
+            rows = rows.orderBy(*self._folder_columns, *order)
+        elif partition not in (None, _WHOLE) and not clustered:
+            rows = rows.hint("rebalance", partition.column)
+        if self.layout.file_order:
+            rows = rows.sortWithinPartitions(*self._folder_columns, *self.layout.file_order)
+        earlier_files = [(name, file) for name in outdated for file in self._folder.children(name)[:1]]
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._folder_columns).parquet(self.path)
+        for name, file in earlier_files:
+            if self._folder.exists(f"{name}/{file}"):
+                self._scan([]).drop(*self._folder_columns).write.mode("overwrite").parquet(f"{self.path}/{name}")
+
+
+class Table(_ParquetFolder):
+    """A table whose partitions are replaced as a whole. A write that fails before its commit changes nothing."""
 
-    def append(self, rows: DataFrame, step: Step | None = None, clustered: bool = False) -> None:
-        """Add `rows`. They are shuffled by partition first, unless the caller says they are `clustered` already."""
-        if not self.has_taken(step):
-            self._publish(add=self._write(rows, clustered), step=step)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+        super().__init__(spark, path, replace(layout, partition=layout.partition or _WHOLE))
 
-    def adopt(self, path: str) -> None:
-        """Append existing Parquet data without copying it. The data is only ever read."""
-        path = Folder(self.spark, path).absolute_path()
-        self._publish(add=[_Entry(path, "", 0, adopted=True)], step=Step(f"adopt {path}", 0))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.scan(partitions).drop(*self._folder_columns)
 
     def replace(
         self,
@@ -158,143 +174,75 @@ class Table:
         step: Step | None = None,
         clustered: bool = False,
     ) -> None:
-        """Put `rows` in place of the named partitions, or of the whole table."""
-        if not self.has_taken(step):
-            seen = self._entries(partitions)
-            written = self._write(rows, clustered or len(partitions or ()) == 1)
-            self._publish(written, seen, step, precondition=lambda: self._entries(partitions) == seen)
+        """Put `rows` in place of the named partitions, by default all, and of any others that they fall into.
 
-    def rewrite(
-        self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame], step: Step | None = None
-    ) -> None:
-        """Replace the named partitions, or the whole table, by what `change` makes of their stored rows."""
+        They are shuffled by partition first, unless the caller says that they are `clustered` already.
+        """
         if not self.has_taken(step):
-            seen = self._entries(partitions)
-            written = self._write(change(self._read(seen)), clustered=False)
-            self._publish(written, seen, step, precondition=lambda: self._entries(partitions) == seen)
+            clustered = clustered or len(partitions or ()) == 1
+            self._overwrite(rows.to(self.layout.schema), self._folders_of(partitions), clustered)
+            self.mark(step)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], step: Step | None = None, scope: DataFrame | None = None
     ) -> None:
         """Put `rows` in place of the stored rows with the same keys, rewriting only their partitions.
 
-        With `scope`, its keys are taken out instead, so a key that has no new row is deleted.
+        With `scope`, which must cover `rows`, its keys are taken out instead, so one without a new row is deleted.
+        Both are computed more than once, and must not depend on this table.
         """
-        if self.has_taken(step) or not self.partitions():
-            self.append(rows, step)
-            return
-        with cached(rows if scope is None else scope) as outdated:
+        if not self.has_taken(step):
+            outdated = rows if scope is None else scope
             touched = self.partitions_of(outdated)
-            self.rewrite(touched, lambda stored: with_keys_replaced(stored, outdated, rows, keys), step)
+            merged = with_keys_replaced(self.read(touched), outdated, rows, keys) if touched else rows
+            self._overwrite(merged.to(self.layout.schema), self._folders_of(touched), clustered=False)
+            self.mark(step)
+
+
+class BatchTable(_ParquetFolder):
+    """A table that grows by one `batch=` folder for each step, inside each partition if it has any."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+        super().__init__(spark, path, layout, BATCH)
+        self._own_steps: set[Step] = set()
 
-    def compact(self) -> None:
-        """Rewrite the partitions that were filled in several pieces, as streaming appends do.
+    def read(self, partitions: Collection[str] | None = None, before: Step | None = None) -> DataFrame:
+        """The rows of some partitions, by default all. With `before`, as they were when that step first began."""
+        rows = self.scan(partitions)
+        if before:
+            rows = rows.where(~F.col(BATCH).startswith(f"{before.writer}_") | (F.col(BATCH) < before.name))
+        return rows.drop(*self._folder_columns)
 
-        Their rows then count as added in the new version. So this is not for a table that is read
-        version by version, such as the hot table.
+    def read_steps(self, *steps: Step) -> DataFrame:
+        return self._scan(self._folders_of_steps(steps)).drop(*self._folder_columns)
+
+    def partitions_of_steps(self, *steps: Step) -> set[str]:
+        return {name.partition("/")[0].partition("=")[2] for name in self._folders_of_steps(steps)}
+
+    def append(self, rows: DataFrame, step: Step | None = None, clustered: bool = False, memo: str = "") -> None:
+        """Add `rows`, once for each `step`. `clustered` is as for `Table.replace`."""
+        step = step or Step(f"direct-{uuid.uuid4().hex[:16]}")
+        if not self.has_taken(step):
+            rows = rows.to(self.layout.schema).withColumn(BATCH, F.lit(step.name))
+            self._overwrite(rows, self._folders_of_steps([step]), clustered)
+            self._own_steps.add(step)
+            self.mark(step, memo)
+
+    def correct(self, faulty: Callable[[DataFrame], DataFrame], corrected: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the folders in which `faulty` finds rows with what `corrected` makes of all their rows.
+
+        Both get rows as `scan` gives them and must keep their columns.
         """
-        pieces = Counter(entry.partition for entry in self._entries(None))
-        if scattered := {partition for partition, count in pieces.items() if count > 1}:
-            self.rewrite(scattered, lambda stored: stored)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that are not part of the table: replaced, cleared, failed, or being written right now."""
-        used = {entry.path for entry in self._entries(None)}
-        writes = self._folder.children(_DATA) if self._folder.exists(_DATA) else []
-        written = (entry.path for name in writes for entry in self._entries_in(f"{_DATA}/{name}"))
-        return [f"{self.path}/{path}" for path in written if path not in used]
-
-    def clear(self, up_to_version: int) -> None:
-        """Take out the rows added up to that version. Rows added since then stay."""
-        cleared = self._entries(None, range(up_to_version + 1))
-        if cleared:
-            self._publish(drop=cleared)
-
-    def _read(self, entries: Sequence[_Entry]) -> DataFrame:
-        paths = [entry.path if entry.adopted else f"{self.path}/{entry.path}" for entry in entries]
-        if paths:
-            return self.spark.read.schema(self.layout.schema).parquet(*paths)
-        columns = ", ".join(f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.layout.schema)
-        return self.spark.sql(f"SELECT {columns} WHERE false")
-
-    def _write(self, rows: DataFrame, clustered: bool) -> list[_Entry]:
-        name = f"{_DATA}/{uuid.uuid4().hex}"
-        rows, partition, order = rows.to(self.layout.schema), self.layout.partition, self.layout.order
-        if not partition:
-            (rows.orderBy(*order) if order else rows).write.parquet(f"{self.path}/{name}")
-            return self._entries_in(name)
-        rows = rows.withColumn(_PART, F.expr(partition.name))
-        # Both a sort and a rebalance spread a large partition over many tasks.
-        if order:
-            rows = rows.orderBy(_PART, *order)
-        elif not clustered:
-            writer = F.expr(f"pmod(hash({', '.join(self.layout.schema.names)}), {partition.writers})")
-            rows = rows.withColumn("_writer", writer).hint("rebalance", _PART, "_writer").drop("_writer")
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{name}")
-        return self._entries_in(name)
-
-    def _entries_in(self, name: str) -> list[_Entry]:
-        """One entry for each partition in the folder of a write."""
-        if not self.layout.partition:
-            return [_Entry(name, "", 0)]
-        written = (child for child in self._folder.children(name) if child.startswith(f"{_PART}="))
-        return [_Entry(f"{name}/{child}", child.removeprefix(f"{_PART}="), 0) for child in written]
-
-    def _versions_of(self, step: Step) -> list[int]:
-        last, version = self._manifest().steps[step.writer]
-        return [version] if last.number == step.number else []
-
-    def _publish(
-        self,
-        add: Sequence[_Entry] = (),
-        drop: Sequence[_Entry] = (),
-        step: Step | None = None,
-        precondition: Callable[[], bool] = lambda: True,
-    ) -> None:
-        """Write the next manifest. If another writer takes its number, build on that writer's."""
-        dropped = set(drop)
-        while True:
-            base = self._manifest()
-            if self.has_taken(step):
-                return
-            overlaps = step and step.first is not None and self.has_taken(Step(step.writer, step.first))
-            if overlaps or not precondition():
-                raise ConcurrentChange(self.path)
-            version = base.version + 1
-            entries = [entry for entry in base.entries if entry not in dropped]
-            entries += [entry._replace(version=version) for entry in add]
-            steps = base.steps | ({step.writer: (step, version)} if step else {})
-            manifest = base._replace(version=version, entries=entries, steps=steps)
-            if self._folder.publish_text(_manifest_name(version), json.dumps(manifest._asdict())):
-                self._known = manifest
-                return
-
-    def _entries(self, partitions: Container[str] | None, added_in: Container[int] | None = None) -> list[_Entry]:
-        return [
-            entry
-            for entry in self._manifest().entries
-            if (partitions is None or entry.partition in partitions)
-            and (added_in is None or entry.version in added_in)
-        ]
-
-    def _manifest(self) -> _Manifest:
-        """The newest manifest, found in doubling strides so that a long history is never listed."""
-        version, stride = self._known.version, 1
-        while stride:
-            if self._folder.exists(_manifest_name(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._known.version:
-            stored = _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
-            if stored.schema != self._known.schema:
-                raise ValueError(f"{self.path} holds {stored.schema}, not {self._known.schema}")
-            self._known = stored._replace(
-                entries=[_Entry(*entry) for entry in stored.entries],
-                steps={writer: (Step(*step), at) for writer, (step, at) in stored.steps.items()},
-            )
-        return self._known
-
-
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:010d}.json"
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._folder_columns))
+        if folders := [name for (name,) in faulty(self.scan()).select(folder).distinct().collect()]:
+            self._overwrite(corrected(self._scan(folders)), folders, clustered=False)
+
+    def release(self, *steps: Step) -> None:
+        """Free the space of steps that nothing needs any more, as far as this very object wrote them."""
+        for name in self._folders_of_steps(self._own_steps.intersection(steps)):
+            self._folder.remove(name)
+        self._own_steps.difference_update(steps)
+
+    def _folders_of_steps(self, steps: Iterable[Step]) -> list[str]:
+        outer = f"{self.layout.partition.column}=*/" if self.layout.partition else ""
+        return [name for step in steps for name in self._folder.matching(f"{outer}{BATCH}={step.name}")]

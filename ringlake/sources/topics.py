@@ -31,7 +31,8 @@ class FileTopic:
     """A topic archived as Parquet files.
 
     `start` is `earliest` for the first message, `latest` for the first one to arrive after the consumer's
-    first run, or an offset. As with a broker, it only matters on that first run.
+    first run, or an offset. As with a broker, it only matters on that first run. A message without an offset
+    fails the stream.
     """
 
     path: str
@@ -40,6 +41,8 @@ class FileTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         messages = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+        refusal = F.raise_error(f"The topic at {self.path} has a message without a msg_offset.")
+        messages = messages.withColumn("msg_offset", F.coalesce("msg_offset", refusal))
         first = Folder(spark, checkpoint).remember("start-position", lambda: str(self._first_offset(spark)))
         return messages if first == EARLIEST else messages.where(F.col("msg_offset") >= int(first))
 

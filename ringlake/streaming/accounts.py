@@ -2,63 +2,64 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import has_start, has_subscriber
-from ringlake.functions.times import day_of, floor_time
-from ringlake.operators.dimensions import join_dimension
+from ringlake.functions.times import day_of, floor_time, hour_number, time_literal
 from ringlake.operators.joins import matching
+from ringlake.operators.ordered import following, in_order
 from ringlake.operators.periods import as_of_join
+from ringlake.operators.versions import latest
 from ringlake.schemas import BIGINT, STRING, TIME, schema
-from ringlake.sources.layouts import Layout, by_day, by_id_block, days_within
+from ringlake.sources.layouts import Layout, by_day, days_within
+from ringlake.sources.state import by_hour, same_hours
 from ringlake.sources.tables import Step
-from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, OrderedJob, Pace
+from ringlake.workspace import cached
 
 BURST_SLOT = timedelta(minutes=5)
 BURST_CALLS = 10
 BARRED_STATUSES = ("suspended", "inactive")
 
 
-class BurstAlerts(LiveJob):
+class BurstAlerts(OrderedJob):
     """Appends one alert when a subscriber's tenth call of a five-minute slot arrives, however late.
 
-    Only the first ten messages of a slot can matter, so only those are remembered, by the slot's day.
-    Spark applies the same limit in every task before it shuffles, so a flood costs no more than that.
+    Only the first ten messages of a slot can matter, so only those are remembered, by the slot's hour. Replays
+    are merged by message first, and then every task keeps ten per slot, so a flood never meets in one task. A
+    message that comes out of order counts after those that came before it.
     """
 
+    order = "msg_offset"
     _SLOT = ("subscribers_id", "slot_start")
-    _COUNTED = schema(
-        subscribers_id=BIGINT, slot_start=TIME, msg_offset=BIGINT, received_at=TIME, tower_id=BIGINT, position=BIGINT
-    )
+    _CALL = schema(subscribers_id=BIGINT, slot_start=TIME, msg_offset=BIGINT, received_at=TIME, tower_id=BIGINT)
     _ALERT = schema(subscribers_id=BIGINT, slot_start=TIME, trigger_offset=BIGINT, alerted_at=TIME, tower_id=BIGINT)
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.counted = self.table("counted_calls", Layout(self._COUNTED, by_day("slot_start")))
-        self.output = self.table("alerts", Layout(self._ALERT))
+        self.counted = self.log("counted_calls", by_hour(schema(self._CALL, hour=BIGINT, position=BIGINT), "slot_start"))
+        self.output = self.log("alerts", Layout(self._ALERT))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        slot = floor_time("call_start", BURST_SLOT).alias("slot_start")
-        return calls.where(has_start() & has_subscriber()).select(
-            "subscribers_id", slot, "msg_offset", "received_at", "tower_id"
-        )
+        slots = {"slot_start": floor_time("call_start", BURST_SLOT), "hour": hour_number("call_start")}
+        return calls.where(has_start() & has_subscriber()).withColumns(slots).select(*self._CALL.names, "hour")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        earlier = matching(self.counted.read(self.counted.partitions_of(batch)), batch, self._SLOT)
-        as_arrived = Window.partitionBy(*self._SLOT).orderBy("is_new", "msg_offset")
+        earlier = matching(same_hours(self.counted, batch, step), batch, self._SLOT)
+        slot = Window.partitionBy(*self._SLOT)
         counted = (
             batch.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*batch.columns)
             .agg(F.expr("max(position) IS NULL AS is_new"))
-            .withColumn("position", F.row_number().over(as_arrived))
+            .withColumn("position", F.row_number().over(slot.orderBy("is_new", "msg_offset")))
             .where(F.col("position") <= BURST_CALLS)
         )
         self.counted.append(counted.where("is_new"), step)
-        triggers = self.counted.read_step(step).where(F.col("position") == BURST_CALLS)
+        triggers = self.counted.read_steps(step).where(F.col("position") == BURST_CALLS)
         alerts = triggers.withColumnsRenamed({"msg_offset": "trigger_offset", "received_at": "alerted_at"})
         self.output.append(alerts, step)
 
@@ -73,8 +74,8 @@ def barred_calls(calls: DataFrame, statuses: DataFrame) -> DataFrame:
 class BarredCallAlerts(LiveJob):
     """Matches the call stream with the subscriber change stream, whichever of them is ahead.
 
-    Both are kept in tables. A batch judges its new calls, and judges again the stored calls that start
-    at or after one of its changes to their account, which can add alerts or withdraw them.
+    Both are kept in tables. A batch judges its new calls. It judges stored calls again only on the days on which
+    one of its changes bars an account or lifts a bar, which can add alerts or withdraw them.
     """
 
     inputs = ("hot_calls", "subscriber_log")
@@ -83,8 +84,9 @@ class BarredCallAlerts(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.calls = self.table("calls", Layout(self._CALL, by_day("call_start")))
-        self.statuses = self.table("statuses", Layout(self._STATUS, by_id_block("subscribers_id")))
+        self.calls = self.log("calls", Layout(self._CALL, by_day("call_start")))
+        # Of the versions with one time only the last can ever be in force.
+        self.statuses = self.state("statuses", self._STATUS, ["subscribers_id", "ts_ms"], order=["msg_offset"])
         alert = schema(self._CALL, status=STRING, version_ts=TIME)
         self.output = self.table("alerts", Layout(alert, by_day("call_start")))
 
@@ -93,23 +95,39 @@ class BarredCallAlerts(LiveJob):
         return calls.where(has_start()).select(*self._CALL.names).unionByName(changes, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        calls = batch.where(has_start()).select(*self._CALL.names)
+        changes = batch.where(~has_start()).select(*self._STATUS.names)
         had_calls = bool(self.calls.partitions())
-        side_by_side(
-            lambda: self.calls.append(batch.where(has_start()), step, clustered=True),
-            lambda: self.statuses.append(batch.where(~has_start()), step),
-        )
-        to_judge = self.calls.read_step(step)
-        if had_calls:
-            to_judge = to_judge.unionByName(self._governed_by(self.statuses.read_step(step)))
-        statuses = matching(self.statuses.read(self.statuses.partitions_of(to_judge)), to_judge, ["subscribers_id"])
-        judged = to_judge.select("msg_offset", "call_start").distinct()
-        self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=judged)
-
-    def _governed_by(self, changes: DataFrame) -> DataFrame:
-        first_day = changes.agg(day_of(F.min("ts_ms"))).first()[0]
-        calls = self.calls.read(days_within(self.calls.partitions(), first_day) if first_day else ())
-        changed = changes.groupBy("subscribers_id").agg(F.min("ts_ms").alias("changed_at"))
-        return join_dimension(calls, changed, "subscribers_id").where("call_start >= changed_at").drop("changed_at")
+        side_by_side(lambda: self.calls.append(calls, step, clustered=True), lambda: self.statuses.update(changes, step))
+        with cached(calls.unionByName(self._governed_by(changes, step)) if had_calls else calls) as to_judge:
+            statuses = self.statuses.lookup(to_judge, step).unionByName(changes)
+            self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=to_judge)
+
+    def _governed_by(self, changes: DataFrame, step: Step) -> DataFrame:
+        """The stored calls of the accounts and days on which `changes` can alter an alert."""
+        periods = _barring_periods(changes, self.statuses.lookup(changes, step))
+        reach = periods.groupBy(day_of("since")).agg(day_of(F.max("until"))).collect()
+        stored = self.calls.partitions()
+        days = {day for first_day, last_day in reach for day in days_within(stored, first_day, last_day)}
+        return matching(self.calls.read(days, before=step), periods, ["subscribers_id"])
+
+
+def _barring_periods(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """`since` and `until` when each change is in force, if it is news and it or the version it displaces bars."""
+    key = "subscribers_id"
+    versions = latest(changes.unionByName(known), [key, "ts_ms"], ["status"], order=["msg_offset"])
+    periods = in_order(versions, [key], ["ts_ms"], until=following("ts_ms")).select(
+        key,
+        F.col("ts_ms").alias("since"),
+        F.coalesce("until", time_literal(datetime.max)).alias("until"),
+        F.col("status").alias("new_status"),
+    )
+    displaced = known.withColumn("version_ts", F.col("ts_ms"))
+    return (
+        as_of_join(periods, displaced, key, "since", ["status", "version_ts"], "left")
+        .where("NOT (new_status <=> status AND since <=> version_ts)")
+        .where(F.col("new_status").isin(*BARRED_STATUSES) | F.col("status").isin(*BARRED_STATUSES))
+    )
 
 
 def stream_alert_usage_burst(

@@ -1,4 +1,4 @@
-"""Live billing tables. Their state is stored by blocks of ids, so a batch reads only the blocks it touches."""
+"""Live billing tables. A batch looks up the bills and subscribers that it names, and appends their new rows."""
 
 from __future__ import annotations
 
@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from ringlake.analytics.alerts import outsized_bills
 from ringlake.changelog.history import with_previous_version
 from ringlake.changelog.mirror import Mirror
+from ringlake.concurrency import side_by_side
 from ringlake.functions.measures import or_zero, total_amount
 from ringlake.messages.changes import BILLS, SourceTable
-from ringlake.operators.joins import join_lookup, matching, unseen
+from ringlake.operators.joins import join_lookup
 from ringlake.operators.ordered import count_before, following, in_order, sum_before
 from ringlake.operators.versions import VERSION_ORDER, current_bills, earliest
 from ringlake.schemas import BIGINT, BILL, DOUBLE, INT, MESSAGE, MONEY, MONEY_TOTAL, STRING, TIME, schema
-from ringlake.sources.layouts import Layout, by_id_block
+from ringlake.sources.layouts import Layout
 from ringlake.sources.tables import Step
-from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, OrderedJob, Pace
 from ringlake.workspace import cached
 
 
@@ -27,7 +28,8 @@ class LiveMirror(LiveJob):
         super().__init__(spark, folder)
         self.inputs = (source.topic,)
         self.mirror = Mirror(spark, self.folder, source)
-        self.output = self.mirror.table
+        self.output = self.mirror.state
+        self.states += [self.mirror.state, self.mirror.quarantine]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select(*MESSAGE.names)
@@ -43,7 +45,8 @@ class Balances(LiveJob):
     """Each subscriber's unpaid bills and balance, from the latest version of every bill.
 
     A batch recomputes the subscribers that it names and those from whom it takes a bill away. Adding
-    differences would not do, because paying the oldest bill must reveal the next oldest.
+    differences would not do, because paying the oldest bill must reveal the next oldest. So the open bills are
+    also kept by subscriber.
     """
 
     inputs = ("billing_log",)
@@ -52,30 +55,35 @@ class Balances(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.bills = self.table("bills", Layout(self._VERSION, by_id_block("bill_id")))
-        self.output = self.table("balances", Layout(self._BALANCE, by_id_block("subscriber_id")))
+        self.bills = self.state("bills", self._VERSION, ["bill_id"])
+        self.open_bills = self.state("open_bills", BILL, ["subscriber_id", "bill_id"], exists="status = 'unpaid'")
+        self.output = self.state("balances", self._BALANCE, ["subscriber_id"])
 
     def prepare(self, billing_log: DataFrame) -> DataFrame:
         return billing_log.select(*self._VERSION.names)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        replaced = matching(self.bills.read(self.bills.partitions_of(batch)), batch, ["bill_id"])
-        versions = batch.unionByName(replaced)
-        subscribers = versions.select("subscriber_id")
-        with cached(current_bills(versions, *self._VERSION.names[1:])) as changed:
-            unpaid = matching(self.bills.read().where("status = 'unpaid'"), subscribers, ["subscriber_id"])
-            bills = changed.unionByName(unpaid.join(changed, "bill_id", "left_anti"))
+        with cached(self.bills.lookup(batch, step)) as replaced:
+            versions = batch.unionByName(replaced)
+            changed = self.bills.update(current_bills(versions, *self._VERSION.names[1:]), step)
+            opened = changed.where("status = 'unpaid'")
+            closed = replaced.where("status = 'unpaid'").join(opened, ["subscriber_id", "bill_id"], "left_anti")
+            subscribers = versions.select("subscriber_id")
+            others = self.open_bills.lookup(subscribers, step).join(changed, "bill_id", "left_anti")
             balances = (
-                bills.unionByName(subscribers, allowMissingColumns=True)
+                opened.unionByName(others, allowMissingColumns=True)
+                .unionByName(subscribers, allowMissingColumns=True)
                 .groupBy("subscriber_id")
                 .agg(
-                    F.expr("count_if(status = 'unpaid') AS unpaid_bills"),
+                    F.count("bill_id").alias("unpaid_bills"),
                     total_amount("unpaid").alias("balance"),
-                    F.expr("min(bill_date) FILTER (WHERE status = 'unpaid') AS oldest_unpaid"),
+                    F.min("bill_date").alias("oldest_unpaid"),
                 )
             )
-            self.output.upsert(balances, ["subscriber_id"], step)
-            self.bills.upsert(changed, ["bill_id"], step)
+            side_by_side(
+                lambda: self.output.update(balances, step),
+                lambda: self.open_bills.update(opened.unionByName(closed.withColumn("status", F.lit("closed"))), step),
+            )
 
 
 def status_periods(billing_log: DataFrame) -> DataFrame:
@@ -103,41 +111,45 @@ class StatusHistory(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.versions = self.table("versions", Layout(self._VERSION, by_id_block("bill_id")))
-        self.output = self.table("periods", Layout(self._PERIOD, by_id_block("bill_id")))
+        self.versions = self.state("versions", self._VERSION, ["bill_id", "msg_offset"])
+        self.output = self.state("periods", self._PERIOD, ["bill_id", "period_no"])
 
     def prepare(self, billing_log: DataFrame) -> DataFrame:
         return billing_log.select(*self._VERSION.names)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        earlier = matching(self.versions.read(self.versions.partitions_of(batch)), batch, ["bill_id"])
-        self.output.upsert(status_periods(batch.unionByName(earlier)), ["bill_id", "period_no"], step)
-        self.versions.append(batch, step)
+        with cached(batch.unionByName(self.versions.lookup(batch, step))) as versions:
+            self.output.update(status_periods(versions), step)
+        self.versions.update(batch, step)
+
 
+class NewBillAlerts(OrderedJob):
+    """Judges each bill once, on first sight, against the bills that its subscriber had been sent before.
 
-class NewBillAlerts(LiveJob):
-    """Judges each bill once, on first sight, against the bills that its subscriber had been sent before."""
+    A bill that comes out of order is judged against all that came before it.
+    """
 
     inputs = ("billing_log",)
+    order = "msg_offset"
     _ALERT = schema(
         bill_id=BIGINT, subscriber_id=BIGINT, amount=MONEY, ts_ms=TIME, earlier_bills=BIGINT, earlier_mean=DOUBLE
     )
+    _FIRST = schema(bill_id=BIGINT, subscriber_id=BIGINT, amount=MONEY, ts_ms=TIME, msg_offset=BIGINT)
     _TOTALS = schema(subscriber_id=BIGINT, known_bills=BIGINT, known_amount=MONEY_TOTAL)
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.judged = self.table("judged_bills", Layout(schema(bill_id=BIGINT), by_id_block("bill_id")))
-        self.totals = self.table("totals", Layout(self._TOTALS, by_id_block("subscriber_id")))
-        self.output = self.table("alerts", Layout(self._ALERT))
+        self.judged = self.state("judged_bills", self._FIRST, ["bill_id"])
+        self.totals = self.state("totals", self._TOTALS, ["subscriber_id"])
+        self.output = self.log("alerts", Layout(self._ALERT))
 
     def prepare(self, billing_log: DataFrame) -> DataFrame:
-        return billing_log.select("bill_id", "subscriber_id", "amount", "ts_ms", "msg_offset")
+        return billing_log.select(*self._FIRST.names)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         firsts = earliest(batch, ["bill_id"], batch.columns[1:], order=["msg_offset"])
-        judged = self.judged.read(self.judged.partitions_of(batch))
-        with cached(unseen(firsts, judged, ["bill_id"])) as new:
-            known = matching(self.totals.read(self.totals.partitions_of(new)), new, ["subscriber_id"])
+        new = self.judged.update(firsts.join(self.judged.lookup(batch, step), "bill_id", "left_anti"), step)
+        with cached(self.totals.lookup(new, step)) as known:
             self.output.append(self._judge(new, known), step)
             totals = (
                 new.selectExpr("subscriber_id", "1L AS known_bills", "amount AS known_amount")
@@ -145,8 +157,7 @@ class NewBillAlerts(LiveJob):
                 .groupBy("subscriber_id")
                 .agg(F.sum("known_bills").alias("known_bills"), F.sum("known_amount").alias("known_amount"))
             )
-            self.totals.upsert(totals, ["subscriber_id"], step)
-            self.judged.append(new, step)
+            self.totals.update(totals, step)
 
     @staticmethod
     def _judge(new: DataFrame, known: DataFrame) -> DataFrame:

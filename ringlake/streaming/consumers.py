@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringlake.concurrency import side_by_side
 from ringlake.messages.changes import BILLS_WITH_BINARY_AMOUNTS
 from ringlake.messages.feeds import FEEDS, Feed, change_feed, rejected_messages
 from ringlake.schemas import MESSAGE
@@ -15,6 +16,8 @@ from ringlake.sources.topics import EARLIEST, FileTopic, Topic
 from ringlake.streaming.jobs import UNTIL_DRAINED, Pace, finish, start_batches
 from ringlake.workspace import cached
 
+_REPLAY = "replay"
+
 
 def start_consumer(feed: Feed, topic: Topic, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Consume `topic` into the feed's table of `lake`, from its start position or from where it stopped.
@@ -23,12 +26,14 @@ def start_consumer(feed: Feed, topic: Topic, lake: Lake, every: str | None = Non
     which the logs skip. The checkpoint lies inside the table's folder.
     """
     target, quarantine = lake[feed.table].create(), lake[feed.quarantine]
-    checkpoint = f"{target.path}/checkpoint"
+    checkpoint = f"{target.path}/_checkpoint"
 
     def append(batch: DataFrame, step: Step) -> None:
         with cached(feed.decode(batch)) as decoded:
-            target.append(feed.stored_rows(decoded), step)
-            quarantine.append(rejected_messages(decoded), step)
+            side_by_side(
+                lambda: target.append(feed.stored_rows(decoded), step),
+                lambda: quarantine.append(rejected_messages(decoded), step),
+            )
 
     return start_batches(topic.stream(lake.spark, checkpoint), checkpoint, append, every)
 
@@ -41,15 +46,17 @@ def replay_quarantine(feed: Feed, lake: Lake) -> None:
     target, quarantine = lake[feed.table], lake[feed.quarantine]
 
     def move_readable(step: Step) -> None:
-        messages = quarantine.read(added_in=range(step.number + 1)).select(*MESSAGE.names)
-        with cached(feed.accepted(messages)) as rescued:
-            target.append(rescued, step)
-            quarantine.rewrite(None, lambda stored: stored.join(rescued, "msg_offset", "left_anti"), step)
-
-    writer = f"replay {quarantine.table_id()}"
-    if (begun := target.last_step(writer)) and not quarantine.has_taken(begun):
+        target.append(feed.accepted(quarantine.read().select(*MESSAGE.names)), step)
+        rescued = target.read_steps(step).select("msg_offset")
+        quarantine.correct(
+            lambda stored: stored.join(rescued, "msg_offset", "left_semi"),
+            lambda stored: stored.join(rescued, "msg_offset", "left_anti"),
+        )
+        quarantine.mark(step)
+
+    if target.has_taken(begun := quarantine.next_step(_REPLAY)):
         move_readable(begun)
-    move_readable(Step(writer, quarantine.version()))
+    move_readable(quarantine.next_step(_REPLAY))
 
 
 def stream_calls_to_hot_bronze(

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from ringlake.schemas import INPUT_TABLES, INT, schema
 from ringlake.sources.datasets import stream_table
 from ringlake.sources.files import Folder
-from ringlake.sources.layouts import Layout
-from ringlake.sources.tables import Step, Table
+from ringlake.sources.layouts import Layout, Partitioning
+from ringlake.sources.state import KeyedState
+from ringlake.sources.tables import BATCH, BatchTable, Step, Table
 from ringlake.workspace import work_folder
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,7 +50,7 @@ def start_batches(
     With `every`, such as "1 minute", the query runs until it is stopped. Without, it ends once it has
     processed what was waiting at its start.
     """
-    writer = Folder(stream.sparkSession, checkpoint).remember("writer", lambda: f"stream {uuid.uuid4().hex}")
+    writer = Folder(stream.sparkSession, checkpoint).remember("writer", lambda: f"stream-{uuid.uuid4().hex[:16]}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Step(writer, number)))
@@ -69,24 +78,32 @@ class LiveJob(ABC):
     Its tables and checkpoint all lie in `folder`. Whatever must be remembered per call, bill or subscriber
     is kept in such tables, because Spark's state store could never drop it while rows may come arbitrarily late.
 
-    After a failure Spark repeats the last batch, and every table that has already taken its step skips
-    it. `apply` must therefore write a table only after all tables that are derived from its old rows.
+    After a failure Spark repeats the last batch. `apply` must then come to the same rows, so it reads its
+    state as that was before the step. Tables that have already taken the step skip it.
     """
 
     inputs: tuple[str, ...] = ("hot_calls",)
-    output: Table
+    output: Table | BatchTable | KeyedState
     output_mode = "append"
-    batches_per_compaction = 100
+    batches_per_compaction = 30
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or work_folder(spark, "live")
-        self._tables: list[Table] = []
+        self.states: list[KeyedState] = []
 
     def table(self, name: str, layout: Layout) -> Table:
-        """Declare one of the job's tables."""
-        self._tables.append(Table(self.spark, f"{self.folder}/{name}", layout))
-        return self._tables[-1]
+        """Declare a table whose partitions the job rewrites."""
+        return Table(self.spark, f"{self.folder}/{name}", layout)
+
+    def log(self, name: str, layout: Layout) -> BatchTable:
+        """Declare a table to which the job only appends."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", layout)
+
+    def state(self, name: str, columns: StructType, keys: Sequence[str], **options) -> KeyedState:
+        """Declare keyed state, which is compacted between batches."""
+        self.states.append(KeyedState(self.spark, f"{self.folder}/{name}", columns, keys, **options))
+        return self.states[-1]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -94,12 +111,11 @@ class LiveJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, step: Step) -> None:
-        """Bring the tables up to date with one batch of the prepared stream."""
+        """Bring the tables up to date with one batch of the prepared stream. Steps are numbered without gaps."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job, or resume it where it stopped."""
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(self.prepare(*streams), checkpoint, self._process, every, self.output_mode)
+        return start_batches(self.prepare(*streams), self._checkpoint(), self._process, every, self.output_mode)
 
     def follow(self, data_dir: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
         """Stream the exports of `inputs`, and return the result once the query has ended."""
@@ -110,8 +126,77 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         return self.output.read()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of state that compaction has superseded, for a retention job to remove."""
+        return [folder for state in self.states for folder in state.unused_folders()]
+
+    def _checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
+
     def _process(self, batch: DataFrame, step: Step) -> None:
+        for state in self.states:
+            state.compact(step, self.batches_per_compaction)
         self.apply(batch, step)
-        if (step.number + 1) % self.batches_per_compaction == 0:
-            for table in self._tables:
-                table.compact()
+
+
+class OrderedJob(LiveJob):
+    """A job on one stream whose result depends on seeing the rows in the order of the column `order`.
+
+    Files may hold their rows in any order. So each trigger takes all files that wait, and if batches are to be
+    bounded, sorts their rows into as many new files and applies those a few at a time.
+
+    A row that is delivered only after a later one has been applied cannot be put in its place any more. The job
+    makes what it can of it, and it is also copied to the table `out_of_order`, with a warning.
+    """
+
+    order: str
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        columns = INPUT_TABLES[self.inputs[0]]
+        self.out_of_order = self.log("out_of_order", Layout(columns))
+        slices = Partitioning("slice", "string(slice_number)")
+        self._sorted = self.log("sorted_input", Layout(schema(columns, slice_number=INT), slices))
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        (stream,) = streams
+        return start_batches(stream, self._checkpoint(), self._deliver, every)
+
+    def follow(self, data_dir: str, pace: Pace = UNTIL_DRAINED) -> DataFrame:
+        stream = stream_table(self.spark, data_dir, self.inputs[0]).select("*", "_metadata.file_path")
+        deliver = partial(self._deliver, files_per_batch=pace.files_per_batch)
+        finish([start_batches(stream, self._checkpoint(), deliver, pace.every)])
+        return self.result()
+
+    def _deliver(self, rows: DataFrame, delivery: Step, files_per_batch: int | None = None) -> None:
+        if self.out_of_order.has_taken(delivery):
+            return
+        applied, reached = json.loads(self.out_of_order.memo(delivery.plus(-1)) or "[0, null]")
+        mark = F.lit(reached).cast(rows.schema[self.order].dataType)
+        is_behind = F.col(self.order) < mark
+        behind, reached = rows.agg(F.count_if(is_behind), F.greatest(F.max(self.order), mark).cast("string")).first()
+        batches = self._in_order(rows, delivery, files_per_batch)
+        for number, batch in enumerate(batches, applied):
+            self._process(self.prepare(batch), Step(delivery.writer, number))
+        memo = json.dumps([applied + len(batches), reached])
+        if behind:
+            _LOG.warning("%d rows came out of %s order; see %s", behind, self.order, self.out_of_order.path)
+            self.out_of_order.append(rows.where(is_behind), delivery, memo=memo)
+        else:
+            self.out_of_order.mark(delivery, memo)
+        self._sorted.release(delivery)
+
+    def _in_order(self, rows: DataFrame, delivery: Step, files_per_batch: int | None) -> list[DataFrame]:
+        """The batches of a delivery. They are fixed on the first attempt, whatever pace a restart asks for."""
+        if not self._sorted.has_taken(delivery):
+            files = rows.select("file_path").distinct().count() if files_per_batch else 0
+            if files > (files_per_batch or 0):
+                number = F.expr(f"int(spark_partition_id() DIV {files_per_batch})")
+                sliced = rows.repartitionByRange(files, self.order).withColumn("slice_number", number)
+                self._sorted.append(sliced, delivery, clustered=True, memo="sliced")
+            else:
+                self._sorted.mark(delivery)
+        if not self._sorted.memo(delivery):
+            return [rows]
+        slices = sorted(self._sorted.partitions_of_steps(delivery), key=int)
+        return [self._sorted.scan([name]).where(F.col(BATCH) == delivery.name) for name in slices]

@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from ringlake.functions.calls import has_start, has_subscriber
 from ringlake.functions.times import day_of, floor_time
-from ringlake.schemas import BIGINT, TIME, schema
-from ringlake.sources.layouts import Layout, by_day, days_within
+from ringlake.schemas import BIGINT, BOOLEAN, TIME, schema
+from ringlake.sources.layouts import Layout, Partitioning
 from ringlake.sources.tables import Step
 from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
 from ringlake.workspace import cached
@@ -68,36 +68,45 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 class Sessions(LiveJob):
     """One row per session. A late call may extend a stored session or join two into one.
 
-    Sessions never split, so their totals are all that must be remembered. They are stored by the day of
-    their last call, and a batch reopens only those that its calls can reach.
+    Sessions never split, so their totals are all that must be remembered. They are stored by the day on which they
+    start, except for the few that last longer than a day, which have a partition of their own. A call can thus only
+    reach that partition and the days next to its own. A batch first stores what it changes, and then applies that.
     """
 
+    _KEY = ("subscribers_id", "session_start")
+    _LONG = "long"
+    _DAY = f"if(last_start > session_start + INTERVAL 1 DAY, '{_LONG}', string(date(session_start)))"
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("sessions", Layout(SPAN, by_day("last_start")))
+        self.changes = self.log("changes", Layout(schema(SPAN, is_superseded=BOOLEAN)))
+        self.output = self.table("sessions", Layout(SPAN, Partitioning("day", self._DAY)))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         dated = calls.where(has_start() & has_subscriber())
         return dated.select("subscribers_id", "call_start", "duration_sec", "tower_id")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        if not self.output.partitions():
-            self.output.append(merge_spans(spans_of(batch)), step)
+        if self.output.has_taken(step):
             return
-        with cached(spans_of(batch)) as spans:
-            reopened = self._within_reach(spans)
-            sessions = merge_spans(spans.unionByName(reopened))
-            self.output.upsert(sessions, ["subscribers_id", "session_start"], step, scope=reopened)
+        with cached(spans_of(batch)) as spans, cached(self._within_reach(spans)) as reopened:
+            sessions = merge_spans(spans.unionByName(reopened)).withColumn("is_superseded", F.lit(False))
+            self.changes.append(sessions.unionByName(reopened.withColumn("is_superseded", F.lit(True))), step)
+        changes = self.changes.read_steps(step)
+        self.output.upsert(changes.where("NOT is_superseded"), self._KEY, step, scope=changes)
+        self.changes.release(step)
 
     def result(self) -> DataFrame:
         return self.output.read().withColumn("distinct_towers", F.size("towers").cast(BIGINT)).drop("towers")
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
-        reach = spans.groupBy(F.col("subscribers_id").alias("caller")).agg(
+        if not self.output.partitions():
+            return self.output.read()
+        reach = spans.groupBy(F.col("subscribers_id").alias("caller"), day_of("session_start").alias("day")).agg(
             (F.min("session_start") - SESSION_GAP).alias("since"), (F.max("last_start") + SESSION_GAP).alias("until")
         )
-        first_day = reach.agg(day_of(F.min("since"))).first()[0]
-        stored = self.output.read(days_within(self.output.partitions(), first_day) if first_day else ())
+        days = reach.select(F.explode(F.sequence(day_of("since") - 1, day_of("until")))).distinct().collect()
+        stored = self.output.read({self._LONG, *(day.isoformat() for (day,) in days)})
         reached = F.expr("subscribers_id = caller AND last_start > since AND session_start < until")
         return stored.join(reach, reached, "left_semi")
 

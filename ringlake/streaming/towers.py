@@ -1,6 +1,6 @@
 """Watching towers by the arrival clock: final hourly counts, traffic spikes and outages.
 
-The clock is the greatest `received_at` seen so far, so calls must be streamed in the order of their
+The clock is the greatest `received_at` seen so far, so calls are applied in the order of their
 arrival. Spark's watermark would follow the calls' own start times and trail by one batch: a handset
 clock that runs ahead would close hours early, and results would depend on where batches end. The state
 of these jobs is a few rows per tower.
@@ -20,8 +20,8 @@ from ringlake.functions.calls import COUNTED_TYPES, has_start, has_tower
 from ringlake.functions.times import start_of_hour, time_literal
 from ringlake.schemas import BIGINT, DOUBLE, HOT_CALL, TIME, schema
 from ringlake.sources.layouts import Layout, by_day
-from ringlake.sources.tables import Step, Table
-from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
+from ringlake.sources.tables import BatchTable, Step
+from ringlake.streaming.jobs import UNTIL_DRAINED, OrderedJob, Pace
 from ringlake.workspace import cached
 
 # An hour closes this long after its start.
@@ -35,13 +35,22 @@ _COUNTS = ("total_calls", *(f"{kind}_calls" for kind in COUNTED_TYPES))
 _HOUR_COUNTS = schema(tower_id=BIGINT, call_hour=TIME, **dict.fromkeys(_COUNTS, BIGINT))
 
 
-def _clocks(state: Table, summary: DataFrame, step: Step) -> tuple[datetime, datetime]:
+def _clock_before(state: BatchTable, step: Step) -> datetime:
+    return datetime.fromisoformat(state.memo(step.plus(-1)) or datetime.min.isoformat())
+
+
+def _clocks(state: BatchTable, summary: DataFrame, step: Step) -> tuple[datetime, datetime]:
     """The arrival clock before and after a batch, whose `summary` has the column `last_received`."""
-    last = state.last_step(step.writer)
-    before = datetime.fromisoformat(last.memo) if last else datetime.min
+    before = _clock_before(state, step)
     return before, max(before, summary.agg(F.max("last_received")).first()[0] or before)
 
 
+def _hand_on(state: BatchTable, rows: DataFrame, clock: datetime, step: Step) -> None:
+    """Store all that the next step needs. A repeat of this one needs the batch before, but none needs an older one."""
+    state.append(rows, step, memo=clock.isoformat())
+    state.release(step.plus(-2))
+
+
 def _closed_by(clock: datetime) -> Column:
     return F.col("call_hour") + CLOSING_DELAY <= time_literal(clock)
 
@@ -50,12 +59,14 @@ def _on_time() -> Column:
     return has_start() & (F.col("received_at") < F.col("call_hour") + CLOSING_DELAY)
 
 
-class _HourlyJob(LiveJob):
+class _HourlyJob(OrderedJob):
     """Counts each tower's on-time calls per hour, and publishes something as hours close."""
 
+    order = "received_at"
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.state = self.table("recent_hours", Layout(_HOUR_COUNTS))
+        self.recent = self.log("recent_hours", Layout(_HOUR_COUNTS))
 
     @abstractmethod
     def publish(self, batch: DataFrame, hours: DataFrame, before: datetime, now: datetime, step: Step) -> None:
@@ -73,16 +84,16 @@ class _HourlyJob(LiveJob):
             F.max("received_at").alias("last_received"),
         )
         with cached(counted):
-            before, now = _clocks(self.state, counted, step)
+            before, now = _clocks(self.recent, counted, step)
             hours = (
                 counted.where((F.col("total_calls") > 0) & ~_closed_by(before))
                 .drop("last_received")
-                .unionByName(self.state.read())
+                .unionByName(self.recent.read_steps(step.plus(-1)))
                 .groupBy("tower_id", "call_hour")
                 .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             )
             self.publish(batch, hours, before, now, step)
-            self.state.replace(self.retain(hours, now), step=step._replace(memo=now.isoformat()))
+            _hand_on(self.recent, self.retain(hours, now), now, step)
 
 
 class ClosedHours(_HourlyJob):
@@ -93,8 +104,8 @@ class ClosedHours(_HourlyJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("closed_hours", Layout(_HOUR_COUNTS, by_day("call_hour")))
-        self.late_calls = self.table("late_calls", Layout(HOT_CALL, by_day("received_at")))
+        self.output = self.log("closed_hours", Layout(_HOUR_COUNTS, by_day("call_hour")))
+        self.late_calls = self.log("late_calls", Layout(HOT_CALL, by_day("received_at")))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls.select(*HOT_CALL.names)
@@ -116,7 +127,7 @@ class SpikeAlerts(_HourlyJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("alerts", Layout(self._ALERT))
+        self.output = self.log("alerts", Layout(self._ALERT))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls.select("tower_id", "call_start", "call_type", "received_at")
@@ -131,12 +142,17 @@ class SpikeAlerts(_HourlyJob):
         return ranked.where(F.col("closed_since") <= BASELINE_HOURS)
 
 
-class SilenceAlerts(LiveJob):
-    """Raises an alert while a tower is silent, and fills in `recovered_at` once it delivers again."""
+class SilenceAlerts(OrderedJob):
+    """Raises an alert while a tower is silent, and fills in `recovered_at` once it delivers again.
+
+    A sign of life that comes out of order withdraws no alert.
+    """
+
+    order = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.state = self.table("last_signs", Layout(schema(tower_id=BIGINT, last_received=TIME)))
+        self.recent = self.log("last_signs", Layout(schema(tower_id=BIGINT, last_received=TIME)))
         self.output = self.table("alerts", Layout(schema(tower_id=BIGINT, silent_since=TIME, recovered_at=TIME)))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -146,13 +162,14 @@ class SilenceAlerts(LiveJob):
         return calls.select(F.when(is_sign, F.col("tower_id")).alias("tower_id"), "received_at")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        in_order = batch.where(F.col("received_at") >= time_literal(_clock_before(self.recent, step)))
         # No silence fits inside one hour, so the first and last sign of each hour are enough.
-        hourly = batch.groupBy("tower_id", start_of_hour("received_at").alias("hour")).agg(
+        hourly = in_order.groupBy("tower_id", start_of_hour("received_at").alias("hour")).agg(
             F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
         )
         with cached(hourly.drop("hour")) as summary:
-            _, now = _clocks(self.state, summary, step)
-            remembered = self.state.read().withColumn("first_received", F.col("last_received"))
+            _, now = _clocks(self.recent, summary, step)
+            remembered = self.recent.read_steps(step.plus(-1)).withColumn("first_received", F.col("last_received"))
             signs = summary.where("tower_id IS NOT NULL").unionByName(remembered)
             in_time = Window.partitionBy("tower_id").orderBy("first_received", "last_received")
             pauses = signs.select(
@@ -163,7 +180,7 @@ class SilenceAlerts(LiveJob):
             too_long = F.coalesce("recovered_at", time_literal(now)) > F.col("silent_since") + MAX_SILENCE
             self.output.upsert(pauses.where(too_long), ["tower_id", "silent_since"], step)
             last_signs = signs.groupBy("tower_id").agg(F.max("last_received").alias("last_received"))
-            self.state.replace(last_signs, step=step._replace(memo=now.isoformat()))
+            _hand_on(self.recent, last_signs, now, step)
 
 
 def stream_closed_hour_counts(

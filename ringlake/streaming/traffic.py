@@ -5,58 +5,109 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlake.functions.calls import call_identity, has_start
+from ringlake.concurrency import side_by_side
+from ringlake.functions.calls import COUNTED_TYPES, call_identity, count_of_type, has_start
+from ringlake.functions.times import hour_number, start_of_hour
 from ringlake.operators.joins import unseen
 from ringlake.operators.versions import current_towers, earliest
-from ringlake.plans.gold import refresh_gold
+from ringlake.plans.gold import GOLD_KEY
 from ringlake.plans.silver import Dimensions
-from ringlake.schemas import BIGINT, CALL, HOT_CALL, STRING, TIME, schema
+from ringlake.schemas import BIGINT, CALL, HOT_CALL, INT, STRING, TIME, schema
 from ringlake.sources.datasets import read_table
 from ringlake.sources.lake import LAYOUTS
 from ringlake.sources.layouts import Layout, by_day
+from ringlake.sources.state import by_hour, same_hours
 from ringlake.sources.tables import Step
-from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, Pace
-from ringlake.workspace import materialize
+from ringlake.streaming.jobs import UNTIL_DRAINED, LiveJob, OrderedJob, Pace
+from ringlake.workspace import cached, materialize
 
 
 class ExactGold(LiveJob):
-    """Appends enriched calls to silver and keeps hourly gold, with exact unique subscribers, in step."""
+    """Appends enriched calls to silver and keeps hourly gold, with exact unique subscribers, in step.
+
+    Silver is never read again. Each tower hour has running totals, and a list of its subscribers tells which of
+    a batch's are new to it.
+    """
+
+    _SUMS = ("total_calls", "total_duration", "unique_subscribers", *(f"{kind}_calls" for kind in COUNTED_TYPES))
+    _TOWER_HOUR = schema(hour=BIGINT, call_hour=TIME, tower_id=BIGINT, tower_region=STRING)
+    _VISIT = schema(_TOWER_HOUR, subscribers_id=BIGINT)
+    _TOTALS = schema(_TOWER_HOUR, max_duration=INT, min_duration=INT, **dict.fromkeys(_SUMS, BIGINT))
 
     def __init__(self, spark: SparkSession, dimensions: Dimensions, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.dimensions = dimensions
-        self.silver = self.table("silver", LAYOUTS["silver"])
+        self.dimensions = dimensions.stored()
+        self.silver = self.log("silver", LAYOUTS["silver"])
+        self.visits = self.log("visits", by_hour(self._VISIT, "call_hour"))
+        self.totals = self.state("totals", self._TOTALS, ["hour", "tower_id"])
         self.output = self.table("gold", LAYOUTS["gold"])
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls.select(*CALL.names)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        refresh_gold(self.silver, self.output, batch, self.dimensions, step)
+        calls = self.dimensions.enrich(batch)
+        side_by_side(
+            lambda: self.silver.append(calls, step, self.dimensions.keeps_order), lambda: self._count(calls, step)
+        )
 
+    def _count(self, calls: DataFrame, step: Step) -> None:
+        hours = {"hour": hour_number("call_start"), "call_hour": start_of_hour("call_start")}
+        visits = calls.withColumns(hours).groupBy(*self._VISIT.names)
+        visits = visits.agg(
+            F.count("*").alias("total_calls"),
+            F.sum("duration_sec").alias("total_duration"),
+            F.max("duration_sec").alias("max_duration"),
+            F.min("duration_sec").alias("min_duration"),
+            *(count_of_type(kind).alias(f"{kind}_calls") for kind in COUNTED_TYPES),
+        )
+        with cached(visits):
+            first_visits = unseen(visits, same_hours(self.visits, visits, step), ["hour", "tower_id", "subscribers_id"])
+            newcomers = first_visits.select(*self._TOWER_HOUR.names, F.lit(1).alias("unique_subscribers"))
+            parts = visits.unionByName(newcomers, allowMissingColumns=True)
+            side_by_side(
+                lambda: self.visits.append(first_visits, step),
+                lambda: self._add_up(parts.unionByName(self.totals.lookup(visits, step), True), step),
+            )
+
+    def _add_up(self, parts: DataFrame, step: Step) -> None:
+        totals = parts.groupBy(*self._TOWER_HOUR.names).agg(
+            F.max("max_duration").alias("max_duration"),
+            F.min("min_duration").alias("min_duration"),
+            *(F.sum(name).alias(name) for name in self._SUMS),
+        )
+        changed = self.totals.update(totals, step)
+        self.output.upsert(changed.withColumn("avg_duration", F.expr("total_duration / total_calls")), GOLD_KEY, step)
 
-class FirstCopies(LiveJob):
+
+class FirstCopies(OrderedJob):
     """Passes each call on once, at first sight. Copies have the same identity and the same start.
 
     The output doubles as the memory of what was seen. Since copies share their start, a batch is only
-    compared with the days that its own calls start on, and no state has to expire.
+    compared with the hours that its own calls start in, and no state has to expire. A call that comes out of
+    order is passed on too, unless a copy of it has been.
     """
 
+    order = "msg_offset"
     _SAME_CALL = ("identity", "call_start")
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("calls", Layout(HOT_CALL, by_day("call_start")))
+        self.output = self.log("calls", by_hour(schema(HOT_CALL, hour=BIGINT), "call_start"))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        return calls.select(*HOT_CALL.names)
+        return calls.select(*HOT_CALL.names, hour_number("call_start").alias("hour"))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         identity = call_identity()
-        others = [name for name in HOT_CALL.names if name not in self._SAME_CALL]
+        others = [name for name in batch.columns if name not in self._SAME_CALL]
         firsts = earliest(batch.withColumn("identity", identity), self._SAME_CALL, others, order=["msg_offset"])
-        passed = self.output.read(self.output.partitions_of(batch)).withColumn("identity", identity)
-        self.output.append(unseen(firsts, passed, self._SAME_CALL), step)
+        passed = same_hours(self.output, batch, step).withColumn("identity", identity)
+        with cached(firsts):
+            self.output.append(unseen(firsts, passed, self._SAME_CALL), step)
+
+    def result(self) -> DataFrame:
+        return self.output.read().drop("hour")
 
 
 class RegionLoad(LiveJob):
@@ -94,10 +145,9 @@ class RegionLoad(LiveJob):
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        if self.output.has_taken(step):
-            # The aggregate's state advances only when its batch is computed, so a repeat must not skip that.
-            batch.write.format("noop").mode("append").save()
-        else:
+        # The aggregate's state advances when its batch is computed, which must happen once even in a repeat.
+        with cached(batch):
+            batch.count()
             self.output.upsert(batch, ["tower_region", "window_start"], step)
 
 
@@ -117,7 +167,7 @@ def stream_dedupe_calls(
     """Stream the stored calls and return them without replays and resends.
 
     The first copy wins, since it has already been passed on when a correction comes; `dedupe_calls` keeps the
-    last one instead. Calls must arrive in order of offsets.
+    last one instead. Calls are taken in the order of their offsets.
     """
     return FirstCopies(spark, target).follow(data_dir, pace)
 

@@ -1,11 +1,12 @@
 """Making jobs stop at the worst moments. A stop applies to one folder, so jobs in others can run meanwhile."""
 
 import itertools
+from contextlib import contextmanager
 from unittest import mock
 
 from pyspark.errors import StreamingQueryException
 
-from ringlake.sources.files import Folder
+from ringlake.sources.tables import BatchTable, Table
 
 _MESSAGE = "stopped by the test"
 _changes_left = {}
@@ -15,27 +16,23 @@ class Stopped(Exception):
     pass
 
 
+@contextmanager
 def allowing_stops():
-    """The context in which `run_stopping_after` and `run_with_stops` work."""
-    publish = Folder.publish_text
+    """The context in which `run_stopping_after` and `run_with_stops` work. Every write of a table ends in a mark."""
+    mark = Table.mark
 
-    def publish_then_stop(folder, name, text):
-        published = publish(folder, name, text)
+    def mark_then_stop(table, *args):
+        mark(table, *args)
         for watched, left in list(_changes_left.items()):
-            if f"{folder.path}/".startswith(f"{watched}/") and name.startswith("manifests/") and next(left) <= 1:
+            if f"{table.path}/".startswith(f"{watched}/") and next(left) <= 1:
                 raise Stopped(_MESSAGE)
-        return published
 
-    return mock.patch.object(Folder, "publish_text", publish_then_stop)
-
-
-def refusing_changes():
-    """A context in which data can be written, but no change to a table can be published."""
-    return mock.patch.object(Folder, "publish_text", side_effect=Stopped(_MESSAGE))
+    with mock.patch.object(Table, "mark", mark_then_stop), mock.patch.object(BatchTable, "mark", mark_then_stop):
+        yield
 
 
 def run_stopping_after(changes, folder, job):
-    """Stop `job` once it has published that many changes in `folder`. Gives whether it stopped, and its result."""
+    """Stop `job` once it has finished that many steps in `folder`. Gives whether it stopped, and its result."""
     _changes_left[folder] = itertools.count(changes, -1)
     try:
         return False, job()
@@ -48,13 +45,13 @@ def run_stopping_after(changes, folder, job):
 
 
 def run_with_stops(folder, job):
-    """Stop `job` right after every change that it publishes, and start it again until it gets through.
+    """Stop `job` right after every step that it finishes, and start it again until it gets through.
 
     This only ends if the job resumes, and does not repeat its finished steps.
     """
-    for attempt in range(20):
+    for attempt in range(40):
         stopped, result = run_stopping_after(1, folder, job)
         if not stopped:
-            assert attempt, "The job published nothing."
+            assert attempt, "The job finished no step."
             return result
     raise AssertionError("The job makes no progress.")

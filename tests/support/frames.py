@@ -65,6 +65,25 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def data_files(rows):
+    return {path for path in rows.inputFiles() if path.endswith(".parquet")}
+
+
+def rows_scanned(rows):
+    """How many rows Spark takes out of Parquet files to compute `rows`."""
+
+    def scanned(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return scanned(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 @contextmanager
 def settings(spark, overrides):
     before = {key: spark.conf.get(key, None) for key in overrides}

@@ -6,7 +6,7 @@ from ringlake.changelog import capture, history, mirror, reconcile
 from ringlake.changelog import expected_sql as changelog_sql
 from ringlake.messages import audits
 from ringlake.messages import expected_sql as messages_sql
-from ringlake.plans import balance, bronze, daily, end_to_end, gold, silver
+from ringlake.plans import balance, bronze, daily, end_to_end, erasure, gold, silver
 from ringlake.plans import expected_sql as plans_sql
 from ringlake.streaming import accounts, bills, consumers, sessions, towers, traffic
 from ringlake.streaming import expected_sql as streaming_sql
@@ -25,6 +25,7 @@ EXPECTED_SQL = {
     history.compact_billing_log: changelog_sql.COMPACT_BILLING_LOG,
     history.subscriber_field_changes: changelog_sql.SUBSCRIBER_FIELD_CHANGES,
     mirror.merge_subscriber_changes: changelog_sql.MERGE_SUBSCRIBER_CHANGES,
+    mirror.repair_replicas_from_dumps: changelog_sql.REPAIR_REPLICAS_FROM_DUMPS,
     reconcile.reconcile_subscribers_with_source: changelog_sql.RECONCILE_SUBSCRIBERS_WITH_SOURCE,
     reconcile.reconcile_bills_with_source: changelog_sql.RECONCILE_BILLS_WITH_SOURCE,
     reconcile.reconcile_towers_with_source: changelog_sql.RECONCILE_TOWERS_WITH_SOURCE,
@@ -35,6 +36,7 @@ EXPECTED_SQL = {
     balance.warm_layer_balance: plans_sql.WARM_LAYER_BALANCE,
     end_to_end.call_topic_to_gold: plans_sql.CALL_TOPIC_TO_GOLD,
     end_to_end.run_all_feeds_to_gold: plans_sql.RUN_ALL_FEEDS_TO_GOLD,
+    erasure.erase_deleted_subscribers: plans_sql.ERASE_DELETED_SUBSCRIBERS,
     gold.gold_hourly: plans_sql.GOLD_HOURLY,
     gold.gold_hourly_backfill: plans_sql.GOLD_HOURLY_BACKFILL,
     gold.gold_late_arrival_refresh: plans_sql.GOLD_LATE_ARRIVAL_REFRESH,

@@ -1,19 +1,24 @@
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ringlake.changelog import expected_sql
 from ringlake.changelog.capture import FEED, capture_changes, capture_source_changes
 from ringlake.changelog.history import compact_log
-from ringlake.changelog.mirror import Mirror
+from ringlake.changelog.mirror import Mirror, repair_replicas_from_dumps
 from ringlake.functions.times import EPOCH, MILLISECOND
 from ringlake.messages.changes import BILLS, SUBSCRIBERS, TOWERS
+from ringlake.plans.end_to_end import source_dumps_to_logs
+from ringlake.plans.erasure import erase_deleted_subscribers
+from ringlake.schemas import MESSAGE
 from ringlake.sources.datasets import read_table
-from ringlake.sources.tables import Table
-from tests.support.failures import Stopped, refusing_changes
+from ringlake.sources.tables import BatchTable
+from tests.support.failures import run_stopping_after
 from tests.support.frames import assert_matches_sql, tuples, values
-from tests.support.rows import NOON, bill, deliver, frame, message, subscriber, tower, write_tables
+from tests.support.rows import NOON, bill, call, deliver, frame, message, subscriber, tower, write_tables
 
 _DAY = timedelta(days=1)
 
@@ -36,12 +41,11 @@ def _change(op, subscriber_id, at, **attributes):
 def test_captured_messages_rebuild_the_last_dump(spark, tmp_path, source, build, changed):
     states = [[build(1), build(2), build(3)], [build(1, **changed), build(4)], [build(1, **changed), build(2)]]
     rows = [row | {"dumped_at": NOON + number * _DAY} for number, state in enumerate(states) for row in state]
-    feed = Table(spark, str(tmp_path / "feed"), FEED)
+    feed = BatchTable(spark, str(tmp_path / "feed"), FEED)
     capture_changes(frame(spark, source.dump, rows), source, feed)
 
     mirror = Mirror(spark, str(tmp_path / "mirror"), source)
-    offset = F.xxhash64("payload").alias("msg_offset")
-    mirror.merge(feed.read().select(offset, F.col("ts_ms").alias("received_at"), "payload"))
+    mirror.merge(feed.read().select(*MESSAGE.names))
     columns = source.schema.names
     assert tuples(mirror.read(), *columns) == [tuple(row[name] for name in columns) for row in states[-1]]
 
@@ -56,8 +60,47 @@ def test_a_later_capture_adds_only_the_new_dumps(spark, awkward, tmp_path, targe
     assert set(capture_source_changes(spark, data_dir, target).inputFiles()) == set(changes.inputFiles())
 
 
+def test_dumps_reach_the_logs_through_topics_alike_at_once_or_one_by_one(spark, awkward, awkward_dir, tmp_path, lake):
+    data_dir = write_tables(tmp_path)
+    for is_early in (True, False):
+        for name in ("subscriber_dump", "billing_dump", "tower_dump"):
+            deliver(data_dir, name, [row for row in awkward[name] if (row["dumped_at"] < NOON - _DAY) == is_early])
+        assert run_stopping_after(4, lake.root, lambda: source_dumps_to_logs(spark, data_dir, lake.root))[0]
+    logs = source_dumps_to_logs(spark, data_dir, lake.root)
+    assert assert_matches_sql(logs.drop("msg_offset"), data_dir, expected_sql.LOGGED_DUMP_CHANGES)
+    assert tuples(logs) == tuples(source_dumps_to_logs(spark, awkward_dir))
+    by_offset = tuples(logs, "source_table", "msg_offset", "ts_ms")
+    assert len({row[:2] for row in by_offset}) == len(by_offset)
+    assert [(table, time) for table, _, time in by_offset] == tuples(logs, "source_table", "ts_ms")
+
+
+def test_a_repair_heals_drift_spares_newer_changes_and_can_be_repeated(spark, tmp_path, target):
+    log = [tower(1), tower(2), tower(3), tower(4, capacity=7, ts_ms=NOON + MILLISECOND), tower(6, ts_ms=NOON)]
+    dump = [tower(1), tower(2, capacity=None), tower(4), tower(5), tower(6, capacity=1)]
+    data_dir = write_tables(tmp_path, tower_log=log, tower_dump=[row | {"dumped_at": NOON} for row in dump])
+    healed = [(1, 10, "kept"), (2, None, "updated"), (4, 7, "kept"), (5, 10, "inserted"), (6, 1, "updated")]
+    for _ in range(2):
+        towers = repair_replicas_from_dumps(spark, data_dir, target)
+        assert tuples(towers, "row_id", "capacity", "repair_action") == healed
+
+
+def test_an_erased_name_is_in_no_file_even_after_a_stop(spark, tmp_path, target):
+    data_dir = write_tables(
+        tmp_path,
+        subscriber_log=[subscriber(1, name="Gone"), subscriber(1, name="Gone"), subscriber(2, name="Back")],
+        subscriber_topic=[_change("d", 1, NOON), _change("d", 2, NOON), _change("c", 2, NOON, join_date="unreadable")],
+        hot_calls=[call(), call(NOON + _DAY), call(subscribers_id=2)],
+        tower_log=[tower()],
+    )
+    assert run_stopping_after(3, target, lambda: erase_deleted_subscribers(spark, data_dir, target))[0]
+    for _ in range(2):
+        assert tuples(erase_deleted_subscribers(spark, data_dir, target)) == [(1, NOON, 2, 2)]
+        stored = str([pq.ParquetFile(path).read().to_pylist() for path in Path(target).rglob("*.parquet")])
+        assert ("Gone" in stored, "+9991" in stored, stored.count("Back")) == (False, False, 2)
+
+
 def test_capture_refuses_to_guess_without_the_last_captured_dump(spark, target):
-    feed = Table(spark, target, FEED)
+    feed = BatchTable(spark, target, FEED)
     capture_changes(frame(spark, "tower_dump", [tower(dumped_at=NOON)]), TOWERS, feed)
     with pytest.raises(ValueError, match="is needed"):
         capture_changes(frame(spark, "tower_dump", [tower(dumped_at=NOON + _DAY)]), TOWERS, feed)
@@ -77,8 +120,9 @@ def test_stale_changes_neither_overwrite_nor_revive(spark, target):
 def test_a_failed_merge_leaves_the_earlier_table(spark, target):
     mirror = Mirror(spark, target, SUBSCRIBERS)
     mirror.seed(frame(spark, "subscriber_log", [subscriber(1)]))
-    with refusing_changes(), pytest.raises(Stopped):
-        mirror.merge(frame(spark, "subscriber_topic", [_change("d", 1, NOON), _change("c", 2, NOON)]))
+    messages = frame(spark, "subscriber_topic", [_change("d", 1, NOON), _change("c", 2, NOON)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        mirror.merge(messages.where(F.assert_true(F.col("payload").contains("before")).isNull()))
     assert values(Mirror(spark, target, SUBSCRIBERS).read(), "subscriber_id") == [1]
 
 

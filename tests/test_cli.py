@@ -50,11 +50,11 @@ def test_a_lake_is_filled_loaded_checked_and_queried(spark, ringlake, tmp_path,
     assert ringlake("backfill", *at_lake, "--first-day", "2025-03-01", "--versions", "as-of") == (0, "2025-03-18\n")
     assert "Harbour" in ringlake("sql", *at_lake, "SELECT tower_region FROM gold")[1]
     assert "Harbour" not in ringlake("sql", *at_lake, "--first-day", "2025-03-19", "SELECT tower_region FROM gold")[1]
+    assert "Harbour" in ringlake("sql", *at_lake, "SELECT tower_region FROM gold WHERE day = '2025-03-18'")[1]
 
     ringlake("replay", "billing_topic", *at_lake, "--binary-amounts")
-    ringlake("compact", "billing_log", *at_lake)
     assert "-1.23" in ringlake("run", "billing_summary", lake.root)[1]
-    assert f"{lake.root}/billing_log/data/" in ringlake("unused", *at_lake)[1]
+    assert f"{lake.root}/hot_calls/batch=" in ringlake("unused", *at_lake)[1]
 
     ringlake("run", "net_perf_daily", lake.root, "--save", str(tmp_path / "report"))
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "tower_region", "calls") == [("Harbour", 1)]

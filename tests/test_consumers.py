@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ringlake.messages.changes import BILLS_WITH_BINARY_AMOUNTS
 from ringlake.messages.expected_sql import CALL_MESSAGE_QUARANTINE
@@ -40,6 +41,12 @@ def test_the_start_position_matters_only_on_the_first_run(spark, tmp_path, targe
     assert values(stream_calls_to_hot_bronze(spark, data_dir, target, "latest"), "tower_id") == towers
 
 
+def test_a_topic_without_offsets_is_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path, call_topic=[message({"tower_id": 1}) | {"msg_offset": None}])
+    with pytest.raises(StreamingQueryException, match="without a msg_offset"):
+        stream_calls_to_hot_bronze(spark, data_dir)
+
+
 def test_a_running_consumer_picks_up_new_messages(tmp_path, lake):
     data_dir = write_tables(tmp_path)
     query = start_consumer(FEEDS["call_topic"], FileTopic(export_path(data_dir, "call_topic")), lake, "50 milliseconds")

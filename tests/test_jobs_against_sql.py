@@ -3,6 +3,7 @@
 import pytest
 
 from ringlake.catalog import jobs
+from ringlake.plans.end_to_end import source_dumps_to_logs
 from tests.support.background import started_ahead
 from tests.support.frames import assert_matches_sql, physical_plan
 from tests.support.statements import EXPECTED_SQL
@@ -30,5 +31,6 @@ def test_job_equals_its_sql_on_sample_awkward_and_empty_tables(comparisons, job)
 
 
 def test_only_estimates_and_models_lack_sql():
-    without_sql = {job.__module__ for job in jobs().values() if job not in EXPECTED_SQL}
+    # Replication chooses its own offsets. The change-log tests compare all its other columns with SQL.
+    without_sql = {job.__module__ for job in jobs().values() if job not in (*EXPECTED_SQL, source_dumps_to_logs)}
     assert all(module.startswith(("ringlake.models.", "ringlake.analytics.sketches")) for module in without_sql)

@@ -1,24 +1,27 @@
 """Streams give the same result however their input is batched and wherever they are stopped."""
 
-from datetime import timedelta
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ringlake.messages.feeds import FEEDS
 from ringlake.sources.datasets import stream_table
 from ringlake.streaming import accounts, bills, sessions, towers, traffic
-from ringlake.streaming.jobs import finish
+from ringlake.streaming.jobs import Pace, finish
 from tests.support.background import started_ahead
-from tests.support.failures import run_with_stops
-from tests.support.frames import assert_matches_sql, tuples, values
-from tests.support.rows import NOON, bill, call, deliver, message, subscriber, write_tables
+from tests.support.failures import run_stopping_after, run_with_stops
+from tests.support.frames import assert_matches_sql, data_files, tuples, values
+from tests.support.rows import NOON, bill, call, deliver, message, subscriber, tower, write_tables
 from tests.support.statements import EXPECTED_SQL
 
 _MINUTE, _HOUR = timedelta(minutes=1), timedelta(hours=1)
 
-# Each job, the tables that it streams, and the column by which they must arrive, if any.
+# Each job, the tables that it streams, and the column in whose order its deliveries follow each other, if any.
 _STREAMS = {
     traffic.stream_gold_exact: (["hot_calls"], None),
     traffic.stream_dedupe_calls: (["hot_calls"], "msg_offset"),
@@ -73,12 +76,87 @@ def test_batching_and_stops_change_nothing(runs_in_three_batches, job):
     runs_in_three_batches[job].result()
 
 
+@pytest.fixture(scope="module")
+def runs_on_shuffled_files(request, spark, awkward, tmp_path_factory):
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in _STREAMS}
+
+    def check(job):
+        ((name,), _), target = _STREAMS[job], str(folders[job] / "target")
+        rows = random.Random(0).sample(awkward[name], len(awkward[name]))
+        data_dir = write_tables(folders[job], **{name: rows[::3]})
+        for part in (1, 2):
+            deliver(data_dir, name, rows[part::3])
+        run = partial(job, spark, data_dir, target, Pace(files_per_batch=1))
+        assert run_stopping_after(4, target, run)[0]
+        assert assert_matches_sql(run(), data_dir, EXPECTED_SQL[job])
+        assert not list(Path(target, "out_of_order").rglob("*.parquet"))
+
+    with started_ahead(request, "ordered_job", check) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("ordered_job", [job for job, (_, order) in _STREAMS.items() if order])
+def test_files_in_any_order_and_one_per_batch_change_nothing(runs_on_shuffled_files, ordered_job):
+    runs_on_shuffled_files[ordered_job].result()
+
+
+def test_a_row_that_comes_out_of_order_is_passed_on_and_reported(spark, after_batch, caplog):
+    job, earlier, later = traffic.FirstCopies(spark), call(), call()
+    after_batch(job, hot_calls=[later])
+    assert after_batch(job, hot_calls=[earlier]).count() == 2
+    assert values(job.out_of_order.read(), "msg_offset") == [earlier["msg_offset"]]
+    assert "1 rows came out of msg_offset order" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def small_batches_after_a_month(request, spark, tmp_path_factory):
+    """The files of the month's first weeks are hidden behind made-up garbage, so that reading any of them fails."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in _STREAMS}
+    days = [NOON - timedelta(days=back) for back in range(27, -1, -1)]
+
+    def check(job):
+        versions = [subscriber(status="suspended"), subscriber(ts_ms=days[0] - 48 * _HOUR)]
+        data_dir = write_tables(
+            folders[job],
+            hot_calls=[call(day + hours * _HOUR) for day in days for hours in range(3)],
+            subscriber_log=versions,
+            tower_log=[tower()],
+            billing_log=[bill(number, subscriber_id=number) for number in range(99)],
+            billing_topic=[message({"ts_ms": 0, "after": {"bill_id": number, "bill_date": 0}}) for number in range(99)],
+        )
+        target = folders[job] / "target"
+        job(spark, data_dir, str(target))
+        before = {path: path.read_bytes() for path in target.rglob("*.parquet")}
+        old = [path for path in before if any(f"day={day.date()}" in path.parts for day in days[:-3])]
+        for path in old:
+            path.write_bytes(b"?" * len(before[path]))
+        deliver(data_dir, "hot_calls", [call(), call(datetime(2000, 1, 1), received_at=NOON)])
+        deliver(data_dir, "subscriber_log", [version | {"msg_offset": call()["msg_offset"]} for version in versions])
+        deliver(data_dir, "billing_log", [bill(5, subscriber_id=5, status="paid", ts_ms=NOON)])
+        deliver(data_dir, "billing_topic", [message({"ts_ms": 1, "op": "d", "before": {"bill_id": 5}})])
+        result = job(spark, data_dir, str(target))
+        for path in old:
+            path.write_bytes(before[path])
+        assert sum(pq.read_metadata(path).num_rows for path in set(target.rglob("*.parquet")) - set(before)) <= 12
+        assert_matches_sql(result, data_dir, EXPECTED_SQL[job])
+
+    with started_ahead(request, "stateful_job", check) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("stateful_job", [job for job in _STREAMS if job.__module__ != towers.__name__])
+def test_a_small_batch_touches_only_the_state_that_it_can_affect(small_batches_after_a_month, stateful_job):
+    small_batches_after_a_month[stateful_job].result()
+
+
 def test_a_long_running_job_merges_its_small_files(spark, after_batch):
-    job, first = traffic.FirstCopies(spark), call()
+    job = bills.StatusHistory(spark)
     job.batches_per_compaction = 2
-    after_batch(job, hot_calls=[first])
-    assert len(after_batch(job, hot_calls=[call()]).inputFiles()) == 1
-    assert after_batch(job, hot_calls=[first]).count() == 2
+    for number, status in enumerate(["unpaid", "paid", "paid"]):
+        periods = after_batch(job, billing_log=[bill(status=status, ts_ms=NOON + number * _HOUR)])
+    assert len(data_files(periods)) == 2
+    assert tuples(periods, "status", "valid_to") == [("paid", None), ("unpaid", NOON + _HOUR)]
+    assert len(job.unused_folders()) == 2
 
 
 def test_a_closed_hour_is_never_revised_and_late_calls_are_set_aside(spark, after_batch):
@@ -114,6 +192,13 @@ def test_a_late_call_joins_two_sessions_across_midnight(spark, after_batch):
     assert tuples(after_batch(job, hot_calls=[call(midnight, tower_id=2)])) == [(1, first, last, 3, 180, 2)]
 
 
+def test_a_late_call_finds_a_session_that_lasts_for_days(spark, after_batch):
+    job, step = sessions.Sessions(spark), 20 * _MINUTE
+    after_batch(job, hot_calls=[call(NOON + number * step) for number in range(50)])
+    after_batch(job, hot_calls=[call(NOON + number * step) for number in range(50, 400)])
+    assert tuples(after_batch(job, hot_calls=[call(NOON + 300 * step)]), "session_start", "calls") == [(NOON, 401)]
+
+
 def test_a_reassigned_bill_leaves_the_balance_of_its_former_subscriber(spark, after_batch):
     job = bills.Balances(spark)
     after_batch(job, billing_log=[bill(1, bill_date=NOON - _HOUR), bill(2, "5.00")])

@@ -3,6 +3,7 @@
 import uuid
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -11,16 +12,15 @@ import pytest
 from ringlake.concurrency import side_by_side
 from ringlake.plans import expected_sql
 from ringlake.plans.balance import layer_balance
-from ringlake.plans.bronze import move_hot_to_bronze
+from ringlake.plans.bronze import move_hot_to_bronze, move_hot_to_warm_bronze
 from ringlake.plans.daily import backfill, catch_up, daily_warm_run, run_daily
 from ringlake.plans.end_to_end import call_topic_to_gold, run_all_feeds_to_gold
 from ringlake.plans.gold import gold_hourly_backfill, gold_late_arrival_refresh
 from ringlake.plans.silver import Versions, silver_enrich_latest
 from ringlake.sources.datasets import read_table
 from ringlake.sources.lake import Lake
-from ringlake.sources.tables import ConcurrentChange
 from tests.support.failures import run_stopping_after, run_with_stops
-from tests.support.frames import assert_matches_sql, tuples, values
+from tests.support.frames import assert_matches_sql, data_files, tuples, values
 from tests.support.rows import NOON, call, deliver, frame, message, subscriber, tower, write_tables
 
 _DAY = timedelta(days=1)
@@ -31,10 +31,6 @@ def _add(lake, **tables):
         lake[name].append(frame(lake.spark, name, rows))
 
 
-def _files(rows):
-    return set(rows.inputFiles())
-
-
 def _assert_resumes_after_any_stop(spark, job, data_dir, most_changes, gold_calls, table_sizes):
     """Stop `job` after its first change, and in other lakes after its second, third and so on. Then run it again."""
 
@@ -66,24 +62,31 @@ def test_calls_that_arrive_during_a_move_wait_for_the_next(lake):
     assert [values(lake[name].read(), "tower_id") for name in ("bronze", "hot_calls")] == [[1, 2], []]
 
 
-def test_of_two_overlapping_moves_the_slower_one_is_refused(lake):
-    hot, bronze = lake["hot_calls"], lake["bronze"]
-    backlogs = []
-    for tower_id in (1, 2):
-        _add(lake, hot_calls=[call(tower_id=tower_id)])
-        backlogs.append(bronze.backlog_of(hot))
-    faster, slower = backlogs
-    bronze.append(hot.read(added_in=faster.versions), faster.step)
-    with pytest.raises(ConcurrentChange):
-        bronze.append(hot.read(added_in=slower.versions), slower.step)
-    move_hot_to_bronze(lake)
-    assert values(bronze.read(), "tower_id") == [1, 2]
+def test_two_overlapping_moves_take_each_call_once(spark, lake):
+    _add(lake, hot_calls=[call(tower_id=1)])
+    append = lake["bronze"].append
 
+    def append_after_being_overtaken(*args, **kwargs):
+        _add(lake, hot_calls=[call(tower_id=2)])
+        move_hot_to_bronze(Lake(spark, lake.root))
+        append(*args, **kwargs)
 
-def test_a_move_that_stops_before_clearing_doubles_nothing(spark, lake):
+    with mock.patch.object(lake["bronze"], "append", append_after_being_overtaken):
+        move_hot_to_bronze(lake)
+    assert values(lake["bronze"].read(), "tower_id") == [1, 2]
+
+
+def test_a_move_frees_its_hot_files_and_adds_nothing_for_another_spelling_of_the_path(spark, tmp_path, target):
+    data_dir = write_tables(tmp_path, hot_calls=[call(), call(NOON + 9 * _DAY)])
+    for spelling in (data_dir, f"{data_dir}/", f"file://{data_dir}"):
+        assert move_hot_to_warm_bronze(spark, spelling, target=target).count() == 2
+    assert not list(Path(target, "hot_calls").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("steps", [1, 2], ids=["planned", "written"])
+def test_a_move_that_stops_before_clearing_doubles_nothing(spark, lake, steps):
     _add(lake, hot_calls=[call(tower_id=1)] * 2)
-    lake["bronze"].create()
-    assert run_stopping_after(1, lake.root, lambda: move_hot_to_bronze(lake))[0]
+    assert run_stopping_after(steps, lake.root, lambda: move_hot_to_bronze(lake))[0]
     _add(lake, hot_calls=[call(None, tower_id=2)])
     assert values(read_table(spark, lake.root, "hot_calls"), "tower_id") == [1, 1, 2]
     move_hot_to_bronze(lake)
@@ -102,12 +105,12 @@ def test_the_daily_job_loads_today_by_default_and_leaves_other_days(lake):
     now = datetime.now(UTC).replace(tzinfo=None)
     _add(lake, hot_calls=[call(), call(now), call(now + _DAY)], subscriber_log=[subscriber()], tower_log=[tower()])
     run_daily(lake, NOON.date())
-    loaded = {name: _files(lake[name].read()) for name in ("silver", "gold")}
+    loaded = {name: data_files(lake[name].read()) for name in ("silver", "gold")}
     run_daily(lake)
     first_day, today = (hour.date() for hour in values(lake["gold"].read(), "call_hour"))
     assert first_day == NOON.date()
     assert now.date() <= today <= datetime.now(UTC).date()
-    assert all(files < _files(lake[name].read()) for name, files in loaded.items())
+    assert all(files < data_files(lake[name].read()) for name, files in loaded.items())
 
 
 def test_catching_up_loads_just_the_days_that_gained_calls(lake):
@@ -141,11 +144,11 @@ def test_every_call_ends_once_in_silver_or_its_quarantine(spark, awkward, awkwar
 
 
 def test_gold_is_stored_in_order_and_a_reload_replaces_only_its_day(spark, awkward_dir, target):
-    before = _files(gold_hourly_backfill(spark, awkward_dir, reload_day=None, target=target))
+    before = data_files(gold_hourly_backfill(spark, awkward_dir, reload_day=None, target=target))
     gold = gold_hourly_backfill(spark, awkward_dir, NOON.date(), NOON.date(), reload_day=None, target=target)
-    assert {path.split("/")[-2] for path in before ^ _files(gold)} == {"part=2025-03-18"}
+    assert {path.split("/")[-2] for path in before ^ data_files(gold)} == {"day=2025-03-18"}
     assert_matches_sql(gold, awkward_dir, expected_sql.GOLD_HOURLY)
-    for path in _files(gold):
+    for path in data_files(gold):
         keys = pq.read_table(path, columns=["tower_region", "tower_id", "call_hour"])
         assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
 
@@ -160,9 +163,9 @@ def test_a_refresh_survives_stops_and_repeats_and_rewrites_only_touched_days(spa
         (NOON, 2, 1, "updated"),
         (late, 1, 1, "inserted"),
     ]
-    write_of_day = {day: write for *_, write, day, _ in (path.split("/") for path in _files(gold))}
-    assert write_of_day["part=2025-03-17"] != write_of_day["part=2025-03-18"]
-    assert _files(gold_late_arrival_refresh(spark, data_dir, target=target)) == _files(gold)
+    write_of_day = {day: name.split("-", 2)[2] for *_, day, name in (path.split("/") for path in data_files(gold))}
+    assert write_of_day["day=2025-03-17"] != write_of_day["day=2025-03-18"]
+    assert data_files(gold_late_arrival_refresh(spark, f"{data_dir}/", target=target)) == data_files(gold)
 
 
 def test_raw_messages_reach_gold_once_despite_a_stop_at_any_point(spark, tmp_path):
@@ -176,10 +179,24 @@ def test_raw_messages_reach_gold_once_despite_a_stop_at_any_point(spark, tmp_pat
     )
     sizes = {"hot_calls": 0, "call_topic_quarantine": 1, "bronze": 2, "silver_quarantine": 1}
     _assert_resumes_after_any_stop(
-        spark, call_topic_to_gold, data_dir, most_changes=12, gold_calls=1, table_sizes=sizes
+        spark, call_topic_to_gold, data_dir, most_changes=11, gold_calls=1, table_sizes=sizes
     )
 
 
+def test_changes_that_follow_their_calls_give_the_gold_of_a_single_run(spark, tmp_path, lake):
+    calls = [call(NOON - _DAY, subscribers_id=2), call(tower_id=2), call(NOON + _DAY)]
+    data_dir = write_tables(tmp_path, hot_calls=calls, subscriber_log=[subscriber()], tower_log=[tower(), tower(2)])
+    run_all_feeds_to_gold(spark, data_dir, lake.root)
+    unaffected = data_files(lake["gold"].read(["2025-03-19"]))
+    towers = [{"tower_id": 2, "region": "South"}, {"tower_id": 1, "region": "North", "location": "Hill"}]
+    deliver(data_dir, "tower_topic", [message({"ts_ms": 2 * 10**12, "after": row}) for row in towers])
+    deliver(data_dir, "subscriber_topic", [message({"ts_ms": 0, "after": {"subscriber_id": 2}})])
+    gold = run_all_feeds_to_gold(spark, data_dir, lake.root)
+    assert tuples(gold, "call_hour", "tower_region") == [(NOON - _DAY, "North"), (NOON, "South"), (NOON + _DAY, "North")]
+    assert tuples(gold) == tuples(run_all_feeds_to_gold(spark, data_dir))
+    assert data_files(lake["gold"].read(["2025-03-19"])) == unaffected
+
+
 def test_a_later_run_of_all_feeds_adds_only_new_messages(spark, tmp_path, target):
     data_dir = write_tables(tmp_path, hot_calls=[call()], subscriber_log=[subscriber()], tower_log=[tower()])
     run_all_feeds_to_gold(spark, data_dir, target)

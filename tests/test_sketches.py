@@ -15,7 +15,6 @@ from ringlake.analytics.sketches import (
     approx_unique_subscribers,
     heavy_subscribers,
 )
-from ringlake.sources.tables import read_published
 from tests.support.frames import tuples
 from tests.support.rows import NOON, call, frame, tower, write_tables
 
@@ -63,7 +62,7 @@ def test_unique_subscribers_come_from_small_stored_summaries(spark, calls, data_
         subscribers = exact[region, monday.isocalendar().week]
         assert (monday.weekday(), count) == (0, len(subscribers))
         assert estimate == pytest.approx(len(set(subscribers)), rel=0.03)
-    assert read_published(spark, target).agg(F.max(F.length("subscribers"))).first()[0] < 17_000
+    assert spark.read.parquet(target).agg(F.max(F.length("subscribers"))).first()[0] < 17_000
 
 
 def test_duration_quantiles_are_within_a_thousandth_of_their_rank(spark, calls, data_dir):

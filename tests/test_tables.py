@@ -1,16 +1,19 @@
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
+from ringlake.operators.joins import near
 from ringlake.schemas import BIGINT, TIME, schema
 from ringlake.sources.datasets import save_result
-from ringlake.sources.layouts import Layout, by_day, by_id_block, days_within
-from ringlake.sources.tables import ConcurrentChange, Step, Table, read_published
-from tests.support.frames import tuples, values
+from ringlake.sources.layouts import Layout, by_day, days_within
+from ringlake.sources.state import KeyedState
+from ringlake.sources.tables import BatchTable, Step, Table
+from tests.support.frames import data_files, physical_plan, rows_scanned, tuples, values
 from tests.support.rows import NOON
 
 _LAYOUT = Layout(schema(id=BIGINT, at=TIME), by_day("at"))
@@ -22,6 +25,11 @@ def table(spark, target):
     return Table(spark, target, _LAYOUT)
 
 
+@pytest.fixture
+def batches(spark, target):
+    return BatchTable(spark, target, _LAYOUT)
+
+
 @pytest.fixture
 def rows(spark):
     def build(*ids, at=NOON):
@@ -36,80 +44,107 @@ def test_a_missing_table_reads_as_empty_with_its_schema(table):
     assert table.read().isEmpty()
 
 
+def test_plain_spark_sees_the_declared_schema_of_an_empty_table(spark, table):
+    assert spark.read.parquet(table.create().path).dtypes == [("id", "bigint"), ("at", "timestamp_ntz")]
+
+
 def test_a_table_refuses_another_schema(spark, table):
     table.create()
     with pytest.raises(ValueError, match="holds"):
         Table(spark, table.path, Layout(schema(id=BIGINT))).read()
 
 
-def test_a_repeated_step_is_taken_once(spark, table, rows):
-    table.append(rows(1), Step("a", 0))
-    Table(spark, table.path, _LAYOUT).append(rows(2), Step("a", 0))
-    table.append(rows(3), Step("b", 0))
-    assert values(table.read(), "id") == [1, 3]
+def test_a_repeated_step_is_taken_once(spark, batches, rows):
+    batches.append(rows(1), Step("a", 0))
+    BatchTable(spark, batches.path, _LAYOUT).append(rows(2), Step("a", 0))
+    batches.append(rows(3), Step("b", 0))
+    assert values(batches.read(), "id") == values(spark.read.parquet(batches.path), "id") == [1, 3]
+
+
+def test_a_step_that_stopped_before_its_marker_is_written_over(batches, rows):
+    batches.append(rows(1), Step("a", 0))
+    with mock.patch.object(batches, "mark"):
+        batches.append(rows(2).union(rows(3, at=_NEXT_NOON)), Step("a", 1))
+    assert values(batches.read(before=Step("a", 1)), "id") == [1]
+    batches.append(rows(2), Step("a", 1))
+    assert values(batches.read(), "id") == [1, 2]
 
 
-def test_replacing_a_day_leaves_the_files_of_other_days(table, rows):
-    table.append(rows(1).union(rows(2, at=_NEXT_NOON)).union(rows(3, at=None)))
+def test_the_markers_of_a_table_do_not_grow_with_its_history(batches, rows):
+    for number in range(3):
+        batches.append(rows(number), Step("a", number))
+    assert [marker.stat().st_size for marker in Path(batches.path).glob("_steps/a*")] == [0, 0, 0]
+
+
+def test_replacing_a_day_leaves_the_files_of_other_days_and_no_old_rows(spark, table, rows):
+    table.replace(rows(1).union(rows(2, at=_NEXT_NOON)).union(rows(3, at=None)))
     others = table.partitions() - {_TODAY}
     files = set(table.read(others).inputFiles())
     table.replace(rows(4), [_TODAY])
-    assert values(table.read(), "id") == [2, 3, 4]
+    assert values(spark.read.parquet(table.path), "id") == [2, 3, 4]
     table.replace(rows(), [_TODAY])
-    assert set(table.read().inputFiles()) == files
+    assert values(spark.read.parquet(table.path), "id") == [2, 3]
+    assert set(table.read(others).inputFiles()) == files
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(spark.read.parquet(table.path).where(f"day = '{_TODAY}'"))
 
 
 def test_an_upsert_updates_inserts_and_deletes(table, rows):
     evening = NOON + timedelta(hours=6)
-    table.append(rows(1, 2, 3))
-    table.upsert(rows(2, 4, at=evening), ["id"], scope=rows(2, 3, 4))
-    assert tuples(table.read()) == [(1, NOON), (2, evening), (4, evening)]
+    table.replace(rows(1, 2, 3))
+    for _ in range(2):
+        table.upsert(rows(2, 4, at=evening), ["id"], scope=rows(2, 3, 4))
+        assert tuples(table.read()) == [(1, NOON), (2, evening), (4, evening)]
 
 
-def test_readers_see_neither_a_failed_change_nor_a_later_one(table, rows):
-    table.append(rows(1))
-    earlier = table.read()
+def test_a_failed_write_leaves_the_earlier_rows(table, rows):
+    table.replace(rows(1))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(rows(2, 9).withColumn("id", F.expr("id div (9 - id)")))
     assert values(table.read(), "id") == [1]
-    table.replace(rows(2))
-    assert values(earlier, "id") == [1]
 
 
-def test_a_rewrite_never_drops_rows_that_another_writer_added_meanwhile(spark, table, rows):
-    def interrupted_by(added):
-        def change(stored):
-            Table(spark, table.path, _LAYOUT).append(added)
-            return stored
+def test_writers_that_race_all_get_their_rows_in(spark, batches, rows):
+    side_by_side(*(partial(BatchTable(spark, batches.path, _LAYOUT).append, rows(number)) for number in range(8)))
+    assert values(batches.read(), "id") == list(range(8))
+
+
+def test_only_the_object_that_wrote_a_batch_frees_it(spark, batches, rows):
+    BatchTable(spark, batches.path, _LAYOUT).append(rows(1), Step("a", 0))
+    batches.append(rows(2), Step("a", 1))
+    batches.release(*batches.steps())
+    assert values(batches.read(), "id") == [1]
 
-        return change
 
-    table.append(rows(1))
-    table.rewrite([_TODAY], interrupted_by(rows(2, at=_NEXT_NOON)))
-    with pytest.raises(ConcurrentChange):
-        table.rewrite([_TODAY], interrupted_by(rows(3)))
-    assert values(table.read(), "id") == [1, 2, 3]
+def test_compaction_keeps_the_last_row_of_each_key_and_only_lists_the_old_files(spark, target, rows):
+    state = KeyedState(spark, target, _LAYOUT.schema, ["id"], exists="at IS NOT NULL")
+    state.update(rows(1, 2, 3), Step("a", 0))
+    state.update(rows(2, at=_NEXT_NOON).union(rows(3, at=None)), Step("a", 1))
+    state.compact(Step("a", 2), from_batches=2)
+    assert len(data_files(state.read())) == 1
+    state.update(rows(1, at=_NEXT_NOON), Step("a", 2))
+    assert tuples(state.lookup(rows(1, 3), Step("a", 2))) == [(1, NOON)]
+    assert tuples(state.read()) == [(1, _NEXT_NOON), (2, _NEXT_NOON)]
+    assert [Path(folder).exists() for folder in state.unused_folders()] == [True]
 
 
-def test_writers_that_race_all_get_their_rows_in(spark, table, rows):
-    side_by_side(*(partial(Table(spark, table.path, _LAYOUT).append, rows(number)) for number in range(8)))
-    assert values(table.read(), "id") == list(range(8))
+def test_a_lookup_reads_only_the_surroundings_of_its_keys(spark, target):
+    state = KeyedState(spark, target, schema(id=BIGINT), ["id"])
+    state.update(spark.range(1_000_000, numPartitions=1).selectExpr("id * 7919 % 1000000 AS id"), Step("a", 0))
+    found = state.lookup(spark.range(5, 1_000_000, 600_000), Step("a", 1))
+    assert rows_scanned(found) <= 40_000
+    assert values(found, "id") == [5, 600_005]
 
 
-def test_compaction_merges_pieces_and_only_lists_the_old_ones(table, rows):
-    table.append(rows(1).union(rows(2, at=_NEXT_NOON)))
-    table.append(rows(3))
-    table.compact()
-    assert values(table.read(), "id") == [1, 2, 3]
-    assert len(table.read([_TODAY]).inputFiles()) == 1
-    unused = [Path(folder) for folder in table.unused_folders()]
-    assert [(folder.name, folder.exists()) for folder in unused] == [(f"part={_TODAY}", True)] * 2
+@pytest.mark.parametrize("count", [0, 3, 500, 5000])
+def test_the_ranges_near_some_keys_hold_all_of_them(spark, count):
+    keys = spark.range(count).selectExpr("nullif(xxhash64(id), xxhash64(1L)) AS key")
+    assert keys.where(near(keys, "key")).count() == count
 
 
 def test_a_saved_result_can_be_read_without_knowing_its_schema(spark, target, rows):
     save_result(rows(1), target)
     save_result(rows(2), target)
-    assert tuples(read_published(spark, target)) == [(2, NOON)]
+    assert tuples(spark.read.parquet(target), "id", "at") == [(2, NOON)]
 
 
 def test_only_a_range_without_ends_includes_undated_rows():
@@ -117,12 +152,3 @@ def test_only_a_range_without_ends_includes_undated_rows():
     assert days_within(days, None, None) == days
     assert days_within(days, date(2025, 3, 18)) == {_TODAY}
     assert days_within(days, None, date(2025, 3, 17)) == {"2025-03-17"}
-
-
-def test_neighbouring_ids_share_a_block_and_scattered_ones_need_few(spark):
-    def blocks(key):
-        keys = spark.range(100_000).selectExpr(f"{key} AS key")
-        return keys.selectExpr(by_id_block("key").name).distinct().count()
-
-    assert blocks("3000000000 + id") == 1
-    assert 30 < blocks("id * 1000") < blocks("xxhash64(id)") < 300
