@@ -31,12 +31,12 @@ class TrieEncoder:
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._end = _WORD_END if suffix else ""
         self._ranks: dict[tuple[int, int], int] = {}
-        self._origins: dict[int, tuple[int, int, int]] = {}
         spellings = {}
         for symbol in ByteLevel.alphabet():
             if symbol not in vocabulary or symbol + suffix not in vocabulary:
                 raise ValueError("The vocabulary lacks a token for some byte")
             spellings |= {vocabulary[symbol]: symbol, vocabulary[symbol + suffix]: symbol + self._end}
+        # For each token: the rank of the merge that makes it, and its two parts.
         self._origins = {token: (_BASE, token, token) for token in spellings}
         for rank, merge in enumerate(model["merges"]):
             first, second = merge.split(" ") if isinstance(merge, str) else merge

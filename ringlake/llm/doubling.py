@@ -73,18 +73,20 @@ class _Pass:
         return blocks.applyInArrow(lambda own, new: self._rerank(own, new), _REPEATS if self._is_last else _PASSAGES)
 
     def _send_pairs(self, passages: pa.Table) -> pa.Table:
-        return self._to_ranges.send(_Block(passages, self._widths, self._is_first).distinct_pairs())
+        pairs = _Block(passages, self._widths, self._is_first).distinct_pairs()
+        return self._to_ranges.send(pairs, passages["block"][0].as_py())
 
     def _rank_range(self, parcels: pa.Table) -> pa.Table:
         pairs = self._to_ranges.receive(parcels)
         order, firsts, counts = _sort_pairs(pairs["left"].copy(), pairs["right"].copy())
         docs = pairs["first_doc"][order]
         first_doc = np.minimum.reduceat(docs, firsts)
-        shared = np.logical_or.reduceat(pairs["shared"][order], firsts) | (np.maximum.reduceat(docs, firsts) > first_doc)
-        rank = (parcels["bucket"][0].as_py() << 32) + np.arange(1, len(firsts) + 1)
+        shared = np.logical_or.reduceat(pairs["shared"][order] | (docs > np.repeat(first_doc, counts)), firsts)
+        bucket = parcels["bucket"][0].as_py()
+        rank = (bucket << 32) + np.arange(1, len(firsts) + 1)
         fields = {"rank": rank, "shared": shared} | ({"first_doc": first_doc} if self._is_last else {})
         fields = {name: np.repeat(values, counts) for name, values in fields.items()}
-        return self._to_blocks.send(make_records(_RANK, block=pairs["block"][order], **fields))
+        return self._to_blocks.send(make_records(_RANK, block=pairs["block"][order], **fields), bucket)
 
     def _rerank(self, passages: pa.Table, parcels: pa.Table) -> pa.Table:
         block = _Block(passages, self._widths, self._is_first)

@@ -8,13 +8,14 @@ in several hops, in each of which a sender has a bounded number of receivers.
 
 from __future__ import annotations
 
+import itertools
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.llm.arrays import changes, runs
@@ -51,10 +52,9 @@ class Buckets:
 
     def strides(self) -> list[int]:
         """After each hop, a record is within a range of this many buckets around its own."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.count:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        full_hops = next(hops for hops in itertools.count() if self.fan_out ** (hops + 1) >= self.count)
+        last_fan_out = math.ceil(self.count / self.fan_out**full_hops)
+        return [*(last_fan_out * self.fan_out**hops for hops in reversed(range(full_hops))), 1]
 
 
 @dataclass(frozen=True)
@@ -71,21 +71,22 @@ class Exchange:
     bucket_of: Callable[[Records], np.ndarray]
     combine: Callable[[Records], Records] | None = None
 
-    def send(self, records: Records) -> pa.Table:
-        # The lane follows from the data, so a retried task sends everything the same way again.
-        return self._parcels(records, self.buckets.strides()[0], lane=zlib.crc32(records[:64].tobytes()))
+    def send(self, records: Records, sender: int) -> pa.Table:
+        """The number of the `sender` picks the way, so a retried task sends everything the same way again."""
+        return self._parcels(records, self.buckets.strides()[0], sender)
 
     def send_all(self, parts: Iterable[Records]) -> Iterator[pa.RecordBatch]:
-        """Send a stream of records, a bucket's worth at a time."""
+        """Send a task's stream of records, a bucket's worth at a time. A retry must produce the same stream."""
+        sender = TaskContext.get().partitionId()
         waiting, count = [], 0
         for part in parts:
             waiting.append(part)
             count += len(part)
             if count >= self.buckets.records:
                 records, waiting, count = self._joined(waiting), [], 0
-                yield from self.send(records).to_batches()
+                yield from self.send(records, sender).to_batches()
         if count:
-            yield from self.send(self._joined(waiting)).to_batches()
+            yield from self.send(self._joined(waiting), sender).to_batches()
 
     def route(self, parcels: DataFrame) -> DataFrame:
         for stride in self.buckets.strides()[1:]:
@@ -104,12 +105,12 @@ class Exchange:
         return np.concatenate([part.view(np.uint8) for part in parts]).view(self.dtype)
 
     def _forward(self, parcels: pa.Table, stride: int) -> pa.Table:
-        return self._parcels(self.receive(parcels), stride, lane=parcels["bucket"][0].as_py())
+        return self._parcels(self.receive(parcels), stride, parcels["bucket"][0].as_py())
 
-    def _parcels(self, records: Records, stride: int, lane: int) -> pa.Table:
+    def _parcels(self, records: Records, stride: int, sender: int) -> pa.Table:
         if self.combine:
             records = self.combine(records)
-        targets = self.bucket_of(records).astype(np.int64) // stride * stride + lane % stride
+        targets = self.bucket_of(records).astype(np.int64) // stride * stride + sender % stride
         # Sorting the targets together with the positions is much faster than a stable argsort.
         order = np.sort(targets << 32 | np.arange(len(records)))
         targets, order = order >> 32, order & (2**32 - 1)

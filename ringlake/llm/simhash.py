@@ -89,7 +89,8 @@ def _links(points: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:
             break
         points = meetings.where(crowded).select("fingerprint").distinct()
     members = functools.reduce(DataFrame.union, cells).select("members")
-    return map_batches(members, _verify_cells, "source long, target long", max_distance=max_distance)
+    # A retried task may choose other edges, so they are stored before a shuffle can mix two attempts.
+    return store(map_batches(members, _verify_cells, "source long, target long", max_distance=max_distance))
 
 
 def _visits(points: DataFrame, segments: int, radius: int) -> DataFrame:

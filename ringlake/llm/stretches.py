@@ -108,9 +108,11 @@ def judge_stretches(rows: DataFrame, cut: Callable[[Batches], Iterable[Records]]
         return stretches
 
     def judge(parcels: pa.Table) -> pa.Table:
-        return by_doc.send(_verdicts(by_anchor.receive(parcels)))
+        return by_doc.send(_verdicts(by_anchor.receive(parcels)), parcels["bucket"][0].as_py())
 
-    stretches = map_batches(rows, lambda batches: by_anchor.send_all(map(addressed, cut(batches))), PARCELS)
+    # What a sender settles by itself depends on which rows it holds together, so their order must be repeatable.
+    ordered = rows.sortWithinPartitions("doc_id")
+    stretches = map_batches(ordered, lambda batches: by_anchor.send_all(map(addressed, cut(batches))), PARCELS)
     verdicts = by_doc.route(map_groups(by_anchor.route(stretches), "bucket", judge, PARCELS))
     columns = "doc_id long, start long, end long, copied boolean"
     return map_groups(verdicts, "bucket", lambda parcels: _ranges(by_doc.receive(parcels)), columns)

@@ -88,9 +88,8 @@ _TOKENS = st.lists(st.integers(1, 5), max_size=60)
 @given(_TOKENS, _TOKENS.filter(len), _TOKENS, st.integers(1, 30))
 def test_an_anchor_depends_on_nothing_outside_its_window(before, inside, after, window):
     window = min(window, len(inside))
-    alone, embedded = (
-        interior_anchors(Hashes(mix(np.array(tokens, np.uint64))), window) for tokens in (inside, before + inside + after)
-    )
+    texts = (mix(np.array(tokens, np.uint64)) for tokens in (inside, before + inside + after))
+    alone, embedded = (interior_anchors(Hashes(tokens), window) for tokens in texts)
     assert alone.tolist() == embedded[len(before) : len(before) + len(alone)].tolist()
 
 
