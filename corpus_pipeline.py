@@ -43,9 +43,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each document in sequences of 2048 tokens, with a checksum of its ids."""
+    """Each piece of each document with its token `ids`, their checksum, and its place in a sequence of 2048.
+
+    `ringlake.llm.packing.assemble_sequences` turns the pieces into one row for each sequence.
+    """
     pieces = cut_pieces(docs, TokenizerFile.named(spark, BYTE_TOKENIZER), capacity=2048)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=2048)
 
 
 STAGES = [
