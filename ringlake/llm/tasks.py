@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -20,6 +21,7 @@ from ringlake.workspace import materialize, work_folder
 Batches = Iterator[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHIPPING = threading.Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], columns: str | StructType, **arguments) -> DataFrame:
@@ -40,17 +42,19 @@ def store(rows: DataFrame) -> DataFrame:
     Nothing can need those files again, so a job of many steps holds the shuffles of only one step on disk.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return materialize(rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
+    with _SHIPPING:
+        _ship_once(spark.sparkContext)
 
 
 @functools.lru_cache(maxsize=1)
