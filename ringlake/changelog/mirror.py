@@ -49,10 +49,11 @@ class Mirror:
 
     def seed(self, log: DataFrame) -> None:
         """Merge in a change log."""
-        self._apply(log.withColumns({"is_message": F.lit(False), "is_deleted": F.lit(False)}), None)
+        self._apply(log.withColumns({"is_message": F.lit(False), "is_deleted": F.lit(False)}), self._own_step())
 
     def merge(self, messages: DataFrame, step: Step | None = None) -> None:
         """Merge in raw change messages and quarantine those that cannot be used."""
+        step = step or self._own_step()
         with cached(decode_changes(messages, self.source)) as decoded:
             side_by_side(
                 lambda: self.quarantine.update(rejected_messages(decoded), step),
@@ -67,6 +68,7 @@ class Mirror:
         """
         if (dumped_at := dumps.agg(F.max("dumped_at")).first()[0]) is None:
             return
+        step = self._own_step()
         key, moment, image = self.source.key, time_literal(dumped_at), F.struct(*self.source.attributes)
         dumped = as_stored(dumps.where(F.col("dumped_at") == moment), self.source).select(key, image.alias("dumped"))
         mirrored = self.state.read().select(key, "ts_ms", F.when(~F.col("is_deleted"), image).alias("mirrored"))
@@ -79,13 +81,20 @@ class Mirror:
             "dumped IS NULL AS is_deleted",
             "if(mirrored IS NULL, 'inserted', 'updated') AS repair_action",
         )
-        self.state.update(repairs.withColumn("ts_ms", moment), None)
+        self.state.update(repairs.withColumn("ts_ms", moment), step)
 
     def read(self, *extra: str) -> DataFrame:
         """The rows that exist in the source, each with the time of its last change and any `extra` SQL columns."""
         return self.state.read().where("NOT is_deleted").selectExpr(*self.source.schema.names, "ts_ms", *extra)
 
-    def _apply(self, changes: DataFrame, step: Step | None) -> None:
+    def _own_step(self) -> Step:
+        """The step of a change that no stream makes. Streams compact the state between their batches themselves."""
+        step = Step.single()
+        self.state.compact(step)
+        self.quarantine.compact(step)
+        return step
+
+    def _apply(self, changes: DataFrame, step: Step) -> None:
         key, *others = self.state.columns.names
         changes = changes.withColumn("repair_action", F.lit(None).cast(STRING))
         self.state.update(latest(changes, [key], others, order=_PRECEDENCE), step)

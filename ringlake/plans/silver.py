@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
@@ -99,7 +99,8 @@ class Dimensions:
         if self.is_stored:
             return self
         stored = side_by_side(*(partial(materialize, part.rows) for part in self.parts))
-        return Dimensions(tuple(replace(part, rows=rows) for part, rows in zip(self.parts, stored)), self.versions, True)
+        parts = tuple(replace(part, rows=rows) for part, rows in zip(self.parts, stored))
+        return Dimensions(parts, self.versions, is_stored=True)
 
     def enrich(self, calls: DataFrame) -> DataFrame:
         """The silver rows of `calls`. Those that `rejected` lists give none."""

@@ -94,8 +94,8 @@ class Lake:
         """
         for name, layout in LAYOUTS.items():
             table = self[name]
-            rows = table.scan(days_within(table.partitions(), first_day, last_day)) if layout.partition else table.read()
-            rows.drop(BATCH).createOrReplaceTempView(name)
+            days = days_within(table.partitions(), first_day, last_day)
+            (table.scan(days).drop(BATCH) if layout.partition else table.read()).createOrReplaceTempView(name)
 
 
 class HotTable(BatchTable):

@@ -15,6 +15,8 @@ from ringlake.sources.files import Folder
 from ringlake.sources.layouts import Layout, by_day
 from ringlake.sources.tables import BatchTable, Step
 
+BATCHES_PER_COMPACTION = 30
+
 _STEP_NUMBER = "step_number"
 _SNAPSHOT = Step("snapshot")
 
@@ -66,14 +68,13 @@ class KeyedState:
             stored = self._current(matching(stored.where(near(rows, key)), rows, [key]))
         return stored.drop(_STEP_NUMBER)
 
-    def update(self, rows: DataFrame, step: Step | None) -> DataFrame:
+    def update(self, rows: DataFrame, step: Step) -> DataFrame:
         """Store changed rows, once for each `step`, and return them as stored."""
         batches = self._batches()
-        step = step or batches.next_step("direct")
         batches.append(rows.withColumn(_STEP_NUMBER, F.lit(step.number)), step)
         return batches.read_steps(step).drop(_STEP_NUMBER)
 
-    def compact(self, before: Step, from_batches: int) -> None:
+    def compact(self, before: Step, from_batches: int = BATCHES_PER_COMPACTION) -> None:
         """Merge the batches that precede a step into one, if there are at least `from_batches` of them."""
         generation = self._generation()
         batches = self._batches(generation)

@@ -41,6 +41,11 @@ class Step(NamedTuple):
     writer: str
     number: int = 0
 
+    @classmethod
+    def single(cls) -> Step:
+        """A step that is unlike any other, for a write that no restart needs to recognise."""
+        return cls(f"single-{uuid.uuid4().hex[:16]}")
+
     @classmethod
     def importing(cls, spark: SparkSession, path: str, number: int = 0) -> Step:
         """A step that copies rows from `path`, and is the same however that is spelled."""
@@ -221,7 +226,7 @@ class BatchTable(_ParquetFolder):
 
     def append(self, rows: DataFrame, step: Step | None = None, clustered: bool = False, memo: str = "") -> None:
         """Add `rows`, once for each `step`. `clustered` is as for `Table.replace`."""
-        step = step or Step(f"direct-{uuid.uuid4().hex[:16]}")
+        step = step or Step.single()
         if not self.has_taken(step):
             rows = rows.to(self.layout.schema).withColumn(BATCH, F.lit(step.name))
             self._overwrite(rows, self._folders_of_steps([step]), clustered)

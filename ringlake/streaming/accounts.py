@@ -37,11 +37,12 @@ class BurstAlerts(OrderedJob):
     order = "msg_offset"
     _SLOT = ("subscribers_id", "slot_start")
     _CALL = schema(subscribers_id=BIGINT, slot_start=TIME, msg_offset=BIGINT, received_at=TIME, tower_id=BIGINT)
+    _COUNTED = schema(_CALL, hour=BIGINT, position=BIGINT)
     _ALERT = schema(subscribers_id=BIGINT, slot_start=TIME, trigger_offset=BIGINT, alerted_at=TIME, tower_id=BIGINT)
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.counted = self.log("counted_calls", by_hour(schema(self._CALL, hour=BIGINT, position=BIGINT), "slot_start"))
+        self.counted = self.log("counted_calls", by_hour(self._COUNTED, "slot_start"))
         self.output = self.log("alerts", Layout(self._ALERT))
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ class BarredCallAlerts(LiveJob):
         calls = batch.where(has_start()).select(*self._CALL.names)
         changes = batch.where(~has_start()).select(*self._STATUS.names)
         had_calls = bool(self.calls.partitions())
-        side_by_side(lambda: self.calls.append(calls, step, clustered=True), lambda: self.statuses.update(changes, step))
+        side_by_side(
+            lambda: self.calls.append(calls, step, clustered=True), lambda: self.statuses.update(changes, step)
+        )
         with cached(calls.unionByName(self._governed_by(changes, step)) if had_calls else calls) as to_judge:
             statuses = self.statuses.lookup(to_judge, step).unionByName(changes)
             self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=to_judge)

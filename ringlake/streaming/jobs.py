@@ -20,7 +20,7 @@ from ringlake.schemas import INPUT_TABLES, INT, schema
 from ringlake.sources.datasets import stream_table
 from ringlake.sources.files import Folder
 from ringlake.sources.layouts import Layout, Partitioning
-from ringlake.sources.state import KeyedState
+from ringlake.sources.state import BATCHES_PER_COMPACTION, KeyedState
 from ringlake.sources.tables import BATCH, BatchTable, Step, Table
 from ringlake.workspace import work_folder
 
@@ -85,7 +85,7 @@ class LiveJob(ABC):
     inputs: tuple[str, ...] = ("hot_calls",)
     output: Table | BatchTable | KeyedState
     output_mode = "append"
-    batches_per_compaction = 30
+    batches_per_compaction = BATCHES_PER_COMPACTION
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark

@@ -1,6 +1,6 @@
 """Whole reports on a few rows, with results worked out by hand and not by SQL."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -42,7 +42,8 @@ def test_usage_goes_to_the_present_plan_and_a_silent_plan_shows_zeros(report):
 
 
 def test_bills_that_cancel_out_have_no_unpaid_share(report):
-    log = [bill(1), bill(2, "-100.00", status="Unpaid", bill_date=NOON + DAY), bill(3), bill(3, "0.01", subscriber_id=0)]
+    log = [bill(1), bill(2, "-100.00", status="Unpaid", bill_date=NOON + DAY)]
+    log += [bill(3), bill(3, "0.01", subscriber_id=0)]
     assert report(billing.billing_summary, billing_log=log) == [
         (0, 1, Decimal("0.01"), 1, Decimal("0.01"), 1.0, NOON),
         (1, 2, 0, 1, 100, None, NOON + DAY),
@@ -108,7 +109,8 @@ def test_a_move_between_towers_takes_at_most_half_an_hour(report):
 
 
 def test_subscribers_are_compared_with_the_log_at_the_moment_of_the_newest_dump(report):
-    log = [subscriber(1, name="NULL"), subscriber(2, ts_ms=NOON), subscriber(3, ts_ms=NOON + MILLISECOND), subscriber(4)]
+    log = [subscriber(1, name="NULL"), subscriber(2, ts_ms=NOON)]
+    log += [subscriber(3, ts_ms=NOON + MILLISECOND), subscriber(4)]
     dump = [subscriber(1, name=""), subscriber(2, region="north", join_date=None), subscriber(3)]
     dumps = [*(row | {"dumped_at": NOON} for row in dump), subscriber(4, dumped_at=NOON - DAY)]
     assert report(reconcile.reconcile_subscribers_with_source, subscriber_log=log, subscriber_dump=dumps) == [
@@ -126,7 +128,8 @@ def test_a_bill_does_not_differ_by_microseconds_or_a_blank_status(report):
 
 def test_a_null_tower_location_differs_from_an_empty_one(report):
     log, dump = [tower(location="")], [tower(location=None, dumped_at=NOON)]
-    assert report(reconcile.reconcile_towers_with_source, tower_log=log, tower_dump=dump) == [(1, "differs", "location")]
+    drift = report(reconcile.reconcile_towers_with_source, tower_log=log, tower_dump=dump)
+    assert drift == [(1, "differs", "location")]
 
 
 def test_control_totals_see_the_log_as_it_was_at_each_dump(report):

@@ -85,7 +85,8 @@ def test_replacing_a_day_leaves_the_files_of_other_days_and_no_old_rows(spark, t
     table.replace(rows(), [_TODAY])
     assert values(spark.read.parquet(table.path), "id") == [2, 3]
     assert set(table.read(others).inputFiles()) == files
-    assert "PartitionFilters: [isnotnull(day" in physical_plan(spark.read.parquet(table.path).where(f"day = '{_TODAY}'"))
+    one_day = spark.read.parquet(table.path).where(f"day = '{_TODAY}'")
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(one_day)
 
 
 def test_an_upsert_updates_inserts_and_deletes(table, rows):
