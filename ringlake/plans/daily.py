@@ -16,7 +16,7 @@ from ringlake.plans.gold import hourly_gold
 from ringlake.plans.silver import Dimensions, Versions, load_silver
 from ringlake.sources.lake import Lake
 from ringlake.sources.layouts import days_within
-from ringlake.sources.tables import BATCH, Step
+from ringlake.sources.tables import BATCH, Step, Table
 
 
 def run_daily(lake: Lake, run_date: date | None = None, versions: Versions = Versions.LATEST) -> None:
@@ -50,7 +50,7 @@ def catch_up(lake: Lake, versions: Versions = Versions.LATEST) -> set[str]:
     days = bronze.partitions_of_steps(*news["bronze"])
     if (news["subscriber_log"] or news["tower_log"]) and days != bronze.partitions():
         days |= _days_behind_logs(lake, dimensions, news["subscriber_log"], news["tower_log"])
-    if days:
+    if days := _plan_days(gold, step, days):
         load_days(lake, days, dimensions)
     gold.mark(step, json.dumps(reached))
     return days
@@ -71,6 +71,18 @@ def load_days(lake: Lake, days: Collection[str], dimensions: Dimensions) -> None
     lake["gold"].replace(hourly_gold(lake["silver"].read(days)), days)
 
 
+def _plan_days(gold: Table, step: Step, days: set[str]) -> set[str]:
+    """Record the days that a catch-up is about to load, together with those of its earlier attempts.
+
+    An attempt that stopped between silver and gold has already emptied the quarantine that pointed to them.
+    """
+    plan = gold.next_step("plan")
+    planned_for, planned = json.loads(gold.memo(plan.plus(-1)) or "[null, []]")
+    days = days.union(planned) if planned_for == step.number else days
+    gold.mark(plan, json.dumps([step.number, sorted(days)]))
+    return days
+
+
 def _days_behind_logs(
     lake: Lake, dimensions: Dimensions, subscriber_steps: list[Step], tower_steps: list[Step]
 ) -> set[str]:

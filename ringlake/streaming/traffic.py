@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import COUNTED_TYPES, call_identity, count_of_type, has_start
 from ringlake.functions.times import hour_number, start_of_hour
-from ringlake.operators.joins import unseen
+from ringlake.operators.joins import matching, unseen
 from ringlake.operators.versions import current_towers, earliest
 from ringlake.plans.gold import GOLD_KEY
 from ringlake.plans.silver import Dimensions
@@ -30,9 +30,11 @@ class ExactGold(LiveJob):
     """
 
     _SUMS = ("total_calls", "total_duration", "unique_subscribers", *(f"{kind}_calls" for kind in COUNTED_TYPES))
-    _TOWER_HOUR = schema(hour=BIGINT, call_hour=TIME, tower_id=BIGINT, tower_region=STRING)
+    _TOWER_HOUR = schema(hour=BIGINT, call_hour=TIME, tower_id=BIGINT)
     _VISIT = schema(_TOWER_HOUR, subscribers_id=BIGINT)
-    _TOTALS = schema(_TOWER_HOUR, max_duration=INT, min_duration=INT, **dict.fromkeys(_SUMS, BIGINT))
+    _TOTALS = schema(
+        _TOWER_HOUR, tower_region=STRING, max_duration=INT, min_duration=INT, **dict.fromkeys(_SUMS, BIGINT)
+    )
 
     def __init__(self, spark: SparkSession, dimensions: Dimensions, folder: str | None = None) -> None:
         super().__init__(spark, folder)
@@ -53,7 +55,7 @@ class ExactGold(LiveJob):
 
     def _count(self, calls: DataFrame, step: Step) -> None:
         hours = {"hour": hour_number("call_start"), "call_hour": start_of_hour("call_start")}
-        visits = calls.withColumns(hours).groupBy(*self._VISIT.names)
+        visits = calls.withColumns(hours).groupBy(*self._VISIT.names, "tower_region")
         visits = visits.agg(
             F.count("*").alias("total_calls"),
             F.sum("duration_sec").alias("total_duration"),
@@ -62,16 +64,16 @@ class ExactGold(LiveJob):
             *(count_of_type(kind).alias(f"{kind}_calls") for kind in COUNTED_TYPES),
         )
         with cached(visits):
-            first_visits = unseen(visits, same_hours(self.visits, visits, step), ["hour", "tower_id", "subscribers_id"])
+            first_visits = unseen(visits, same_hours(self.visits, visits, step), self._VISIT.names)
             newcomers = first_visits.select(*self._TOWER_HOUR.names, F.lit(1).alias("unique_subscribers"))
+            earlier = matching(self.totals.lookup(visits, step), visits, GOLD_KEY).drop("tower_region")
             parts = visits.unionByName(newcomers, allowMissingColumns=True)
-            side_by_side(
-                lambda: self.visits.append(first_visits, step),
-                lambda: self._add_up(parts.unionByName(self.totals.lookup(visits, step), True), step),
-            )
+            parts = parts.unionByName(earlier, allowMissingColumns=True)
+            side_by_side(lambda: self.visits.append(first_visits, step), lambda: self._add_up(parts, step))
 
     def _add_up(self, parts: DataFrame, step: Step) -> None:
         totals = parts.groupBy(*self._TOWER_HOUR.names).agg(
+            F.max("tower_region").alias("tower_region"),
             F.max("max_duration").alias("max_duration"),
             F.min("min_duration").alias("min_duration"),
             *(F.sum(name).alias(name) for name in self._SUMS),

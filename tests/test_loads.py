@@ -125,6 +125,16 @@ def test_catching_up_loads_just_the_days_that_gained_calls(lake):
     assert layer_balance(lake).where("NOT is_balanced").isEmpty()
 
 
+def test_a_catch_up_that_stops_after_emptying_the_quarantine_still_reaches_gold(lake):
+    _add(lake, hot_calls=[call()], tower_log=[tower()])
+    catch_up(lake)
+    _add(lake, subscriber_log=[subscriber()])
+    assert run_stopping_after(3, lake.root, lambda: catch_up(lake))[0]
+    assert lake["silver_quarantine"].read().isEmpty() and lake["gold"].read().isEmpty()
+    assert catch_up(lake) == {"2025-03-18"}
+    assert values(lake["gold"].read(), "total_calls") == [1]
+
+
 def test_a_backfill_releases_calls_whose_subscriber_has_become_known(lake):
     _add(lake, hot_calls=[call(), call(NOON + _DAY)], tower_log=[tower()])
     catch_up(lake)
@@ -179,7 +189,7 @@ def test_raw_messages_reach_gold_once_despite_a_stop_at_any_point(spark, tmp_pat
     )
     sizes = {"hot_calls": 0, "call_topic_quarantine": 1, "bronze": 2, "silver_quarantine": 1}
     _assert_resumes_after_any_stop(
-        spark, call_topic_to_gold, data_dir, most_changes=11, gold_calls=1, table_sizes=sizes
+        spark, call_topic_to_gold, data_dir, most_changes=12, gold_calls=1, table_sizes=sizes
     )
 
 
