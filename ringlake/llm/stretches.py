@@ -188,9 +188,11 @@ class _Presort:
             & (ids > met.per_anchor(np.minimum, np.where(is_first, ids, limits.max)))
             & (ids < met.per_anchor(np.maximum, np.where(is_first, ids, limits.min)))
         )
+        # So do those of the last document even if they are copies, to show that the anchor is shared.
+        is_copied = met.is_copied & (ids < met.per_anchor(np.maximum, ids))
         stretches["state"][met.places[is_surplus]] = _CONTESTED
-        stretches["state"][met.places[met.is_copied]] = _COPIED
-        settled = met.places[is_surplus | met.is_copied]
+        stretches["state"][met.places[is_copied]] = _COPIED
+        settled = met.places[is_surplus | is_copied]
         stretches["anchor"][settled] = self._buckets.of_hashes(mix(stretches["doc_id"][settled].view(np.uint64))) << 32
         stretches["content"][settled] = 0
         return stretches
