@@ -3,19 +3,21 @@
 A sequence of tokens is the encoding of its text exactly if every two neighbours would stay apart when encoded
 by themselves (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). The encoding of a prefix is
 therefore known from its last token: the one token that ends there and may follow the last token of what precedes
-it. Each trie node computes that state once, for all the words that share its prefix.
+it. The walk computes that state once for each prefix, however many words share it.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import os
 from collections.abc import Iterable
 
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Neither is a symbol of the byte-level alphabet.
-_WORD_END = " "
+# The last symbol of a word is spelled this far beyond the byte-level alphabet, if the model tells it apart.
+_WORD_END_SHIFT = 0x200
+# The key under which a trie node names the word that ends there.
 _WORD = ""
 _BASE = -1
 _REMEMBERED_PAIRS = 2**17
@@ -29,13 +31,13 @@ class TrieEncoder:
         if model["type"] != "BPE" or any(model.get(option) for option in options):
             raise ValueError(f"Only BPE models without {', '.join(options)} are supported")
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._end = _WORD_END if suffix else ""
+        self._end_shift = _WORD_END_SHIFT if suffix else 0
         self._ranks: dict[tuple[int, int], int] = {}
         spellings = {}
         for symbol in ByteLevel.alphabet():
             if symbol not in vocabulary or symbol + suffix not in vocabulary:
                 raise ValueError("The vocabulary lacks a token for some byte")
-            spellings |= {vocabulary[symbol]: symbol, vocabulary[symbol + suffix]: symbol + self._end}
+            spellings |= {vocabulary[symbol]: symbol, vocabulary[symbol + suffix]: self._symbols(symbol)}
         # For each token: the rank of the merge that makes it, and its two parts.
         self._origins = {token: (_BASE, token, token) for token in spellings}
         for rank, merge in enumerate(model["merges"]):
@@ -49,37 +51,41 @@ class TrieEncoder:
             self._ranks[left, right] = rank
             self._origins[token] = (rank, left, right)
         self._tokens = {spelling: token for token, spelling in spellings.items()}
-        self._longest = max(map(len, self._tokens))
+        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
         self._may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word, none of which may be empty."""
+        root: dict = {}
+        for word in words:
+            _insert(root, self._symbols(word))[_WORD] = word
         token_of, may_follow, encoded = self._tokens.get, self._may_follow, {}
-        # For each prefix on the path to the current node: its last token, and the length of what precedes that.
-        states = [(_BASE, 0)]
-        pending = [(symbol, child, 1) for symbol, child in self._trie(words).items()]
+        # The last token of each prefix on the path to the current node, by the prefix's length.
+        last_tokens = [_BASE]
+        pending = [("", 0, root)]
         while pending:
-            tail, node, depth = pending.pop()
-            start, cut = depth - 1, -2 if tail[-1] == _WORD_END else -1
-            while (token := token_of(tail[cut:])) is None or (start and not may_follow(states[start][0], token)):
-                start -= 1
-                cut -= 1
-            states[depth:] = [(token, start)]
-            for symbol, child in node.items():
-                if symbol != _WORD:
-                    pending.append((tail[-self._longest :] + symbol, child, depth + 1))
-                else:
-                    encoded[child] = _trace_back(states)
+            prefix, inherited, node = pending.pop()
+            del last_tokens[inherited + 1 :]
+            for end in range(inherited + 1, len(prefix) + 1):
+                for start in range(end - 1, -1, -1):
+                    token = token_of(prefix[start:end])
+                    if token is not None and (not start or may_follow(last_tokens[start], token)):
+                        last_tokens.append(token)
+                        break
+            if word := node.pop(_WORD, None):
+                encoded[word] = self._trace_back(last_tokens)
+            pending += [(prefix + label, len(prefix), child) for label, child in node.values()]
         return encoded
 
-    def _trie(self, words: Iterable[str]) -> dict:
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in word[:-1]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node.setdefault(word[-1] + self._end, {})[_WORD] = word
-        return root
+    def _symbols(self, word: str) -> str:
+        return word[:-1] + chr(ord(word[-1]) + self._end_shift)
+
+    def _trace_back(self, last_tokens: list[int]) -> list[int]:
+        ids, length = [], len(last_tokens) - 1
+        while length:
+            ids.append(last_tokens[length])
+            length -= self._lengths[ids[-1]]
+        return ids[::-1]
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge ranked before `until` crosses the border of two tokens while they are built.
@@ -101,9 +107,16 @@ class TrieEncoder:
                 return True
 
 
-def _trace_back(states: list[tuple[int, int]]) -> list[int]:
-    ids, length = [], len(states) - 1
-    while length:
-        token, length = states[length]
-        ids.append(token)
-    return ids[::-1]
+def _insert(node: dict, symbols: str) -> dict:
+    """The trie node for `symbols`. A node maps the first symbol of each edge to its label and child.
+
+    Paths without branches are one edge, so even a very long word takes no more room than its text.
+    """
+    while symbols:
+        label, child = node.get(symbols[0]) or (symbols, {})
+        if not symbols.startswith(label):
+            shared = len(os.path.commonprefix([label, symbols]))
+            label, child = label[:shared], {label[shared]: (label[shared:], child)}
+        node[symbols[0]] = (label, child)
+        node, symbols = child, symbols[len(label) :]
+    return node

@@ -37,6 +37,7 @@ TEMPLATES = (
         "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
         "Documentation License",
     ),
+    ("gpl", "This work is licensed under the GNU General Public License"),
     (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -48,6 +49,7 @@ TEMPLATES = (
         "hereby granted",
     ),
     ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("mit", "Released under the MIT License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

@@ -13,7 +13,9 @@ dropped in the one scan of the texts.
 
 from __future__ import annotations
 
+import functools
 import json
+import operator
 import re
 from collections.abc import Sequence
 
@@ -85,7 +87,8 @@ def _scan(docs: DataFrame, templates: Wording, names: Wording) -> DataFrame:
 
 def _places_of_name(label: str, name: list[str]) -> Column:
     def starts_name(place: Column) -> Column:
-        return (F.get("words", place) == name[0]) & (F.slice("words", place + 1, len(name)) == F.lit(name))
+        agreements = (F.get("words", place + step) == word for step, word in enumerate(name))
+        return functools.reduce(operator.and_, agreements)
 
     places = F.filter("places", starts_name)
     return F.transform(places, lambda place: F.struct(place.alias("place"), F.lit(label).alias("label")))

@@ -70,7 +70,7 @@ def test_the_trie_equals_merging_step_by_step_under_random_merges(seed):
 
 @pytest.mark.parametrize("tokenizer", ["byte_tokenizer", "word_tokenizer"])
 def test_a_round_trip_equals_the_library_on_odd_rows(request, spark, tokenizer):
-    file, rows = request.getfixturevalue(tokenizer), odd_rows()
+    file, rows = request.getfixturevalue(tokenizer), [*odd_rows(), (5000, "onelongword" * 10_000)]
     library = file.load()
     ids = _ids(library, (text or "" for _, text in rows))
     expected = [(doc_id, own, library.decode(own, skip_special_tokens=False)) for (doc_id, _), own in zip(rows, ids)]
