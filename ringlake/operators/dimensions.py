@@ -59,12 +59,17 @@ def fits_in_broadcast(dimension: DataFrame) -> bool:
     """Whether the rows take at most `MAX_BROADCAST_BYTES`, and the session has not turned broadcasts off."""
     if dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    if estimated_bytes(dimension) <= _PLAINLY_SMALL_BYTES:
+    if is_plainly_small(dimension):
         return True
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(dimension.columns) + _ROW_OVERHEAD_BYTES
     return (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def is_plainly_small(dimension: DataFrame) -> bool:
+    """Whether the sizes of the files behind the rows are proof enough that they are few."""
+    return estimated_bytes(dimension) <= _PLAINLY_SMALL_BYTES
+
+
 def _most_frequent(rows: DataFrame, key: str) -> list:
     counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     return [row[key] for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)]

@@ -46,7 +46,7 @@ def catch_up(lake: Lake, versions: Versions = Versions.LATEST) -> set[str]:
     if reached == loaded:
         return set()
     news = {name: [s for s in lake[name].steps() if not s.is_within(loaded.get(name, {}))] for name in reached}
-    dimensions = Dimensions.of_lake(lake, versions).stored()
+    dimensions = Dimensions.of_lake(lake, versions)
     days = bronze.partitions_of_steps(*news["bronze"])
     if (news["subscriber_log"] or news["tower_log"]) and days != bronze.partitions():
         days |= _days_behind_logs(lake, dimensions, news["subscriber_log"], news["tower_log"])

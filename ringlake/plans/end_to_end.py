@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlake.changelog.capture import capture_feeds
+from ringlake.concurrency import side_by_side
 from ringlake.messages.changes import ALL_ATTRIBUTES, for_each_source, with_all_attributes
 from ringlake.messages.feeds import FEEDS
 from ringlake.plans.daily import catch_up
@@ -48,8 +49,12 @@ def call_topic_to_gold(spark: SparkSession, data_dir: str, target: str | None =
     Every day that the messages touch is loaded, with the latest log versions. Unreadable messages and calls
     that cannot be enriched end in quarantines. A run on the same `target` resumes where the last one stopped.
     """
-    lake = Lake(spark, target).import_exports(data_dir, "subscriber_log", "tower_log")
-    run_feeds_to_gold(lake, {"call_topic": FileTopic(export_path(data_dir, "call_topic"))})
+    lake, topic = Lake(spark, target), FileTopic(export_path(data_dir, "call_topic"))
+    side_by_side(
+        lambda: lake.import_exports(data_dir, "subscriber_log", "tower_log"),
+        lambda: finish([start_consumer(FEEDS["call_topic"], topic, lake)]),
+    )
+    catch_up(lake)
     return lake["gold"].read()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringlake.concurrency import side_by_side
 from ringlake.functions.calls import has_start, has_uuid, starts_within
-from ringlake.operators.dimensions import fits_in_broadcast, join_dimension
+from ringlake.operators.dimensions import fits_in_broadcast, is_plainly_small, join_dimension
 from ringlake.operators.partitioning import spread
 from ringlake.operators.periods import as_of_join
 from ringlake.operators.versions import VERSION_ORDER, latest
@@ -71,7 +71,6 @@ class Dimensions:
 
     parts: tuple[_Dimension, ...]
     versions: Versions
-    is_stored: bool = False
 
     @classmethod
     def of_logs(
@@ -87,7 +86,9 @@ class Dimensions:
 
     @classmethod
     def of_lake(cls, lake: Lake, versions: Versions = Versions.LATEST) -> Dimensions:
-        return cls.of_logs(lake["subscriber_log"].read(), lake["tower_log"].read(), versions)
+        """Logs that must be measured before they are joined are stored, so that each is reduced only once."""
+        dimensions = cls.of_logs(lake["subscriber_log"].read(), lake["tower_log"].read(), versions)
+        return dimensions if all(is_plainly_small(part.rows) for part in dimensions.parts) else dimensions.stored()
 
     @property
     def keeps_order(self) -> bool:
@@ -95,12 +96,9 @@ class Dimensions:
         return all(part.is_small for part in self.parts)
 
     def stored(self) -> Dimensions:
-        """The same dimensions, reduced and written once, for a job that measures or joins them several times."""
-        if self.is_stored:
-            return self
+        """The same dimensions, reduced and written once, for a job that joins them several times."""
         stored = side_by_side(*(partial(materialize, part.rows) for part in self.parts))
-        parts = tuple(replace(part, rows=rows) for part, rows in zip(self.parts, stored))
-        return Dimensions(parts, self.versions, is_stored=True)
+        return Dimensions(tuple(replace(part, rows=rows) for part, rows in zip(self.parts, stored)), self.versions)
 
     def enrich(self, calls: DataFrame) -> DataFrame:
         """The silver rows of `calls`. Those that `rejected` lists give none."""

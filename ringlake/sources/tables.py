@@ -30,6 +30,7 @@ BATCH = "batch"
 _SCHEMA_FILE = "_common_metadata"
 _STEPS = "_steps"
 _WHOLE = Partitioning("part", "'all'")
+_WRITER_OPTIONS = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # How far a table has come: the number of each writer's last step.
 Position = Mapping[str, int]
@@ -156,8 +157,7 @@ class _ParquetFolder:
         if self.layout.file_order:
             rows = rows.sortWithinPartitions(*self._folder_columns, *self.layout.file_order)
         earlier_files = [(name, file) for name in outdated for file in self._folder.children(name)[:1]]
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._folder_columns).parquet(self.path)
+        rows.write.mode("overwrite").options(**_WRITER_OPTIONS).partitionBy(*self._folder_columns).parquet(self.path)
         for name, file in earlier_files:
             if self._folder.exists(f"{name}/{file}"):
                 self._scan([]).drop(*self._folder_columns).write.mode("overwrite").parquet(f"{self.path}/{name}")
