@@ -9,7 +9,6 @@ text is empty, and special tokens in a text are encoded as such.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -24,6 +23,7 @@ from ringlake.llm.bpe_trie import TrieEncoder
 from ringlake.llm.corpus import whole_text
 from ringlake.llm.tasks import Batches, map_batches
 from ringlake.llm.tokenizing import ChunkEncoder, TokenizerFile, steps_of
+from ringlake.llm.worker_memory import kept_for_step
 
 _IDS_PER_SLICE = 2**20
 
@@ -64,7 +64,7 @@ def _round_trip(batches: Batches, file: TokenizerFile) -> Batches:
     return _decode(_encode(batches, file), file)
 
 
-@functools.lru_cache(maxsize=1)
+@kept_for_step
 def trie_encoder(file: TokenizerFile) -> ChunkEncoder:
     """This process's encoder that splits chunks into words and encodes those through a trie."""
     specification = file.specification()
@@ -105,7 +105,7 @@ def _spell(id_lists: pa.ListArray, file: TokenizerFile) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-@functools.lru_cache(maxsize=1)
+@kept_for_step
 def _spellings(file: TokenizerFile) -> tuple[pa.Array, bytes]:
     """The bytes of each id, then a null for all larger ones, and what stands between two tokens."""
     specification = file.specification()

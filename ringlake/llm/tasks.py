@@ -15,25 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import ringlake
+from ringlake.llm.worker_memory import begin_task
 from ringlake.sources.files import Folder
 from ringlake.workspace import materialize, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = threading.Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], columns: str | StructType, **arguments) -> DataFrame:
     """Apply `function(batches, **arguments)` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, **arguments), columns)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _run(function, batches, arguments), columns)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[..., pa.Table], columns: str, **arguments) -> DataFrame:
     """Apply `function(table, **arguments)` to the rows of each key. The caller must bound a key's rows."""
-    ship_library(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda table: function(table, **arguments), columns)
+    _prepare(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(lambda table: _run(function, table, arguments), columns)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -51,8 +53,18 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, "false")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
+def _run[Rows](function: Callable[..., Rows], rows: Rows, arguments: dict) -> Rows:
+    begin_task(function)
+    return function(rows, **arguments)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and bound Arrow batches unless the session has its own bound.
+
+    Ten thousand rows, Spark's usual batch, are many megabytes of documents, of which both sides hold copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     with _SHIPPING:
         _ship_once(spark.sparkContext)
 

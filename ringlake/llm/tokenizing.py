@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import itertools
 import json
@@ -20,9 +19,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ringlake.llm.arrays import binary_array, list_array, list_values, offsets_of, raw_bytes, row_ranges
+from ringlake.llm.worker_memory import kept_for_step
 from ringlake.sources.files import Folder
 
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _BYTES_PER_CALL = 2**17
 
 # Normalizers and pre-tokenizers that are known to treat the two sides of a chunk boundary independently.
@@ -131,7 +131,7 @@ class ChunkEncoder:
         return list_array(ids, offsets_of(list(map(len, encoded))))
 
 
-@functools.lru_cache(maxsize=1)
+@kept_for_step
 def library_encoder(file: TokenizerFile) -> ChunkEncoder:
     """This process's encoder that leaves the chunks to the `tokenizers` library."""
     tokenizer = file.load()
