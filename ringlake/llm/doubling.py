@@ -2,7 +2,7 @@
 
 Every position of a passage starts a suffix, which is first ranked by its leading bytes. A pass pairs the rank at
 each position with the rank at an offset, sorts the pairs of the whole corpus, and ranks them anew, which doubles
-the length of the prefix that a rank stands for. A prefix that only one document holds is discarded, and so is
+the length of the prefix that a rank stands for. A prefix that has become unique is discarded, and so is
 every position that can then no longer contribute to a repeat. The passes end when nothing is left or the
 prefixes have reached the length asked for.
 
@@ -24,6 +24,7 @@ from ringlake.llm.corpus import total_bytes
 from ringlake.llm.exchange import PARCELS, Buckets, Exchange, Records, make_records
 from ringlake.llm.tasks import map_groups, store
 
+# Only the last pass fills in `first_doc`, the smallest id of a document that holds the prefix.
 _HOLDERS = [("block", "<u4"), ("first_doc", "<i8"), ("shared", "?")]
 _PAIR = np.dtype([("left", "<u8"), ("right", "<u8"), *_HOLDERS])
 _RANK = np.dtype([("rank", "<u8"), *_HOLDERS])
@@ -73,18 +74,18 @@ class _Pass:
         return blocks.applyInArrow(lambda own, new: self._rerank(own, new), _REPEATS if self._is_last else _PASSAGES)
 
     def _send_pairs(self, passages: pa.Table) -> pa.Table:
-        pairs = _Block(passages, self._widths, self._is_first).distinct_pairs()
+        pairs = _Block(passages, self._widths, self._is_first).distinct_pairs(with_holders=self._is_last)
         return self._to_ranges.send(pairs, passages["block"][0].as_py())
 
     def _rank_range(self, parcels: pa.Table) -> pa.Table:
         pairs = self._to_ranges.receive(parcels)
         order, firsts, counts = _sort_pairs(pairs["left"].copy(), pairs["right"].copy())
-        docs = pairs["first_doc"][order]
-        first_doc = np.minimum.reduceat(docs, firsts)
-        shared = np.logical_or.reduceat(pairs["shared"][order] | (docs > np.repeat(first_doc, counts)), firsts)
         bucket = parcels["bucket"][0].as_py()
-        rank = (bucket << 32) + np.arange(1, len(firsts) + 1)
-        fields = {"rank": rank, "shared": shared} | ({"first_doc": first_doc} if self._is_last else {})
+        fields = {
+            "rank": (bucket << 32) + np.arange(1, len(firsts) + 1),
+            "shared": (counts > 1) | pairs["shared"][order[firsts]],
+            "first_doc": np.minimum.reduceat(pairs["first_doc"][order], firsts),
+        }
         fields = {name: np.repeat(values, counts) for name, values in fields.items()}
         return self._to_blocks.send(make_records(_RANK, block=pairs["block"][order], **fields), bucket)
 
@@ -113,10 +114,9 @@ class _Block:
         self._rows = np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(self._offsets))
         self._docs = passages["doc_id"].to_numpy()[self._rows[self._positions]]
 
-    def distinct_pairs(self) -> Records:
-        first_doc = np.minimum.reduceat(self._docs, self._firsts)
-        shared = np.maximum.reduceat(self._docs, self._firsts) > first_doc
-        block = self._passages["block"][0].as_py()
+    def distinct_pairs(self, with_holders: bool) -> Records:
+        first_doc = np.minimum.reduceat(self._docs, self._firsts) if with_holders else 0
+        block, shared = self._passages["block"][0].as_py(), self.counts > 1
         return make_records(_PAIR, left=self._left, right=self._right, block=block, first_doc=first_doc, shared=shared)
 
     def reranked(self, answers: Records) -> pa.Table:
