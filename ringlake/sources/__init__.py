@@ -1 +1 @@
-"""Where rows come from and go to: Parquet exports, topics, and the published tables of the lake."""
+"""Where rows come from and go to: Parquet exports, topics, the tables of the lake, and the state of jobs."""
