@@ -8,6 +8,9 @@ points in range meet in one of them, and there their fingerprints are compared e
 A crowded cell is not compared. Its fingerprints move on to a grid with more segments, in which they meet
 again. In the last grid each bit is a segment, so a cell cannot hold more than the neighbours of one
 fingerprint. That takes care of large groups of near copies and of very large corpora alike.
+
+The points of each cell are counted before they set out. If they alone crowd it, a single row with their number
+makes the visits for all of them, so the rows that meet in one cell are bounded however skewed the corpus is.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from __future__ import annotations
 import functools
 import itertools
 import operator
+import sys
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlake.llm.arrays import list_values, mix
@@ -77,37 +81,53 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 2, cell_limit: int
     return join_lookup(prints, labels, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
+def grid_visits(points: DataFrame, segments: int, radius: int, cell_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The visits of distinct fingerprints to all cells within Manhattan distance `radius`, and those who make none.
+
+    A visit has a `cell`, a `fingerprint` and a `weight` of 1. Where more than `cell_limit` points share their own
+    cell, they make none. One stand-in, with a null fingerprint and their number as its weight, goes instead.
+    """
+    home, moves = _grid(segments, radius)
+    placed = points.select("fingerprint", home.alias("home"))
+    crowds = store(placed.groupBy("home").agg(F.count("*").alias("weight")).where(F.col("weight") > cell_limit))
+    singles = join_lookup(placed, crowds, ["home"], "left_anti").withColumn("weight", F.lit(1))
+    travellers = singles.unionByName(crowds, allowMissingColumns=True).withColumn("move", F.explode(moves))
+    visits = travellers.selectExpr("home + move AS cell", "fingerprint", "weight")
+    return visits, join_lookup(placed, crowds, ["home"], "left_semi").select("fingerprint")
+
+
 def _links(points: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:
     """Edges between distinct fingerprints that connect exactly what all close pairs would connect."""
     cells = []
     for segments in _GRID_SEGMENTS:
-        visits = _visits(points, segments, radius=(max_distance + 1) // 2)
-        meetings = store(visits.selectExpr("*", "count(*) OVER (PARTITION BY cell) AS visitors").where("visitors > 1"))
-        crowded = F.lit(segments < _GRID_SEGMENTS[-1]) & (F.col("visitors") > cell_limit)
+        limit = cell_limit if segments < _GRID_SEGMENTS[-1] else sys.maxsize
+        visits, in_crowds = grid_visits(points, segments, (max_distance + 1) // 2, limit)
+        counted = visits.selectExpr("cell", "fingerprint", "sum(weight) OVER (PARTITION BY cell) AS visitors")
+        meetings = store(counted.where("visitors > 1 AND fingerprint IS NOT NULL"))
+        crowded = F.col("visitors") > limit
         cells.append(meetings.where(~crowded).groupBy("cell").agg(F.collect_list("fingerprint").alias("members")))
-        if meetings.where(crowded).isEmpty():
+        points = store(meetings.where(crowded).select("fingerprint").distinct().union(in_crowds))
+        if points.isEmpty():
             break
-        points = meetings.where(crowded).select("fingerprint").distinct()
     members = functools.reduce(DataFrame.union, cells).select("members")
     # A retried task may choose other edges, so they are stored before a shuffle can mix two attempts.
     return store(map_batches(members, _verify_cells, "source long, target long", max_distance=max_distance))
 
 
-def _visits(points: DataFrame, segments: int, radius: int) -> DataFrame:
-    """Each fingerprint with every `cell` within the Manhattan distance `radius` of its bit counts.
+def _grid(segments: int, radius: int) -> tuple[Column, Column]:
+    """The cell of a `fingerprint`, and the array of moves that lead from it to the cells within `radius`.
 
     A cell's number is a weighted sum of its coordinates, so a step along an axis is an addition.
     """
     width = 64 // segments
-    weights = (mix(np.arange(1, segments + 1, dtype=np.uint64)) >> 8).tolist()
+    strides = (mix(np.arange(1, segments + 1, dtype=np.uint64)) >> 8).tolist()
     counts = (F.expr(f"bit_count(shiftrightunsigned(fingerprint, {i * width}) & {2**width - 1})") for i in range(64))
-    home = functools.reduce(operator.add, (count * weight for weight, count in zip(weights, counts)))
+    home = functools.reduce(operator.add, (count * stride for stride, count in zip(strides, counts)))
     moves = {0}
     for _ in range(radius):
-        moves |= {move + sign * weight for move in moves for weight in weights for sign in (1, -1)}
+        moves |= {move + sign * stride for move in moves for stride in strides for sign in (1, -1)}
     steps = ", ".join(f"{move}L" for move in sorted(moves))
-    homes = points.select("fingerprint", home.alias("home"))
-    return homes.selectExpr("*", f"explode(array({steps})) AS move").selectExpr("home + move AS cell", "fingerprint")
+    return home, F.expr(f"array({steps})")
 
 
 def _fingerprint_batches(batches: Batches, shingle_words: int) -> Batches:

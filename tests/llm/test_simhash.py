@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ringlake.llm.simhash import drop_near_copies, group_fingerprints, near_duplicate_groups
+from ringlake.llm.simhash import drop_near_copies, grid_visits, group_fingerprints, near_duplicate_groups
 from tests.llm.samples import corpus, odd_rows, prose, texts_of
 from tests.support.frames import from_tuples, tuples
 
@@ -45,6 +45,19 @@ def test_no_link_is_lost_in_chains_or_crowded_cells(spark, max_distance, cell_li
     assert tuples(group_fingerprints(rows, max_distance, cell_limit)) == _groups(prints, max_distance)
 
 
+def test_a_crowd_visits_as_one_row_and_still_links_with_its_neighbours(crowded):
+    rng = random.Random(2)
+    # One bit in each segment of four, so all of them lie in the same cell of the first grid.
+    crowd = sorted({sum(1 << 4 * segment + rng.randrange(4) for segment in range(16)) for _ in range(1000)})
+    neighbours = {bits ^ 1 << rng.randrange(32) ^ 1 << rng.randrange(32, 64) for bits in rng.sample(crowd, 20)}
+    prints = dict(enumerate(map(_signed, [*neighbours, *crowd])))
+    rows = from_tuples(crowded, prints.items(), "doc_id long, fingerprint long")
+    visits, in_crowds = grid_visits(rows, segments=16, radius=1, cell_limit=32)
+    assert in_crowds.count() == len(crowd)
+    assert max(count for _, count in tuples(visits.groupBy("cell").count())) <= 1 + len(neighbours)
+    assert tuples(group_fingerprints(rows, 2, cell_limit=32)) == _groups(prints, 2)
+
+
 def test_the_filter_keeps_the_first_of_each_group(spark):
     rng = random.Random(1)
     text, other = prose(rng, 3000), prose(rng, 3000)
