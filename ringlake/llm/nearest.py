@@ -3,9 +3,10 @@ Neighbor Joins using MapReduce", 2012).
 
 Vectors and queries are grouped by their nearest pivot. Small summaries of the data groups give, for each group of
 queries, a score that its results are sure to reach and a score that each data group cannot exceed. A query meets
-only the data groups that these bounds leave in play, and a group that no query needs is not shuffled at all. Of
-each such meeting the queries are the side that is replicated, since they are the fewer. Tasks then solve their
-blocks with matrix products, and the partial results are merged.
+only the data groups that these bounds leave in play. The same bounds say how long a member of such a group must be,
+and how far from its pivot, to reach any visitor's results. Only those members are shuffled, and a task passes on no
+more copies of one vector than a result can hold. Of each meeting the queries are the side that is replicated, since
+they are the fewer. Tasks then solve their blocks with matrix products, and the partial results are merged.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlake.llm.arrays import changes, list_array, list_values, offsets_of, runs
+from ringlake.llm.arrays import changes, expand, list_array, list_values, mix, offsets_of, runs
 from ringlake.llm.tasks import Batches, map_batches, store
 
 _SAMPLE_PER_PIVOT = 16
@@ -43,30 +44,38 @@ def top_inner_products(
     The pivots are fitted on 16 rows each. Like `block_rows`, the most data rows that a task holds at a time,
     they affect only the cost.
     """
+    blocks = meetings(queries, vectors, k, max_pivots, block_rows).repartition("cell", "block")
+    ordered = blocks.sortWithinPartitions("cell", "block", "is_query", "vec_id")
+    found = map_batches(ordered, _solve_blocks, "query_id long, vec_id long, score long", k=k)
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def meetings(queries: DataFrame, vectors: DataFrame, k: int, max_pivots: int, block_rows: int) -> DataFrame:
+    """All that the bounds leave to be compared: `cell`, `block`, `is_query`, `vec_id` and `vector`."""
     context = vectors.sparkSession.sparkContext
     vectors = store(_usable(vectors))
     pivots = _choose_pivots(vectors, max_pivots)
     columns = "vec_id long, vector array<long>, cell long, distance double, norm double"
-    members = store(map_batches(vectors, _assign, columns, pivots=context.broadcast(pivots)))
+    members = store(map_batches(vectors, _assign, columns, pivots=context.broadcast(pivots), k=k))
     cells = _Cells.summarize(members, pivots, k)
 
-    columns = "vec_id long, vector array<long>, cells array<long>"
+    columns = "vec_id long, vector array<long>, cells array<long>, min_distances array<double>, min_norm double"
     routes = store(map_batches(_usable(queries), _route, columns, cells=context.broadcast(cells), k=k))
-    visits = routes.select("vec_id", "vector", F.explode("cells").alias("cell"))
+    visits = routes.selectExpr("*", "inline(arrays_zip(cells, min_distances)) AS (cell, min_distance)")
+    demands = visits.groupBy("cell").agg(*(F.min(name).alias(name) for name in ("min_distance", "min_norm")))
     blocks = F.lit(np.maximum(1, -(-cells.counts // block_rows)).tolist())[F.col("cell").cast("int")]
-    # One row for each pivot at most. A large group, such as the copies of one vector, has many blocks.
-    needed = F.broadcast(visits.select("cell").distinct().withColumn("blocks", blocks))
-    data = members.join(needed, "cell").selectExpr(
-        "cell", "pmod(xxhash64(vec_id), blocks) AS block", "false AS is_query", "vec_id", "vector"
+    # One row for each pivot at most. A large group has many blocks.
+    needed = F.broadcast(demands.withColumn("blocks", blocks))
+    data = (
+        members.join(needed, "cell")
+        .where("distance >= min_distance AND norm >= min_norm")
+        .selectExpr("cell", "pmod(xxhash64(vec_id), blocks) AS block", "false AS is_query", "vec_id", "vector")
     )
     asking = visits.join(needed, "cell").selectExpr(
         "cell", "explode(sequence(0L, blocks - 1L)) AS block", "true AS is_query", "vec_id", "vector"
     )
-    meetings = data.union(asking).repartition("cell", "block")
-    ordered = meetings.sortWithinPartitions("cell", "block", "is_query", "vec_id")
-    found = map_batches(ordered, _solve_blocks, "query_id long, vec_id long, score long", k=k)
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    return data.union(asking)
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -95,12 +104,10 @@ class _Cells:
         counts, radii, norms = figures.T
         return cls(pivots, counts.astype(np.int64), radii, norms, _matrix(nearest["vector"].combine_chunks(), float))
 
-    def in_play(self, queries: np.ndarray, k: int) -> np.ndarray:
+    def in_play(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """For each query and cell, whether the cell can hold one of the query's results."""
         lengths, pivot_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(self.pivots, axis=1)
         homes, distances = _nearest(queries, self.pivots)
-        scale = (lengths.max() + pivot_lengths.max()) * (self.norms.max() + pivot_lengths.max())
-        floors = self._floors(queries, k) - _ROUNDING * scale
         chosen = np.zeros((len(queries), len(self.pivots)), bool)
         for home in np.unique(homes):
             group = np.flatnonzero(homes == home)
@@ -112,11 +119,22 @@ class _Cells:
             chosen[np.ix_(group, cells)] = ceilings >= floors[group, None]
         return chosen
 
-    def _floors(self, queries: np.ndarray, k: int) -> np.ndarray:
+    def demands(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a row needs to reach each query's floor: a distance from each pivot, were it its own, and a norm.
+
+        A row scores at most the query's length times its own, and at most its pivot's score plus the query's
+        length times its distance. The zero query, the only one shorter than 1, demands nothing.
+        """
+        lengths = np.maximum(np.linalg.norm(queries, axis=1), 1)
+        return (floors[:, None] - _products(queries, self.pivots)) / lengths[:, None], floors / lengths
+
+    def floors(self, queries: np.ndarray, k: int) -> np.ndarray:
         """A score that `k` rows reach, even if one more that does is the query itself."""
         if len(self.witnesses) <= k:
             return np.full(len(queries), -np.inf)
-        return np.partition(_products(queries, self.witnesses), -k - 1, axis=1)[:, -k - 1]
+        longest_query, longest_pivot = (np.linalg.norm(side, axis=1).max() for side in (queries, self.pivots))
+        margin = _ROUNDING * (longest_query + longest_pivot) * (self.norms.max() + longest_pivot)
+        return np.partition(_products(queries, self.witnesses), -k - 1, axis=1)[:, -k - 1] - margin
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -139,18 +157,35 @@ def _choose_pivots(vectors: DataFrame, max_pivots: int) -> np.ndarray:
     return pivots
 
 
-def _assign(batches: Batches, pivots: Broadcast) -> Batches:
-    for batch in batches:
+def _assign(batches: Batches, pivots: Broadcast, k: int) -> Batches:
+    for batch in (_first_copies(batch, k + 1) for batch in batches):
         points = _matrix(batch["vector"], float)
         cells, distances = _nearest(points, pivots.value)
         found = {"cell": cells, "distance": distances, "norm": np.linalg.norm(points, axis=1)}
         yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"], **found})
 
 
+def _first_copies(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """Without the rows that `count` equal vectors with smaller ids beat in every tie."""
+    points = _matrix(batch["vector"], np.int64)
+    hashes = points.view(np.uint64) @ mix(np.arange(1, points.shape[1] + 1, dtype=np.uint64))
+    order = np.lexsort((batch["vec_id"].to_numpy(), hashes))
+    starts, lengths = runs(np.append(True, (points[order[1:]] != points[order[:-1]]).any(axis=1)))
+    return batch.take(order[expand(starts, np.minimum(lengths, count))])
+
+
 def _route(batches: Batches, cells: Broadcast, k: int) -> Batches:
     for batch in (part for batch in batches for part in _parts(batch)):
-        chosen = cells.value.in_play(_matrix(batch["vector"], float), k)
-        yield batch.append_column("cells", list_array(np.nonzero(chosen)[1], offsets_of(chosen.sum(axis=1))))
+        queries = _matrix(batch["vector"], float)
+        floors = cells.value.floors(queries, k)
+        chosen = cells.value.in_play(queries, floors)
+        distances, norms = cells.value.demands(queries, floors)
+        offsets = offsets_of(chosen.sum(axis=1))
+        yield (
+            batch.append_column("cells", list_array(np.nonzero(chosen)[1], offsets))
+            .append_column("min_distances", list_array(distances[chosen], offsets))
+            .append_column("min_norm", pa.array(norms))
+        )
 
 
 def _solve_blocks(batches: Batches, k: int) -> Batches:

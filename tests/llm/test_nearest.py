@@ -57,7 +57,34 @@ def test_the_bounds_spare_clustered_queries_most_cells(spark, monkeypatch):
     vectors = from_tuples(spark, rows, _COLUMNS)
     found = top_inner_products(vectors.where("vec_id % 200 = 0"), vectors, k=3)
     assert tuples(found) == list(_brute_force(rows, 200, 3))
-    assert summaries[0].in_play(np.array([vector for _, vector in rows[::200]], float), 3).mean() < 0.4
+    queries = np.array([vector for _, vector in rows[::200]], float)
+    assert summaries[0].in_play(queries, summaries[0].floors(queries, 3)).mean() < 0.4
+
+
+def test_short_vectors_and_surplus_copies_are_not_shuffled(spark):
+    rng = random.Random(1)
+    short = [(vec_id, [rng.randint(-9, 9) for _ in range(8)]) for vec_id in range(1001, 3000, 2)]
+    copies = [(vec_id, [2000] * 8) for vec_id in range(3000, 4000)]
+    rows = [*short, *copies]
+    vectors = from_tuples(spark, rows, _COLUMNS)
+    queries = vectors.where("vec_id % 200 = 0")
+    assert tuples(top_inner_products(queries, vectors, k=3)) == list(_brute_force(rows, 200, 3))
+    assert nearest.meetings(queries, vectors, 3, 1024, 8192).where("NOT is_query").count() <= 4 * 8
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_row_of_a_result_falls_short_of_what_its_query_demands(seed):
+    rng = np.random.default_rng(seed)
+    points = (rng.normal(size=(500, 3)) * rng.choice([0, 1, 30, 1000], (500, 1))).round()
+    pivots = points[:8] + rng.normal(size=(8, 3))
+    homes, distances = nearest._nearest(points, pivots)
+    norms = np.linalg.norm(points, axis=1)
+    cells = nearest._Cells(pivots, np.ones(8), np.full(8, distances.max()), np.full(8, norms.max()), points[:80])
+    min_distances, min_norms = cells.demands(points, cells.floors(points, 3))
+    is_sent = (distances >= min_distances[:, homes]) & (norms >= min_norms[:, None])
+    scores = points @ points.T
+    assert is_sent[scores >= np.sort(scores, axis=1)[:, [-4]]].all()
+    assert is_sent[norms > 0].mean() < 0.5
 
 
 def test_quantizing_floors_and_voids_components_that_are_not_finite(spark):
