@@ -3,6 +3,12 @@
 The pieces are dealt into groups of bounded size, each of which one task packs by best fit in decreasing order
 of length. Nearly full bins are final. Underfull ones become the items of the next level, where those of several
 groups are packed together in the same way, until a single group is left.
+
+A group with very many underfull bins sends up only its emptiest ones, and no merge is missed by that. Best fit
+leaves no two bins that fit together, so at most one per group is half empty, and only such a bin can join another.
+A level therefore changes at most two bins for each group that it unites. More bins than all levels can change are
+sent up, so for every bin left behind, one with at least as much room reaches the top and still takes nothing in.
+In the result, no two underfull sequences fit into one.
 """
 
 from __future__ import annotations
@@ -24,6 +30,8 @@ _NEARLY_FULL = 0.99
 _FAN_IN = 16
 # A bin's id consists of its level, its group and its number in the group.
 _LEVEL_SHIFT, _GROUP_SHIFT = 58, 26
+# The 2**32 groups that an id has room for are united in eight levels.
+_MOST_CHANGED_BINS = 8 * 2 * _FAN_IN
 
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -41,8 +49,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_items: int = 2**16) -> D
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` and a gapless `offset` in that sequence.
 
     Other columns pass through. Each `length` must lie between 1 and `capacity`. A task packs about
-    `group_items` rows at a time. Equal lengths are ordered by a hash of `doc_id` and `piece`, so the result
-    does not depend on how the input is partitioned.
+    `group_items` rows at a time, or some four thousand bins if that is more. Equal lengths are ordered by a hash
+    of `doc_id` and `piece`, so the result does not depend on how the input is partitioned.
     """
     pieces = pieces.drop("sequence_id", "offset")
     items = store(
@@ -127,12 +135,12 @@ def _cut(batches: Batches, file: TokenizerFile, capacity: int, end_id: int) -> B
 
 def _pack_level(items: DataFrame, level: int, capacity: int, group_items: int) -> DataFrame:
     columns = "item long, group long, bin long, offset long, fill long, moves_up boolean"
-    share = max(1, group_items // _FAN_IN)
+    share = max(_MOST_CHANGED_BINS + 2, group_items // _FAN_IN)
     return store(map_groups(items, "group", _pack_group, columns, level=level, capacity=capacity, share=share))
 
 
 def _pack_group(items: pa.Table, level: int, capacity: int, share: int) -> pa.Table:
-    """Pack one group. Only its `share` emptiest bins can move up, which keeps the next group bounded too."""
+    """Pack one group. Its `share` emptiest bins stand for all underfull ones, which bounds the next group too."""
     items = items.sort_by([("size", "descending"), ("tie", "ascending"), ("item", "ascending")])
     sizes = items["size"].fill_null(0).to_numpy()
     if sizes.min() < 1 or sizes.max() > capacity:

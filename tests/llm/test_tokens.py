@@ -110,6 +110,17 @@ def test_underfull_bins_of_many_groups_are_merged_whatever_the_partitioning(spar
     assert tuples(pack(pieces.repartition(5), capacity=2048, group_items=64)) == tuples(placed)
 
 
+@pytest.mark.parametrize("group_items", [16, 600])
+def test_no_two_underfull_sequences_fit_into_one(spark, group_items):
+    rng = random.Random(group_items)
+    sizes = [rng.randint(1025, 1800) for _ in range(12_000)] + [rng.randint(950, 1024) for _ in range(200)]
+    rows = [(doc_id, 0, size) for doc_id, size in enumerate(sizes)]
+    placed = pack(from_tuples(spark, rows, "doc_id long, piece int, length long"), 2048, group_items)
+    lengths = sorted(_sequence_lengths(placed))
+    assert sum(lengths) == sum(sizes) and lengths[-1] <= 2048
+    assert lengths[0] + lengths[1] > 2048
+
+
 _IDS = st.lists(st.integers(0, 40) | st.integers(0, 2**32 - 1), min_size=1, max_size=30)
 
 
