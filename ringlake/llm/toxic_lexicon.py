@@ -23,8 +23,6 @@ from ringlake.llm.toxic_features import Lexicon, Spellings, term_numbers, terms_
 # Common English insults. They start with the credit of one toxic example, which the examples can overrule.
 INSULTS = tuple("asshole bastard bitch dumbass idiot idiots imbecile jerk loser moron scum stupid worthless".split())
 
-_MAX_SUSPECTS = 20_000
-_SUSPECTS_PER_EXAMPLE = 128
 _MIN_TOXIC_SHARE = 0.25
 _MAX_REPEATS = 3
 _STEPS = 60
@@ -46,11 +44,12 @@ class Evidence:
     folds: np.ndarray
 
     @classmethod
-    def gather(cls, examples: DataFrame) -> Evidence:
-        """From a bounded table of `text`, `label` and `fold`. Each example contributes its 128 prime suspects."""
-        terms = _suspects(examples)
+    def gather(cls, examples: DataFrame, max_terms: int, terms_per_example: int) -> Evidence:
+        """From a bounded table of `text`, `label` and `fold`. Each example contributes its prime suspects."""
+        terms = _suspects(examples, max_terms)
         columns = "doc_id long, label double, fold long, suspects array<int>, repeats array<byte>"
-        rows = map_batches(examples, _occurrences, columns, terms=terms).toArrow().sort_by("doc_id")
+        occurrences = map_batches(examples, _occurrences, columns, terms=terms, per_example=terms_per_example)
+        rows = occurrences.toArrow().sort_by("doc_id")
         numbers, offsets = list_values(rows["suspects"].combine_chunks())
         repeats, _ = list_values(rows["repeats"].combine_chunks())
         example = np.repeat(np.arange(len(rows)), np.diff(offsets))
@@ -85,14 +84,14 @@ class Evidence:
         return is_distinctive
 
 
-def _suspects(examples: DataFrame) -> pa.Array:
+def _suspects(examples: DataFrame, max_terms: int) -> pa.Array:
     """The insults, and then the terms that lean most clearly towards toxic examples."""
     sums = F.sum("toxic").alias("toxic"), F.sum("total").alias("total")
     words = map_batches(examples, _word_counts, "word string, toxic double, total long").groupBy("word").agg(*sums)
     terms = map_batches(words, _term_counts, "term string, toxic double, total long").groupBy("term").agg(*sums)
     share = examples.agg(F.avg("label")).first()[0] or 0.0
     leaning = terms.where(f"toxic >= 2 AND toxic >= {_MIN_TOXIC_SHARE} * total").where(~F.col("term").isin(*INSULTS))
-    ranked = leaning.orderBy(F.expr(f"({share} * total - toxic) / sqrt(total)"), "term").limit(_MAX_SUSPECTS)
+    ranked = leaning.orderBy(F.expr(f"({share} * total - toxic) / sqrt(total)"), "term").limit(max_terms)
     return pa.array([*INSULTS, *(row.term for row in ranked.collect())])
 
 
@@ -110,7 +109,7 @@ def _term_counts(batches: Batches) -> Batches:
             yield batch.set_column(0, "term", terms).drop_null()
 
 
-def _occurrences(batches: Batches, terms: pa.Array) -> Batches:
+def _occurrences(batches: Batches, terms: pa.Array, per_example: int) -> Batches:
     for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
         words, examples, numbers, counts = _bags(batch)
         suspects = term_numbers(words, terms)[numbers]
@@ -118,7 +117,7 @@ def _occurrences(batches: Batches, terms: pa.Array) -> Batches:
         cells, cell_of = np.unique(examples[entries] * len(terms) + suspects[entries, kinds], return_inverse=True)
         repeats = np.minimum(np.bincount(cell_of, counts[entries]), _MAX_REPEATS).astype(np.int8)
         found = np.bincount(cells // len(terms), minlength=len(batch))
-        taken = np.minimum(found, _SUSPECTS_PER_EXAMPLE)
+        taken = np.minimum(found, per_example)
         prime, offsets = expand(offsets_of(found)[:-1], taken), offsets_of(taken)
         yield (
             batch.select(["doc_id", "label", "fold"])

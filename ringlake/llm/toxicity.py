@@ -32,19 +32,31 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, n_trees: int = 20) -> ToxicityModel:
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 50_000,
+        n_trees: int = 20,
+        max_terms: int = 20_000,
+        terms_per_example: int = 128,
+    ) -> ToxicityModel:
         """Learn from the documents for which `labels` has a `doc_id` and a `toxic` of 0 or 1.
 
         At most `max_examples` of the labels are used, chosen by a hash of the id. A null label is none, and of
         conflicting ones toxic wins. The empty text is always added as a clean example, so a model can be fitted
         without any label; without a toxic one it scores every text 0.
 
+        All words and stems of the examples are counted. The `max_terms` most suspect ones may enter the lexicon,
+        and their weights are fitted on the `terms_per_example` most suspect ones of each example. These bounds
+        concern only the fit: a score always covers the whole text.
+
         The examples are split into five folds by their text. Each gets its features from a lexicon learnt on the
         other folds, as an unseen text would. The first fold is kept from the trees, and weighs as much in their
         calibration as all the others.
         """
         examples = store(_examples(docs, labels, max_examples))
-        evidence = Evidence.gather(examples)
+        evidence = Evidence.gather(examples, max_terms, terms_per_example)
         lexicons = [evidence.fit(without_fold=fold) for fold in range(_FOLDS)]
         features = _with_features(examples, lexicons)
         tasks = 1 + len(evidence.labels) // _EXAMPLES_PER_TASK
