@@ -132,8 +132,10 @@ class Dimensions:
 def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Collection[str] | None = None) -> None:
     """Replace the given days of silver and of its quarantine, or both whole tables, from `calls`.
 
-    Missing tables are created with their declared schemas. Other days stay, and a rerun doubles nothing. With the
-    latest versions, the calls are read and joined once for both tables.
+    Missing tables are created with their declared schemas. Other days stay, and a rerun doubles nothing.
+
+    Where joining the latest versions shuffles the calls, that is done once for both tables. Where both dimensions
+    are broadcast, each table streams from its own scan, which costs less than caching every enriched call.
     """
 
     def write(accepted: DataFrame, rejected: DataFrame) -> None:
@@ -142,7 +144,7 @@ def load_silver(lake: Lake, calls: DataFrame, dimensions: Dimensions, days: Coll
             lambda: lake["silver_quarantine"].replace(rejected, days),
         )
 
-    if dimensions.versions is Versions.LATEST:
+    if dimensions.versions is Versions.LATEST and not dimensions.keeps_order:
         with cached(dimensions.judge(calls)) as judged:
             write(_as_silver(judged.where(f"NOT ({_IS_REJECTED})")), judged.where(_IS_REJECTED))
     else:

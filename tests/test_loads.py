@@ -153,6 +153,14 @@ def test_every_call_ends_once_in_silver_or_its_quarantine(spark, awkward, awkwar
     assert silver.count() + lake["silver_quarantine"].read().count() == len(awkward["hot_calls"])
 
 
+def test_broadcast_and_shuffled_dimensions_load_the_same_tables(spark, as_if_large, awkward_dir, tmp_path):
+    streamed, shuffled = Lake(spark, str(tmp_path / "streamed")), Lake(as_if_large, str(tmp_path / "shuffled"))
+    for lake in (streamed, shuffled):
+        silver_enrich_latest(lake.spark, awkward_dir, lake.root)
+    for name in ("silver", "silver_quarantine"):
+        assert tuples(streamed[name].read()) == tuples(shuffled[name].read()) != []
+
+
 def test_gold_is_stored_in_order_and_a_reload_replaces_only_its_day(spark, awkward_dir, target):
     before = data_files(gold_hourly_backfill(spark, awkward_dir, reload_day=None, target=target))
     gold = gold_hourly_backfill(spark, awkward_dir, NOON.date(), NOON.date(), reload_day=None, target=target)
