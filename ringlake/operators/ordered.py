@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringlake.operators.partitioning import forget_partitioning
+from ringlake.operators.partitioning import estimated_bytes, forget_partitioning
+from ringlake.workspace import cached
 
 # Session setting: the average number of rows in a slice, as long as the cap on cuts allows it.
 SLICE_ROWS = "spark.ringlake.sliceRows"
@@ -26,6 +27,8 @@ _MIN_CUTS_PER_KEY = 32
 # The cap on cuts bounds everything that is collected or broadcast in this module.
 _CUTS_PER_PARTITION = 64
 _MAX_CUTS = 250_000
+# Spark adds the partition's number to a seed, so this one is far from that of the first sample.
+_THINNING_SEED = 2**40
 
 
 @dataclass(frozen=True)
@@ -127,22 +130,23 @@ def _without_copies(rows: DataFrame, window: WindowSpec, order: Sequence[str]) -
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Sample the positions of every large key. Gives nothing if no key is large."""
+    """Sample the positions of every large key, in one pass at most. Gives nothing if no key is large."""
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
-    total = rows.count()
-    if total < slice_rows * _MIN_CUTS_PER_KEY:
+    # Input with fewer bytes than a large key has rows is not worth a job to sample it.
+    if estimated_bytes(rows) < slice_rows * _MIN_CUTS_PER_KEY:
         return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(total // slice_rows, partitions * _CUTS_PER_PARTITION, _MAX_CUTS)
-    large_keys = (
-        rows.select(*keys, *order)
-        .sample(wanted / total, seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"), F.count("*").alias("_drawn"))
-        .where(F.col("_drawn") >= _MIN_CUTS_PER_KEY)
-    )
-    chosen = large_keys.toArrow()
+    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _CUTS_PER_PARTITION, _MAX_CUTS)
+    with cached(rows.select(*keys, *order).sample(1 / slice_rows, seed=0)) as sample:
+        if (sampled := sample.count()) < _MIN_CUTS_PER_KEY:
+            return None
+        large_keys = (
+            sample.sample(min(1.0, wanted / sampled), seed=_THINNING_SEED)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"), F.count("*").alias("_drawn"))
+            .where(F.col("_drawn") >= _MIN_CUTS_PER_KEY)
+        )
+        chosen = large_keys.toArrow()
     if not chosen.num_rows:
         return None
     counts = [len(positions) for positions in chosen["_cuts"]]

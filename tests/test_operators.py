@@ -65,6 +65,16 @@ def test_the_rows_of_a_single_key_are_ordered_by_many_tasks(as_if_large):
     assert max(sizes) < 5_000
 
 
+@pytest.mark.parametrize(("session", "passes"), [("spark", 0), ("as_if_large", 1)])
+def test_choosing_slices_reads_large_inputs_once_and_small_ones_never(request, session, passes):
+    spark = request.getfixturevalue(session)
+    seen = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: seen.add(1) or value, "long")
+    rows = spark.range(2_000, numPartitions=2).select(F.lit(7).alias("key"), counting("id").alias("position"))
+    in_order(rows.distinct(), ["key"], ["position"], earlier=count_before())
+    assert seen.value == passes * 2_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(as_if_large, how):
     facts = as_if_large.range(5_000).selectExpr("if(id % 2 = 0, 7, nullif(id % 300, 1)) AS key", "id")
