@@ -20,7 +20,7 @@ def from_tuples(spark, rows, columns):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in {*INPUT_TABLES, *(path.stem for path in Path(data_dir).glob("*.parquet"))}:
             export = Path(data_dir) / f"{name}.parquet"
             connection.read_parquet(str(export / "*.parquet" if export.is_dir() else export)).create_view(name)
         return connection.sql(sql).to_arrow_table()
