@@ -14,6 +14,8 @@ distinct pairs once, so a prefix that is everywhere does not flood its range.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from ringlake.llm.arrays import binary_array, changes, expand, mix_pair, raw_bytes, runs
 from ringlake.llm.corpus import total_bytes
 from ringlake.llm.exchange import PARCELS, Buckets, Exchange, Records, make_records
-from ringlake.llm.tasks import map_groups, store
+from ringlake.llm.tasks import map_groups, store, stored
 
 # Only the last pass fills in `first_doc`, the smallest id of a document that holds the prefix.
 _HOLDERS = [("block", "<u4"), ("first_doc", "<i8"), ("shared", "?")]
@@ -34,21 +36,27 @@ _PASSAGES = "block long, doc_id long, start long, ranks binary"
 _REPEATS = "doc_id long, start long, end long"
 
 
-def repeated_prefixes(passages: DataFrame, length: int) -> DataFrame:
+def repeated_prefixes(passages: DataFrame, length: int, place: str = "xxhash64(doc_id, start)") -> DataFrame:
     """Where a string of `length` bytes starts that also starts in a passage with a smaller `doc_id`.
 
     `passages` is a stored table of `doc_id`, `start` in the document and `text`, which has at least `length`
-    bytes and at most a few thousand more. Returns ranges of positions as `doc_id`, `start` and `end`.
+    bytes and at most a few thousand more. Returns stored ranges of positions as `doc_id`, `start` and `end`.
+
+    The expression `place` spreads the passages evenly over as many numbers as they have bytes, or far more. Those
+    with close places share a block, so less is shuffled if they are alike.
     """
-    buckets = Buckets.holding(passages.sparkSession, total_bytes(passages))
-    block = F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets.count))
+    size = total_bytes(passages)
+    buckets = Buckets.holding(passages.sparkSession, size)
+    block = F.expr(f"pmod(({place}) div {size // buckets.count + 1}, {buckets.count})")
     rows = passages.select(block.alias("block"), "doc_id", "start", F.col("text").alias("ranks"))
     widths = prefix_lengths(length)
-    for done in range(len(widths) - 1):
-        rows = store(_Pass(widths[done:], buckets, is_first=done == 0).run(rows))
-        if rows.isEmpty():
-            return rows.selectExpr("doc_id", "start", "start AS end")
-    return rows
+    *earlier, last = (_Pass(widths[done:], buckets, is_first=done == 0) for done in range(len(widths) - 1))
+    with ExitStack() as kept:
+        for step in earlier:
+            rows = kept.enter_context(stored(step.run(rows)))
+            if rows.isEmpty():
+                return passages.sparkSession.createDataFrame([], _REPEATS)
+        return store(last.run(rows))
 
 
 def prefix_lengths(length: int) -> list[int]:

@@ -116,7 +116,9 @@ class Exchange:
         targets, order = order >> 32, order & (2**32 - 1)
         rows = records.view(np.uint8).reshape(-1, self.dtype.itemsize)
         starts, lengths = runs(changes(targets))
-        values = [rows.take(order[start:end], axis=0).T.tobytes() for start, end in zip(starts, starts + lengths)]
+        planes = (rows.take(order[start:end], axis=0).T for start, end in zip(starts, starts + lengths))
+        # Without the contiguous copy, `tobytes` is several times slower.
+        values = [parcel.copy().tobytes() for parcel in planes]
         return pa.table({"bucket": targets[starts], "records": pa.array(values, pa.binary())})
 
 

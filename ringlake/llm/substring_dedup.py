@@ -30,7 +30,7 @@ from ringlake.llm.stretches import (
     span_array,
     with_spans,
 )
-from ringlake.llm.tasks import Batches, map_batches, store
+from ringlake.llm.tasks import Batches, map_batches
 
 # Usual for prose. It only sizes the shuffle; one-letter words would fill the buckets three times as much.
 _BYTES_PER_STRETCH = 14
@@ -70,12 +70,12 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     by_symbols = functools.partial(_anchored_stretches, window=window)
-    ranges = store(judge_stretches(texts, by_symbols, total_bytes(texts) / _BYTES_PER_STRETCH))
+    ranges = judge_stretches(texts, by_symbols, total_bytes(texts) / _BYTES_PER_STRETCH)
     contested = ranges.where("NOT copied")
     count = contested.agg(F.expr("sum(end - start)")).first()[0] or 0
     one_by_one = functools.partial(_single_windows, window=window)
-    verified = store(judge_stretches(with_spans(texts, contested, "inner"), one_by_one, count))
-    return ranges.unionByName(verified).where("copied").drop("copied")
+    verified = judge_stretches(with_spans(texts, contested, "inner"), one_by_one, count)
+    return ranges.unionByName(verified).where("copied").drop("copied", "lot")
 
 
 def _without_windows(rows: DataFrame, repeats: DataFrame, window: int) -> DataFrame:

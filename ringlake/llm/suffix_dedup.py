@@ -3,23 +3,29 @@
 Ranking every suffix of a corpus would shuffle a hundred times its size. So two kinds are set aside first, without
 loss (`stretches`): suffixes whose minimizer no other document has, which are unique, and further copies of an
 identical run of suffixes, for which the first copy stands in. Prefix doubling ranks all others (`doubling`).
+
+Doubling needs about sixteen bytes of disk for each byte that it ranks. Equal strings have equal minimizers, so the
+remaining passages are lined up by minimizer, and that line is ranked in parts, one after the other.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ringlake.llm.arrays import binary_array, expand, offsets_of, raw_bytes, small_batches, split_ranges
+from ringlake.llm.arrays import binary_array, expand, mix_pair, offsets_of, raw_bytes, small_batches, split_ranges
 from ringlake.llm.corpus import texts_by_id, total_bytes
 from ringlake.llm.doubling import repeated_prefixes
-from ringlake.llm.exchange import Records
+from ringlake.llm.exchange import Buckets, Records
 from ringlake.llm.stretches import (
+    MAX_LOTS,
     SPANS,
     Hashes,
     covered_tokens,
@@ -29,9 +35,13 @@ from ringlake.llm.stretches import (
     span_array,
     with_spans,
 )
-from ringlake.llm.tasks import Batches, map_batches, store
+from ringlake.llm.tasks import Batches, in_parts, map_batches
 
 _SUFFIXES_PER_PASSAGE = 4096
+_PASSAGES = "part long, place long, doc_id long, start long, text binary"
+_DISK_PER_RANKED_BYTE = 16
+_MIN_PART_BUCKETS = 8
+_MAX_PARTS = 128
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -46,15 +56,34 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = texts_by_id(docs)
-    expected = total_bytes(texts) * 2 / (_minimizer_choices(min_bytes) + 1)
-    ranges = store(judge_stretches(texts, functools.partial(_stretches, window=min_bytes), expected))
-    contested = with_spans(texts, ranges.where("NOT copied"), "inner")
-    passages = store(map_batches(contested, _passages, "doc_id long, start long, text binary", window=min_bytes))
-    repeats = ranges.where("copied").drop("copied").unionByName(repeated_prefixes(passages, min_bytes))
+    size = total_bytes(texts)
+    expected = size * 2 / (_minimizer_choices(min_bytes) + 1)
+    ranges = judge_stretches(texts, functools.partial(_stretches, window=min_bytes), expected, MAX_LOTS)
+    ranked = _repeats_among(texts, ranges.where("NOT copied"), min_bytes, size)
+    repeats = ranges.where("copied").drop("copied", "lot").unionByName(ranked)
     columns = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
     return map_batches(with_spans(texts, repeats, "left"), _remove, columns, window=min_bytes)
 
 
+def _repeats_among(texts: DataFrame, contested: DataFrame, window: int, corpus_bytes: int) -> DataFrame:
+    """The ranges within the `contested` ones at which a window of an earlier document starts."""
+    lots = contested.groupBy("lot").agg(F.expr(f"sum(end - start + {window - 1}) AS size")).toArrow()
+    sizes = np.zeros(MAX_LOTS, np.int64)
+    sizes[lots["lot"].to_numpy()] = lots["size"].to_numpy()
+    parts = _count_parts(Buckets.holding(texts.sparkSession, int(sizes.sum())), corpus_bytes)
+    rows = with_spans(texts, contested, "inner", "lot")
+    passages = map_batches(rows, _passages, _PASSAGES, window=window, lot_sizes=sizes, parts=parts)
+    return in_parts(passages, parts, lambda part: repeated_prefixes(part, window, place="place"))
+
+
+def _count_parts(buckets: Buckets, corpus_bytes: int) -> int:
+    """A part should need one hop and no more disk than the texts have bytes, but still be worth its jobs."""
+    affordable = corpus_bytes / _DISK_PER_RANKED_BYTE / buckets.records
+    # Parts end between lots, so they need some room to spare within the fan-out.
+    per_part = min(max(affordable, buckets.fan_out / 8), buckets.fan_out * 7 / 8)
+    return min(math.ceil(buckets.count / max(per_part, _MIN_PART_BUCKETS)), _MAX_PARTS)
+
+
 def _minimizer_choices(window: int) -> int:
     """More choices give fewer stretches, but shorter minimizers that more documents share by chance."""
     return 1 + window * 3 // 8
@@ -76,16 +105,21 @@ def _stretches(batches: Batches, window: int) -> Iterator[Records]:
         yield from cut_stretches(*raw_bytes(batch["text"]), batch["doc_id"].to_numpy(), window, _minimizers)
 
 
-def _passages(batches: Batches, window: int) -> Batches:
-    """The bytes of the windows that start in each span."""
+def _passages(batches: Batches, window: int, lot_sizes: np.ndarray, parts: int) -> Batches:
+    """The bytes of the windows that start in each span, with a `place` in their lot on the line of all lots."""
+    line = offsets_of(lot_sizes)
     for batch in small_batches(batches):
         data, offsets = raw_bytes(batch["text"])
-        starts, ends, span_offsets = covered_tokens(batch["spans"], 1)
-        origins = np.repeat(offsets[:-1], np.diff(span_offsets))
+        starts, ends, lots = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        origins = np.repeat(offsets[:-1], batch["spans"].value_lengths().to_numpy())
+        lots = np.repeat(lots, -((starts - ends) // _SUFFIXES_PER_PASSAGE))
         starts, counts = split_ranges(origins + starts, ends - starts, _SUFFIXES_PER_PASSAGE)
         rows, lengths = np.searchsorted(offsets, starts, "right") - 1, counts + window - 1
         text = binary_array(data[expand(starts, lengths)], offsets_of(lengths))
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts - offsets[rows], "text": text})
+        doc_ids, starts = batch["doc_id"].to_numpy()[rows], starts - offsets[rows]
+        places = line[lots] + mix_pair(doc_ids.view(np.uint64), starts.view(np.uint64)).view(np.int64) % lot_sizes[lots]
+        columns = {"place": places, "doc_id": doc_ids, "start": starts, "text": text}
+        yield pa.record_batch({"part": line[lots] * parts // line[-1], **columns})
 
 
 def _remove(batches: Batches, window: int) -> Batches:

@@ -7,6 +7,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 import ringlake
 from ringlake.llm.worker_memory import begin_task
 from ringlake.sources.files import Folder
-from ringlake.workspace import materialize, work_folder
+from ringlake.workspace import materialize, scratch_folder, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,14 +44,46 @@ def store(rows: DataFrame) -> DataFrame:
 
     Nothing can need those files again, so a job of many steps holds the shuffles of only one step on disk.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES) == "true":
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    settings.set(_RELEASE_SHUFFLES, "true")
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `store`, but the files last only for the length of a `with` block."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, "stage") as folder:
+        with _releasing_shuffles(spark):
+            rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+def in_parts(rows: DataFrame, count: int, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `job` on the rows of each `part`, a number below `count`, in turn, and unite the results.
+
+    `rows` are computed once, and only one part has its shuffles on disk at a time. `job` gets the other columns.
+    It must return stored rows, because the files of its part go as soon as it is done.
+    """
+    spark, nothing, results = rows.sparkSession, rows.drop("part").limit(0), []
+    with scratch_folder(spark, "parts") as folder:
+        with _releasing_shuffles(spark):
+            rows.write.partitionBy("part").parquet(f"{folder.path}/rows")
+        for name in filter(folder.exists, (f"rows/part={number}" for number in range(count))):
+            results.append(job(spark.read.schema(nothing.schema).parquet(f"{folder.path}/{name}")))
+            folder.remove(name)
+    return functools.reduce(lambda left, right: left.unionByName(right), results or [job(nothing)])
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, "false")
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 def _run[Rows](function: Callable[..., Rows], rows: Rows, arguments: dict) -> Rows:

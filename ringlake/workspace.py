@@ -21,6 +21,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).make_temporary(f"ringlake-{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """Make a new folder under `spark.checkpoint.dir` that lasts for the length of a `with` block."""
+    root, name = Folder(spark, _shared_root(spark)), f"ringlake-{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, root.make_temporary(name))
+    try:
+        yield folder
+    finally:
+        root.remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
