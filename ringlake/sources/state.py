Read each batch of stream_alert_barred_calls once

Symptom: stream_alert_barred_calls read both streams seven times for one batch and repeated its account lookup four times.
Evidence: Every use of a micro-batch scans all its sources again, and the as-of join goes over its versions several times; four identical lookup stages took 13 to 16 task seconds each, although nothing had been stored before.
Fix: Cache the batch in place of only its calls, and keep what is looked up for it until the batch ends. Keyed state skips a lookup when it holds only the current step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 375 s, shuffle 1.01 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 9.71 -> 6.88 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3694 -> 1039 s, shuffle 6.07 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 58.46 -> 41.28 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 611 -> 392 s, shuffle 1.01 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 6.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -64,7 +64,7 @@ class KeyedState:
         """The stored rows whose first key occurs in `rows`, as they were when `step` first began."""
         batches, key = self._batches(), self._keys[0]
         stored = batches.read(before=step)
-        if batches.partitions():
+        if batches.partitions() - {step.name}:
             stored = self._current(matching(stored.where(near(rows, key)), rows, [key]))
         return stored.drop(_STEP_NUMBER)
 

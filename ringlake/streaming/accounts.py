@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,20 +100,25 @@ class BarredCallAlerts(LiveJob):
         calls = batch.where(has_start()).select(*self._CALL.names)
         changes = batch.where(~has_start()).select(*self._STATUS.names)
         had_calls = bool(self.calls.partitions())
-        side_by_side(
-            lambda: self.calls.append(calls, step, clustered=True), lambda: self.statuses.update(changes, step)
-        )
-        with cached(calls.unionByName(self._governed_by(changes, step)) if had_calls else calls) as to_judge:
-            statuses = self.statuses.lookup(to_judge, step).unionByName(changes)
+        with ExitStack() as caches:
+            # Any use of an uncached batch reads both streams whole. Counting fills the cache before the writes race.
+            caches.enter_context(cached(batch)).count()
+            side_by_side(
+                lambda: self.calls.append(calls, step, clustered=True), lambda: self.statuses.update(changes, step)
+            )
+            to_judge = calls.unionByName(self._governed_by(changes, step, caches)) if had_calls else calls
+            # An as-of join goes over its versions several times to choose its plan.
+            statuses = caches.enter_context(cached(self.statuses.lookup(to_judge, step).unionByName(changes)))
             self.output.upsert(barred_calls(to_judge, statuses), ["msg_offset"], step, scope=to_judge)
 
-    def _governed_by(self, changes: DataFrame, step: Step) -> DataFrame:
-        """The stored calls of the accounts and days on which `changes` can alter an alert."""
-        periods = _barring_periods(changes, self.statuses.lookup(changes, step))
+    def _governed_by(self, changes: DataFrame, step: Step, caches: ExitStack) -> DataFrame:
+        """The stored calls of the accounts and days on which `changes` can alter an alert, kept in `caches`."""
+        known = caches.enter_context(cached(self.statuses.lookup(changes, step)))
+        periods = caches.enter_context(cached(_barring_periods(changes, known)))
         reach = periods.groupBy(day_of("since")).agg(day_of(F.max("until"))).collect()
         stored = self.calls.partitions()
         days = {day for first_day, last_day in reach for day in days_within(stored, first_day, last_day)}
-        return matching(self.calls.read(days, before=step), periods, ["subscribers_id"])
+        return caches.enter_context(cached(matching(self.calls.read(days, before=step), periods, ["subscribers_id"])))
 
 
 def _barring_periods(changes: DataFrame, known: DataFrame) -> DataFrame:

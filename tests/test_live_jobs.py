@@ -52,6 +52,21 @@ def after_batch(tmp_path):
     return run
 
 
+@pytest.fixture
+def rows_read_by(tmp_path):
+    """Like `after_batch`, but gives how many rows came out of the streams. Every pass over a batch counts."""
+    data_dir = write_tables(tmp_path)
+
+    def run(job, **tables):
+        for name, rows in tables.items():
+            deliver(data_dir, name, rows)
+        query = job.start(*(stream_table(job.spark, data_dir, name) for name in job.inputs))
+        finish([query])
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def runs_in_three_batches(request, spark, as_if_large, awkward, tmp_path_factory):
     """Each job is compared with its SQL after every batch. The second is stopped after each of its writes."""
@@ -185,6 +200,25 @@ def test_late_account_changes_add_and_withdraw_alerts(spark, after_batch):
     assert after_batch(job, subscriber_log=[subscriber(ts_ms=NOON)]).isEmpty()
 
 
+def test_barred_call_alerts_read_each_batch_once(spark, rows_read_by):
+    job, first, second = accounts.BarredCallAlerts(spark), call(), call(NOON + _HOUR)
+    assert rows_read_by(job, hot_calls=[first], subscriber_log=[subscriber()]) == 2
+    barred = subscriber(status="suspended", ts_ms=NOON - _HOUR)
+    assert rows_read_by(job, hot_calls=[second], subscriber_log=[barred]) == 2
+    assert values(job.result(), "msg_offset") == [first["msg_offset"], second["msg_offset"]]
+
+
+def test_barred_call_alerts_bear_nulls_repeats_and_empty_batches(spark, after_batch):
+    job, alerted = accounts.BarredCallAlerts(spark), [call(), call(call_id=None)]
+    calls = [*alerted, call(None), call(subscribers_id=None), call(subscribers_id=2)]
+    changes = [subscriber(key, status="inactive") for key in (1, 2, None)] + [subscriber(2, status=None, ts_ms=NOON)]
+    expected = [(row["msg_offset"], row["call_id"], "inactive") for row in alerted]
+    assert after_batch(job).isEmpty()
+    for copies in (2, 0, 1):
+        alerts = after_batch(job, hot_calls=calls * copies, subscriber_log=changes * copies)
+        assert tuples(alerts, "msg_offset", "call_id", "status") == expected
+
+
 def test_a_late_call_joins_two_sessions_across_midnight(spark, after_batch):
     job, midnight = sessions.Sessions(spark), NOON + 12 * _HOUR
     first, last = midnight - 15 * _MINUTE, midnight + 15 * _MINUTE

@@ -136,6 +136,13 @@ def test_a_lookup_reads_only_the_surroundings_of_its_keys(spark, target):
     assert values(found, "id") == [5, 600_005]
 
 
+def test_a_lookup_without_earlier_steps_does_not_compute_its_keys(spark, target):
+    state = KeyedState(spark, target, schema(id=BIGINT), ["id"])
+    state.update(spark.range(3), Step("a", 0))
+    keys = spark.range(3).selectExpr("bigint(raise_error('the keys were computed')) AS id")
+    assert tuples(state.lookup(keys, Step("a", 0))) == []
+
+
 @pytest.mark.parametrize("count", [0, 3, 500, 5000])
 def test_the_ranges_near_some_keys_hold_all_of_them(spark, count):
     keys = spark.range(count).selectExpr("nullif(xxhash64(id), xxhash64(1L)) AS key")
