Split texts into words more cheaply in license_scan

Symptom: license_scan took 462 CPU seconds per GB, almost all of it before the similarity join began.
Evidence: The one stage that turns texts into words used 220 JVM CPU seconds, and no other more than 4. Timed part by part, most of it went to regexp_extract_all, which builds a match result for every word.
Fix: Split each text at runs of the same separators and drop the empty ends. Words, their places and the join stay as they were.
Effect: at 0.6 GB of input CPU 364 -> 258 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2332 -> 1144 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 7.41 GB, longest task 53 -> 27 s, peak JVM execution memory of a task 131 -> 131 MB; with hot keys, at 0.6 GB of input CPU 215 -> 184 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -28,7 +28,8 @@ from ringlake.workspace import materialize
 
 Wording = Sequence[tuple[str, str]]
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java tests listed characters by one table lookup, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _NAME_SCORE = 0.5
 
 
@@ -70,7 +71,8 @@ def matching_blocks(docs: DataFrame, templates: Wording = TEMPLATES, threshold:
 def _scan(docs: DataFrame, templates: Wording, names: Wording) -> DataFrame:
     """Per document: `n_words`, the `places` and `tokens` of the words that matter, and where licenses are `named`."""
     vocabulary = sorted({word for _, text in (*templates, *names) for word in _words(text)})
-    all_words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
+    # Splitting at the separators takes a fraction of the CPU that extracting each word as a match does.
+    all_words = F.array_remove(F.split(ascii_lower(whole_text()), f"[{_SEPARATORS}]+"), "")
     words = texts_by_id(docs).select("doc_id", all_words.alias("words"))
     places = F.array_compact(F.transform("words", lambda word, place: F.when(word.isin(vocabulary), place)))
     nowhere = F.array().cast("array<struct<place: int, label: string>>")
@@ -174,6 +176,6 @@ def _blocks(scanned: DataFrame, ranks: DataFrame, prefixes: DataFrame) -> DataFr
 
 
 def _words(text: str) -> list[str]:
-    if not (words := re.findall(_WORD, text.encode().lower().decode())):
+    if not (words := re.findall(f"[^{_SEPARATORS}]+", text.encode().lower().decode())):
         raise ValueError(f"{text!r} has no words")
     return words

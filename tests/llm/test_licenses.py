@@ -2,13 +2,15 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 
+from ringlake.llm import licenses
 from ringlake.llm.license_texts import NAMES, TEMPLATES
 from ringlake.llm.licenses import matching_blocks, scan_licenses
 from tests.llm.samples import corpus, edited, odd_rows, prose, texts_of
-from tests.support.frames import physical_plan, tuples
+from tests.support.frames import from_tuples, physical_plan, tuples
 
 
 def _words(text):
@@ -53,3 +55,22 @@ def test_the_scan_equals_brute_force_and_runs_no_python(spark):
     found = scan_licenses(corpus(spark, _rows()))
     assert tuples(found) == expected
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(found))
+
+
+def test_each_text_is_split_once_and_no_word_is_extracted_as_a_match(spark):
+    with mock.patch.object(licenses, "materialize", wraps=licenses.materialize) as materialize:
+        scan_licenses(corpus(spark, [(1, "MIT License")]))
+    plans = "".join(physical_plan(call.args[0]) for call in materialize.call_args_list)
+    assert plans.count("split(") == 1
+    assert "regexp_extract_all" not in plans
+
+
+def test_only_ascii_that_is_no_letter_or_digit_separates_words(spark):
+    # The invalid UTF-8 is made up for the test.
+    marks = [*(bytes([code]) for code in range(256)), *(mark.encode() for mark in "\xa0\u0130\u212a\u2028😀")]
+    texts = [None, b"", *marks, *(mark + b"MIT" + 2 * mark + b"License" + mark for mark in marks)]
+    rows = list(enumerate(texts))
+    found = scan_licenses(from_tuples(spark, [*rows, rows[-1], (None, b"CC BY")], "doc_id long, text binary"))
+    words = [_words(text or b"") for text in texts]
+    expected = [(doc_id, len(own), int(own == [b"mit", b"license"])) for doc_id, own in enumerate(words)]
+    assert tuples(found, "doc_id", "n_words", "n_base") == expected
