Take each batch of stream_dedupe_calls through in one pass

Symptom: stream_dedupe_calls read every delivery at least twice, and copied all first copies into a cache even when it used them only once.
Evidence: One scan served only to find the stream's position, and with stored calls two more found the batch's days and hours. The stage that filled the cache was the costliest, at 18 task seconds.
Fix: Observe the position while the batch is deduplicated, take days and hours from the first copies, and cache those only when there are stored calls to compare with. A repeated or sliced delivery keeps its separate pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 380 s, shuffle 2.97 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.66 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2006 -> 1366 s, shuffle 17.86 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 26.02 -> 10.05 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 502 -> 361 s, shuffle 2.95 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 1.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,8 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -147,9 +148,13 @@ class OrderedJob(LiveJob):
 
     A row that is delivered only after a later one has been applied cannot be put in its place any more. The job
     makes what it can of it, and it is also copied to the table `out_of_order`, with a warning.
+
+    Finding such rows and the stream's new position takes a pass over the delivery. A job saves that pass by setting
+    `reads_whole_batch`, which promises that `apply` computes every row of a new batch the first time it uses it.
     """
 
     order: str
+    reads_whole_batch = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
@@ -174,10 +179,17 @@ class OrderedJob(LiveJob):
         applied, reached = json.loads(self.out_of_order.memo(delivery.plus(-1)) or "[0, null]")
         mark = F.lit(reached).cast(rows.schema[self.order].dataType)
         is_behind = F.col(self.order) < mark
-        behind, reached = rows.agg(F.count_if(is_behind), F.greatest(F.max(self.order), mark).cast("string")).first()
+        progress = F.count_if(is_behind), F.greatest(F.max(self.order), mark).cast("string")
+        # A repeated delivery may skip all its writes, and then nothing would be observed.
+        is_repeat = self._sorted.has_taken(delivery)
         batches = self._in_order(rows, delivery, files_per_batch)
+        observation = None
+        if self.reads_whole_batch and len(batches) == 1 and not is_repeat:
+            observation = Observation()
+            batches = [batches[0].observe(observation, *progress)]
         for number, batch in enumerate(batches, applied):
             self._process(self.prepare(batch), Step(delivery.writer, number))
+        behind, reached = _observed(observation) or rows.agg(*progress).first()
         memo = json.dumps([applied + len(batches), reached])
         if behind:
             _LOG.warning("%d rows came out of %s order; see %s", behind, self.order, self.out_of_order.path)
@@ -200,3 +212,11 @@ class OrderedJob(LiveJob):
             return [rows]
         slices = sorted(self._sorted.partitions_of_steps(delivery), key=int)
         return [self._sorted.scan([name]).where(F.col(BATCH) == delivery.name) for name in slices]
+
+
+def _observed(observation: Observation | None) -> tuple:
+    """The observed values, if any. Spark loses them when it prunes a stage that came out empty, and `get` fails."""
+    try:
+        return tuple(observation.get.values()) if observation else ()
+    except Py4JJavaError:
+        return ()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +93,7 @@ class FirstCopies(OrderedJob):
     """
 
     order = "msg_offset"
+    reads_whole_batch = True
     _SAME_CALL = ("identity", "call_start")
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -104,8 +107,9 @@ class FirstCopies(OrderedJob):
         identity = call_identity()
         others = [name for name in batch.columns if name not in self._SAME_CALL]
         firsts = earliest(batch.withColumn("identity", identity), self._SAME_CALL, others, order=["msg_offset"])
-        passed = same_hours(self.output, batch, step).withColumn("identity", identity)
-        with cached(firsts):
+        # Only a comparison with stored calls uses the first copies more than once.
+        with cached(firsts) if self.output.partitions() else nullcontext():
+            passed = same_hours(self.output, firsts, step).withColumn("identity", identity)
             self.output.append(unseen(firsts, passed, self._SAME_CALL), step)
 
     def result(self) -> DataFrame:

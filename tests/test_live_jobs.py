@@ -123,6 +123,35 @@ def test_a_row_that_comes_out_of_order_is_passed_on_and_reported(spark, after_ba
     assert "1 rows came out of msg_offset order" in caplog.text
 
 
+def test_first_copies_read_each_batch_once(spark, rows_read_by):
+    job, first, second = traffic.FirstCopies(spark), call(), call()
+    assert rows_read_by(job, hot_calls=[first, first]) == 2
+    assert rows_read_by(job, hot_calls=[second, call(call_id=first["call_id"])]) == 2
+    assert values(job.result(), "msg_offset") == [first["msg_offset"], second["msg_offset"]]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_dropped_copies_move_the_position_and_empty_batches_keep_it(spark, tmp_path, target, stopped):
+    data_dir, first, late = write_tables(tmp_path), call(), call(NOON + 24 * _HOUR)
+    resend, later, second_resend = call(call_id=first["call_id"]), call(), call(call_id=first["call_id"])
+    run = partial(traffic.stream_dedupe_calls, spark, data_dir, target)
+    for rows in ([first, resend], [], [late], [second_resend], [later]):
+        deliver(data_dir, "hot_calls", rows)
+        passed = run_with_stops(target, run) if stopped else run()
+    assert values(passed, "msg_offset") == [row["msg_offset"] for row in (first, late, later)]
+    reported = traffic.FirstCopies(spark, target).out_of_order.read()
+    assert values(reported, "msg_offset") == [late["msg_offset"], later["msg_offset"]]
+
+
+def test_first_copies_bear_nulls_repeats_and_empty_batches(spark, after_batch):
+    job = traffic.FirstCopies(spark)
+    firsts = [call(None), call(call_id=None), call(None, call_id=None), call(call_id="NULL"), call(call_id="NULL")]
+    resends = [call(row["call_start"], call_id=row["call_id"]) for row in firsts[:3]]
+    assert after_batch(job).isEmpty()
+    for rows in ([*firsts, *resends, *firsts], [], [*firsts, *resends]):
+        assert values(after_batch(job, hot_calls=rows), "msg_offset") == [row["msg_offset"] for row in firsts]
+
+
 @pytest.fixture(scope="module")
 def small_batches_after_a_month(request, spark, tmp_path_factory):
     """The files of the month's first weeks are hidden behind made-up garbage, so that reading any of them fails."""
